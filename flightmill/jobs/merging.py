@@ -1,0 +1,43 @@
+"""Merging changes into a stored table so that each change counts exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from flightmill.operators.joins import join_with_nulls
+from flightmill.sources.scratch import materialize
+from flightmill.sources.store import Store, Table
+
+RECEIPTS = "receipts"
+
+
+def merge_once(
+    store: Store,
+    table: str,
+    changes: DataFrame,
+    *,
+    key: Sequence[str],
+    receipt: str,
+    fold: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Merge changes into a keyed table, creating it if need be, and return it as read back.
+
+    ``fold`` reduces stored rows and changes, which have the same columns, to one row per key.
+    The ``receipt`` values of merged changes are published together with their effect, and changes
+    whose receipt is known are passed over. Only the keys that the changes touch are rewritten.
+    """
+
+    def receipts_of(rows: DataFrame) -> DataFrame:
+        return rows.select(receipt).dropna().distinct()
+
+    if not store.versions():
+        store.replace(**{table: Table(fold(changes), key), RECEIPTS: receipts_of(changes)})
+        return store.read(table)
+    unseen = changes.join(store.read(RECEIPTS), receipt, "left_anti").select(*changes.columns)
+    folded = materialize(fold(unseen))
+    if not folded.isEmpty():
+        touched = join_with_nulls(store.read(table), folded, key, "left_semi")
+        store.append(**{table: fold(touched.unionByName(folded)), RECEIPTS: receipts_of(unseen)})
+    return store.read(table)
