@@ -20,6 +20,12 @@ def none_null(*names: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
+def sum_where(amount: Column | str, condition: Column) -> Column:
+    """Aggregate: the sum of ``amount`` over the rows that meet the condition; 0 if none does."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return F.sum(F.when(condition, amount).otherwise(0))
+
+
 def first_reason(checks: Mapping[str, Column]) -> Column:
     """The name of the first check that is true; null if none is."""
     return F.coalesce(*[F.when(failed, reason) for reason, failed in checks.items()])

@@ -1,67 +1,91 @@
-"""Strict reading and plain writing of JSON objects.
-
-Spark's own conversion is forgiving: it turns numbers into strings, "NaN" into a number, and
-ignores whatever follows the object. Here the keys are read as variants, which keep their JSON
-type, and a value is only taken if it has the type asked for.
-"""
+"""Strict reading and plain writing of JSON objects."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
-_UNREADABLE = "_unreadable"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _UNREADABLE,
-}
 WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_UNREADABLE = "_unreadable"
+_READ_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _UNREADABLE,
+}
 
 
-def json_object(text: Column, keys: Iterable[str], text_keys: Iterable[str] = ()) -> Column:
-    """A struct with a variant for each of ``keys`` and a string for each of ``text_keys``.
+@dataclass(frozen=True)
+class JsonObject:
+    """One parsed text: the ``values`` of its keys, and the same as ``variants`` with their types.
 
-    Select it as a column of its own. It is a one-row generator, which keeps Catalyst from copying
-    the parse into every filter and projection that uses one of the keys.
+    ``is_whole`` is true if the text was a single JSON object with nothing after it.
     """
-    fields = [StructField(key, VariantType()) for key in keys]
-    fields += [StructField(key, StringType()) for key in (*text_keys, _UNREADABLE)]
-    return F.explode(F.array(F.from_json(text, StructType(fields), _STRICT)))
-
 
-def is_one_object(text: Column, parsed: Column) -> Column:
-    """Whether ``parsed`` came from one whole JSON object with nothing after it."""
-    values = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return parsed.isNotNull() & parsed[_UNREADABLE].isNull() & values.eqNullSafe(2)
+    values: Column
+    variants: Column
+    is_whole: Column
 
+    def has(self, key: str) -> Column:
+        """True unless the key is missing or a JSON null."""
+        return self.variants[key].isNotNull() & ~F.is_variant_null(self.variants[key])
 
-def is_absent(value: Column) -> Column:
-    """True for a missing key and for a JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    def string(self, key: str) -> Column:
+        """The value if it is a JSON string, else null."""
+        return F.when(F.schema_of_variant(self.variants[key]) == "STRING", self.values[key])
 
+    def value(self, key: str) -> Column:
+        """A number key's value, or null if it has another type; any other key's value as text."""
+        return self.values[key]
 
-def as_string(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
+def read_json_object(
+    text: Column,
+    keys: Mapping[str, DataType],
+    columns_of: Callable[[JsonObject], Mapping[str, Column]],
+) -> Column:
+    """A one-row generator of the columns that ``columns_of`` takes from the text's ``keys``.
 
-def as_integer(value: Column) -> Column:
-    """The value if it is a JSON integer of at most 32 bits, else null; 3.0 is not one."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
-
-
-def as_number(value: Column) -> Column:
-    """The value if it is a JSON number, else null."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    ``from_json`` alone is too forgiving: it turns numbers into strings and ignores what follows
+    the object. A second parse, into variants and inside brackets, shows both. Being a generator
+    keeps Catalyst from copying the parse into every filter that uses one of the columns.
+    """
+    values, variants = StructType(), StructType()
+    for key, kind in keys.items():
+        values.add(key, kind if isinstance(kind, NumericType) else StringType())
+        variants.add(key, VariantType())
+    bracketed = StructType(
+        [StructField("objects", ArrayType(variants)), StructField(_UNREADABLE, StringType())]
+    )
+    in_brackets = F.concat(F.lit('{"objects":['), text, F.lit("]}"))
+    parses = F.struct(
+        F.from_json(text, values, _READ_OPTIONS).alias("values"),
+        F.from_json(in_brackets, bracketed, _READ_OPTIONS).alias("bracketed"),
+    )
+
+    def row_of(parsed: Column) -> Column:
+        objects, unreadable = parsed["bracketed"]["objects"], parsed["bracketed"][_UNREADABLE]
+        only = F.get(objects, 0)
+        is_whole = only.isNotNull() & unreadable.isNull() & (F.size(objects) == 1)
+        columns = columns_of(JsonObject(parsed["values"], only, is_whole))
+        return F.struct(*[value.alias(name) for name, value in columns.items()])
+
+    return F.inline(F.transform(F.array(parses), row_of))
 
 
 def json_text(value: Column) -> Column:

@@ -7,15 +7,20 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Most values are codes like this, and testing for one costs far less than splitting it.
+_PLAIN_CODE = r"^[0-9A-Za-z]++\z"
+
 
 def plain_words(text: Column) -> Column:
     """The text's runs of letters and digits, lower-cased and joined by single spaces."""
-    return F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
+    spaced = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.lower(F.when(text.rlike(_PLAIN_CODE), text).otherwise(spaced))
 
 
 def tokens(text: Column) -> Column:
     """The text's runs of letters and digits, lower-cased, in order and with repeats."""
-    return F.array_remove(F.split(plain_words(text), " "), "")
+    words = F.array_remove(F.split(plain_words(text), " "), "")
+    return F.when(text.rlike(_PLAIN_CODE), F.array(F.lower(text))).otherwise(words)
 
 
 def is_filled(text: Column | str) -> Column:

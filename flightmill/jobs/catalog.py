@@ -76,5 +76,5 @@ def merge_registry_records(records: DataFrame, airplanes: DataFrame, location: s
     store = Store(records.sparkSession, location)
     if not store.versions():
         store.replace(airplanes_by_tail=Table(merges.catalog_by_tail(airplanes), ["tail_num"]))
-    store.append(airplanes_by_tail=merges.registry_changes(store.read("airplanes_by_tail"), records))
-    return store.read("airplanes_by_tail")
+    changes = merges.registry_changes(store.read("airplanes_by_tail"), records)
+    return store.append(airplanes_by_tail=changes).read("airplanes_by_tail")

@@ -30,7 +30,9 @@ from flightmill.sources.topics import Topic
 _DAY = "task_day"
 
 
-def submit_requests(forms: DataFrame, distances: DataFrame, topic: Topic, quarantine: str) -> DataFrame:
+def submit_requests(
+    forms: DataFrame, distances: DataFrame, topic: Topic, quarantine: str
+) -> DataFrame:
     """Publish a request for each accepted form, and return the requests by ``form_id``.
 
     A rerun publishes the same UUIDs, which the scoring stream treats as redeliveries.

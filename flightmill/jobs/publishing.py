@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmill.operators import documents, fleets, manufacturers, traffic
 from flightmill.sources.schemas import ROUTE
@@ -12,7 +15,8 @@ from flightmill.sources.tables import read_checked, read_json_lines, register_vi
 
 def publish(rows: DataFrame, location: str, name: str, format: str = "parquet") -> DataFrame:
     """Make the rows the one collection at this location, and return it as read back."""
-    return Store(rows.sparkSession, location).replace(**{name: Table(rows, format=format)}).read(name)
+    store = Store(rows.sparkSession, location)
+    return store.replace(**{name: Table(rows, format=format)}).read(name)
 
 
 def publish_json_file(rows: DataFrame, location: str, name: str) -> DataFrame:
@@ -21,7 +25,7 @@ def publish_json_file(rows: DataFrame, location: str, name: str) -> DataFrame:
 
 
 def publish_collections(
-    spark: SparkSession, *, flights: str, airplanes: str, images: str, airlines: str, location: str
+    spark: SparkSession, location: str, *, flights: str, airplanes: str, images: str, airlines: str
 ) -> DataFrame:
     """Build all ten collections and publish them at once. Returns the size of each.
 
@@ -63,13 +67,11 @@ def collections_of(
 
 def table_sizes(store: Store) -> DataFrame:
     """The number of ``documents`` in each ``collection`` of a store, counted from its files."""
-    first, *others = [
-        store.read(name).selectExpr(f"'{name}' AS collection", "count(*) AS documents")
+    sizes = [
+        store.read(name).agg(F.lit(name).alias("collection"), F.count("*").alias("documents"))
         for name in sorted(store.snapshot().tables)
     ]
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    return reduce(DataFrame.unionByName, sizes)
 
 
 def load_airline_profiles(spark: SparkSession, source: str, location: str) -> DataFrame:

@@ -24,6 +24,7 @@ from flightmill.ml.records import (
     classifier_records,
     is_chosen,
     regressor_records,
+    with_record_ids,
 )
 from flightmill.ml.regressors import (
     FORM_NUMBERS,
@@ -34,8 +35,9 @@ from flightmill.ml.regressors import (
 from flightmill.operators import messages
 from flightmill.operators.quality import null_profile
 from flightmill.session import concurrently
-from flightmill.sources.scratch import materialize
+from flightmill.sources.scratch import materialize, scratch_folder
 from flightmill.sources.store import Store
+from flightmill.sources.tables import read_checked
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +46,7 @@ REGRESSORS = {"linear": LinearDelayModel, "boosted": BoostedDelayModel}
 
 @dataclass(frozen=True)
 class TrainingReport:
-    """What a training job found. ``scored`` holds the stored model's prediction per usable record."""
+    """What a training job found. ``scored`` has the prediction for each usable record."""
 
     null_counts: dict[str, int]
     usable: int
@@ -59,11 +61,24 @@ class TrainingReport:
         return self.scored.withColumns(constants)
 
 
+def _parsed_export(spark: SparkSession, path: str) -> DataFrame:
+    return messages.parse_training_lines(spark.read.text(path, lineSep="\n").toDF("line_text"))
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """Training records from a ``.parquet`` table, or else from the good lines of a JSON export.
+
+    An export is parsed only once, however many passes the training then makes.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return read_checked(spark, path, "delay_features")
+    return with_record_ids(load_feature_lines(spark, path, scratch_folder(spark, "features")))
+
+
 def load_feature_lines(spark: SparkSession, source: str, location: str) -> DataFrame:
     """Type the JSON lines at ``source``, plain or compressed, and quarantine the bad ones."""
-    lines = spark.read.text(source, lineSep="\n").toDF("line_text")
     text_if_rejected = F.when(F.isnotnull("reason"), F.col("line_text"))
-    parsed = materialize(messages.parse_training_lines(lines).withColumn("line_text", text_if_rejected))
+    parsed = materialize(_parsed_export(spark, source).withColumn("line_text", text_if_rejected))
     store = Store(spark, location).replace(
         features=messages.accepted_lines(parsed), quarantine=messages.rejected_lines(parsed)
     )
@@ -87,11 +102,10 @@ def publish_classifier(records: DataFrame, location: str, hold_out: bool = True)
 def train_classifier(records: DataFrame, location: str) -> TrainingReport:
     """Train and store the classifier, then load it again and score it on the held-out records."""
     examples = publish_classifier(records, location)
-    scored = (
-        DelayClassifier.load(records.sparkSession, location)
-        .classify_encoded(examples.withColumn("held_out", is_chosen(*CLASSIFIER_TEST)))
-    )
-    return _report(records, scored, [scored.where("held_out").agg(metrics.accuracy().alias("accuracy"))])
+    model = DelayClassifier.load(records.sparkSession, location)
+    scored = model.classify_encoded(examples.withColumn("held_out", is_chosen(*CLASSIFIER_TEST)))
+    accuracy = scored.where("held_out").agg(metrics.accuracy().alias("accuracy"))
+    return _report(records, scored, [accuracy])
 
 
 def tune_classifier(records: DataFrame, location: str) -> DataFrame:
@@ -116,7 +130,8 @@ def import_classifier(spark: SparkSession, source: str, location: str) -> int:
 
 def train_regressor(records: DataFrame, location: str, kind: str = "linear") -> TrainingReport:
     """Train and store a regressor, then load it again and score it on the held-out records."""
-    usable = materialize(regressor_records(records).withColumn("held_out", is_chosen(*REGRESSOR_TEST)))
+    usable = materialize(regressor_records(records))
+    usable = usable.withColumn("held_out", is_chosen(*REGRESSOR_TEST))
     REGRESSORS[kind].fit(usable.where(~F.col("held_out"))).publish(location)
     model = REGRESSORS[kind].load(records.sparkSession, location)
     scored = materialize(
@@ -133,8 +148,8 @@ def compare_regressors(records: DataFrame, location: str) -> DataFrame:
     runs = [partial(train_regressor, records, f"{location}/{kind}", kind) for kind in REGRESSORS]
     return spark.createDataFrame(
         [
-            (kind, report.usable, report.held_out, report.scores["median_error"], report.scores["r2"])
-            for kind, report in zip(REGRESSORS, concurrently(spark, runs))
+            (kind, run.usable, run.held_out, run.scores["median_error"], run.scores["r2"])
+            for kind, run in zip(REGRESSORS, concurrently(spark, runs))
         ],
         "model_kind string, usable_records long, test_records long, median_error double, r2 double",
     )
@@ -152,11 +167,12 @@ def train_form_regressor(records: DataFrame, location: str) -> None:
 
 def _report(records: DataFrame, scored: DataFrame, scores: list[DataFrame]) -> TrainingReport:
     sizes = scored.agg(F.count("*"), F.count_if("held_out"))
+    counts = [null_profile(records).collect, records.count, sizes.first]
     nulls, total, (usable, held_out), *rows = concurrently(
-        records.sparkSession,
-        [null_profile(records).collect, records.count, sizes.first, *[each.first for each in scores]],
+        records.sparkSession, counts + [score.first for score in scores]
     )
     named = {name: value for row in rows for name, value in row.asDict().items()}
     log.info("columns with nulls: %s", dict(nulls))
-    log.info("%d records used, %d left out; on %d held out: %s", usable, total - usable, held_out, named)
+    log.info("%d records used, %d left out", usable, total - usable)
+    log.info("on %d held-out records: %s", held_out, named)
     return TrainingReport(dict(nulls), usable, total - usable, held_out, named, scored)

@@ -115,13 +115,14 @@ class DelayClassifier:
         """
         complete = all_of(inputs.get(name, model_input(name)).isNotNull() for name in self.layout)
         scored = self.classify_encoded(self.encoder.encode(rows, self.layout, **inputs))
-        return scored.select(*rows.columns, F.when(complete, F.col("prediction")).alias("prediction"))
+        prediction = F.when(complete, F.col("prediction")).alias("prediction")
+        return scored.select(*rows.columns, prediction)
 
     def classify_encoded(self, examples: DataFrame) -> DataFrame:
         """Replace the ``features`` of rows that are already encoded by their ``prediction``."""
-        vectors = examples.withColumn("features", _vector(self.layout, self.encoder, self.label_limit))
-        prediction = F.col("prediction").cast("int")
-        return self.forest.transform(vectors).withColumn("prediction", prediction).drop("features")
+        vector = _vector(self.layout, self.encoder, self.label_limit)
+        scored = self.forest.transform(examples.withColumn("features", vector))
+        return scored.withColumn("prediction", F.col("prediction").cast("int")).drop("features")
 
     def feature_importance(self) -> DataFrame:
         """Each input's share of the forest's decrease in impurity, numbered from the largest."""
@@ -168,7 +169,7 @@ def _vector(layout: Sequence[str], encoder: IndexEncoder, label_limit: int) -> C
 
 
 def training_examples(usable: DataFrame, encoder: IndexEncoder) -> DataFrame:
-    """Encode usable records once, as ``record_id``, ``bucket`` and ``features``, for many passes."""
+    """Encode usable records once for many passes: ``record_id``, ``bucket`` and ``features``."""
     encoded = encoder.encode(in_training_order(usable), FEATURE_LAYOUT)
     return materialize(encoded.select("record_id", "bucket", "features"))
 
@@ -184,7 +185,8 @@ def compare_depths(
 
     def trial(depth: int, fold: int) -> tuple[int, float | None]:
         is_tested = fold_number(folds) == fold
-        model = DelayClassifier.fit(examples.where(~is_tested), encoder, ForestSettings(max_depth=depth))
+        settings = ForestSettings(max_depth=depth)
+        model = DelayClassifier.fit(examples.where(~is_tested), encoder, settings)
         scored = model.classify_encoded(examples.where(is_tested))
         return tuple(scored.agg(F.count("*"), accuracy()).first())
 
@@ -197,5 +199,6 @@ def compare_depths(
     best, usable = max(sorted(depths), key=mean_accuracy), examples.count()
     return spark.createDataFrame(
         [(depth, fold, usable, *results[depth, fold], depth == best) for depth, fold in grid],
-        "max_depth int, fold int, usable_records long, test_records long, accuracy double, chosen boolean",
+        "max_depth int, fold int, usable_records long, test_records long, "
+        "accuracy double, chosen boolean",
     )

@@ -11,15 +11,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
 
 from flightmill.functions.delays import route
 from flightmill.functions.numbers import finite
 from flightmill.operators.joins import broadcast_if_small
 from flightmill.operators.ranking import with_positions
 from flightmill.sources.schemas import DAY_COLUMNS, ROUTE
+from flightmill.sources.scratch import scratch_folder
 
 CATEGORIES = ("carrier", *DAY_COLUMNS, *ROUTE, "route")
+_SPARSE_VECTOR = 0
 
 
 def model_input(name: str) -> Column:
@@ -48,7 +50,7 @@ def category_indexes(rows: DataFrame, features: Sequence[str] = CATEGORIES) -> D
 def one_hot_names(rows: DataFrame, numeric: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """Number the numeric inputs and every 'category=value' in the rows, from 0 by ``name``."""
     indicators = category_counts(rows, categories).select(_name("feature", "label").alias("name"))
-    numbers = rows.sparkSession.range(1).select(F.explode(F.lit(list(numeric))).alias("name"))
+    numbers = rows.sparkSession.tvf.explode(F.lit(list(numeric))).toDF("name")
     ranked = with_positions(indicators.unionByName(numbers), [], ["name"])
     return ranked.select("name", F.col("position").cast("int").alias("index"))
 
@@ -58,10 +60,13 @@ def _name(feature: Column | str, label: Column | str) -> Column:
 
 
 def _look_up(rows: DataFrame, vocabulary: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Add ``<feature>_index`` from ``vocabulary(name, index)``; all joins share one broadcast."""
+    """Add each value's entry in ``vocabulary(name, entry)`` as ``_<feature>``, or null.
+
+    All the joins share one broadcast.
+    """
     for feature, value in values.items():
         known = _name(F.lit(feature), value.cast("string")) == F.col("_name")
-        rows = rows.join(vocabulary.toDF("_name", f"{feature}_index"), known, "left").drop("_name")
+        rows = rows.join(vocabulary.toDF("_name", f"_{feature}"), known, "left").drop("_name")
     return rows
 
 
@@ -86,14 +91,12 @@ class IndexEncoder:
         """
         value = {name: inputs.get(name, model_input(name)) for name in layout}
         categories = {name: value[name] for name in self.sizes if name in value}
-        numbers = [
-            F.coalesce(f"{name}_index", F.lit(self.sizes[name])) if name in categories else value[name]
-            for name in layout
-        ]
+        indexes = {name: F.coalesce(f"_{name}", F.lit(self.sizes[name])) for name in categories}
+        numbers = [indexes.get(name, value[name]).cast("double") for name in layout]
         return _look_up(rows, self._vocabulary, categories).select(
             *rows.columns,
-            F.array(*[number.cast("double") for number in numbers]).alias("features"),
-            sum(F.isnull(f"{name}_index").cast("int") for name in categories).alias("unseen"),
+            F.array(*numbers).alias("features"),
+            sum(F.isnull(f"_{name}").cast("int") for name in categories).alias("unseen"),
         )
 
 
@@ -108,35 +111,47 @@ class OneHotEncoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``indices``, ascending, and ``feature_values``, for finite non-zero values only."""
-
-        def entry(index: Column, value: Column) -> Column:
-            return F.struct(index.alias("index"), value.alias("value"))
-
-        entries = [entry(F.col(f"{name}_index"), F.lit(1.0)) for name in self.categories]
+        entries = {f"{name}=": (F.col(f"_{name}"), F.lit(1.0)) for name in self.categories}
         for name in self.numeric:
             value = finite(F.col(name).cast("double"))
-            entries.append(entry(F.when(value != 0, self._numeric_indexes[name]), value))
-        present = F.filter(F.array(*entries), lambda each: each["index"].isNotNull())
-        return (
-            _look_up(rows, self._vocabulary, {name: F.col(name) for name in self.categories})
-            .withColumn("_entries", F.sort_array(present))
-            .select(
-                *rows.columns,
-                F.col("_entries.index").alias("indices"),
-                F.col("_entries.value").alias("feature_values"),
-            )
+            entries[name] = (F.when(value != 0, self._numeric_indexes[name]), value)
+        # The names of one category share a beginning, so their place in the order is known here.
+        in_order = [entries[name] for name in sorted(entries)]
+        indices = [index for index, _ in in_order]
+        values = [F.when(index.isNotNull(), value) for index, value in in_order]
+        codes = {name: F.col(name) for name in self.categories}
+        return _look_up(rows, self._vocabulary, codes).select(
+            *rows.columns,
+            F.array_compact(F.array(*indices)).alias("indices"),
+            F.array_compact(F.array(*values)).alias("feature_values"),
         )
 
-    def vectorize(self, rows: DataFrame) -> DataFrame:
-        """Add the same encoding as a sparse ML vector, ``features``.
+    def vectorize(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """Write the ``kept`` columns with the encoding as a sparse ML vector, ``features``.
 
-        SQL cannot cast to a vector, but it can parse one from JSON, and that stays in the JVM.
+        SQL cannot cast to a vector, but Parquet reads a struct of a vector's parts back as one.
         """
-        sparse = F.struct(
-            F.lit(0).alias("type"),
+        parts = F.struct(
+            F.lit(_SPARSE_VECTOR).cast("byte").alias("type"),
             F.lit(self.dimensions).alias("size"),
             "indices",
             F.col("feature_values").alias("values"),
         )
-        vectors = F.from_json(F.concat(F.lit("["), F.to_json(sparse), F.lit("]")), ArrayType(VectorUDT()))
-        return self.encode(rows).select(*rows.columns, F.explode_outer(vectors).alias("features"))
+        path = f"{scratch_folder(rows.sparkSession, 'vectors')}/examples"
+        self.encode(rows).select(*kept, parts.alias("features")).write.parquet(path)
+        schema = StructType([rows.schema[name] for name in kept]).add("features", VectorUDT())
+        return rows.sparkSession.read.schema(schema).parquet(path)
+
+
+def weighted_sums(
+    rows: DataFrame, weights: DataFrame, numeric: Sequence[str], categories: Sequence[str]
+) -> DataFrame:
+    """Add ``weighted_sum``: the row's one-hot encoding times ``weights(name, weight)``.
+
+    It is null where a number is. Null and unknown categories add nothing.
+    """
+    slopes = dict(weights.where(F.col("name").isin(*numeric)).collect())
+    terms = [F.col(name) * slopes[name] for name in numeric]
+    terms += [F.coalesce(f"_{name}", F.lit(0.0)) for name in categories]
+    found = _look_up(rows, broadcast_if_small(weights), {name: F.col(name) for name in categories})
+    return found.select(*rows.columns, sum(terms).alias("weighted_sum"))

@@ -36,9 +36,8 @@ def read_saved_stages(spark: SparkSession, folder: str) -> DelayClassifier:
     assembler and one forest, whose columns are named like the keys of the training export.
     """
     stages = _load_stages(spark, folder)
-    bucketizer, assembler, forest = (
-        _only(stages, kind) for kind in (Bucketizer, VectorAssembler, RandomForestClassificationModel)
-    )
+    bucketizer, assembler = _only(stages, Bucketizer), _only(stages, VectorAssembler)
+    forest = _only(stages, RandomForestClassificationModel)
     indexers = {indexer.getOutputCol(): indexer for indexer in stages[StringIndexerModel]}
 
     layout, labels = [], {}

@@ -40,15 +40,13 @@ def median_errors(rows: DataFrame, group: Sequence[str], prediction: Column) ->
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """The ``records`` for every pair of true and predicted class, also those that never occur."""
-    pairs = [
-        F.struct(
-            F.lit(bucket).alias("bucket"),
-            F.lit(guess).alias("prediction"),
-            F.count_if((F.col("bucket") == bucket) & (F.col("prediction") == guess)).alias("records"),
-        )
-        for bucket in DELAY_CLASSES
-        for guess in DELAY_CLASSES
-    ]
+
+    def pair(bucket: int, guess: int) -> Column:
+        records = F.count_if((F.col("bucket") == bucket) & (F.col("prediction") == guess))
+        classes = F.lit(bucket).alias("bucket"), F.lit(guess).alias("prediction")
+        return F.struct(*classes, records.alias("records"))
+
+    pairs = [pair(bucket, guess) for bucket in DELAY_CLASSES for guess in DELAY_CLASSES]
     counted = scored.agg(F.array(*pairs).alias("pairs"), accuracy().alias("accuracy"))
     in_bucket = F.sum("records").over(Window.partitionBy("bucket")).alias("bucket_records")
     return counted.select(F.inline("pairs"), "accuracy").select(
@@ -83,13 +81,13 @@ def least_squares_by_route(records: DataFrame) -> DataFrame:
     are returned as 0.
     """
     rows = _with_both_delays(records).where(none_null(*ROUTE))
-    has_line = _varies("dep_delay")
+    has_line, points = _varies("dep_delay"), ("arr_delay", "dep_delay")
     lines = materialize(
         rows.groupBy(*ROUTE).agg(
             F.count("*").alias("records"),
-            F.when(has_line, F.regr_slope("arr_delay", "dep_delay")).alias("slope"),
-            F.when(has_line, F.regr_intercept("arr_delay", "dep_delay")).alias("intercept"),
-            F.when(has_line & _varies("arr_delay"), F.regr_r2("arr_delay", "dep_delay")).alias("r2"),
+            F.when(has_line, F.regr_slope(*points)).alias("slope"),
+            F.when(has_line, F.regr_intercept(*points)).alias("intercept"),
+            F.when(has_line & _varies("arr_delay"), F.regr_r2(*points)).alias("r2"),
         )
     )
     on_line = F.col("intercept") + F.col("slope") * F.col("dep_delay")

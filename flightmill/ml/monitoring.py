@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmill.functions.conditions import sum_where
 from flightmill.functions.delays import DELAY_CLASSES, delay_class
 from flightmill.functions.numbers import is_finite
 from flightmill.ml.encoding import CATEGORIES, category_counts
@@ -46,7 +47,7 @@ def served_prediction_accuracy(
         "judged": is_correct.isNotNull(),
         "correct": is_correct,
     }
-    sums = [F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in tallies.items()]
+    sums = [sum_where("count", test).alias(name) for name, test in tallies.items()]
     return (
         asked.join(outcomes, list(FLIGHT_KEY), "left")
         .groupBy("carrier")
@@ -56,14 +57,16 @@ def served_prediction_accuracy(
 
 
 def category_drift(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Per category, the live values that training never saw, and the total variation distance."""
+    """Per category, the live values that training never saw, and the total variation distance.
+
+    Only the totals of each side are broadcast: one row per category.
+    """
 
     def counts(rows: DataFrame, side: str) -> DataFrame:
         return category_counts(rows).withColumnRenamed("frequency", side)
 
-    labels = materialize(
-        counts(records, "trained").join(counts(requests, "live"), ["feature", "label"], "full").fillna(0)
-    )
+    trained, live = counts(records, "trained"), counts(requests, "live")
+    labels = materialize(trained.join(live, ["feature", "label"], "full").fillna(0))
     sides = labels.groupBy("feature").agg(
         F.sum("trained").alias("all_trained"), F.sum("live").alias("all_live")
     )
@@ -74,9 +77,13 @@ def category_drift(requests: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("feature")
         .agg(
             F.count_if(is_unseen).alias("unseen_values"),
-            F.sum(F.when(is_unseen, F.col("live"))).alias("unseen_messages"),
+            sum_where("live", is_unseen).alias("unseen_messages"),
             F.when(F.sum(gap) > 2, 1.0).otherwise(F.sum(gap) / 2).alias("drift"),
         )
     )
-    features = requests.sparkSession.range(1).select(F.explode(F.lit(list(CATEGORIES))).alias("feature"))
-    return features.join(measured, "feature", "left").fillna(0, ["unseen_values", "unseen_messages"])
+    return (
+        requests.sparkSession.tvf.explode(F.lit(list(CATEGORIES)))
+        .toDF("feature")
+        .join(measured, "feature", "left")
+        .fillna(0, ["unseen_values", "unseen_messages"])
+    )

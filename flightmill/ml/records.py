@@ -97,7 +97,8 @@ def train_test_split(records: DataFrame) -> DataFrame:
 def spot_check_sample(records: DataFrame, shown: int = 6) -> DataFrame:
     """A repeatable sample in order of scheduled departure, its first few marked as ``shown``."""
     scheduled_at = _scheduled(records, "crs_dep_time").alias("scheduled_at")
-    sample = records.where(is_chosen(*SPOT_CHECK)).select("record_id", scheduled_at, "carrier", *ROUTE)
+    drawn = records.where(is_chosen(*SPOT_CHECK))
+    sample = drawn.select("record_id", scheduled_at, "carrier", *ROUTE)
     return (
         with_positions(sample, [], ["scheduled_at", "record_id"])
         .withColumn("position", F.col("position") + 1)

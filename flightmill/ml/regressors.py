@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -17,7 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.functions.conditions import none_null
-from flightmill.ml.encoding import IndexEncoder, OneHotEncoder, category_indexes, one_hot_names
+from flightmill.ml.encoding import (
+    IndexEncoder,
+    OneHotEncoder,
+    category_indexes,
+    one_hot_names,
+    weighted_sums,
+)
 from flightmill.ml.metrics import r_squared
 from flightmill.ml.records import fold_number, in_training_order
 from flightmill.session import concurrently
@@ -43,45 +51,52 @@ def _require_inputs(rows: DataFrame, inputs: Sequence[str]) -> None:
 
 @dataclass(frozen=True)
 class LinearDelayModel:
-    """Ordinary least squares with an intercept, on numbers and one indicator per code value."""
+    """Ordinary least squares with an intercept, on numbers and one indicator per code value.
+
+    The coefficients are a table, ``weights(name, weight)``, so predicting is joins and a sum.
+    """
 
-    regression: LinearRegressionModel
-    encoder: OneHotEncoder
+    weights: DataFrame
+    intercept: float
+    numeric: Sequence[str]
+    categories: Sequence[str] = CODES
 
     @classmethod
     def fit(cls, records: DataFrame, numeric: Sequence[str] = RECORD_NUMBERS) -> LinearDelayModel:
         """Fit usable records. Pass :data:`FORM_NUMBERS` for a model that can answer forms."""
-        encoder, examples = _one_hot_examples(records, numeric)
-        return cls(_least_squares(examples), encoder)
+        names, examples = _one_hot_examples(records, numeric)
+        fitted = _least_squares(examples)
+        solved = fitted.coefficients.toArray()
+        coefficients = records.sparkSession.createDataFrame(
+            pa.table({"index": np.arange(len(solved)), "weight": solved})
+        )
+        return cls(names.join(coefficients, "index").drop("index"), fitted.intercept, numeric)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, null where a number is. Null and unseen codes add nothing."""
-        _require_inputs(rows, [*self.encoder.numeric, *self.encoder.categories])
-        prediction = F.when(none_null(*self.encoder.numeric), F.col("prediction"))
-        scored = self.regression.transform(self.encoder.vectorize(rows))
-        return scored.select(*rows.columns, prediction.alias("prediction"))
+        _require_inputs(rows, [*self.numeric, *self.categories])
+        summed = weighted_sums(rows, self.weights, self.numeric, self.categories)
+        prediction = F.col("weighted_sum") + self.intercept
+        return summed.select(*rows.columns, prediction.alias("prediction"))
 
     def publish(self, location: str) -> None:
         """Store the model and its encoding as the newest version at this location."""
-        spark = self.encoder.names.sparkSession
-        with Store(spark, location).publishing() as draft:
-            draft.settings.update(numeric=self.encoder.numeric, categories=self.encoder.categories)
-            save_model = partial(self.regression.save, draft.path("regression"))
-            concurrently(spark, [save_model, partial(draft.write, names=self.encoder.names)])
+        with Store(self.weights.sparkSession, location).publishing() as draft:
+            draft.settings.update(
+                intercept=self.intercept, numeric=self.numeric, categories=self.categories
+            )
+            draft.write(weights=self.weights)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> LinearDelayModel:
         """The newest model that was published whole at this location."""
         stored = Store(spark, location).snapshot()
-        load_model = partial(LinearRegressionModel.load, stored.path("regression"))
-        load_encoder = partial(OneHotEncoder, stored.read("names"), **stored.settings)
-        return cls(*concurrently(spark, [load_model, load_encoder]))
+        return cls(stored.read("weights"), **stored.settings)
 
 
-def _one_hot_examples(records: DataFrame, numeric: Sequence[str]) -> tuple[OneHotEncoder, DataFrame]:
-    encoder = OneHotEncoder(materialize(one_hot_names(records, numeric, CODES)), numeric, CODES)
-    vectors = encoder.vectorize(in_training_order(records))
-    return encoder, materialize(vectors.select("record_id", "arr_delay", "features"))
+def _one_hot_examples(records: DataFrame, numeric: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    names = materialize(one_hot_names(records, numeric, CODES))
+    return names, OneHotEncoder(names, numeric, CODES).vectorize(records, "record_id", "arr_delay")
 
 
 def _least_squares(examples: DataFrame) -> LinearRegressionModel:
@@ -95,7 +110,8 @@ def _least_squares(examples: DataFrame) -> LinearRegressionModel:
 def cross_validated_predictions(records: DataFrame, folds: int = 3) -> DataFrame:
     """Predict each usable record with the linear model of the other folds, and add ``fold_r2``.
 
-    The folds share one encoding; a value that a fit has not seen gets the coefficient 0.
+    The folds share one encoding; a value that a fit has not seen gets the coefficient 0. Their
+    scores, one row each, are broadcast.
     """
     examples = _one_hot_examples(records, RECORD_NUMBERS)[1].withColumn("fold", fold_number(folds))
 
@@ -120,11 +136,16 @@ class BoostedDelayModel:
     def fit(cls, records: DataFrame, trees: int = 10, max_depth: int = 5) -> BoostedDelayModel:
         """Fit usable records."""
         encoder = IndexEncoder(materialize(category_indexes(records, CODES)), CODES)
-        examples = _ranked_vectors(in_training_order(records), encoder).select("arr_delay", "features")
+        examples = _ranked_vectors(in_training_order(records), encoder)
         learner = GBTRegressor(
-            labelCol="arr_delay", maxIter=trees, maxDepth=max_depth, maxBins=256, stepSize=0.2, seed=1
+            labelCol="arr_delay",
+            maxIter=trees,
+            maxDepth=max_depth,
+            maxBins=256,
+            stepSize=0.2,
+            seed=1,
         )
-        return cls(learner.fit(materialize(examples)), encoder)
+        return cls(learner.fit(materialize(examples.select("arr_delay", "features"))), encoder)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to usable records."""

@@ -8,39 +8,37 @@ from pyspark.sql import functions as F
 from flightmill.functions.numbers import quotient
 from flightmill.functions.text import is_filled
 from flightmill.operators.fleets import fleet_per_carrier, record_per_tail
+from flightmill.operators.joins import has_hot_key
 from flightmill.operators.ranking import explode_range, first_per_key, running_totals
 from flightmill.sources.schemas import AIRLINE_DETAILS, AIRPLANE_FIELDS, FLIGHT_KEY
 
 HISTORY_FIELDS = (*FLIGHT_KEY, "tail_num")
 HISTORY_ORDER = ("flight_num", "flight_date", "origin", "dest", "carrier")
 FLIGHTS_PER_PART = 1000
+CROWDED_FROM = 50_000
 
 
-def flights_per_airplane(flights: DataFrame) -> DataFrame:
+def flights_per_airplane(flights: DataFrame, crowded_from: int = CROWDED_FROM) -> DataFrame:
     """One row per tail number with its whole flight history, in :data:`HISTORY_ORDER`.
 
-    A tail's flights are gathered and sorted in runs, one per flight number, all over the cluster;
+    The flights of a crowded tail are sorted in runs, one per flight number, all over the cluster;
     the last step only lines the runs up. One row can hold some 20 million flights. Where a tail
     may have more, as the null tail of a very large table will, use :func:`flight_history_parts`.
     """
-    number, *rest = HISTORY_ORDER
-    runs = flights.groupBy("tail_num", number).agg(
-        F.sort_array(F.collect_list(F.struct(*rest))).alias("legs")
-    )
-    lined_up = runs.groupBy("tail_num").agg(
-        F.sort_array(F.collect_list(F.struct(number, "legs"))).alias("runs")
-    )
 
-    def flights_of(run):
-        shared = {number: run[number], "tail_num": F.col("tail_num")}
-        return F.transform(
-            run["legs"],
-            lambda leg: F.struct(
-                *[(shared[name] if name in shared else leg[name]).alias(name) for name in HISTORY_FIELDS]
-            ),
-        )
+    def sorted_legs(rows: DataFrame, *group: str) -> DataFrame:
+        legs = F.sort_array(F.collect_list(F.struct(*HISTORY_ORDER)))
+        return rows.groupBy(*group).agg(legs.alias("legs"))
 
-    return lined_up.select("tail_num", F.flatten(F.transform("runs", flights_of)).alias("flights"))
+    is_crowded = has_hot_key(flights, "tail_num", crowded_from)
+    runs = sorted_legs(flights.where(is_crowded), "tail_num", "flight_num")
+    lined_up = F.flatten(F.sort_array(F.collect_list(F.struct("flight_num", "legs")))["legs"])
+    histories = sorted_legs(flights.where(~is_crowded), "tail_num").unionByName(
+        runs.groupBy("tail_num").agg(lined_up.alias("legs"))
+    )
+    fields = [F.col("legs")[name].alias(name) for name in FLIGHT_KEY]
+    tails = F.array_repeat("tail_num", F.size("legs")).alias("tail_num")
+    return histories.select("tail_num", F.arrays_zip(*fields, tails).alias("flights"))
 
 
 def flight_history_parts(flights: DataFrame, part_size: int = FLIGHTS_PER_PART) -> DataFrame:

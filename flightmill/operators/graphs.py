@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmill.operators.joins import broadcast_if_small
 from flightmill.sources.scratch import materialize
 
 
@@ -52,7 +53,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     pair. Returns ``(source, target, length, hops)``. Pass n extends by one edge only the paths
     that pass n - 1 improved, so a pair first appears in the pass that is its least edge count.
     """
-    onward = edges.toDF("target", "_next", "_step")
+    onward = broadcast_if_small(edges.toDF("target", "_next", "_step"))
     paths = edges.withColumns({"hops": F.lit(1), "improved": F.lit(True)})
     hops = 1
     while not paths.where("improved").isEmpty():

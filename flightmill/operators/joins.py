@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.conditions import all_of
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 1024
+_HOT_KEYS = 1000
 _BYTES_PER_VALUE = 16
 
 
@@ -50,6 +51,18 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(wanted), list(keys), "left_semi").select(*rows.columns)
 
 
+def has_hot_key(rows: DataFrame, key: str, least_rows: int) -> Column:
+    """A test for the commonest keys with at least so many rows, to give them a path of their own.
+
+    The test is never null. It is a constant where there is no such key, so that path then drops
+    out of the plan.
+    """
+    counts = rows.groupBy(key).count().where(F.col("count") >= least_rows)
+    hot = [row[key] for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]
+    named = [value for value in hot if value is not None]
+    return F.coalesce(F.col(key).isin(named), F.lit(False)) | (F.isnull(key) & (None in hot))
+
+
 def salted_join(
     rows: DataFrame, answers: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

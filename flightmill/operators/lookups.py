@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from flightmill.functions.conditions import all_of
 from flightmill.functions.dates import leading_date, utc_day
 from flightmill.functions.delays import delay_label
+from flightmill.functions.json_text import json_text
+from flightmill.functions.numbers import finite
 from flightmill.operators.joins import prefilter, salted_join
 
 FLIGHT_ARGUMENTS = ("carrier", "flight_date", "flight_num")
@@ -75,15 +77,23 @@ def answer_polls(polls: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def poll_replies(answers: DataFrame) -> DataFrame:
+    """The rows of :func:`answer_polls` as the JSON ``reply`` that a polling page receives."""
+    prediction = finite("prediction").alias("prediction")
+    reply = F.struct("status", F.col("request_uuid").alias("id"), prediction, "label")
+    return answers.select("request_id", json_text(reply).alias("reply"))
+
+
 def responses_of_days(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The responses stored on each day that a request names, with the day's number of visits.
 
     The days are broadcast: however many visits there are, the calendar bounds them.
     """
+    next_day = F.date_add("result_day", 1).cast("string").alias("next_day")
     days = (
         requests.groupBy(leading_date(F.col("iso_date")).alias("result_day"))
         .agg(F.count("*").alias("visits"))
-        .select("result_day", F.date_add("result_day", 1).cast("string").alias("next_day"), "visits")
+        .select("result_day", next_day, "visits")
     )
     dated = responses.withColumn("result_day", utc_day(F.col("stored_at")))
     return dated.join(F.broadcast(days), "result_day").select(*days.columns, *responses.columns)

@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from flightmill.functions import json_text as js
 from flightmill.functions.conditions import first_reason
 from flightmill.functions.dates import iso_timestamp, real_date, utc_day
+from flightmill.functions.json_text import JsonObject, json_text, read_json_object
 from flightmill.functions.numbers import finite
 from flightmill.operators.ranking import first_per_key
 from flightmill.sources import schemas
-from flightmill.sources.schemas import REQUEST_COLUMNS, REQUEST_MESSAGE, TRAINING_LINE
-
-Readers = Mapping[DataType, Callable[[Column], Column]]
-
-_LINE_READERS: Readers = {
-    schemas.TEXT: js.as_string,
-    schemas.INT: js.as_integer,
-    schemas.DOUBLE: js.as_number,
-    schemas.TIMESTAMP: lambda value: iso_timestamp(js.as_string(value)),
-    schemas.DATE: lambda value: utc_day(iso_timestamp(js.as_string(value))),
+from flightmill.sources.schemas import (
+    REQUEST_COLUMNS,
+    REQUEST_MESSAGE,
+    TRAINING_COLUMNS,
+    TRAINING_LINE,
+)
+
+# How a key of each type is read; all give null for a value of another type.
+_LINE_READERS = {
+    schemas.TEXT: JsonObject.string,
+    schemas.INT: JsonObject.value,
+    schemas.DOUBLE: JsonObject.value,
+    schemas.TIMESTAMP: lambda json, key: iso_timestamp(json.string(key)),
+    schemas.DATE: lambda json, key: utc_day(iso_timestamp(json.string(key))),
 }
-_MESSAGE_READERS: Readers = {
+_MESSAGE_READERS = {
     **_LINE_READERS,
-    schemas.DOUBLE: lambda value: finite(js.as_number(value)),
-    schemas.DATE: lambda value: real_date(js.as_string(value)),
+    schemas.DOUBLE: lambda json, key: finite(json.value(key)),
+    schemas.DATE: lambda json, key: real_date(json.string(key)),
 }
-_OPTIONAL_KEY = "FlightNum"
 
 
 def encode_requests(requests: DataFrame, message_id: str) -> DataFrame:
@@ -39,7 +39,7 @@ def encode_requests(requests: DataFrame, message_id: str) -> DataFrame:
     return requests.select(
         F.col(message_id).alias("message_id"),
         F.col("requested_at").alias("received_at"),
-        js.json_text(F.struct(*keys)).alias("payload"),
+        json_text(F.struct(*keys)).alias("payload"),
     )
 
 
@@ -49,22 +49,26 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Every key but the flight number must be there and have its type. An invalid message keeps its
     row, with the first defect as ``reason`` and all request columns null.
     """
-    required = {key: field for key, field in REQUEST_MESSAGE.items() if key != _OPTIONAL_KEY}
-    payload, parsed = F.col("payload"), F.col("_json")
-    typed = _evaluated_once(
-        messages.withColumn("_json", js.json_object(payload, required, [_OPTIONAL_KEY])),
-        _is_object=js.is_one_object(payload, parsed),
-        flight_num=parsed[_OPTIONAL_KEY],
-        **{each.name: _MESSAGE_READERS[each.dataType](parsed[key]) for key, each in required.items()},
-    )
-    defects = {f"bad_{field.name}": F.isnull(field.name) for field in required.values()}
-    reason = first_reason({"not_a_json_object": ~F.col("_is_object"), **defects})
+
+    def columns_of(json: JsonObject) -> dict[str, Column]:
+        typed = {
+            field.name: _MESSAGE_READERS[field.dataType](json, key)
+            for key, field in REQUEST_MESSAGE.items()
+        }
+        return {**typed, "flight_num": json.value("FlightNum"), "_is_object": json.is_whole}
+
+    keys = {key: field.dataType for key, field in REQUEST_MESSAGE.items()}
+    defects = {f"bad_{name}": F.isnull(name) for name in REQUEST_COLUMNS if name != "flight_num"}
     valid = F.isnull("reason")
-    return typed.withColumn("reason", reason).select(
-        *messages.columns,
-        valid.alias("valid"),
-        "reason",
-        *[F.when(valid, F.col(name)).alias(name) for name in REQUEST_COLUMNS],
+    return (
+        messages.select("*", read_json_object(F.col("payload"), keys, columns_of))
+        .withColumn("reason", first_reason({"not_a_json_object": ~F.col("_is_object"), **defects}))
+        .select(
+            *messages.columns,
+            valid.alias("valid"),
+            "reason",
+            *[F.when(valid, F.col(name)).alias(name) for name in REQUEST_COLUMNS],
+        )
     )
 
 
@@ -89,32 +93,29 @@ def parse_training_lines(lines: DataFrame) -> DataFrame:
     A key may be absent or null. ``reason`` is null for a good line; a line that is no JSON object,
     or has a key of the wrong type, is to be rejected whole.
     """
-    text, parsed = F.col("line_text"), F.col("_json")
-    typed = _evaluated_once(
-        lines.where(F.trim(text) != "").withColumn("_json", js.json_object(text, TRAINING_LINE)),
-        _is_object=js.is_one_object(text, parsed),
-        **{each.name: _LINE_READERS[each.dataType](parsed[key]) for key, each in TRAINING_LINE.items()},
-    )
-    defects = {
-        f"bad_{field.name}": F.isnull(field.name) & ~js.is_absent(parsed[key])
-        for key, field in TRAINING_LINE.items()
-    }
+
+    def columns_of(json: JsonObject) -> dict[str, Column]:
+        columns = {"_is_object": json.is_whole}
+        for key, field in TRAINING_LINE.items():
+            columns[field.name] = _LINE_READERS[field.dataType](json, key)
+            columns[f"_has_{field.name}"] = json.has(key)
+        return columns
+
+    keys = {key: field.dataType for key, field in TRAINING_LINE.items()}
+    defects = {f"bad_{name}": F.isnull(name) & F.col(f"_has_{name}") for name in TRAINING_COLUMNS}
     reason = first_reason({"not_a_json_object": ~F.col("_is_object"), **defects})
-    names = [field.name for field in TRAINING_LINE.values()]
-    return typed.select(*lines.columns, reason.alias("reason"), *names)
+    return (
+        lines.where(F.trim("line_text") != "")
+        .select("*", read_json_object(F.col("line_text"), keys, columns_of))
+        .select(*lines.columns, reason.alias("reason"), *TRAINING_COLUMNS)
+    )
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The training records of the good lines."""
-    return parsed.where(F.isnull("reason")).select(*[each.name for each in TRAINING_LINE.values()])
+    return parsed.where(F.isnull("reason")).select(*TRAINING_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The other lines, as they were read, with the ``reason``."""
-    return parsed.where(F.isnotnull("reason")).drop(*[each.name for each in TRAINING_LINE.values()])
-
-
-def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a one-row generator, so that later filters reuse their values."""
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    return parsed.where(F.isnotnull("reason")).drop(*TRAINING_COLUMNS)

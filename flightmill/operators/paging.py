@@ -19,19 +19,29 @@ FLIGHTS_PER_PAGE = 15
 AIRPLANES_PER_PAGE = 5
 
 ROUTE_DAY = ("origin", "dest", "flight_date")
-ROUTE_DAY_ORDER = ("dep_time", "arr_time", "carrier", "flight_num", "tail_num", "air_time", "distance")
+ROUTE_DAY_ORDER = (
+    "dep_time",
+    "arr_time",
+    "carrier",
+    "flight_num",
+    "tail_num",
+    "air_time",
+    "distance",
+)
 TIMETABLE_ORDER = ("flight_date", "dep_time", "carrier", "flight_num")
 
 
-def page_of(rows: DataFrame, order: Order, start: int = 0, end: int = FLIGHTS_PER_PAGE) -> DataFrame:
-    """One page near the top of a sorted listing, with the listing's ``total`` in every row.
+def page_of(
+    rows: DataFrame, order: Order, start: int = 0, end: int = FLIGHTS_PER_PAGE
+) -> DataFrame:
+    """One page near the top of a sorted listing, with the ``listing_size`` in every row.
 
     For a page far down, filter from its first key instead: see :func:`listing_pages`.
     """
     if not 0 <= start < end:
         raise ValueError(f"a page needs 0 <= start < end, not {start} and {end}")
     page = rows.orderBy(*order).offset(start).limit(end - start)
-    return page.withColumn("total", rows.agg(F.count("*")).scalar())
+    return page.withColumn("listing_size", rows.agg(F.count("*")).scalar())
 
 
 def page_count(total: Column, page_size: int) -> Column:
@@ -88,8 +98,9 @@ def malformed_pages(requests: DataFrame) -> DataFrame:
     reason = first_reason({"negative_start": start < 0, "empty_width": end <= start})
     return (
         _route_day_pages(requests)
-        .select("request_id", start.alias("page_start"), end.alias("page_end"), reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        .withColumn("reason", reason)
+        .where(F.isnotnull("reason"))
+        .select("request_id", start.alias("page_start"), end.alias("page_end"), "reason")
     )
 
 
@@ -98,11 +109,12 @@ def page_navigation(
 ) -> DataFrame:
     """For each route-day request, the listing's size and the offsets of the adjoining pages."""
     totals = _route_day_totals(prefilter(flights, requests, ROUTE_DAY))
+    edges = ("start", "end")
     links = salted_join(_route_day_pages(requests), totals, ROUTE_DAY, "request_id", "left").select(
         "request_id",
         F.coalesce("total", F.lit(0)).alias("total"),
-        *[(F.col(edge) + step).alias(f"next_{edge}") for edge in ("start", "end")],
-        *[F.greatest(F.col(edge) - step, F.lit(0)).alias(f"prev_{edge}") for edge in ("start", "end")],
+        *[(F.col(edge) + step).alias(f"next_{edge}") for edge in edges],
+        *[F.greatest(F.col(edge) - step, F.lit(0)).alias(f"prev_{edge}") for edge in edges],
     )
 
     def shows_flights(link: str) -> Column:

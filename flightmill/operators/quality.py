@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.functions.conditions import all_of, all_reasons
+from flightmill.functions.conditions import all_of, all_reasons, first_reason, sum_where
 from flightmill.functions.dates import real_date
 from flightmill.functions.numbers import finite
 from flightmill.functions.text import is_filled
@@ -31,29 +31,33 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 
 def offending_flights(flights: DataFrame) -> DataFrame:
-    """The distinct flight rows that fail a check, with their ``copies`` and all ``reasons``."""
+    """The distinct flight rows that fail a check, with their ``copies`` and all ``reasons``.
+
+    Only the keys of all rows are shuffled. Whole rows are compared just where a key repeats or a
+    value is bad.
+    """
     report = [*FLIGHT_KEY, "loaded_on"]
     first_delivery = F.min("loaded_on").over(Window.partitionBy(*FLIGHT_KEY))
-    later_reports = materialize(
-        flights.select(*report)
-        .distinct()
+    repeated_keys = materialize(
+        flights.groupBy(*report)
+        .count()
         .withColumn("_again", F.col("loaded_on") > first_delivery)
-        .where("_again")
-    )
-    reasons = all_reasons(
-        {
-            "bad_date": real_date(F.col("flight_date")).isNull(),
-            "missing_code": ~all_of(map(is_filled, ["carrier", "flight_num", "origin", "dest"])),
-            "missing_tail": ~is_filled("tail_num"),
-            "bad_distance": F.coalesce(finite("distance"), F.lit(0)) <= 0,
-            "exact_repeats": F.col("copies") > 1,
-            "reported_before": F.col("_again"),
-        }
+        .where(F.col("_again") | (F.col("count") > 1))
+        .drop("count")
     )
-    distinct = flights.groupBy(*flights.columns).agg(F.count("*").alias("copies"))
+    bad_values = {
+        "bad_date": real_date(F.col("flight_date")).isNull(),
+        "missing_code": ~all_of(map(is_filled, ["carrier", "flight_num", "origin", "dest"])),
+        "missing_tail": ~is_filled("tail_num"),
+        "bad_distance": F.coalesce(finite("distance"), F.lit(0)) <= 0,
+    }
+    repeats = {"exact_repeats": F.col("copies") > 1, "reported_before": F.col("_again")}
     return (
-        join_with_nulls(distinct, broadcast_if_small(later_reports), report, "left")
-        .select(*distinct.columns, reasons.alias("reasons"))
+        join_with_nulls(flights, broadcast_if_small(repeated_keys), report, "left")
+        .where(F.isnotnull("_again") | first_reason(bad_values).isNotNull())
+        .groupBy(*flights.columns, "_again")
+        .agg(F.count("*").alias("copies"))
+        .select(*flights.columns, "copies", all_reasons(bad_values | repeats).alias("reasons"))
         .where(F.size("reasons") > 0)
     )
 
@@ -61,9 +65,9 @@ def offending_flights(flights: DataFrame) -> DataFrame:
 def delivery_report(flights: DataFrame, offending: DataFrame) -> DataFrame:
     """Per delivery, its number of rows and how many of them fail each check."""
 
-    def failing(reason: str):
+    def failing(reason: str) -> Column:
         rows = F.col("copies") - 1 if reason == "exact_repeats" else F.col("copies")
-        return F.sum(F.when(F.array_contains("reasons", reason), rows)).alias(reason)
+        return sum_where(rows, F.array_contains("reasons", reason)).alias(reason)
 
     sizes = flights.groupBy("loaded_on").agg(F.count("*").alias("flights"))
     failures = offending.groupBy("loaded_on").agg(*map(failing, OFFENCES))

@@ -20,6 +20,7 @@ Order = Sequence[Column | str]
 # Up to this rank Spark trims each group inside the map tasks, before the shuffle.
 SHALLOW_LIMIT = 1000
 _LANES = 256
+_BAND_SAMPLE = 4096
 _NUMBERS_PER_ROW = 10_000
 
 
@@ -103,7 +104,8 @@ def running_totals(
 
 def with_positions(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``position``, which numbers all rows of each group from 0."""
-    return running_totals(rows, group, order).select(*rows.columns, F.col("before").alias("position"))
+    numbered = running_totals(rows, group, order)
+    return numbered.select(*rows.columns, F.col("before").alias("position"))
 
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
@@ -125,6 +127,19 @@ def first_rows(rows: DataFrame, group: Sequence[str], order: Order, limit: int)
     return trim(in_lanes, group).select(*rows.columns, position.alias("position"))
 
 
+def sort_band(rows: DataFrame, column: str, bands: int) -> Column:
+    """A number below ``bands`` that never falls as ``column`` ascends, with nulls last.
+
+    Each band holds about four times the rows of the one before it. The cuts come from a small
+    sample, so they decide how even that is, but never the order.
+    """
+    share = _BAND_SAMPLE / max(rows.count(), _BAND_SAMPLE)
+    drawn = rows.select(column).sample(share, seed=1)
+    values = drawn.agg(F.sort_array(F.collect_list(column))).first()[0]
+    cuts = [values[len(values) // 4**step] for step in range(1, bands) if values]
+    return sum((F.when(F.col(column) <= cut, 0).otherwise(1) for cut in cuts), F.lit(0))
+
+
 def explode_range(rows: DataFrame, name: str, start: Column, end: Column) -> DataFrame:
     """Repeat each row for every number ``name`` with start <= number < end.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions import html_tables as html
@@ -77,7 +77,7 @@ def records_by_label(pages: DataFrame, labels: Mapping[str, str] = FIELD_LABELS)
     """
     cells = F.transform(html.closed_cells(html.outline(F.col("html"))), html.readable_text)
 
-    def after(label: str):
+    def after(label: str) -> Column:
         return F.get("_cells", F.nullifzero(F.array_position("_cells", label)).cast("int"))
 
     values = pages.withColumn("_cells", F.explode(F.array(cells))).select(

@@ -74,7 +74,8 @@ def approx_crowded_route_days(flights: DataFrame, share: float = 0.001) -> DataF
             F.count("*").alias("flights"),
         )
     )
-    commonest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
+    combined = f"approx_top_k_combine(sketch, {tracked})"
+    commonest = F.expr(f"approx_top_k_estimate({combined}, {reported})")
     merged = lanes.groupBy(F.lit(True)).agg(
         commonest.alias("commonest"), F.sum("flights").alias("all_flights")
     )

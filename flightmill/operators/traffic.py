@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.functions.conditions import all_of, none_null
+from flightmill.functions.conditions import all_of, none_null, sum_where
 from flightmill.functions.dates import year_month
 from flightmill.functions.delays import DELAY_EDGES, delay_class
 from flightmill.functions.json_text import json_text
@@ -100,8 +100,8 @@ def busy_airports_by_month(flights: DataFrame, limit: int = 20) -> DataFrame:
         .where(none_null("year_month", "airport"))
         .groupBy("year_month", "airport")
         .agg(
-            F.sum(F.when(F.col("end") == "origin", F.col("count")).otherwise(0)).alias("departures"),
-            F.sum(F.when(F.col("end") == "dest", F.col("count")).otherwise(0)).alias("arrivals"),
+            sum_where("count", F.col("end") == "origin").alias("departures"),
+            sum_where("count", F.col("end") == "dest").alias("arrivals"),
             F.sum("count").alias("movements"),
         )
     )
@@ -126,7 +126,7 @@ def delay_dashboard_totals(flights: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("flights"), F.sum(delay).alias("minutes"))
     )
     in_class = [
-        F.sum(F.when(F.col("bucket") == number, F.col("flights")).otherwise(0)).alias(name)
+        sum_where("flights", F.col("bucket") == number).alias(name)
         for number, name in enumerate(DASHBOARD_CLASSES)
     ]
     arrived = F.sum(F.when(F.col("bucket").isNotNull(), F.col("flights")))

@@ -12,33 +12,23 @@ from flightmill.ml.classifier import FEATURE_LAYOUT, DelayClassifier
 from flightmill.ml.regressors import CODES, FORM_NUMBERS
 from flightmill.operators import messages, quality
 from flightmill.operators.forms import for_model
+from flightmill.plans.inputs import stored_classifier, training_records
 from flightmill.sources.scratch import scratch_folder
-from flightmill.sources.tables import read_flights, read_table
-
-
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "delay_features")
+from flightmill.sources.tables import read_flights, read_table, spread
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = messages.parse_messages(read_table(spark, data_dir, "request_messages"))
+    parsed = messages.parse_messages(spread(read_table(spark, data_dir, "request_messages")))
     return messages.valid_requests(parsed)
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.parse_training_lines(read_table(spark, data_dir, "feature_lines"))
-
-
-def stored_classifier(spark: SparkSession, data_dir: str) -> str:
-    """Train the classifier on a data folder's records, and return where it is stored."""
-    location = scratch_folder(spark, "classifier")
-    training.publish_classifier(_records(spark, data_dir), location)
-    return location
+    return messages.parse_training_lines(spread(read_table(spark, data_dir, "feature_lines")))
 
 
 def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in each training column that has any."""
-    return quality.null_profile(_records(spark, data_dir).drop("record_id"))
+    return quality.null_profile(training_records(spark, data_dir).drop("record_id"))
 
 
 def rejected_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,20 +38,20 @@ def rejected_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each training record its route key and delay class."""
-    labelled = records.with_route_and_bucket(_records(spark, data_dir))
+    labelled = records.with_route_and_bucket(training_records(spark, data_dir))
     return labelled.select("record_id", "route", "bucket")
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the values of each category by frequency, and store the numbers."""
-    indexes = encoding.category_indexes(_records(spark, data_dir))
+    indexes = encoding.category_indexes(training_records(spark, data_dir))
     return publish(indexes, scratch_folder(spark, "indexes"), "indexes")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each usable training record as the classifier's ten numbers."""
     encoder = encoding.IndexEncoder(category_indexes(spark, data_dir))
-    usable = records.classifier_records(_records(spark, data_dir))
+    usable = records.classifier_records(training_records(spark, data_dir))
     return encoder.encode(usable, FEATURE_LAYOUT).select("record_id", "bucket", "features")
 
 
@@ -75,9 +65,9 @@ def request_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each training record sparsely for regression, and store the feature names."""
-    timed = records.with_epoch_seconds(_records(spark, data_dir))
+    timed = records.with_epoch_seconds(spread(training_records(spark, data_dir)))
     numeric = [*FORM_NUMBERS, *records.SCHEDULED_TIMES]
-    names = encoding.one_hot_names(_records(spark, data_dir), numeric, CODES)
+    names = encoding.one_hot_names(training_records(spark, data_dir), numeric, CODES)
     stored = publish(names, scratch_folder(spark, "names"), "names")
     encoder = encoding.OneHotEncoder(stored, numeric, CODES)
     dimensions = F.lit(encoder.dimensions).alias("dimensions")
@@ -86,28 +76,29 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on which side of either model's split each record falls."""
-    return records.train_test_split(_records(spark, data_dir))
+    return records.train_test_split(training_records(spark, data_dir))
 
 
 def spot_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one record in a thousand for inspection, the same ones every time."""
-    return records.spot_check_sample(_records(spark, data_dir))
+    return records.spot_check_sample(training_records(spark, data_dir))
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the forecast that any model has to beat: arrival delay equals departure delay."""
-    return metrics.baseline_metrics(_records(spark, data_dir))
+    return metrics.baseline_metrics(training_records(spark, data_dir))
 
 
 def least_squares_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each route's own line from departure delay to arrival delay."""
-    return metrics.least_squares_by_route(_records(spark, data_dir))
+    return metrics.least_squares_by_route(training_records(spark, data_dir))
 
 
 def train_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the forest; list its prediction per record and its held-out accuracy."""
     location = scratch_folder(spark, "classifier")
-    return training.train_classifier(_records(spark, data_dir), location).scored_with_scores()
+    report = training.train_classifier(training_records(spark, data_dir), location)
+    return report.scored_with_scores()
 
 
 def evaluate_stored_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +109,8 @@ def evaluate_stored_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate three forest depths and store the best forest."""
-    return training.tune_classifier(_records(spark, data_dir), scratch_folder(spark, "classifier"))
+    location = scratch_folder(spark, "classifier")
+    return training.tune_classifier(training_records(spark, data_dir), location)
 
 
 def classifier_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,18 +121,19 @@ def classifier_feature_importance(spark: SparkSession, data_dir: str) -> DataFra
 def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the linear model; list its prediction per record and its held-out errors."""
     location = scratch_folder(spark, "regressor")
-    return training.train_regressor(_records(spark, data_dir), location).scored_with_scores()
+    report = training.train_regressor(spread(training_records(spark, data_dir)), location)
+    return report.scored_with_scores()
 
 
 def cross_validate_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each record with a linear model that was fitted without it."""
-    return training.cross_validate_regressor(_records(spark, data_dir))
+    return training.cross_validate_regressor(spread(training_records(spark, data_dir)))
 
 
 def boosted_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare boosted trees with the linear model on the same held-out records."""
     location = scratch_folder(spark, "regressors")
-    return training.compare_regressors(_records(spark, data_dir), location)
+    return training.compare_regressors(spread(training_records(spark, data_dir)), location)
 
 
 def served_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,4 +145,4 @@ def served_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the live requests are from the training records in each category."""
-    return monitoring.category_drift(_requests(spark, data_dir), _records(spark, data_dir))
+    return monitoring.category_drift(_requests(spark, data_dir), training_records(spark, data_dir))

@@ -71,7 +71,8 @@ FROM delay_features
 
 CATEGORY_INDEXES_SQL = f"""
 SELECT *,
-    (row_number() OVER (PARTITION BY feature ORDER BY frequency DESC, label) - 1)::INT AS label_index
+    (row_number() OVER (PARTITION BY feature ORDER BY frequency DESC, label) - 1)::INT
+        AS label_index
 FROM ({_labels("FROM delay_features")})
 """
 

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from flightmill.jobs import predictions, training
 from flightmill.ml.classifier import DelayClassifier
 from flightmill.ml.regressors import LinearDelayModel
-from flightmill.operators import traffic
-from flightmill.operators.forms import REQUEST_MONDAY, answer_forms, enrich_forms
+from flightmill.operators.forms import REQUEST_MONDAY, answer_forms, enrich_forms, refused_forms
 from flightmill.operators.lookups import find
-from flightmill.plans.models import stored_classifier
+from flightmill.plans.inputs import distance_lookup, stored_classifier, training_records
 from flightmill.session import concurrently
-from flightmill.sources.scratch import materialize, scratch_folder
+from flightmill.sources.scratch import scratch_folder
 from flightmill.sources.store import Store
-from flightmill.sources.tables import read_flights, read_table
+from flightmill.sources.tables import read_table, spread
 from flightmill.sources.topics import FolderTopic
 from flightmill.streaming.runner import StreamOptions
 from flightmill.streaming.scoring import classify_requests
@@ -27,7 +26,14 @@ def _forms_and_distances(
     spark: SparkSession, data_dir: str, endpoint: str
 ) -> tuple[DataFrame, DataFrame]:
     forms = find(read_table(spark, data_dir, "prediction_forms"), {"endpoint": endpoint})
-    return forms, materialize(traffic.route_distances(read_flights(spark, data_dir)))
+    return forms, distance_lookup(spark, data_dir)
+
+
+def refused_prediction_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the forms of any endpoint that name no known route or no real day, as typed."""
+    forms = read_table(spark, data_dir, "prediction_forms")
+    distances = distance_lookup(spark, data_dir)
+    return refused_forms(enrich_forms(forms, distances, monday=REQUEST_MONDAY))
 
 
 def submit_realtime_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def score_daily_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 def regress_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the minutes of arrival delay for each acceptable regression form."""
     folder = scratch_folder(spark, "regression")
-    training.train_form_regressor(read_table(spark, data_dir, "delay_features"), f"{folder}/model")
+    training.train_form_regressor(spread(training_records(spark, data_dir)), f"{folder}/model")
     model = LinearDelayModel.load(spark, f"{folder}/model")
     forms, distances = _forms_and_distances(spark, data_dir, "regress")
     return predictions.regress_forms(forms, distances, model, f"{folder}/refused")

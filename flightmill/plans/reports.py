@@ -115,7 +115,8 @@ def flight_history_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def airplane_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each catalog record nested under its tail number."""
     nested = documents.airplane_descriptions(read_table(spark, data_dir, "airplanes"))
-    return publishing.publish(nested, scratch_folder(spark, "descriptions"), "airplane_descriptions")
+    location = scratch_folder(spark, "descriptions")
+    return publishing.publish(nested, location, "airplane_descriptions")
 
 
 def airplane_pages(spark: SparkSession, data_dir: str) -> DataFrame:

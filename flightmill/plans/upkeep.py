@@ -14,7 +14,11 @@ from flightmill.search.corpus import AIRPLANES, FLIGHTS
 from flightmill.search.index import SearchIndex
 from flightmill.sources.schemas import AIRPLANE_FIELDS
 from flightmill.sources.scratch import scratch_folder
-from flightmill.sources.tables import read_flights, read_table, table_path
+from flightmill.sources.tables import read_flights, read_table, spread, table_path
+
+
+def _registry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "registry_pages"))
 
 
 def load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +46,14 @@ def upsert_airplanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_airplane_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the airplane search index and list its entries."""
-    airplanes = read_table(spark, data_dir, "airplanes")
+    airplanes = spread(read_table(spark, data_dir, "airplanes"))
     return catalog.build_airplane_index(airplanes, scratch_folder(spark, "index")).postings()
 
 
 def update_airplane_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all puts to the airplane search index and list the entries that changed."""
     index = SearchIndex(spark, scratch_folder(spark, "index"), AIRPLANES)
-    index.rebuild(read_table(spark, data_dir, "airplanes"))
+    index.rebuild(spread(read_table(spark, data_dir, "airplanes")))
     puts = read_table(spark, data_dir, "airplane_updates")
     return index.put(last_per_key(puts, ["airplane_id"], merges.PUT_ORDER))
 
@@ -57,20 +61,20 @@ def update_airplane_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_flight_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the flight search index and list its vocabulary."""
     index = SearchIndex(spark, scratch_folder(spark, "index"), FLIGHTS)
-    index.rebuild(read_flights(spark, data_dir))
+    index.rebuild(spread(read_flights(spark, data_dir)))
     return index.vocabulary().withColumnRenamed("documents", "flights")
 
 
 def extract_registry_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read an aircraft record from each registry page, marking the pages that don't parse."""
-    pages = read_table(spark, data_dir, "registry_pages")
+    pages = _registry_pages(spark, data_dir)
     records = catalog.extract_registry_records(pages, scratch_folder(spark, "registry")).records
     return records.select("fetch_id", "parsed", *AIRPLANE_FIELDS)
 
 
 def registry_values_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each registry page by its labels, whatever its layout."""
-    records = registry.records_by_label(read_table(spark, data_dir, "registry_pages"))
+    records = registry.records_by_label(_registry_pages(spark, data_dir))
     return records.select("fetch_id", "found", *AIRPLANE_FIELDS)
 
 
@@ -86,7 +90,7 @@ def registry_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_registry_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest parsed registry page of each tail into the catalog by tail number."""
-    records = registry.records_by_position(read_table(spark, data_dir, "registry_pages"))
+    records = registry.records_by_position(_registry_pages(spark, data_dir))
     airplanes, location = read_table(spark, data_dir, "airplanes"), scratch_folder(spark, "tails")
     merged = catalog.merge_registry_records(records.where("parsed"), airplanes, location)
     return merged.drop(*merges.FETCH_ORDER)
@@ -97,3 +101,10 @@ def resolve_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = manufacturers.resolve_manufacturers(read_table(spark, data_dir, "airplanes"))
     stored = publish(resolved, scratch_folder(spark, "resolved"), "resolved_airplanes", "json")
     return stored.select("airplane_id", "manufacturer", "resolved_manufacturer", "group_airplanes")
+
+
+def resolved_manufacturer_share_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the ten largest manufacturers once all spellings of each count together."""
+    resolved = manufacturers.resolve_manufacturers(read_table(spark, data_dir, "airplanes"))
+    agreed = resolved.select(F.col("resolved_manufacturer").alias("manufacturer"))
+    return manufacturers.top_manufacturers(agreed, limit=10)

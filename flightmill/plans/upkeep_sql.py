@@ -1,6 +1,13 @@
 """DuckDB cross-checks of :mod:`flightmill.plans.upkeep`."""
 
-from flightmill.plans.common_sql import AIRPLANE_FIELDS, FLIGHT_KEY, LATEST_PUTS_SQL, tokens, utc
+from flightmill.plans.common_sql import (
+    AIRPLANE_FIELDS,
+    FLIGHT_KEY,
+    LATEST_PUTS_SQL,
+    percent,
+    tokens,
+    utc,
+)
 
 
 def _entries(documents: str, identity: str, fields: str) -> str:
@@ -103,3 +110,11 @@ WITH RECURSIVE spellings AS (
 SELECT airplane_id, manufacturer, resolved_manufacturer, group_airplanes
 FROM airplanes LEFT JOIN resolved USING (manufacturer)
 """
+
+RESOLVED_MANUFACTURER_SHARE_TOP10_SQL = f"""
+SELECT (row_number() OVER (ORDER BY count(*) DESC, manufacturer NULLS FIRST))::INT AS position,
+    manufacturer, count(*) AS total,
+    {percent("count(*)", "sum(count(*)) OVER ()")} AS percentage_total
+FROM (SELECT resolved_manufacturer AS manufacturer FROM ({RESOLVE_MANUFACTURERS_SQL}))
+GROUP BY manufacturer QUALIFY position <= 10
+"""

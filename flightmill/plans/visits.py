@@ -14,7 +14,7 @@ from flightmill.search.answers import hit_pages, hit_totals
 from flightmill.session import concurrently
 from flightmill.sources.schemas import AIRPLANE_FIELDS
 from flightmill.sources.scratch import scratch_folder
-from flightmill.sources.tables import read_flights, read_table
+from flightmill.sources.tables import read_flights, read_table, spread
 
 _SEARCHES = {
     "flight_search": ("on_time_performance", corpus.FLIGHTS),
@@ -30,7 +30,7 @@ def _searched(
     spark: SparkSession, data_dir: str, page_kind: str
 ) -> tuple[DataFrame, DataFrame, corpus.Corpus]:
     table, kind = _SEARCHES[page_kind]
-    return _visits(spark, data_dir, page_kind), read_table(spark, data_dir, table), kind
+    return _visits(spark, data_dir, page_kind), spread(read_table(spark, data_dir, table)), kind
 
 
 def flight_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,11 @@ def poll_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.answer_polls(_visits(spark, data_dir, "poll"), responses)
 
 
+def poll_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the answer to each poll as the JSON document that the visitor's page reads."""
+    return lookups.poll_replies(poll_request_status(spark, data_dir))
+
+
 def responses_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the predictions stored on the days that visitors ask for."""
     responses = read_table(spark, data_dir, "prediction_responses")
@@ -108,7 +113,8 @@ def search_hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def totals(page_kind: str) -> DataFrame:
         counted = hit_totals(*_searched(spark, data_dir, page_kind))
-        return counted.select("request_id", F.lit(page_kind).alias("page_kind"), *counted.columns[1:])
+        request_id, *counts = counted.columns
+        return counted.select(request_id, F.lit(page_kind).alias("page_kind"), *counts)
 
     flights, airplanes = concurrently(spark, [partial(totals, kind) for kind in _SEARCHES])
     return flights.unionByName(airplanes)

@@ -1,6 +1,6 @@
 """DuckDB cross-checks of :mod:`flightmill.plans.visits`."""
 
-from flightmill.plans.common_sql import AIRPLANE_FIELDS, real_date, tokens, utc
+from flightmill.plans.common_sql import AIRPLANE_FIELDS, finite, real_date, tokens, utc
 
 FLIGHT_LOOKUP_SQL = """
 SELECT request_id, count(f.carrier) OVER (PARTITION BY request_id) AS matches,
@@ -28,6 +28,12 @@ WHERE page_kind = 'poll'
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY stored_at, prediction) = 1
 """
 
+POLL_REPLIES_SQL = f"""
+SELECT request_id, json_object('status', status, 'id', request_uuid,
+    'prediction', {finite("prediction")}, 'label', label)::VARCHAR AS reply
+FROM ({POLL_REQUEST_STATUS_SQL})
+"""
+
 RESPONSES_OF_DAY_SQL = f"""
 SELECT result_day, (result_day + 1)::VARCHAR AS next_day, visits, request_uuid,
     {utc("stored_at")} AS stored_at, prediction

@@ -1,14 +1,8 @@
-"""Answering a whole log of searches at once, without listing the hits of any.
+"""Totals and pages of hits for a whole log of searches at once.
 
-Joining searches to their hits takes searches times documents, because broad searches each hit a
-good share of the corpus. Three observations avoid that:
-
-* Requests with the same tokens are one *search*, answered once.
-* A search looks only at the fields it fills in, its *shape*. Documents that agree in these fields
-  form a *cell*: they are hits together and get one score. So searches are matched to cells, and a
-  total is a sum of cell sizes.
-* Within a cell the order of hits is the same for every search. A page that ends at position n can
-  thus only show the first n documents of each cell, and only those are ranked.
+Searches are matched to cells of documents (see :mod:`flightmill.search.matching`), so a total is
+a sum of cell sizes. Within a cell the order of hits is the same for every search. A page that ends
+at position n can thus only show the first n documents of each cell, and only those are ranked.
 """
 
 from __future__ import annotations
@@ -18,24 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.functions.conditions import all_of
-from flightmill.functions.text import is_filled
 from flightmill.operators import paging
-from flightmill.operators.joins import broadcast_if_small, prefilter, salted_join
-from flightmill.operators.ranking import first_rows
+from flightmill.operators.joins import broadcast_if_small, salted_join
+from flightmill.operators.ranking import first_rows, sort_band
+from flightmill.search import matching
 from flightmill.search.corpus import RELEVANCE, Corpus
 from flightmill.search.relevance import bm25, token_weights
 from flightmill.sources.scratch import materialize
 
 SCORE_DECIMALS = 6
-_ANCHORS = ("anchor_0", "anchor_1")
+_BANDS = 6
 
 
 def hit_totals(requests: DataFrame, documents: DataFrame, corpus: Corpus) -> DataFrame:
     """Each request's number of ``arguments``, ``total`` hits and ``pages``, and ``has_next``."""
-    asked = _asked(requests, corpus)
-    searches = _searches(asked)
-    matches = _matches(searches, _cells(_members(documents, searches, corpus), corpus), corpus)
+    asked, searches = _searches_of(requests, corpus)
+    cells = _cells(matching.cell_members(documents, searches, corpus))
+    matches = matching.matching_cells(searches, cells)
     total = F.coalesce("total", F.lit(0))
     return salted_join(asked, _totals(matches), ["search"], "request_id", "left").select(
         "request_id",
@@ -55,143 +48,118 @@ def hit_pages(
 ) -> DataFrame:
     """The page of hits that each request asks for, one row per hit.
 
-    Returns ``request_id``, ``position``, ``total``, the ``score`` if the order uses it, and the
-    ``shown`` columns of the hit.
+    A request has a ``request_id``, a ``page_start`` and one argument column per field. Returns
+    ``request_id``, ``position``, ``total``, the ``score`` if the order uses it, and the ``shown``
+    columns of the hit.
     """
-    asked = _asked(requests, corpus)
-    searches = _searches(asked)
-    members = _members(documents, searches, corpus)
-    score = ["score"] if RELEVANCE in order else []
-    if score:
-        searches = _with_weights(searches, token_weights(documents, corpus))
-    matches = _matches(searches, _cells(members, corpus), corpus)
-    if score:
-        matches = matches.withColumn("score", bm25(F.col("weights"), F.col("held")))
-    matches = materialize(matches.select("search", "cell", "size", *score))
-
-    pages = paging.filled_pages(asked.drop("terms", "shape"), _totals(matches), ["search"])
+    asked, searches = _searches_of(requests, corpus)
+    within_cell = [name for name in order if name != RELEVANCE]
+    carried = list(dict.fromkeys([*within_cell, *shown]))
+    banded = documents.withColumn("band", sort_band(documents, within_cell[0], _BANDS))
+    members = matching.cell_members(banded, searches, corpus)
+    up_to_band = [F.count_if(F.col("band") <= band) for band in range(_BANDS - 1)]
+    cells = _cells(members, F.array(*up_to_band).alias("up_to_band"))
+
+    if RELEVANCE in order:
+        weighted = _with_weights(searches, token_weights(documents, corpus))
+        score = {"score": bm25(F.col("weights"), F.col("held"))}
+    else:
+        weighted, score = searches, {}
+    matches = materialize(
+        matching.matching_cells(weighted, cells).withColumns(score).drop("weights", "held")
+    )
+
+    pages = paging.filled_pages(asked, _totals(matches), ["search"])
     deepest = paging.deepest_end(pages)
     needed = matches.join(pages.groupBy("search").agg(F.max("end").alias("depth")), "search")
-    cells = materialize(needed.groupBy("cell").agg(F.max("depth").alias("cell_depth")))
-
-    fixed_order = [name for name in order if name != RELEVANCE]
-    carried = list(dict.fromkeys([*fixed_order, *shown]))
-    contenders = members.select("cell", *carried).join(broadcast_if_small(cells), "cell")
-    heads = first_rows(contenders, ["cell"], _sorting(fixed_order), deepest)
-    candidates = (
-        heads.where(F.col("position") < F.col("cell_depth"))
-        .join(needed, "cell")
-        .where(F.col("position") < F.col("depth"))
-        .select("search", *score, *carried)
+    candidates = _heads(needed, members.select("cell", "band", *carried), within_cell, deepest)
+    ranked = first_rows(
+        candidates.select("search", *score, *carried), ["search"], _sorting(order), deepest
     )
-    ranked = first_rows(candidates, ["search"], _sorting(order), deepest)
     hits = paging.rows_on_pages(pages, ranked, ["search"])
     return hits.select("request_id", "position", "total", *score, *shown)
 
 
-def _sorting(order: Sequence[str]) -> list[Column]:
-    by_score = F.round("score", SCORE_DECIMALS).desc()
-    return [by_score if name == RELEVANCE else F.asc_nulls_last(name) for name in order]
+def search_page(
+    documents: DataFrame,
+    corpus: Corpus,
+    order: Sequence[str],
+    start: int = 0,
+    **arguments: str | None,
+) -> DataFrame:
+    """One search: the page of whole documents from position ``start``, in order."""
+    corpus.check_fields(arguments)
+    request = documents.sparkSession.range(1).select(
+        F.col("id").alias("request_id"),
+        F.lit(start).alias("page_start"),
+        *[F.lit(arguments.get(name)).cast("string").alias(name) for name in corpus.fields],
+    )
+    hits = hit_pages(request, documents, corpus, order, documents.columns)
+    return hits.drop("request_id").orderBy("position")
 
 
-def _asked(requests: DataFrame, corpus: Corpus) -> DataFrame:
-    """Each request with its ``terms`` per field number, its ``shape`` as bits, and its page."""
-    terms = [
-        F.when(is_filled(name), F.sort_array(F.array_distinct(corpus.tokens(name, F.col(name)))))
-        for name in corpus.fields
-    ]
-    bits = [is_filled(name).cast("int") * 2**number for number, name in enumerate(corpus.fields)]
+def _searches_of(requests: DataFrame, corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+    """The requests with their ``search``, ``shape`` and page, and the distinct searches."""
     start = F.coalesce("page_start", F.lit(0)).cast("long")
-    return requests.select(
-        "request_id",
-        F.array(*terms).alias("terms"),
-        sum(bits).alias("shape"),
-        start.alias("start"),
-        (start + corpus.page_size).alias("end"),
-    ).withColumn("search", F.to_json("terms"))
-
-
-def _searches(asked: DataFrame) -> DataFrame:
-    return materialize(asked.select("search", "terms", "shape").distinct())
+    asked = materialize(
+        requests.select(
+            "request_id",
+            matching.search_key(corpus).alias("search"),
+            matching.search_shape(corpus).alias("shape"),
+            start.alias("start"),
+            (start + corpus.page_size).alias("end"),
+        )
+    )
+    return asked, materialize(asked.select("search", "shape").distinct())
 
 
 def _with_weights(searches: DataFrame, weights: DataFrame) -> DataFrame:
-    terms = searches.select("search", F.posexplode("terms").alias("field", "tokens"))
-    weighted = (
-        terms.withColumn("token", F.explode("tokens"))
-        .join(weights, ["field", "token"])
-        .groupBy("search")
-        .agg(F.sort_array(F.collect_list(F.struct(*weights.columns))).alias("weights"))
+    fields = F.posexplode(matching.tokens_by_field("search")).alias("field", "tokens")
+    known = F.when(F.isnotnull("idf"), F.struct(*weights.columns))
+    return (
+        searches.select("*", fields)
+        .withColumn("token", F.explode("tokens"))
+        .where((F.col("token") != "") | (F.col("shape") == 0))
+        .join(weights, ["field", "token"], "left")
+        .groupBy(*searches.columns)
+        .agg(F.sort_array(F.collect_list(known)).alias("weights"))
     )
-    return searches.join(weighted, "search", "left")
 
 
-def _anchored(rows: DataFrame, token_lists: str) -> DataFrame:
-    """One row per pair of tokens from the first two fields of the shape; '' for a lacking one.
+def _cells(members: DataFrame, *measures: Column) -> DataFrame:
+    return members.groupBy("shape", "cell").agg(F.count("*").alias("size"), *measures)
 
-    A search and a cell can only match if they have such a pair in common.
-    """
-    rows = rows.withColumn(f"{token_lists}_given", F.array_compact(token_lists))
-    for place, anchor in enumerate(_ANCHORS):
-        choices = F.coalesce(F.get(f"{token_lists}_given", place), F.lit([""]))
-        rows = rows.withColumn(anchor, F.explode(F.array_distinct(choices)))
-    return rows
 
+def _heads(matches: DataFrame, members: DataFrame, order: Sequence[str], deepest: int) -> DataFrame:
+    """Each match with the first ``depth`` members of its cell.
 
-def _members(documents: DataFrame, searches: DataFrame, corpus: Corpus) -> DataFrame:
-    """Each document once per shape in use, with the ``cell`` it belongs to in that shape.
-
-    Nearly every value is a single token, so most copies that no search can match are recognised
-    by their one pair of anchors and dropped before any shuffle.
+    Of a cell's members, only the bands that it takes to fill its pages are sorted. Cells are
+    numbered, because they sort far faster by number than by key.
     """
-    numbers = range(len(corpus.fields))
-    shapes = sorted(row.shape for row in searches.select("shape").distinct().collect())
-    lacking = [len(numbers)] * len(_ANCHORS)
-    layouts = [[shape, *[n for n in numbers if shape >> n & 1], *lacking][:3] for shape in shapes]
-    words = [corpus.joined_tokens(name, F.col(name)) for name in corpus.fields]
-    copies = (
-        documents.withColumn("_words", F.array(*words, F.lit("")))
-        .withColumn("_layout", F.explode(F.from_json(F.lit(str(layouts)), "array<array<int>>")))
-        .withColumn("shape", F.get("_layout", 0))
-    )
-    anchors = [F.get("_words", F.get("_layout", place + 1)) for place in range(len(_ANCHORS))]
-    undecided = F.xxhash64("shape")
-    is_single = all_of(~anchor.contains(" ") for anchor in anchors)
-    probe = F.when(is_single, F.xxhash64("shape", *anchors)).otherwise(undecided)
-    probes = F.explode(F.array(F.xxhash64("shape", *_ANCHORS), undecided)).alias("_probe")
-    likely = prefilter(
-        copies.withColumn("_probe", probe), _anchored(searches, "terms").select(probes), ["_probe"]
-    )
-    values = [
-        F.when(F.bit_get("shape", F.lit(number)) == 1, F.col(name)).alias(name)
-        for number, name in enumerate(corpus.fields)
-    ]
-    return likely.select(*documents.columns, F.struct("shape", *values).alias("cell"))
-
-
-def _cells(members: DataFrame, corpus: Corpus) -> DataFrame:
-    """Each cell with its ``size`` and the tokens ``held`` per field number."""
-    held = [corpus.tokens(name, F.col("cell")[name]) for name in corpus.fields]
-    sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
-    return sizes.select("*", "cell.shape", F.explode(F.array(F.array(*held))).alias("held"))
-
-
-def _matches(searches: DataFrame, cells: DataFrame, corpus: Corpus) -> DataFrame:
-    """Each search with each cell that it matches, met through the least anchors they share."""
-    pairs = _anchored(searches, "terms").join(_anchored(cells, "held"), ["shape", *_ANCHORS])
-    least_shared = [
-        F.array_min(F.array_intersect(F.get("terms_given", place), F.get("held_given", place)))
-        for place in range(len(_ANCHORS))
-    ]
-    is_first_meeting = all_of(
-        F.col(anchor) == F.coalesce(least, F.lit("")) for anchor, least in zip(_ANCHORS, least_shared)
+    cell_depth = F.col("cell_depth")
+    cells = materialize(
+        matches.groupBy("cell", "up_to_band")
+        .agg(F.max("depth").alias("cell_depth"))
+        .select(
+            "cell",
+            cell_depth,
+            F.size(F.filter("up_to_band", lambda rows: rows < cell_depth)).alias("last_band"),
+            F.monotonically_increasing_id().alias("cell_number"),
+        )
     )
-    every_field_hits = all_of(
-        F.get("terms", n).isNull() | F.arrays_overlap(F.get("terms", n), F.get("held", n))
-        for n in range(len(corpus.fields))
+    contenders = members.join(broadcast_if_small(cells), "cell").where("band <= last_band")
+    return (
+        first_rows(contenders, ["cell_number"], _sorting(order), deepest)
+        .where(F.col("position") < cell_depth)
+        .join(matches, "cell")
+        .where(F.col("position") < F.col("depth"))
     )
-    return pairs.where(is_first_meeting & every_field_hits)
 
 
 def _totals(matches: DataFrame) -> DataFrame:
     return matches.groupBy("search").agg(F.sum("size").alias("total"))
+
+
+def _sorting(order: Sequence[str]) -> list[Column]:
+    by_score = F.round("score", SCORE_DECIMALS).desc()
+    return [by_score if name == RELEVANCE else F.asc_nulls_last(name) for name in order]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightmill.functions.text import plain_words, tokens
+from flightmill.functions.text import tokens
 from flightmill.operators.paging import AIRPLANES_PER_PAGE, FLIGHTS_PER_PAGE
 
 RELEVANCE = "relevance"
@@ -32,9 +33,10 @@ class Corpus:
             return F.when(value.isNotNull(), F.array_remove(F.array(value), ""))
         return tokens(value)
 
-    def joined_tokens(self, field: str, value: Column) -> Column:
-        """The same tokens joined by spaces, which is cheaper to compute."""
-        return value if field in self.exact else plain_words(value)
+    def check_fields(self, names: Iterable[str]) -> None:
+        """Refuse names that are not searchable fields."""
+        if unknown := set(names) - set(self.fields):
+            raise ValueError(f"not searchable: {sorted(unknown)}; use {self.fields}")
 
 
 FLIGHTS = Corpus(

@@ -12,6 +12,8 @@ from flightmill.search.corpus import Corpus
 from flightmill.sources.scratch import materialize
 from flightmill.sources.store import Store, Table
 
+_HASH = "token_hash"
+
 
 def postings_of(documents: DataFrame, corpus: Corpus) -> DataFrame:
     """One row per document, field and distinct token, with ``frequency`` and ``field_length``."""
@@ -29,11 +31,15 @@ def postings_of(documents: DataFrame, corpus: Corpus) -> DataFrame:
     )
 
 
+def _laid_out(postings: DataFrame) -> DataFrame:
+    return postings.withColumn(_HASH, F.hash("token")).sortWithinPartitions(_HASH)
+
+
 class SearchIndex:
     """Documents and their postings, always published together.
 
-    Postings stay in the partition of their document and are sorted by token there. Building thus
-    needs no shuffle, however common a token is, and a search skips most of every file.
+    Postings stay in the partition of their document and are sorted there by a hash of their token.
+    Building thus needs no shuffle, however common a token is, and a search skips most of a file.
     """
 
     def __init__(self, spark: SparkSession, location: str, corpus: Corpus):
@@ -50,7 +56,7 @@ class SearchIndex:
             draft.write(documents=Table(documents, key=[identity]))
             # Generated ids are only certain once they are written, so postings read them back.
             postings = postings_of(draft.read("documents"), self.corpus)
-            draft.write(postings=Table(postings.sortWithinPartitions("token"), key=self._entry))
+            draft.write(postings=Table(_laid_out(postings), key=self._entry))
         return self
 
     def documents(self) -> DataFrame:
@@ -58,7 +64,11 @@ class SearchIndex:
         return self.store.read("documents")
 
     def postings(self) -> DataFrame:
-        """The index entries. A removed entry is stored with frequency 0 and left out here."""
+        """The index entries, as :func:`postings_of` makes them."""
+        return self._entries().drop(_HASH)
+
+    def _entries(self) -> DataFrame:
+        """A removed entry is stored with frequency 0, and left out here."""
         return self.store.read("postings").where(F.col("frequency") > 0)
 
     def vocabulary(self) -> DataFrame:
@@ -71,16 +81,20 @@ class SearchIndex:
 
     def find(self, **arguments: str | None) -> DataFrame:
         """The documents that share a token with every argument that is neither None nor ''."""
-        if unknown := set(arguments) - set(self.corpus.fields):
-            raise ValueError(f"not searchable: {sorted(unknown)}; use {self.corpus.fields}")
-        given = [self.corpus.tokens(name, F.lit(text)).alias(name) for name, text in arguments.items() if text]
+        self.corpus.check_fields(arguments)
+        given = [
+            self.corpus.tokens(name, F.lit(text)).alias(name)
+            for name, text in arguments.items()
+            if text
+        ]
         if not given:
             return self.documents()
         wanted = self.store.spark.range(1).select(*given).first().asDict()
         entries = [(F.col("field") == name) & F.col("token").isin(wanted[name]) for name in wanted]
+        hashes = [F.hash(F.lit(token)) for tokens in wanted.values() for token in tokens]
         hits = (
-            self.postings()
-            .where(reduce(operator.or_, entries))
+            self._entries()
+            .where(F.col(_HASH).isin(hashes) & reduce(operator.or_, entries))
             .groupBy(self.corpus.document_id)
             .agg(F.count_distinct("field").alias("fields"))
             .where(F.col("fields") == len(wanted))
@@ -100,8 +114,7 @@ class SearchIndex:
             .fillna(0)
             .where("frequency <> old_frequency OR field_length <> old_length")
         )
-        entries = changes.select(*stored.columns).sortWithinPartitions("token")
-        self.store.append(documents=documents, postings=entries)
+        self.store.append(documents=documents, postings=_laid_out(changes.select(*stored.columns)))
         return changes.where("frequency <> old_frequency").select(
             *self._entry, "old_frequency", F.col("frequency").alias("new_frequency")
         )

@@ -15,7 +15,8 @@ B = 0.75
 def token_weights(documents: DataFrame, corpus: Corpus) -> DataFrame:
     """``idf`` and the field's ``mean_length`` per ``field`` (its number) and ``token``.
 
-    Documents are counted by value first, so only distinct values are split into tokens.
+    Documents are counted by value first, so only distinct values are split into tokens. The
+    totals, one row per field, are broadcast.
     """
     scored = [F.lit(None) if name in corpus.exact else F.col(name) for name in corpus.fields]
     values = (

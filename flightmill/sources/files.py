@@ -10,11 +10,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop.fs
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._hadoop.Path(f"{self.path}/{name}")
 
     def create(self) -> Folder:
         """Make the folder, and its parents, unless it exists."""
@@ -33,8 +34,10 @@ class Folder:
         """The sorted names in this folder or one below it; none if it does not exist."""
         if not self._files.exists(self._at(subfolder)):
             return []
-        entries = self._files.listStatus(self._at(subfolder))
-        return sorted(entries[number].getPath().getName() for number in range(len(entries)))
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._at(subfolder)))
+        # Joined inside the JVM, which spares a call from Python for every entry.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is still free."""

@@ -106,6 +106,7 @@ TRAINING_LINE = {
     "FlightNum": StructField("flight_num", TEXT),
     "Origin": StructField("origin", TEXT),
 }
+TRAINING_COLUMNS = tuple(field.name for field in TRAINING_LINE.values())
 
 # The 12 keys of a prediction request message, with the column that each becomes.
 REQUEST_MESSAGE = {

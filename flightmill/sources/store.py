@@ -228,22 +228,26 @@ class Store:
         return reader.option("basePath", root).load(paths).select(*schema.names)
 
     def compact(self) -> Store:
-        """Fold all deltas into a new full version, so that reads have less to reconcile."""
-        base = self.snapshot()
-        with self.publishing() as draft:
-            draft.settings = base.settings
-            draft.write(
-                **{name: _defined_as(self.read(name), each) for name, each in base.tables.items()}
-            )
+        """Fold any deltas into a new full version, so that reads have less to reconcile."""
+        base, live = self._live()
+        if len(live) > 1:
+            tables = {name: _defined_as(self.read(name), how) for name, how in base.tables.items()}
+            self.replace(**tables)
         return self
 
-    def superseded_folders(self) -> list[str]:
-        """Folders older than the newest full version, for the site's retention job to expire."""
-        oldest_live = self.snapshot().version.number
-        return [
-            f"{self.location}/{name}/{folder}"
+    def superseded_paths(self) -> list[str]:
+        """What is older than the newest full version, for the site's retention job to expire.
+
+        The version just before it keeps its manifest, by whose label a restarted stream knows
+        that its last batch was written.
+        """
+        base = self.snapshot().version.number
+        folders = [
+            f"{name}/{folder}"
             for name in self._folder.names()
             for folder in self._folder.names(name)
             if folder.startswith(f"{VERSION}=")
-            and Version.parse(folder.removeprefix(f"{VERSION}=")).number < oldest_live
+            and Version.parse(folder.removeprefix(f"{VERSION}=")).number < base
         ]
+        manifests = [f"{_MANIFESTS}/{old.name}" for old in self.versions() if old.number < base - 1]
+        return [f"{self.location}/{path}" for path in folders + manifests]

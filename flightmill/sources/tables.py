@@ -22,6 +22,16 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "on_time_performance")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a file scan over all cores if it would leave half of them idle.
+
+    Spark sizes tasks by compressed bytes, which makes too few where every row is costly to parse.
+    A large input is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps this table."""
     return f"{data_dir}/{table}.parquet"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def new_first_deliveries(requests: DataFrame) -> DataFrame:
+def new_first_deliveries(requests: DataFrame, key: Sequence[str] = ("request_uuid",)) -> DataFrame:
     """Emit a request, in update mode, only in the batch that brings its lowest ``message_id``.
 
     ``dropDuplicates`` would keep any one of the deliveries in a batch. This aggregation keeps the
@@ -16,10 +18,10 @@ def new_first_deliveries(requests: DataFrame) -> DataFrame:
     Batches are told apart by ``current_timestamp()``, which in a stream is the batch's own time
     and is restored from the checkpoint when the batch is run again.
     """
-    fields = [name for name in requests.columns if name != "request_uuid"]
+    fields = [name for name in requests.columns if name not in key]
     seen = (
         requests.withColumn("batch_time", F.current_timestamp())
-        .groupBy("request_uuid")
+        .groupBy(*key)
         .agg(
             F.min_by(F.struct(*fields, "batch_time"), "message_id").alias("lowest"),
             F.min("batch_time").alias("first_batch"),
@@ -27,7 +29,7 @@ def new_first_deliveries(requests: DataFrame) -> DataFrame:
         )
     )
     return seen.where(F.col("lowest.batch_time") == F.col("last_batch")).select(
-        "request_uuid",
+        *key,
         *[f"lowest.{name}" for name in fields],
         (F.col("first_batch") < F.col("last_batch")).alias("displaces"),
     )

@@ -30,7 +30,10 @@ def enrich_forms(
 
     def tables_of(enriched: DataFrame, _: int) -> dict[str, DataFrame]:
         is_ready = F.col("status") == "ok"
-        return {"ready": enriched.where(is_ready).drop("form"), "refused": enriched.where(~is_ready)}
+        return {
+            "ready": enriched.where(is_ready).drop("form"),
+            "refused": enriched.where(~is_ready),
+        }
 
     stream = form_operators.enrich_forms(forms, distances, monday=form_operators.MODEL_MONDAY)
     return _split(stream, location, tables_of, options)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightmill.functions.conditions import sum_where
 from flightmill.functions.dates import SECONDS_PER_HOUR, micros_between, period_start
 from flightmill.operators.messages import parse_messages, valid_requests
 from flightmill.sources.store import Store, Table
@@ -50,14 +51,18 @@ def count_intake(
 
 
 def track_status(
-    messages: DataFrame, responses: DataFrame, location: str, options: StreamOptions = StreamOptions()
+    messages: DataFrame,
+    responses: DataFrame,
+    location: str,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Keep ``request_status``, in which a request moves from WAIT to OK with its first response.
 
     Both streams feed one aggregation. Unlike a stream-stream join it keeps a single state row per
     request, needs no watermark, and shows a waiting request at once.
     """
-    asked = valid_requests(parse_messages(messages)).select("request_uuid", "message_id", "requested_at")
+    requests = valid_requests(parse_messages(messages))
+    asked = requests.select("request_uuid", "message_id", "requested_at")
     answered = responses.select("request_uuid", "stored_at").where(F.isnotnull("request_uuid"))
     merged = (
         asked.unionByName(answered, allowMissingColumns=True)
@@ -121,7 +126,7 @@ def _demand_sums(requests: DataFrame) -> DataFrame:
     return requests.groupBy(*_DEMAND_KEY).agg(
         F.count_if(~late).alias("requests"),
         F.count_if(late).alias("late_requests"),
-        F.sum(F.when(late, 0.0).otherwise(F.col("dep_delay"))).alias("dep_delay_sum"),
+        sum_where("dep_delay", ~late).alias("dep_delay_sum"),
     )
 
 

@@ -28,26 +28,28 @@ def classify_requests(
     """
     spark = messages.sparkSession
     model = DelayClassifier.load(spark, models)
-    parsed = parse_messages(messages)
-    requests, rejects = valid_requests(parsed), invalid_messages(parsed)
+    # A rejected message passes through as a request of its own, so the topic is read only once.
+    is_rejected = ~F.col("valid")
+    parsed = parse_messages(messages).withColumns(
+        {
+            "rejected_id": F.when(is_rejected, F.col("message_id")),
+            "payload": F.when(is_rejected, F.col("payload")),
+        }
+    )
 
-    def responses_to(asked: DataFrame, number: int) -> DataFrame:
-        asked = asked.select(*REQUEST_COLUMNS, route().alias("route"), "message_id")
-        return model.classify(asked, **for_model(asked)).withColumns(
+    def tables_of(batch: DataFrame, number: int) -> dict[str, DataFrame]:
+        asked = valid_requests(batch).select(*REQUEST_COLUMNS, route().alias("route"), "message_id")
+        responses = model.classify(asked, **for_model(asked)).withColumns(
             {"batch_no": F.lit(number).cast("long"), "model_version": F.lit(model.version)}
         )
+        return {"responses": responses, "quarantine": invalid_messages(batch)}
 
-    def tables_of(batch: DataFrame, number: int) -> dict[str, DataFrame]:
-        return {
-            "responses": responses_to(batch.where(F.isnull("reason")), number),
-            "quarantine": batch.where(F.isnotnull("reason")).select(*rejects.columns),
-        }
-
+    outputs = tables_of(parsed, 0)
     store = Store(spark, location).create(
-        responses=Table(responses_to(requests, 0), key=["request_uuid"]), quarantine=rejects
+        responses=Table(outputs["responses"], ["request_uuid"]), quarantine=outputs["quarantine"]
     )
-    both = new_first_deliveries(requests).unionByName(rejects, allowMissingColumns=True)
-    return start_stream(both, store, tables_of, options)
+    fresh = new_first_deliveries(parsed, key=["request_uuid", "rejected_id"])
+    return start_stream(fresh, store, tables_of, options)
 
 
 def account_for_messages(messages: DataFrame, location: str) -> DataFrame:
@@ -63,16 +65,17 @@ def account_for_messages(messages: DataFrame, location: str) -> DataFrame:
         .groupBy("request_uuid")
         .agg(F.count("*").alias("responses"), F.min("message_id").alias("answered_id"))
     )
-    rejections = store.history("quarantine").groupBy("message_id").agg(F.count("*").alias("rejections"))
+    quarantine = store.history("quarantine")
+    rejections = quarantine.groupBy("message_id").agg(F.count("*").alias("rejections"))
     outcome = (
         F.when(F.col("message_id") == F.col("answered_id"), "answered")
         .when(F.isnotnull("responses"), "repeat")
         .when(F.isnotnull("rejections"), "rejected")
         .otherwise("lost")
     )
-    copies = F.coalesce("responses", "rejections", F.lit(0))
+    copies = F.coalesce("responses", "rejections", F.lit(0)).alias("stored_copies")
     return (
         salted_join(sent, answers, ["request_uuid"], "message_id", "left")
         .join(rejections, "message_id", "left")
-        .select("message_id", "request_uuid", outcome.alias("outcome"), copies.alias("stored_copies"))
+        .select("message_id", "request_uuid", outcome.alias("outcome"), copies)
     )
