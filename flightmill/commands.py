@@ -1,0 +1,310 @@
+"""The jobs as commands: each takes input and output locations, and returns what it has to show.
+
+Tables that arrive in bulk are read as Parquet. The airplane catalog, its pictures and the airline
+profiles are read as JSON lines. Every output location is a :class:`Store`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightmill.jobs import catalog, predictions, publishing, training
+from flightmill.jobs import flights as flight_jobs
+from flightmill.ml.classifier import DelayClassifier
+from flightmill.ml.regressors import LinearDelayModel
+from flightmill.operators import lookups, paging
+from flightmill.plans.named import named_queries
+from flightmill.search import corpus
+from flightmill.search.answers import search_page
+from flightmill.search.index import SearchIndex
+from flightmill.sources.store import Store
+from flightmill.sources.tables import read_checked, read_json_lines, register_views, stream_files
+from flightmill.sources.topics import open_topic
+from flightmill.streaming import collections, intake, monitors, scoring
+from flightmill.streaming.runner import StreamOptions
+
+T = TypeVar("T")
+
+COMMANDS: list[Callable[..., DataFrame | None]] = []
+
+_SEARCHES = {
+    "flights": (corpus.FLIGHTS, corpus.BY_TIMETABLE),
+    "flights-ranked": (corpus.FLIGHTS, corpus.BY_DATE_THEN_RELEVANCE),
+    "airplanes": (corpus.AIRPLANES, corpus.BY_RELEVANCE),
+    "airplanes-by-owner": (corpus.AIRPLANES, corpus.BY_OWNER_THEN_RELEVANCE),
+}
+_TOPIC_STREAMS = {
+    "requests": intake.parse_requests,
+    "unique_requests": monitors.count_deliveries,
+    "intake_counts": monitors.count_intake,
+    "hourly_demand": monitors.track_demand,
+}
+_FLIGHT_STREAMS = {
+    "route_totals": collections.track_routes,
+    "fleet_roster": collections.track_fleets,
+}
+
+
+def _command(function: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
+    COMMANDS.append(function)
+    return function
+
+
+def _chosen(name: str, choices: Mapping[str, T]) -> T:
+    if name not in choices:
+        raise ValueError(f"{name!r} is not one of: {', '.join(choices)}")
+    return choices[name]
+
+
+def _assignments(texts: Sequence[str]) -> dict[str, str]:
+    if malformed := [text for text in texts if "=" not in text]:
+        raise ValueError(f"expected COLUMN=VALUE, not {malformed}")
+    return dict(text.split("=", 1) for text in texts)
+
+
+def _flights(spark: SparkSession, path: str) -> DataFrame:
+    return read_checked(spark, path, "on_time_performance")
+
+
+def _forms(spark: SparkSession, path: str, endpoint: str) -> DataFrame:
+    return lookups.find(read_checked(spark, path, "prediction_forms"), {"endpoint": endpoint})
+
+
+def _distances(spark: SparkSession, location: str) -> DataFrame:
+    return Store(spark, location).read("route_distances")
+
+
+@_command
+def load_flights(spark: SparkSession, *, flights: str, store: str) -> None:
+    """Replace the flight store, which lookups read, with these flight files."""
+    flight_jobs.load_flights(spark, flights, store)
+
+
+@_command
+def check_delivery(spark: SparkSession, *, flights: str, store: str) -> DataFrame:
+    """Count the defective and repeated rows of each delivery, and store them with reasons."""
+    return flight_jobs.check_deliveries(_flights(spark, flights), store)
+
+
+@_command
+def merge_delivery(spark: SparkSession, *, flights: str, store: str) -> None:
+    """Merge whole deliveries into the table of current flights."""
+    flight_jobs.merge_deliveries(_flights(spark, flights), store)
+
+
+@_command
+def publish_collections(
+    spark: SparkSession, *, flights: str, airplanes: str, images: str, airlines: str, store: str
+) -> DataFrame:
+    """Build the ten collections behind the web pages, and publish them at once."""
+    return publishing.publish_collections(
+        spark, store, flights=flights, airplanes=airplanes, images=images, airlines=airlines
+    )
+
+
+@_command
+def publish_distances(spark: SparkSession, *, flights: str, export: str, store: str) -> None:
+    """Export the route distances as one JSON-lines file, and reload their lookup table from it."""
+    publishing.publish_route_distances(_flights(spark, flights), export, store)
+
+
+@_command
+def put_airplanes(spark: SparkSession, *, airplanes: str, puts: str, store: str) -> None:
+    """Apply puts to the airplane catalog, which the first run starts from --airplanes."""
+    catalog.create_catalog(read_json_lines(spark, airplanes, "airplanes"), store)
+    catalog.put_airplanes(read_checked(spark, puts, "airplane_updates"), store)
+
+
+@_command
+def extract_registry(spark: SparkSession, *, pages: str, store: str) -> None:
+    """Turn stored registry pages into aircraft records, and set unreadable pages aside."""
+    catalog.extract_registry_records(read_checked(spark, pages, "registry_pages"), store)
+
+
+@_command
+def index_flights(spark: SparkSession, *, flights: str, index: str) -> None:
+    """Rebuild the flight search index."""
+    SearchIndex(spark, index, corpus.FLIGHTS).rebuild(_flights(spark, flights))
+
+
+@_command
+def index_airplanes(spark: SparkSession, *, airplanes: str, index: str) -> None:
+    """Rebuild the airplane search index."""
+    catalog.build_airplane_index(read_json_lines(spark, airplanes, "airplanes"), index)
+
+
+@_command
+def load_features(spark: SparkSession, *, lines: str, store: str) -> None:
+    """Type a JSON-lines training export, plain or compressed, and quarantine its bad lines."""
+    training.load_feature_lines(spark, lines, store)
+
+
+@_command
+def train_classifier(spark: SparkSession, *, features: str, models: str) -> None:
+    """Train, store and evaluate the delay classifier.
+
+    --features is Parquet if its name ends in .parquet, and else a JSON-lines export.
+    """
+    training.train_classifier(training.read_features(spark, features), models)
+
+
+@_command
+def tune_classifier(spark: SparkSession, *, features: str, models: str) -> DataFrame:
+    """Choose the forest's depth by cross-validation, and store the best classifier."""
+    return training.tune_classifier(training.read_features(spark, features), models)
+
+
+@_command
+def evaluate_classifier(spark: SparkSession, *, features: str, models: str) -> DataFrame:
+    """Show the stored classifier's confusion matrix on these records."""
+    return training.evaluate_classifier(training.read_features(spark, features), models)
+
+
+@_command
+def import_classifier(spark: SparkSession, *, stages: str, models: str) -> None:
+    """Store a classifier that was saved as separate Spark ML stages, without retraining it."""
+    training.import_classifier(spark, stages, models)
+
+
+@_command
+def train_regressor(
+    spark: SparkSession, *, features: str, models: str, kind: str = "linear"
+) -> None:
+    """Train, store and evaluate a linear or boosted model of the minutes of delay."""
+    _chosen(kind, training.REGRESSORS)
+    training.train_regressor(training.read_features(spark, features), models, kind)
+
+
+@_command
+def train_form_regressor(spark: SparkSession, *, features: str, models: str) -> None:
+    """Store a linear model that needs only what a prediction form supplies."""
+    training.train_form_regressor(training.read_features(spark, features), models)
+
+
+@_command
+def regress_forms(
+    spark: SparkSession, *, forms: str, distances: str, models: str, quarantine: str
+) -> DataFrame:
+    """Predict the minutes of delay for the forms posted to the regression endpoint."""
+    model, posted = LinearDelayModel.load(spark, models), _forms(spark, forms, "regress")
+    return predictions.regress_forms(posted, _distances(spark, distances), model, quarantine)
+
+
+@_command
+def queue_tasks(spark: SparkSession, *, forms: str, distances: str, tasks: str) -> None:
+    """Add the forms posted to the batch endpoint to the task table."""
+    predictions.queue_tasks(_forms(spark, forms, "batch"), _distances(spark, distances), tasks)
+
+
+@_command
+def score_tasks(
+    spark: SparkSession, *, tasks: str, models: str, store: str, day: str, last_day: str = ""
+) -> None:
+    """Classify the tasks of one ISO day, or of a range of days, and replace their results."""
+    days = date.fromisoformat(day), date.fromisoformat(last_day or day)
+    model = DelayClassifier.load(spark, models)
+    predictions.score_days(Store(spark, tasks).read("tasks"), model, store, *days)
+
+
+@_command
+def submit_requests(
+    spark: SparkSession, *, forms: str, distances: str, topic: str, quarantine: str
+) -> None:
+    """Publish the forms posted to the real-time endpoint as prediction requests.
+
+    --topic is a folder or kafka://BROKERS/NAME.
+    """
+    posted, lookup = _forms(spark, forms, "realtime"), _distances(spark, distances)
+    predictions.submit_requests(posted, lookup, open_topic(spark, topic), quarantine)
+
+
+@_command
+def classify_stream(
+    spark: SparkSession,
+    *,
+    topic: str,
+    models: str,
+    store: str,
+    interval: str = StreamOptions.interval,
+    drain: bool = False,
+    show: bool = False,
+) -> None:
+    """Answer the requests of a topic as they come, until stopped.
+
+    --drain ends once the waiting messages are answered, and --show prints each batch.
+    """
+    messages, options = open_topic(spark, topic).stream(), StreamOptions(interval, drain, show)
+    scoring.classify_requests(messages, models, store, options).awaitTermination()
+
+
+@_command
+def watch_topic(
+    spark: SparkSession, *, topic: str, table: str, store: str, drain: bool = False
+) -> None:
+    """Keep requests, unique_requests, intake_counts or hourly_demand current from a topic."""
+    start = _chosen(table, _TOPIC_STREAMS)
+    start(open_topic(spark, topic).stream(), store, StreamOptions(drain=drain)).awaitTermination()
+
+
+@_command
+def watch_flights(
+    spark: SparkSession, *, flights: str, table: str, store: str, drain: bool = False
+) -> None:
+    """Keep route_totals or fleet_roster current as flight files arrive in a folder."""
+    start = _chosen(table, _FLIGHT_STREAMS)
+    arriving = stream_files(spark, flights, "on_time_performance")
+    start(arriving, store, StreamOptions(drain=drain)).awaitTermination()
+
+
+@_command
+def search(
+    spark: SparkSession, *, index: str, kind: str, where: Sequence[str] = (), start: int = 0
+) -> DataFrame:
+    """Show one page of the hits for the arguments --where FIELD=TEXT.
+
+    --kind is flights, flights-ranked, airplanes or airplanes-by-owner.
+    """
+    searched, order = _chosen(kind, _SEARCHES)
+    documents = SearchIndex(spark, index, searched).documents()
+    return search_page(documents, searched, order, start, **_assignments(where))
+
+
+@_command
+def find(
+    spark: SparkSession,
+    *,
+    store: str,
+    table: str,
+    where: Sequence[str] = (),
+    order: Sequence[str] = (),
+    start: int = 0,
+    end: int = paging.FLIGHTS_PER_PAGE,
+) -> DataFrame:
+    """Show one page of a stored table's rows --where COLUMN=VALUE; an empty value means any."""
+    rows = lookups.find(Store(spark, store).read(table), _assignments(where), skip_blank=True)
+    return paging.page_of(rows, [*order, *rows.columns], start, end)
+
+
+@_command
+def sql(spark: SparkSession, *, store: str, statement: str) -> DataFrame:
+    """Run Spark SQL over the tables of a store."""
+    tables = Store(spark, store)
+    register_views(**{name: tables.read(name) for name in tables.snapshot().tables})
+    return spark.sql(statement)
+
+
+@_command
+def query(spark: SparkSession, *, name: str, data: str) -> DataFrame:
+    """Run a named query over a folder of input tables."""
+    return _chosen(name, named_queries())(spark, data)
+
+
+@_command
+def compact(spark: SparkSession, *, store: str) -> DataFrame:
+    """Fold a store's changes into one version, and list the paths that are no longer read."""
+    superseded = Store(spark, store).compact().superseded_paths()
+    return spark.createDataFrame([(path,) for path in superseded], "superseded string")
