@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from statistics import fmean
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flightmill.sources.schemas import TABLES
@@ -25,6 +31,41 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def request_json(**changes: Any) -> str:
+    """The payload of a valid, made-up prediction request, with these keys changed."""
+    request = {
+        "UUID": "u-1",
+        "Timestamp": "2024-12-20T11:30:00.250000",
+        "Carrier": "XA",
+        "FlightDate": "2024-02-29",
+        "FlightNum": "9",
+        "Origin": "AAA",
+        "Dest": "AAA",
+        "DepDelay": 5.0,
+        "Distance": 500.0,
+        "DayOfMonth": 29,
+        "DayOfWeek": 3,
+        "DayOfYear": 60,
+    }
+    return json.dumps({**request, **changes})
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], inputs: list, kind: str = "string"
+) -> list:
+    """A column function's result for each of the inputs, in order."""
+    values = F.array(*[F.lit(value).cast(kind) for value in inputs])
+    results = spark.tvf.explode(values).select(function(F.col("col")).alias("result"))
+    return [row["result"] for row in rows_of(results)]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[dict[str, Any]]:
     """All rows as plain dictionaries, with timestamps in UTC."""
     return _plain(frame.toArrow().to_pylist())
@@ -51,6 +92,14 @@ def assert_same_rows(actual: list[dict[str, Any]], expected: list[dict[str, Any]
         assert _same(got, wanted), f"{got} != {wanted}"
 
 
+def assert_sensible_classes(rows: list[dict[str, Any]]) -> None:
+    """Most flights that leave an hour late must be called very late, and most early ones early."""
+    late = [row["prediction"] == 3 for row in rows if row["dep_delay"] >= 60]
+    early = [row["prediction"] in (0, 1) for row in rows if row["dep_delay"] < 0]
+    assert {row["prediction"] for row in rows} <= {0, 1, 2, 3}
+    assert fmean(late) >= 0.8 and fmean(early) >= 0.8
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, list):
         return [_plain(each) for each in value]
