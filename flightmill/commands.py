@@ -19,7 +19,6 @@ from flightmill.ml.regressors import LinearDelayModel
 from flightmill.operators import lookups, paging
 from flightmill.plans.named import named_queries
 from flightmill.search import corpus
-from flightmill.search.answers import search_page
 from flightmill.search.index import SearchIndex
 from flightmill.sources.store import Store
 from flightmill.sources.tables import read_checked, read_json_lines, register_views, stream_files
@@ -62,7 +61,7 @@ def _chosen(name: str, choices: Mapping[str, T]) -> T:
 
 def _assignments(texts: Sequence[str]) -> dict[str, str]:
     if malformed := [text for text in texts if "=" not in text]:
-        raise ValueError(f"expected COLUMN=VALUE, not {malformed}")
+        raise ValueError(f"expected NAME=VALUE, not {malformed}")
     return dict(text.split("=", 1) for text in texts)
 
 
@@ -269,8 +268,45 @@ def search(
     --kind is flights, flights-ranked, airplanes or airplanes-by-owner.
     """
     searched, order = _chosen(kind, _SEARCHES)
-    documents = SearchIndex(spark, index, searched).documents()
-    return search_page(documents, searched, order, start, **_assignments(where))
+    return SearchIndex(spark, index, searched).search(order, start, **_assignments(where))
+
+
+@_command
+def flight(spark: SparkSession, *, store: str, carrier: str, day: str, number: str) -> DataFrame:
+    """Show one flight from the flight store; of several legs, the earliest."""
+    of_day = flight_jobs.stored_flights(spark, store, day)
+    wanted = {"carrier": carrier, "flight_num": number}
+    return lookups.find_one(of_day, wanted, lookups.FLIGHT_DETAILS)
+
+
+@_command
+def route_day(
+    spark: SparkSession,
+    *,
+    store: str,
+    origin: str,
+    dest: str,
+    day: str,
+    start: int = 0,
+    end: int = paging.FLIGHTS_PER_PAGE,
+) -> DataFrame:
+    """Show one page of the stored flights between two airports on one day."""
+    of_day = flight_jobs.stored_flights(spark, store, day)
+    listing = lookups.find(of_day, {"origin": origin, "dest": dest})
+    return paging.page_of(listing, paging.ROUTE_DAY_ORDER, start, end)
+
+
+@_command
+def poll(spark: SparkSession, *, store: str, request: str) -> DataFrame:
+    """Tell whether the scoring stream has answered the request with this UUID, and how."""
+    return lookups.poll_now(Store(spark, store).read("responses"), request)
+
+
+@_command
+def responses(spark: SparkSession, *, store: str, day: str) -> DataFrame:
+    """List the responses that the scoring stream stored on one ISO day."""
+    stored = Store(spark, store).read("responses")
+    return lookups.of_day(stored, "stored_at", date.fromisoformat(day))
 
 
 @_command
@@ -303,6 +339,18 @@ def query(spark: SparkSession, *, name: str, data: str) -> DataFrame:
     return _chosen(name, named_queries())(spark, data)
 
 
+@_command
+def export(
+    spark: SparkSession, *, store: str, table: str, format: str, options: Sequence[str] = ()
+) -> None:
+    """Append a stored table to any Spark data source, given its --options NAME=VALUE.
+
+    With their connectors on the class path, this feeds a document database or a search server.
+    """
+    writer = Store(spark, store).read(table).write.format(format).mode("append")
+    writer.options(**_assignments(options)).save()
+
+
 @_command
 def compact(spark: SparkSession, *, store: str) -> DataFrame:
     """Fold a store's changes into one version, and list the paths that are no longer read."""

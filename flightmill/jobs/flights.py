@@ -10,24 +10,25 @@ from flightmill.jobs.merging import merge_once
 from flightmill.operators import merges, quality, sketches
 from flightmill.sources.schemas import FLIGHT_KEY, ROUTE
 from flightmill.sources.store import Store, Table
-from flightmill.sources.tables import read_checked
+from flightmill.sources.tables import fingerprint, read_checked
 
 _MONTH = "year_month"
 
 
 def load_flights(spark: SparkSession, source: str, location: str) -> DataFrame:
-    """Replace the flight store with all rows of the Parquet files at ``source``.
+    """Make the flight store hold exactly the rows of the Parquet files at ``source``.
 
     The store is partitioned by month and sorted by date and route, so a lookup reads one month
-    and skips most of that. Rebalancing splits a crowded month over as many files as it needs.
+    and skips most of that. Deliveries come by month, so this layout needs no shuffle. If the store
+    was last loaded from these very files, it is left as it is.
     """
-    laid_out = (
-        read_checked(spark, source, "on_time_performance")
-        .withColumn(_MONTH, year_month(F.col("flight_date")))
-        .hint("rebalance", _MONTH)
-        .sortWithinPartitions(_MONTH, "flight_date", *ROUTE)
-    )
-    Store(spark, location).replace(flights=Table(laid_out, partition_by=[_MONTH]))
+    flights = read_checked(spark, source, "on_time_performance")
+    store, files = Store(spark, location), fingerprint(spark, source)
+    if not store.versions() or store.versions()[-1].label != files:
+        by_month = flights.withColumn(_MONTH, year_month(F.col("flight_date")))
+        laid_out = by_month.sortWithinPartitions(_MONTH, "flight_date", *ROUTE)
+        with store.publishing(label=files) as draft:
+            draft.write(flights=Table(laid_out, partition_by=[_MONTH]))
     return stored_flights(spark, location)
 
 

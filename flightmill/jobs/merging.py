@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from flightmill.operators.joins import join_with_nulls
+from flightmill.operators.joins import broadcast_if_small, join_with_nulls
 from flightmill.sources.scratch import materialize
 from flightmill.sources.store import Store, Table
 
@@ -35,7 +35,8 @@ def merge_once(
     if not store.versions():
         store.replace(**{table: Table(fold(changes), key), RECEIPTS: receipts_of(changes)})
         return store.read(table)
-    unseen = changes.join(store.read(RECEIPTS), receipt, "left_anti").select(*changes.columns)
+    known = broadcast_if_small(store.read(RECEIPTS))
+    unseen = changes.join(known, receipt, "left_anti").select(*changes.columns)
     folded = materialize(fold(unseen))
     if not folded.isEmpty():
         touched = join_with_nulls(store.read(table), folded, key, "left_semi")

@@ -24,7 +24,6 @@ from flightmill.ml.records import (
     classifier_records,
     is_chosen,
     regressor_records,
-    with_record_ids,
 )
 from flightmill.ml.regressors import (
     FORM_NUMBERS,
@@ -35,7 +34,7 @@ from flightmill.ml.regressors import (
 from flightmill.operators import messages
 from flightmill.operators.quality import null_profile
 from flightmill.session import concurrently
-from flightmill.sources.scratch import materialize, scratch_folder
+from flightmill.sources.scratch import materialize
 from flightmill.sources.store import Store
 from flightmill.sources.tables import read_checked
 
@@ -68,11 +67,12 @@ def _parsed_export(spark: SparkSession, path: str) -> DataFrame:
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Training records from a ``.parquet`` table, or else from the good lines of a JSON export.
 
-    An export is parsed only once, however many passes the training then makes.
+    An export is parsed and numbered only once, however many passes the training then makes.
     """
     if path.rstrip("/").endswith(".parquet"):
         return read_checked(spark, path, "delay_features")
-    return with_record_ids(load_feature_lines(spark, path, scratch_folder(spark, "features")))
+    accepted = messages.accepted_lines(_parsed_export(spark, path))
+    return materialize(accepted.withColumn("record_id", F.monotonically_increasing_id()))
 
 
 def load_feature_lines(spark: SparkSession, source: str, location: str) -> DataFrame:
@@ -120,7 +120,7 @@ def tune_classifier(records: DataFrame, location: str) -> DataFrame:
 def evaluate_classifier(records: DataFrame, location: str) -> DataFrame:
     """The confusion matrix of the stored classifier on the usable ones of these records."""
     model = DelayClassifier.load(records.sparkSession, location)
-    return metrics.confusion_matrix(model.classify(classifier_records(records)))
+    return metrics.confusion_matrix(model.classify(classifier_records(records, model.edges)))
 
 
 def import_classifier(spark: SparkSession, source: str, location: str) -> int:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.conditions import all_of, none_null
 from flightmill.functions.dates import iso_timestamp
-from flightmill.functions.delays import delay_class, route
+from flightmill.functions.delays import DELAY_EDGES, delay_class, route
 from flightmill.functions.hashing import uniform_draw
 from flightmill.functions.numbers import is_finite
 from flightmill.operators.ranking import with_positions
@@ -32,14 +34,9 @@ def fold_number(folds: int) -> Column:
     return (F.floor(uniform_draw("record_id", _FOLD_SEED) * folds) + 1).cast("int")
 
 
-def with_record_ids(records: DataFrame) -> DataFrame:
-    """Identify records that have no id by their content, so copies share a side of any split."""
-    return records.withColumn("record_id", F.xxhash64(*records.columns))
-
-
-def with_route_and_bucket(records: DataFrame) -> DataFrame:
+def with_route_and_bucket(records: DataFrame, edges: Sequence[float] = DELAY_EDGES) -> DataFrame:
     """Add the ``route`` key and the arrival delay class, ``bucket``."""
-    return records.withColumns({"route": route(), "bucket": delay_class(F.col("arr_delay"))})
+    return records.withColumns({"route": route(), "bucket": delay_class(F.col("arr_delay"), edges)})
 
 
 def _scheduled(records: DataFrame, name: str) -> Column:
@@ -58,9 +55,9 @@ def _is_complete() -> Column:
     return measures & none_null("carrier", *ROUTE, *DAY_COLUMNS)
 
 
-def classifier_records(records: DataFrame) -> DataFrame:
+def classifier_records(records: DataFrame, edges: Sequence[float] = DELAY_EDGES) -> DataFrame:
     """The records that have every input of the classifier, with ``route`` and ``bucket``."""
-    return with_route_and_bucket(records.where(_is_complete()))
+    return with_route_and_bucket(records.where(_is_complete()), edges)
 
 
 def regressor_records(records: DataFrame) -> DataFrame:

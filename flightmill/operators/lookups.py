@@ -77,6 +77,16 @@ def answer_polls(polls: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def poll_now(responses: DataFrame, request_uuid: str) -> DataFrame:
+    """The answer to a single poll, made at this moment."""
+    poll = responses.sparkSession.range(1).select(
+        F.col("id").alias("request_id"),
+        F.lit(request_uuid).alias("request_uuid"),
+        F.current_timestamp().alias("requested_at"),
+    )
+    return answer_polls(poll, find(responses, {"request_uuid": request_uuid})).drop("request_id")
+
+
 def poll_replies(answers: DataFrame) -> DataFrame:
     """The rows of :func:`answer_polls` as the JSON ``reply`` that a polling page receives."""
     prediction = finite("prediction").alias("prediction")

@@ -20,12 +20,11 @@ DASHBOARD_CLASSES = ("early", "slightly_early", "slightly_late", "very_late")
 
 
 def flights_by_month(flights: DataFrame) -> DataFrame:
-    """Flights per year and month. Rows are counted by spelling, so only spellings are parsed."""
+    """Flights per year and month, in time order. Only the distinct spellings are parsed."""
     period = ["flight_year", "flight_month"]
     spellings = flights.groupBy(*period).count()
-    return spellings.groupBy(*[whole_part(F.col(name)).alias(name) for name in period]).agg(
-        F.sum("count").alias("total_flights")
-    )
+    months = spellings.groupBy(*[whole_part(F.col(name)).alias(name) for name in period])
+    return months.agg(F.sum("count").alias("total_flights")).orderBy(*period)
 
 
 def monthly_chart_feed(months: DataFrame) -> DataFrame:
@@ -53,8 +52,10 @@ def weekday_carrier_delay(flights: DataFrame) -> DataFrame:
     spellings = flights.groupBy("day_of_week").agg(
         F.sum(delay).alias("minutes"), F.count(delay).alias("delays")
     )
-    return spellings.groupBy(whole_part(F.col("day_of_week")).alias("day_of_week")).agg(
-        F.try_divide(F.sum("minutes"), F.sum("delays")).alias("avg_carrier_delay")
+    return (
+        spellings.groupBy(whole_part(F.col("day_of_week")).alias("day_of_week"))
+        .agg(F.try_divide(F.sum("minutes"), F.sum("delays")).alias("avg_carrier_delay"))
+        .orderBy("day_of_week")
     )
 
 

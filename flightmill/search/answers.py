@@ -17,10 +17,9 @@ from flightmill.operators.joins import broadcast_if_small, salted_join
 from flightmill.operators.ranking import first_rows, sort_band
 from flightmill.search import matching
 from flightmill.search.corpus import RELEVANCE, Corpus
-from flightmill.search.relevance import bm25, token_weights
+from flightmill.search.relevance import bm25, hit_order, token_weights
 from flightmill.sources.scratch import materialize
 
-SCORE_DECIMALS = 6
 _BANDS = 6
 
 
@@ -74,30 +73,12 @@ def hit_pages(
     needed = matches.join(pages.groupBy("search").agg(F.max("end").alias("depth")), "search")
     candidates = _heads(needed, members.select("cell", "band", *carried), within_cell, deepest)
     ranked = first_rows(
-        candidates.select("search", *score, *carried), ["search"], _sorting(order), deepest
+        candidates.select("search", *score, *carried), ["search"], hit_order(order), deepest
     )
     hits = paging.rows_on_pages(pages, ranked, ["search"])
     return hits.select("request_id", "position", "total", *score, *shown)
 
 
-def search_page(
-    documents: DataFrame,
-    corpus: Corpus,
-    order: Sequence[str],
-    start: int = 0,
-    **arguments: str | None,
-) -> DataFrame:
-    """One search: the page of whole documents from position ``start``, in order."""
-    corpus.check_fields(arguments)
-    request = documents.sparkSession.range(1).select(
-        F.col("id").alias("request_id"),
-        F.lit(start).alias("page_start"),
-        *[F.lit(arguments.get(name)).cast("string").alias(name) for name in corpus.fields],
-    )
-    hits = hit_pages(request, documents, corpus, order, documents.columns)
-    return hits.drop("request_id").orderBy("position")
-
-
 def _searches_of(requests: DataFrame, corpus: Corpus) -> tuple[DataFrame, DataFrame]:
     """The requests with their ``search``, ``shape`` and page, and the distinct searches."""
     start = F.coalesce("page_start", F.lit(0)).cast("long")
@@ -149,7 +130,7 @@ def _heads(matches: DataFrame, members: DataFrame, order: Sequence[str], deepest
     )
     contenders = members.join(broadcast_if_small(cells), "cell").where("band <= last_band")
     return (
-        first_rows(contenders, ["cell_number"], _sorting(order), deepest)
+        first_rows(contenders, ["cell_number"], hit_order(order), deepest)
         .where(F.col("position") < cell_depth)
         .join(matches, "cell")
         .where(F.col("position") < F.col("depth"))
@@ -158,8 +139,3 @@ def _heads(matches: DataFrame, members: DataFrame, order: Sequence[str], deepest
 
 def _totals(matches: DataFrame) -> DataFrame:
     return matches.groupBy("search").agg(F.sum("size").alias("total"))
-
-
-def _sorting(order: Sequence[str]) -> list[Column]:
-    by_score = F.round("score", SCORE_DECIMALS).desc()
-    return [by_score if name == RELEVANCE else F.asc_nulls_last(name) for name in order]

@@ -1,14 +1,18 @@
-"""A stored inverted index, for finding the documents of one search without a full scan."""
+"""A stored inverted index, for answering one search without a scan of all documents."""
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmill.functions.conditions import sum_where
+from flightmill.operators.paging import page_of
 from flightmill.search.corpus import Corpus
+from flightmill.search.relevance import hit_order, token_score, weights_of
 from flightmill.sources.scratch import materialize
 from flightmill.sources.store import Store, Table
 
@@ -22,24 +26,21 @@ def postings_of(documents: DataFrame, corpus: Corpus) -> DataFrame:
         for name in corpus.fields
     ]
     length = F.size("tokens")
+    others = F.when(length > 1, F.size(F.array_remove("tokens", F.col("token")))).otherwise(0)
+    distinct = F.when(length > 1, F.array_distinct("tokens")).otherwise(F.col("tokens"))
     return (
         documents.select(corpus.document_id, F.inline(F.array(*values)))
-        .withColumn("token", F.explode(F.array_distinct("tokens")))
-        .withColumn("frequency", length - F.size(F.array_remove("tokens", F.col("token"))))
-        .withColumn("field_length", length)
+        .withColumn("token", F.explode(distinct))
+        .withColumns({"frequency": length - others, "field_length": length})
         .drop("tokens")
     )
 
 
-def _laid_out(postings: DataFrame) -> DataFrame:
-    return postings.withColumn(_HASH, F.hash("token")).sortWithinPartitions(_HASH)
-
-
 class SearchIndex:
-    """Documents and their postings, always published together.
+    """Documents, their postings and the counts of all tokens, always published together.
 
     Postings stay in the partition of their document and are sorted there by a hash of their token.
-    Building thus needs no shuffle, however common a token is, and a search skips most of a file.
+    They are thus never shuffled, however common a token is, and a search skips most of each file.
     """
 
     def __init__(self, spark: SparkSession, location: str, corpus: Corpus):
@@ -57,64 +58,111 @@ class SearchIndex:
             # Generated ids are only certain once they are written, so postings read them back.
             postings = postings_of(draft.read("documents"), self.corpus)
             draft.write(postings=Table(_laid_out(postings), key=self._entry))
+            draft.write(counts=_token_counts(draft.read("postings")))
         return self
 
+    def put(self, documents: DataFrame) -> DataFrame:
+        """Insert or replace whole documents, one per id, writing only the entries that differ.
+
+        Returns the entries whose frequency changed, with ``old_frequency`` and ``new_frequency``.
+        """
+        documents = materialize(documents.select(*self.documents().columns))
+        stored = self.postings().join(documents, self.corpus.document_id, "left_semi")
+        old = stored.toDF(*self._entry, "old_frequency", "old_length")
+        changes = materialize(
+            old.join(postings_of(documents, self.corpus), self._entry, "full")
+            .fillna(0)
+            .where("frequency <> old_frequency OR field_length <> old_length")
+        )
+        added = changes.select(*stored.columns)
+        removed = changes.select(*old.columns).toDF(*stored.columns)
+        counts = _token_counts(added).unionByName(_token_counts(removed, sign=-1))
+        self.store.append(documents=documents, postings=_laid_out(added), counts=counts)
+        return changes.where("frequency <> old_frequency").select(
+            *self._entry, "old_frequency", F.col("frequency").alias("new_frequency")
+        )
+
     def documents(self) -> DataFrame:
         """The indexed documents."""
         return self.store.read("documents")
 
     def postings(self) -> DataFrame:
         """The index entries, as :func:`postings_of` makes them."""
-        return self._entries().drop(_HASH)
-
-    def _entries(self) -> DataFrame:
-        """A removed entry is stored with frequency 0, and left out here."""
-        return self.store.read("postings").where(F.col("frequency") > 0)
+        return _present(self.store.read("postings")).drop(_HASH)
 
     def vocabulary(self) -> DataFrame:
         """Per field and token, the ``documents`` that hold it and its ``occurrences`` in them."""
-        return (
-            self.postings()
-            .groupBy("field", "token")
-            .agg(F.count("*").alias("documents"), F.sum("frequency").alias("occurrences"))
-        )
+        sums = [F.sum(name).alias(name) for name in ("documents", "occurrences")]
+        return self.store.read("counts").groupBy("field", "token").agg(*sums).where("documents > 0")
 
     def find(self, **arguments: str | None) -> DataFrame:
-        """The documents that share a token with every argument that is neither None nor ''."""
-        self.corpus.check_fields(arguments)
-        given = [
-            self.corpus.tokens(name, F.lit(text)).alias(name)
-            for name, text in arguments.items()
-            if text
-        ]
-        if not given:
-            return self.documents()
-        wanted = self.store.spark.range(1).select(*given).first().asDict()
-        entries = [(F.col("field") == name) & F.col("token").isin(wanted[name]) for name in wanted]
+        """The documents that share a token with every argument, each with its ``score``.
+
+        Arguments that are None or '' are passed over.
+        """
+        wanted = self._tokens_of(arguments)
+        if not wanted:
+            return self.documents().withColumn("score", F.lit(0.0))
+        is_wanted = reduce(
+            operator.or_,
+            [(F.col("field") == name) & F.col("token").isin(wanted[name]) for name in wanted],
+        )
         hashes = [F.hash(F.lit(token)) for tokens in wanted.values() for token in tokens]
+        entries = self.store.read("postings").where(F.col(_HASH).isin(hashes) & is_wanted)
+        score = token_score(*map(F.col, ["idf", "mean_length", "frequency", "field_length"]))
         hits = (
-            self._entries()
-            .where(F.col(_HASH).isin(hashes) & reduce(operator.or_, entries))
+            _present(entries)
+            .join(self._weights(is_wanted), ["field", "token"])
             .groupBy(self.corpus.document_id)
-            .agg(F.count_distinct("field").alias("fields"))
+            .agg(
+                sum_where(score, ~F.col("field").isin(list(self.corpus.exact))).alias("score"),
+                F.count_distinct("field").alias("fields"),
+            )
             .where(F.col("fields") == len(wanted))
         )
-        return self.documents().join(hits, self.corpus.document_id, "left_semi")
+        return self.documents().join(hits.drop("fields"), self.corpus.document_id)
 
-    def put(self, documents: DataFrame) -> DataFrame:
-        """Insert or replace whole documents, one per id, writing only the entries that differ.
+    def search(self, order: Sequence[str], start: int = 0, **arguments: str | None) -> DataFrame:
+        """One page of :func:`find`, from position ``start``, with the number of all hits."""
+        end = start + self.corpus.page_size
+        return page_of(self.find(**arguments), hit_order(order), start, end)
 
-        Returns the entries whose frequency changed, with ``old_frequency`` and ``new_frequency``.
-        """
-        documents = materialize(documents.select(*self.documents().columns))
-        stored = self.postings().join(documents, self.corpus.document_id, "left_semi")
-        old = stored.toDF(*self._entry, "old_frequency", "old_length")
-        changes = materialize(
-            old.join(postings_of(documents, self.corpus), self._entry, "full")
-            .fillna(0)
-            .where("frequency <> old_frequency OR field_length <> old_length")
+    def _tokens_of(self, arguments: Mapping[str, str | None]) -> dict[str, list[str]]:
+        """Spark splits the arguments, so that they are split exactly as the documents were."""
+        self.corpus.check_fields(arguments)
+        given = {name: F.lit(text) for name, text in arguments.items() if text}
+        tokens = [self.corpus.tokens(name, text).alias(name) for name, text in given.items()]
+        return self.store.spark.range(1).select(*tokens).first().asDict() if given else {}
+
+    def _weights(self, is_wanted: Column) -> DataFrame:
+        """Marked for broadcast: there is at most one row for each token of the search."""
+        fields = self.store.read("counts").groupBy("field")
+        totals = fields.agg(
+            F.round(F.sum("shares")).alias("filled"), F.sum("occurrences").alias("length")
         )
-        self.store.append(documents=documents, postings=_laid_out(changes.select(*stored.columns)))
-        return changes.where("frequency <> old_frequency").select(
-            *self._entry, "old_frequency", F.col("frequency").alias("new_frequency")
+        return F.broadcast(weights_of(self.vocabulary().where(is_wanted), totals))
+
+
+def _present(postings: DataFrame) -> DataFrame:
+    """A removed entry is stored with frequency 0."""
+    return postings.where(F.col("frequency") > 0)
+
+
+def _laid_out(postings: DataFrame) -> DataFrame:
+    return postings.withColumn(_HASH, F.hash("token")).sortWithinPartitions(_HASH)
+
+
+def _token_counts(postings: DataFrame, sign: int = 1) -> DataFrame:
+    """Counts that add up over versions.
+
+    A value's tokens have ``shares`` of it that sum to 1, so a field's shares count its values.
+    """
+    return (
+        _present(postings)
+        .groupBy("field", "token")
+        .agg(
+            (sign * F.count("*")).alias("documents"),
+            (sign * F.sum("frequency")).alias("occurrences"),
+            (sign * F.sum(F.col("frequency") / F.col("field_length"))).alias("shares"),
         )
+    )

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.text import tokens
-from flightmill.search.corpus import Corpus
+from flightmill.search.corpus import RELEVANCE, Corpus
 
 K1 = 1.2
 B = 0.75
 
+# Hits are sorted by their score to this many decimals, so that float noise decides no order.
+SCORE_DECIMALS = 6
+
+
+def hit_order(order: Sequence[str]) -> list[Column]:
+    """Sort keys: columns ascend with nulls last, and relevance is the ``score``, descending."""
+    by_score = F.round("score", SCORE_DECIMALS).desc()
+    return [by_score if name == RELEVANCE else F.asc_nulls_last(name) for name in order]
+
 
 def token_weights(documents: DataFrame, corpus: Corpus) -> DataFrame:
-    """``idf`` and the field's ``mean_length`` per ``field`` (its number) and ``token``.
+    """The :func:`weights_of` all scored tokens, with each ``field`` given by its number.
 
-    Documents are counted by value first, so only distinct values are split into tokens. The
-    totals, one row per field, are broadcast.
+    Documents are counted by value first, so only distinct values are split into tokens.
     """
     scored = [F.lit(None) if name in corpus.exact else F.col(name) for name in corpus.fields]
     values = (
@@ -27,20 +37,35 @@ def token_weights(documents: DataFrame, corpus: Corpus) -> DataFrame:
         .where(F.size("tokens") > 0)
     )
     fields = values.groupBy("field").agg(
-        F.sum("count").alias("filled"),
-        (F.sum(F.col("count") * F.size("tokens")) / F.sum("count")).alias("mean_length"),
+        F.sum("count").alias("filled"), F.sum(F.col("count") * F.size("tokens")).alias("length")
     )
-    holding = (
+    vocabulary = (
         values.select("field", F.explode(F.array_distinct("tokens")).alias("token"), "count")
         .groupBy("field", "token")
-        .agg(F.sum("count").alias("holding"))
+        .agg(F.sum("count").alias("documents"))
     )
-    odds = (F.col("filled") - F.col("holding") + 0.5) / (F.col("holding") + 0.5)
-    return holding.join(F.broadcast(fields), "field").select(
-        "field", "token", F.log1p(odds).alias("idf"), "mean_length"
+    return weights_of(vocabulary, fields)
+
+
+def weights_of(vocabulary: DataFrame, fields: DataFrame) -> DataFrame:
+    """``idf`` and the field's ``mean_length`` for each ``vocabulary(field, token, documents)``.
+
+    ``fields`` is broadcast. It has one row per field: how many documents have it ``filled``, and
+    the ``length`` of all their values in tokens.
+    """
+    odds = (F.col("filled") - F.col("documents") + 0.5) / (F.col("documents") + 0.5)
+    mean_length = F.try_divide("length", "filled")
+    return vocabulary.join(F.broadcast(fields), "field").select(
+        "field", "token", F.log1p(odds).alias("idf"), mean_length.alias("mean_length")
     )
 
 
+def token_score(idf: Column, mean_length: Column, frequency: Column, length: Column) -> Column:
+    """What a token adds to the score of a value of this length that holds it so often."""
+    damping = K1 * (1 - B + B * length / mean_length)
+    return idf * (K1 + 1) * frequency / (frequency + damping)
+
+
 def bm25(weights: Column, held: Column) -> Column:
     """The score of a document for a search.
 
@@ -51,7 +76,6 @@ def bm25(weights: Column, held: Column) -> Column:
     def add(score: Column, weight: Column) -> Column:
         value = F.get(held, weight["field"])
         frequency = F.size(value) - F.size(F.array_remove(value, weight["token"]))
-        damping = K1 * (1 - B + B * F.size(value) / weight["mean_length"])
-        return score + weight["idf"] * (K1 + 1) * frequency / (frequency + damping)
+        return score + token_score(weight["idf"], weight["mean_length"], frequency, F.size(value))
 
-    return F.coalesce(F.aggregate(weights, F.lit(0.0), add), F.lit(0.0))
+    return F.aggregate(weights, F.lit(0.0), add)

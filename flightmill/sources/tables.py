@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightmill.sources.schemas import TABLES
@@ -57,6 +58,13 @@ def _require_columns(found: StructType, declared: StructType, path: str) -> None
         raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A hash of the names, sizes and modification times of the files at this path."""
+    files = spark.read.format("binaryFile").load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(digest)).first()[0]
+
+
 def read_json_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read JSON lines, plain or compressed, as this table. A malformed line stops the job."""
     return spark.read.schema(TABLES[table]).option("mode", "FAILFAST").json(path)

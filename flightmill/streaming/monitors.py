@@ -106,13 +106,9 @@ def track_demand(
     )
 
     def tables_of(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        displacing = batch.where("displaces")
-        counted = store.read("counted")
-        displaced = (
-            counted.limit(0)
-            if displacing.isEmpty()
-            else counted.join(displacing, "request_uuid", "left_semi")
-        )
+        displacing, displaced = batch.where("displaces"), batch.limit(0)
+        if not displacing.isEmpty():
+            displaced = store.read("counted").join(displacing, "request_uuid", "left_semi")
         demand = adjusted_sums(
             store.read("hourly_demand"), _demand_sums(batch), _demand_sums(displaced), _DEMAND_KEY
         )

@@ -24,7 +24,7 @@ def classify_requests(
     """Answer each request once in ``responses``, and put invalid messages in ``quarantine``.
 
     The newest model at ``models`` is loaded once, so a restart puts a retrained one into service.
-    Each response records the message, batch and model version that it came from.
+    Each response records when it was stored, and the message, batch and model that it came from.
     """
     spark = messages.sparkSession
     model = DelayClassifier.load(spark, models)
@@ -40,7 +40,11 @@ def classify_requests(
     def tables_of(batch: DataFrame, number: int) -> dict[str, DataFrame]:
         asked = valid_requests(batch).select(*REQUEST_COLUMNS, route().alias("route"), "message_id")
         responses = model.classify(asked, **for_model(asked)).withColumns(
-            {"batch_no": F.lit(number).cast("long"), "model_version": F.lit(model.version)}
+            {
+                "stored_at": F.current_timestamp(),
+                "batch_no": F.lit(number).cast("long"),
+                "model_version": F.lit(model.version),
+            }
         )
         return {"responses": responses, "quarantine": invalid_messages(batch)}
 

@@ -63,12 +63,18 @@ def test_published_collections_can_be_read_by_key_and_by_sql(spark, run, files,
     assert counted["fleet_count"] == fleet["fleet_count"] == len(fleet["tail_numbers"]) + 2
     assert len(run("compact", store=tmp_path)) == 10
 
+    target = f"{tmp_path}/exported"
+    run("export", store=tmp_path, table="busy_routes_top20", format="orc", options=f"path={target}")
+    assert spark.read.orc(target).count() == 20
 
-def test_an_indexed_airplane_is_found(run, files, tmp_path):
+
+def test_an_indexed_airplane_is_found(run, files, data_dir, tmp_path):
     run("index-airplanes", airplanes=files["airplanes"], index=tmp_path)
     hits = run("search", index=tmp_path, kind="airplanes-by-owner", where="model=été", start=2)
-    assert [hit["position"] for hit in hits] == [2, 3, 4, 5, 6]
-    assert {hit["model"] for hit in hits} == {"Été 747"}
+    page = """SELECT airplane_id, count(*) OVER () AS listing_size FROM airplanes
+        WHERE model = 'Été 747' ORDER BY owner_name, airplane_id LIMIT 5 OFFSET 2"""
+    found = [{name: hit[name] for name in ("airplane_id", "listing_size")} for hit in hits]
+    assert len(found) == 5 and found == sql_rows(data_dir, page)
 
 
 def test_flight_files_are_loaded_checked_merged_and_watched(spark, run, data_dir, tmp_path):
@@ -85,6 +91,12 @@ def test_flight_files_are_loaded_checked_merged_and_watched(spark, run, data_dir
     }
     for store, statement in totals.items():
         assert run("sql", store=tmp_path / store, statement=statement) == [{"n": flights.count()}]
+
+    of_day = {"store": tmp_path / "all", "day": "2024-02-29"}
+    [leg] = run("flight", carrier="XA", number="9", **of_day)
+    page = run("route-day", origin="AAA", dest="BBB", start=1, end=4, **of_day)
+    assert (leg["carrier"], leg["flight_date"], leg["flight_num"]) == ("XA", "2024-02-29", "9")
+    assert [(row["origin"], row["dest"]) for row in page] == [("AAA", "BBB")] * 3
     deliveries = run("check-delivery", flights=arriving, store=tmp_path / "checked")
     assert sum(delivery["flights"] for delivery in deliveries) == flights.count()
 
@@ -107,3 +119,9 @@ def test_forms_get_predictions_by_batch_and_by_stream(spark, run, files, data_di
     run("classify-stream", "--drain", "--show", topic=topic, models=models, store=served)
     outputs = [Store(spark, served).read(name).count() for name in ("responses", "quarantine")]
     assert all(outputs) and sum(outputs) == spark.read.parquet(str(topic)).count()
+
+    [response] = run("--rows=1", "find", store=served, table="responses")
+    [answer] = run("poll", store=served, request=response["request_uuid"])
+    assert (answer["status"], answer["prediction"]) == ("OK", response["prediction"])
+    assert run("poll", store=served, request="unknown")[0]["status"] == "WAIT"
+    assert run("responses", store=served, day=response["stored_at"][:10])

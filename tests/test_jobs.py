@@ -23,6 +23,15 @@ def test_a_lookup_by_date_reads_one_month(spark, tmp_path):
     assert flights.stored_flights(spark, f"{tmp_path}/store", "2024/03/01").count() == 1
 
 
+def test_the_flight_store_is_rewritten_only_when_its_files_changed(spark, tmp_path):
+    source, store = f"{tmp_path}/in", Store(spark, tmp_path / "store")
+    for files in (1, 2):
+        flight_table(spark, {}, {}).write.mode("append").parquet(source)
+        for _ in range(2):
+            assert flights.load_flights(spark, source, store.location).count() == 2 * files
+        assert len(store.versions()) == files
+
+
 def test_deliveries_merge_once_in_any_order(spark, tmp_path):
     march = flight_table(
         spark,
@@ -93,8 +102,8 @@ def test_a_compressed_export_is_typed_and_its_bad_lines_kept(spark, tmp_path):
     quarantine = Store(spark, tmp_path / "store").read("quarantine")
     assert tuples_of(features, "arr_delay") == [(5.0,), (5.0,)]
     assert tuples_of(quarantine) == [('{"ArrDel', "not_a_json_object")]
-    first, copy = tuples_of(training.read_features(spark, str(export)), "record_id")
-    assert first == copy
+    first, second = tuples_of(training.read_features(spark, str(export)), "record_id")
+    assert first != second
 
 
 def test_tasks_are_queued_once_and_days_replaced_one_by_one(spark, tmp_path, trained):

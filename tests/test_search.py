@@ -1,13 +1,14 @@
 """Single searches and the stored index."""
 
 import math
+from functools import partial
 
 import pytest
 
 from flightmill.search import corpus
-from flightmill.search.answers import search_page
-from flightmill.search.index import SearchIndex, postings_of
-from tests.support import plan_of, rows_of, table, tuples_of
+from flightmill.search.answers import hit_pages
+from flightmill.search.index import SearchIndex
+from tests.support import assert_same_rows, plan_of, rows_of, table, tuples_of
 
 AIRPLANES = [
     {"airplane_id": 1, "owner_name": "SKY AIR INC", "owner_state": "NEW YORK"},
@@ -28,16 +29,20 @@ def index(spark, airplanes, tmp_path_factory):
     return SearchIndex(spark, tmp_path_factory.mktemp("index"), corpus.AIRPLANES).rebuild(airplanes)
 
 
-def test_hits_are_scored_by_bm25(airplanes):
+def test_hits_are_scored_by_bm25(spark, airplanes, index):
     def weight(holding: int, frequency: int, length: int) -> float:
         rarity = math.log(1 + (3 - holding + 0.5) / (holding + 0.5))
         return rarity * 2.2 * frequency / (frequency + 1.2 * (0.25 + 0.75 * length / (7 / 3)))
 
-    page = search_page(airplanes, corpus.AIRPLANES, corpus.BY_RELEVANCE, owner_name="inc SKY sky")
-    assert [(hit["airplane_id"], hit["total"], hit["score"]) for hit in rows_of(page)] == [
+    expected = [
         (1, 2, pytest.approx(weight(2, 1, 3) + weight(1, 1, 3))),
         (2, 2, pytest.approx(weight(2, 2, 2))),
     ]
+    alone = index.search(corpus.BY_RELEVANCE, owner_name="inc SKY sky")
+    requests = table(spark, "page_requests", [{"request_id": 1, "owner_name": "inc SKY sky"}])
+    in_bulk = hit_pages(requests, airplanes, corpus.AIRPLANES, corpus.BY_RELEVANCE, ["airplane_id"])
+    assert alone.select("airplane_id", "listing_size", "score").collect() == expected
+    assert tuples_of(in_bulk, "airplane_id", "total", "score") == expected
 
 
 @pytest.mark.parametrize(
@@ -67,7 +72,7 @@ def test_a_date_matches_only_as_written(spark, tmp_path):
     days = ["2024-03-01", "2024-03-01", "2024/03/01", "2024-03-02"]
     flights = table(spark, "on_time_performance", [{"flight_date": day} for day in days])
     index = SearchIndex(spark, tmp_path, corpus.FLIGHTS).rebuild(flights)
-    assert index.find(flight_date="2024-03-01").count() == 2
+    assert tuples_of(index.find(flight_date="2024-03-01"), "score") == [(0.0,), (0.0,)]
 
 
 def test_an_updated_index_equals_a_fresh_one(spark, airplanes, tmp_path):
@@ -75,12 +80,13 @@ def test_an_updated_index_equals_a_fresh_one(spark, airplanes, tmp_path):
         {"airplane_id": 1, "owner_name": "sky air", "owner_state": "new york"},
         {"airplane_id": 6, "model": "X"},
     ]
-    index = SearchIndex(spark, tmp_path, corpus.AIRPLANES).rebuild(airplanes)
+    index = SearchIndex(spark, tmp_path / "updated", corpus.AIRPLANES).rebuild(airplanes)
     changes = index.put(table(spark, "airplanes", puts))
     assert tuples_of(changes) == [(1, "owner_name", "inc", 1, 0), (6, "model", "x", 0, 1)]
     assert index.put(table(spark, "airplanes", puts)).isEmpty()
 
     current = table(spark, "airplanes", puts + AIRPLANES[1:])
-    assert tuples_of(index.documents()) == tuples_of(current)
-    assert tuples_of(index.postings()) == tuples_of(postings_of(current, corpus.AIRPLANES))
-    assert index.find(owner_name="inc").isEmpty()
+    fresh = SearchIndex(spark, tmp_path / "fresh", corpus.AIRPLANES).rebuild(current)
+    found = partial(SearchIndex.find, owner_name="inc bank sky")
+    for part in (SearchIndex.documents, SearchIndex.postings, SearchIndex.vocabulary, found):
+        assert_same_rows(rows_of(part(index)), rows_of(part(fresh)))
