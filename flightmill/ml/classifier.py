@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -181,24 +182,29 @@ def compare_depths(
 
     ``chosen`` marks the depth with the best mean accuracy, the lowest in a tie.
     """
-    spark = examples.sparkSession
+    spark, usable = examples.sparkSession, examples.count()
+    # A depth's folds are fitted side by side. Every partition builds histograms of its own, so
+    # each fit gets just its share of the partitions.
+    shared = examples.coalesce(math.ceil(examples.rdd.getNumPartitions() / folds))
 
     def trial(depth: int, fold: int) -> tuple[int, float | None]:
         is_tested = fold_number(folds) == fold
         settings = ForestSettings(max_depth=depth)
-        model = DelayClassifier.fit(examples.where(~is_tested), encoder, settings)
-        scored = model.classify_encoded(examples.where(is_tested))
+        model = DelayClassifier.fit(shared.where(~is_tested), encoder, settings)
+        scored = model.classify_encoded(shared.where(is_tested))
         return tuple(scored.agg(F.count("*"), accuracy()).first())
 
-    grid = [(depth, fold) for depth in sorted(depths) for fold in range(1, folds + 1)]
-    results = dict(zip(grid, concurrently(spark, [partial(trial, *point) for point in grid])))
-
-    def mean_accuracy(depth: int) -> float:
-        return fmean(share or 0 for (tried, _), (_, share) in results.items() if tried == depth)
-
-    best, usable = max(sorted(depths), key=mean_accuracy), examples.count()
+    trials = {
+        depth: concurrently(spark, [partial(trial, depth, fold + 1) for fold in range(folds)])
+        for depth in sorted(depths)
+    }
+    best = max(trials, key=lambda depth: fmean(share or 0 for _, share in trials[depth]))
     return spark.createDataFrame(
-        [(depth, fold, usable, *results[depth, fold], depth == best) for depth, fold in grid],
+        [
+            (depth, fold, usable, tested, share, depth == best)
+            for depth, results in trials.items()
+            for fold, (tested, share) in enumerate(results, 1)
+        ],
         "max_depth int, fold int, usable_records long, test_records long, "
         "accuracy double, chosen boolean",
     )

@@ -117,13 +117,13 @@ class OneHotEncoder:
             entries[name] = (F.when(value != 0, self._numeric_indexes[name]), value)
         # The names of one category share a beginning, so their place in the order is known here.
         in_order = [entries[name] for name in sorted(entries)]
-        indices = [index for index, _ in in_order]
-        values = [F.when(index.isNotNull(), value) for index, value in in_order]
+        indices = [F.coalesce(index, F.lit(-1)) for index, _ in in_order]
+        values = [F.when(index.isNotNull(), value).otherwise(0.0) for index, value in in_order]
         codes = {name: F.col(name) for name in self.categories}
         return _look_up(rows, self._vocabulary, codes).select(
             *rows.columns,
-            F.array_compact(F.array(*indices)).alias("indices"),
-            F.array_compact(F.array(*values)).alias("feature_values"),
+            F.array_remove(F.array(*indices), -1).alias("indices"),
+            F.array_remove(F.array(*values), 0.0).alias("feature_values"),
         )
 
     def vectorize(self, rows: DataFrame, *kept: str) -> DataFrame:

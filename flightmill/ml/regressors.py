@@ -18,7 +18,6 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmill.functions.conditions import none_null
 from flightmill.ml.encoding import (
     IndexEncoder,
     OneHotEncoder,

@@ -33,8 +33,8 @@ def null_profile(rows: DataFrame) -> DataFrame:
 def offending_flights(flights: DataFrame) -> DataFrame:
     """The distinct flight rows that fail a check, with their ``copies`` and all ``reasons``.
 
-    Only the keys of all rows are shuffled. Whole rows are compared just where a key repeats or a
-    value is bad.
+    The keys are counted first, so whole rows are only compared where a key repeats or a value is
+    bad.
     """
     report = [*FLIGHT_KEY, "loaded_on"]
     first_delivery = F.min("loaded_on").over(Window.partitionBy(*FLIGHT_KEY))

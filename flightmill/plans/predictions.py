@@ -26,7 +26,7 @@ def _forms_and_distances(
     spark: SparkSession, data_dir: str, endpoint: str
 ) -> tuple[DataFrame, DataFrame]:
     forms = find(read_table(spark, data_dir, "prediction_forms"), {"endpoint": endpoint})
-    return forms, distance_lookup(spark, data_dir)
+    return spread(forms), distance_lookup(spark, data_dir)
 
 
 def refused_prediction_forms(spark: SparkSession, data_dir: str) -> DataFrame:
