@@ -90,8 +90,9 @@ def running_totals(
         .drop("_weight")
     )
     earlier_rows, all_rows = sums(piece, order)
+    one_slice_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     return (
-        join_with_nulls(sliced, F.broadcast(spanning), piece, "left")
+        join_with_nulls(one_slice_per_task, F.broadcast(spanning), piece, "left")
         .withColumns(
             {
                 "before": F.coalesce("_offset", F.lit(0)) + earlier_rows,
@@ -108,36 +109,47 @@ def with_positions(rows: DataFrame, group: Sequence[str], order: Order) -> DataF
     return numbered.select(*rows.columns, F.col("before").alias("position"))
 
 
-def first_rows(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
-    """The first ``limit`` rows of each group, with their ``position`` from 0."""
-    if limit > SHALLOW_LIMIT:
-        copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        placed = running_totals(copies, group, order, "_copies")
-        end = F.least(F.col("before") + F.col("_copies"), F.lit(limit))
-        numbered = explode_range(placed, "position", F.col("before"), end)
-        return numbered.select(*rows.columns, "position")
+def first_rows(
+    rows: DataFrame, group: Sequence[str], order: Order, limit: int, own_limit: str | None = None
+) -> DataFrame:
+    """The first ``limit`` rows of each group, with their ``position`` from 0.
+
+    ``own_limit`` names a column by which a group asks for fewer. Groups are first trimmed in lanes
+    that follow the input partitions, so no task gets much of a hot group.
+    """
+
+    def within_limit(numbered: DataFrame, rank: Column) -> DataFrame:
+        return numbered.where((rank <= limit) & (rank <= F.col(own_limit) if own_limit else True))
 
-    def trim(candidates: DataFrame, within: Sequence[str]) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-        return candidates.withColumn("_rank", rank).where(F.col("_rank") <= limit)
+    def trim(candidates: DataFrame, *lane: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group, *lane).orderBy(*order))
+        return within_limit(candidates.withColumn("_rank", rank), F.col("_rank"))
 
-    # Every map task may offer ``limit`` rows of a hot group; lanes merge them in two steps.
-    in_lanes = trim(rows.withColumn("_lane", F.spark_partition_id() % _LANES), [*group, "_lane"])
-    position = (F.col("_rank") - 1).cast("long")
-    return trim(in_lanes, group).select(*rows.columns, position.alias("position"))
+    if limit <= SHALLOW_LIMIT:
+        survivors = trim(rows.withColumn("_lane", F.spark_partition_id() % _LANES), "_lane")
+        position = (F.col("_rank") - 1).cast("long")
+        return trim(survivors).select(*rows.columns, position.alias("position"))
 
+    # Too many rows of a group may survive for one task, so they are numbered slice by slice.
+    survivors = trim(rows.withColumn("_lane", F.spark_partition_id()), "_lane")
+    numbered = with_positions(materialize(survivors), group, [*order, "_lane", "_rank"])
+    return within_limit(numbered, F.col("position") + 1).select(*rows.columns, "position")
 
-def sort_band(rows: DataFrame, column: str, bands: int) -> Column:
-    """A number below ``bands`` that never falls as ``column`` ascends, with nulls last.
+
+def sort_bands(rows: DataFrame, columns: Sequence[str], bands: int) -> list[Column]:
+    """For each column, a number below ``bands`` that never falls as it ascends, with nulls last.
 
     Each band holds about four times the rows of the one before it. The cuts come from a small
     sample, so they decide how even that is, but never the order.
     """
-    share = _BAND_SAMPLE / max(rows.count(), _BAND_SAMPLE)
-    drawn = rows.select(column).sample(share, seed=1)
-    values = drawn.agg(F.sort_array(F.collect_list(column))).first()[0]
-    cuts = [values[len(values) // 4**step] for step in range(1, bands) if values]
-    return sum((F.when(F.col(column) <= cut, 0).otherwise(1) for cut in cuts), F.lit(0))
+
+    def band(column: str, values: list) -> Column:
+        cuts = [values[len(values) // 4**step] for step in range(1, bands) if values]
+        return sum((F.when(F.col(column) <= cut, 0).otherwise(1) for cut in cuts), F.lit(0))
+
+    drawn = rows.select(*columns).sample(_BAND_SAMPLE / max(rows.count(), _BAND_SAMPLE), seed=1)
+    in_order = drawn.agg(*[F.sort_array(F.collect_list(name)) for name in columns]).first()
+    return list(map(band, columns, in_order))
 
 
 def explode_range(rows: DataFrame, name: str, start: Column, end: Column) -> DataFrame:

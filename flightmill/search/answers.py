@@ -3,21 +3,26 @@
 Searches are matched to cells of documents (see :mod:`flightmill.search.matching`), so a total is
 a sum of cell sizes. Within a cell the order of hits is the same for every search. A page that ends
 at position n can thus only show the first n documents of each cell, and only those are ranked.
+
+The documents are read twice. The first pass counts each cell's members in a few *bands* of the
+sort order. The second takes just the bands that the cell's pages reach into.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.operators import paging
 from flightmill.operators.joins import broadcast_if_small, salted_join
-from flightmill.operators.ranking import first_rows, sort_band
+from flightmill.operators.ranking import first_rows, sort_bands
 from flightmill.search import matching
 from flightmill.search.corpus import RELEVANCE, Corpus
 from flightmill.search.relevance import bm25, hit_order, token_weights
+from flightmill.session import concurrently
 from flightmill.sources.scratch import materialize
 
 _BANDS = 6
@@ -51,11 +56,13 @@ def hit_pages(
     ``request_id``, ``position``, ``total``, the ``score`` if the order uses it, and the ``shown``
     columns of the hit.
     """
-    asked, searches = _searches_of(requests, corpus)
     within_cell = [name for name in order if name != RELEVANCE]
     carried = list(dict.fromkeys([*within_cell, *shown]))
-    banded = documents.withColumn("band", sort_band(documents, within_cell[0], _BANDS))
-    members = matching.cell_members(banded, searches, corpus)
+    (asked, searches), band = concurrently(
+        requests.sparkSession,
+        [partial(_searches_of, requests, corpus), partial(_band, documents, corpus, within_cell)],
+    )
+    members = matching.cell_members(documents, searches, corpus).withColumn("band", band)
     up_to_band = [F.count_if(F.col("band") <= band) for band in range(_BANDS - 1)]
     cells = _cells(members, F.array(*up_to_band).alias("up_to_band"))
 
@@ -71,10 +78,9 @@ def hit_pages(
     pages = paging.filled_pages(asked, _totals(matches), ["search"])
     deepest = paging.deepest_end(pages)
     needed = matches.join(pages.groupBy("search").agg(F.max("end").alias("depth")), "search")
-    candidates = _heads(needed, members.select("cell", "band", *carried), within_cell, deepest)
-    ranked = first_rows(
-        candidates.select("search", *score, *carried), ["search"], hit_order(order), deepest
-    )
+    heads = _heads(needed, members.select("cell", "band", *carried), within_cell, deepest)
+    candidates = heads.select("search", "depth", *score, *carried)
+    ranked = first_rows(candidates, ["search"], hit_order(order), deepest, own_limit="depth")
     hits = paging.rows_on_pages(pages, ranked, ["search"])
     return hits.select("request_id", "position", "total", *score, *shown)
 
@@ -107,6 +113,14 @@ def _with_weights(searches: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def _band(documents: DataFrame, corpus: Corpus, order: Sequence[str]) -> Column:
+    """A member's band by the first sort column, or by the second if its cell fixes the first."""
+    bands = sort_bands(documents, order[:2], _BANDS)
+    if order[0] not in corpus.exact:
+        return bands[0]
+    return F.when(matching.in_shape(corpus, order[0]), bands[-1]).otherwise(bands[0])
+
+
 def _cells(members: DataFrame, *measures: Column) -> DataFrame:
     return members.groupBy("shape", "cell").agg(F.count("*").alias("size"), *measures)
 
@@ -114,8 +128,7 @@ def _cells(members: DataFrame, *measures: Column) -> DataFrame:
 def _heads(matches: DataFrame, members: DataFrame, order: Sequence[str], deepest: int) -> DataFrame:
     """Each match with the first ``depth`` members of its cell.
 
-    Of a cell's members, only the bands that it takes to fill its pages are sorted. Cells are
-    numbered, because they sort far faster by number than by key.
+    Cells are numbered, because their many members sort far faster by number than by key.
     """
     cell_depth = F.col("cell_depth")
     cells = materialize(
@@ -129,12 +142,8 @@ def _heads(matches: DataFrame, members: DataFrame, order: Sequence[str], deepest
         )
     )
     contenders = members.join(broadcast_if_small(cells), "cell").where("band <= last_band")
-    return (
-        first_rows(contenders, ["cell_number"], hit_order(order), deepest)
-        .where(F.col("position") < cell_depth)
-        .join(matches, "cell")
-        .where(F.col("position") < F.col("depth"))
-    )
+    heads = first_rows(contenders, ["cell_number"], hit_order(order), deepest, "cell_depth")
+    return heads.join(matches, "cell").where("position < depth")
 
 
 def _totals(matches: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ def search_shape(corpus: Corpus) -> Column:
     return sum(is_filled(name).cast("int") * 2**number for number, name in enumerate(corpus.fields))
 
 
+def in_shape(corpus: Corpus, field: str) -> Column:
+    """Whether the row's ``shape`` includes this field."""
+    return F.bit_get("shape", F.lit(corpus.fields.index(field))) == 1
+
+
 def tokens_by_field(key: str) -> Column:
     """The key of a search or cell as a list of tokens for each field number."""
     return F.transform(F.split(key, r"\|"), lambda words: F.split(words, " "))
@@ -78,11 +83,11 @@ def cell_members(documents: DataFrame, searches: DataFrame, corpus: Corpus) -> D
             F.array(F.xxhash64("shape", *map(F.hash, _ANCHORS)), F.lit(_ALWAYS_KEPT))
         ).alias("_probe")
     )
-    in_shape = [
-        F.when(F.bit_get("shape", F.lit(number)) == 1, F.col(name)).otherwise("")
-        for number, name in enumerate(words)
+    parts = [
+        F.when(in_shape(corpus, field), F.col(name)).otherwise("")
+        for field, name in zip(corpus.fields, words)
     ]
-    cell = F.concat_ws("|", *in_shape).alias("cell")
+    cell = F.concat_ws("|", *parts).alias("cell")
     return prefilter(copies, probes, ["_probe"]).select(*documents.columns, "shape", cell)
 
 

@@ -57,6 +57,17 @@ def test_first_rows_keep_repeated_rows_apart(frame, by_group, limit):
     assert set(found) == expected and len(found) == len(expected)
 
 
+@pytest.mark.parametrize("limit", [7, ranking.SHALLOW_LIMIT + 1])
+def test_a_group_may_ask_for_fewer_rows(frame, by_group, limit):
+    asking = frame.withColumn("wanted", F.when(F.col("group") == "hot", 5000).otherwise(2))
+    found = ranking.first_rows(asking, ["group"], ["value", "id"], limit, "wanted")
+    assert tuples_of(found, "id", "position") == sorted(
+        (number, position)
+        for group, members in by_group.items()
+        for position, (_, number) in enumerate(members[: limit if group == "hot" else 2])
+    )
+
+
 def test_shallow_limits_are_applied_before_the_shuffle(frame):
     plan = plan_of(ranking.first_rows(frame, ["group"], ["value"], ranking.SHALLOW_LIMIT))
     assert f"{ranking.SHALLOW_LIMIT}, Partial" in plan
@@ -85,7 +96,7 @@ def test_a_tie_at_the_cut_goes_to_the_least_key(spark):
 
 def test_bands_follow_the_sort_order(frame):
     named = frame.select(F.when(F.col("id") > 9, F.col("id").cast("string")).alias("name"))
-    banded = named.withColumn("band", ranking.sort_band(named, "name", 4))
+    banded = named.withColumn("band", *ranking.sort_bands(named, ["name"], 4))
     bands = [row.band for row in banded.orderBy(F.asc_nulls_last("name")).collect()]
     assert bands == sorted(bands) and set(bands) == {0, 1, 2, 3}
 

@@ -45,6 +45,22 @@ def test_hits_are_scored_by_bm25(spark, airplanes, index):
     assert tuples_of(in_bulk, "airplane_id", "total", "score") == expected
 
 
+def test_deep_and_shallow_pages_are_served_together(spark):
+    owners = [{"airplane_id": number, "owner_name": f"SKY {number % 2}"} for number in range(3000)]
+    asked = [("sky", 2998), ("1", 1200), ("0", 0), ("0", 1500)]
+    requests = [
+        {"request_id": number, "owner_name": words, "page_start": start}
+        for number, (words, start) in enumerate(asked)
+    ]
+    tables = table(spark, "page_requests", requests), table(spark, "airplanes", owners)
+    hits = hit_pages(*tables, corpus.AIRPLANES, corpus.BY_RELEVANCE, ["airplane_id"])
+    assert tuples_of(hits, "request_id", "position", "total", "airplane_id") == [
+        *[(0, position, 3000, position) for position in (2998, 2999)],
+        *[(1, position, 1500, 2 * position + 1) for position in range(1200, 1205)],
+        *[(2, position, 1500, 2 * position) for position in range(5)],
+    ]
+
+
 @pytest.mark.parametrize(
     "arguments, found",
     [
