@@ -24,8 +24,7 @@ def put_airplanes(documents: DataFrame, location: str) -> DataFrame:
     return merge_once(
         Store(documents.sparkSession, location),
         "airplanes",
-        merges.airplane_revisions(documents),
-        key=["airplane_id"],
+        Table(merges.airplane_revisions(documents), key=["airplane_id"]),
         receipt="update_id",
         fold=merges.current_airplanes,
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.functions.dates import year_month
@@ -15,6 +15,14 @@ from flightmill.sources.tables import fingerprint, read_checked
 _MONTH = "year_month"
 
 
+def _month_of(flight_date: Column) -> Column:
+    return F.coalesce(year_month(flight_date), F.lit("unknown"))
+
+
+def _with_month(flights: DataFrame) -> DataFrame:
+    return flights.withColumn(_MONTH, _month_of(F.col("flight_date")))
+
+
 def load_flights(spark: SparkSession, source: str, location: str) -> DataFrame:
     """Make the flight store hold exactly the rows of the Parquet files at ``source``.
 
@@ -25,8 +33,7 @@ def load_flights(spark: SparkSession, source: str, location: str) -> DataFrame:
     flights = read_checked(spark, source, "on_time_performance")
     store, files = Store(spark, location), fingerprint(spark, source)
     if not store.versions() or store.versions()[-1].label != files:
-        by_month = flights.withColumn(_MONTH, year_month(F.col("flight_date")))
-        laid_out = by_month.sortWithinPartitions(_MONTH, "flight_date", *ROUTE)
+        laid_out = _with_month(flights).sortWithinPartitions(_MONTH, "flight_date", *ROUTE)
         with store.publishing(label=files) as draft:
             draft.write(flights=Table(laid_out, partition_by=[_MONTH]))
     return stored_flights(spark, location)
@@ -36,21 +43,24 @@ def stored_flights(spark: SparkSession, location: str, flight_date: str | None =
     """The rows of the flight store: all, or those with exactly this date."""
     flights = Store(spark, location).read("flights")
     if flight_date is not None:
-        in_month = F.col(_MONTH).eqNullSafe(year_month(F.lit(flight_date)))
+        in_month = F.col(_MONTH) == _month_of(F.lit(flight_date))
         flights = flights.where(in_month & (F.col("flight_date") == flight_date))
     return flights.drop(_MONTH)
 
 
 def merge_deliveries(flights: DataFrame, location: str) -> DataFrame:
-    """Merge whole deliveries into the table of current flights; known ones are passed over."""
+    """Merge whole deliveries into the table of current flights; known ones are passed over.
+
+    Only the months in which the deliveries report a flight are read and written again.
+    """
+    reports = _with_month(merges.flight_reports(flights))
     return merge_once(
         Store(flights.sparkSession, location),
         "current_flights",
-        merges.flight_reports(flights),
-        key=FLIGHT_KEY,
+        Table(reports, key=[_MONTH], partition_by=[_MONTH]),
         receipt="loaded_on",
-        fold=merges.current_flights,
-    )
+        fold=lambda rows: _with_month(merges.current_flights(rows.drop(_MONTH))),
+    ).drop(_MONTH)
 
 
 def check_deliveries(flights: DataFrame, location: str) -> DataFrame:

@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flightmill.operators.joins import broadcast_if_small, join_with_nulls
-from flightmill.sources.scratch import materialize
+from flightmill.operators.joins import broadcast_if_small
 from flightmill.sources.store import Store, Table
 
 RECEIPTS = "receipts"
 
 
 def merge_once(
-    store: Store,
-    table: str,
-    changes: DataFrame,
-    *,
-    key: Sequence[str],
-    receipt: str,
-    fold: Callable[[DataFrame], DataFrame],
+    store: Store, name: str, changes: Table, *, receipt: str, fold: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Merge changes into a keyed table, creating it if need be, and return it as read back.
 
-    ``fold`` reduces stored rows and changes, which have the same columns, to one row per key.
+    ``fold`` reduces stored rows and changes, which have the same columns, to the rows to keep.
     The ``receipt`` values of merged changes are published together with their effect, and changes
     whose receipt is known are passed over. Only the keys that the changes touch are rewritten.
     """
@@ -33,12 +28,18 @@ def merge_once(
         return rows.select(receipt).dropna().distinct()
 
     if not store.versions():
-        store.replace(**{table: Table(fold(changes), key), RECEIPTS: receipts_of(changes)})
-        return store.read(table)
-    known = broadcast_if_small(store.read(RECEIPTS))
-    unseen = changes.join(known, receipt, "left_anti").select(*changes.columns)
-    folded = materialize(fold(unseen))
-    if not folded.isEmpty():
-        touched = join_with_nulls(store.read(table), folded, key, "left_semi")
-        store.append(**{table: fold(touched.unionByName(folded)), RECEIPTS: receipts_of(unseen)})
-    return store.read(table)
+        first = replace(changes, rows=fold(changes.rows))
+        return store.replace(**{name: first, RECEIPTS: receipts_of(changes.rows)}).read(name)
+    unseen = changes.rows.join(broadcast_if_small(store.read(RECEIPTS)), receipt, "left_anti")
+    if not unseen.isEmpty():
+        touched = _touched_by(replace(changes, rows=unseen), store.read(name))
+        store.append(**{name: fold(touched.unionByName(unseen)), RECEIPTS: receipts_of(unseen)})
+    return store.read(name)
+
+
+def _touched_by(changes: Table, stored: DataFrame) -> DataFrame:
+    """The stored rows with a changed key. If keys are partitions, the others are not even read."""
+    keys = changes.rows.select(*changes.key).distinct()
+    if changes.partition_by:
+        return stored.where(F.col(*changes.key).isin([value for (value,) in keys.collect()]))
+    return stored.join(keys, keys.columns, "left_semi").select(*stored.columns)

@@ -1,15 +1,15 @@
 """Output folders that change all at once or not at all.
 
-A store is a folder of ordinary Spark outputs::
+``mode("overwrite")`` deletes the old output before the new one is whole. A store instead keeps each
+run's ordinary Spark output in a folder of its own::
 
     <location>/<table>/_version=<name>/part-....parquet
     <location>/_versions/<name>
 
-A job writes its tables into new ``_version=`` folders and then publishes a small manifest under
-``_versions``. Readers only follow manifests, so they never see the work of a job that stopped
-halfway, and nothing they are reading is overwritten. A *full* version replaces everything before
-it. A *delta* adds rows, or, in a table with a key, replaces the rows with the same key; a merge
-or a micro-batch thus writes only what changed. A store has one writer at a time.
+A job writes its tables and then publishes a small manifest under ``_versions``. Readers only
+follow manifests, so they never see the work of a job that stopped halfway. A *full* version
+replaces everything before it; a *delta* holds only what a merge or a micro-batch changed. A store
+has one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from flightmill.functions.json_text import WRITE_OPTIONS
@@ -43,10 +42,10 @@ class NothingStored(LookupError):
 
 @dataclass(frozen=True)
 class Table:
-    """Rows to store, with how they are kept.
+    """Rows to store, and what a later delta does to them.
 
-    A version holds at most one row per ``key``, unless the key is also what the table is
-    partitioned by: then a delta replaces whole partitions.
+    Without a ``key``, a delta adds rows. With one, it has one row per key, which replaces the
+    stored row. If the key is the one column in ``partition_by``, it replaces whole partitions.
     """
 
     rows: DataFrame
@@ -85,9 +84,13 @@ class Version:
     def name(self) -> str:
         return f"{self.number:010d}-{self.kind}-{self.attempt}-{self.label}".rstrip("-")
 
+    @property
+    def folder(self) -> str:
+        return f"{VERSION}={self.name}"
+
     @classmethod
     def parse(cls, name: str) -> Version:
-        number, kind, attempt, *label = name.split("-")
+        number, kind, attempt, *label = name.removeprefix(f"{VERSION}=").split("-")
         return cls(int(number), kind, attempt, "-".join(label))
 
 
@@ -103,7 +106,7 @@ class Snapshot:
 
     def path(self, name: str) -> str:
         """The folder in which this version keeps a table or a saved model."""
-        return f"{self.location}/{name}/{VERSION}={self.version.name}"
+        return f"{self.location}/{name}/{self.version.folder}"
 
     def write(self, **tables: Table | DataFrame) -> None:
         """Write tables into this version while it is still unpublished."""
@@ -117,10 +120,17 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The rows that this version itself wrote to a table."""
-        definition = self.tables[name]
-        schema = StructType.fromJson(definition["schema"])
+        return self.scan(name, [self.version.folder]).drop(VERSION)
+
+    def scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in these folders of a table, with the ``_version`` that wrote each."""
+        definition, root = self.tables[name], f"{self.location}/{name}"
+        schema = StructType.fromJson(definition["schema"]).add(VERSION, StringType())
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.format(definition["format"]).schema(schema)
-        return reader.load(self.path(name)).select(*schema.names)
+        paths = [f"{root}/{folder}" for folder in folders]
+        return reader.option("basePath", root).load(paths).select(*schema.names)
 
 
 class Store:
@@ -144,15 +154,6 @@ class Store:
         """The newest full version."""
         return self._live()[0]
 
-    def _live(self) -> tuple[Snapshot, list[Version]]:
-        versions = self.versions()
-        if not versions:
-            raise NothingStored(f"nothing has been published at {self.location}")
-        base = max(version for version in versions if version.kind == _FULL)
-        manifest = json.loads(self._folder.read_text(f"{_MANIFESTS}/{base.name}"))
-        snapshot = Snapshot(self.spark, self.location, base, **manifest)
-        return snapshot, [version for version in versions if version >= base]
-
     @contextmanager
     def publishing(self, kind: str = _FULL, label: str = "") -> Iterator[Snapshot]:
         """Yield a new version to fill. It is published only if the block ends without error."""
@@ -179,53 +180,28 @@ class Store:
         return self
 
     def append(self, label: str = "", **tables: DataFrame) -> Store:
-        """Add rows to existing tables; in those with a key they replace the earlier rows."""
+        """Publish a delta for existing tables."""
         known = self.snapshot().tables
         with self.publishing(_DELTA, label) as draft:
             draft.write(**{name: _defined_as(rows, known[name]) for name, rows in tables.items()})
         return self
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table.
-
-        Only the deltas of a keyed table are grouped; its base, usually far larger, is just
-        filtered against their keys.
-        """
-        definition, written = self._written(name)
-        key = definition["key"]
+        """The current rows of a table."""
+        base, written = self._written(name)
+        key = base.tables[name]["key"]
         if not key or len(written) < 2:
-            return self._scan(name, definition, written).drop(VERSION)
-        if key == definition["partition_by"]:
-            rows = self._scan(name, definition, written)
-            folders = rows.groupBy(*key).agg(F.max(VERSION).alias(VERSION))
-            return join_with_nulls(rows, F.broadcast(folders), [*key, VERSION]).drop(VERSION)
-        deltas = [version for version in written if version.kind == _DELTA]
-        changes = self._scan(name, definition, deltas)
-        newest = last_per_key(changes, key, [VERSION]) if len(deltas) > 1 else changes
-        if len(deltas) < len(written):
-            base = self._scan(name, definition, written[:1])
-            newest = join_with_nulls(base, changes, key, "left_anti").unionByName(newest)
-        return newest.drop(VERSION)
+            rows = base.scan(name, written)
+        elif key == base.tables[name]["partition_by"]:
+            rows = base.scan(name, self._newest_partitions(name, written))
+        else:
+            rows = _newest_rows(base, name, written)
+        return rows.drop(VERSION)
 
     def history(self, name: str) -> DataFrame:
         """Every row written since the last replacement, with a sortable ``_version`` column."""
-        return self._scan(name, *self._written(name))
-
-    def _written(self, name: str) -> tuple[dict[str, Any], list[Version]]:
-        base, live = self._live()
-        if name not in base.tables:
-            raise NothingStored(f"{self.location} holds {sorted(base.tables)}, not {name}")
-        folders = set(self._folder.names(name))
-        return base.tables[name], [each for each in live if f"{VERSION}={each.name}" in folders]
-
-    def _scan(self, name: str, definition: dict[str, Any], versions: list[Version]) -> DataFrame:
-        schema = StructType.fromJson(definition["schema"]).add(VERSION, StringType())
-        if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
-        root = f"{self.location}/{name}"
-        reader = self.spark.read.format(definition["format"]).schema(schema)
-        paths = [f"{root}/{VERSION}={version.name}" for version in versions]
-        return reader.option("basePath", root).load(paths).select(*schema.names)
+        base, written = self._written(name)
+        return base.scan(name, written)
 
     def compact(self) -> Store:
         """Fold any deltas into a new full version, so that reads have less to reconcile."""
@@ -246,8 +222,46 @@ class Store:
             f"{name}/{folder}"
             for name in self._folder.names()
             for folder in self._folder.names(name)
-            if folder.startswith(f"{VERSION}=")
-            and Version.parse(folder.removeprefix(f"{VERSION}=")).number < base
+            if folder.startswith(f"{VERSION}=") and Version.parse(folder).number < base
         ]
         manifests = [f"{_MANIFESTS}/{old.name}" for old in self.versions() if old.number < base - 1]
         return [f"{self.location}/{path}" for path in folders + manifests]
+
+    def _live(self) -> tuple[Snapshot, list[Version]]:
+        """The newest full version, and the versions from it on."""
+        versions = self.versions()
+        if not versions:
+            raise NothingStored(f"nothing has been published at {self.location}")
+        base = max(version for version in versions if version.kind == _FULL)
+        manifest = json.loads(self._folder.read_text(f"{_MANIFESTS}/{base.name}"))
+        snapshot = Snapshot(self.spark, self.location, base, **manifest)
+        return snapshot, [version for version in versions if version >= base]
+
+    def _written(self, name: str) -> tuple[Snapshot, list[str]]:
+        """The newest full version, and the folders that a table has got from it on."""
+        base, live = self._live()
+        if name not in base.tables:
+            raise NothingStored(f"{self.location} holds {sorted(base.tables)}, not {name}")
+        folders = set(self._folder.names(name))
+        return base, [version.folder for version in live if version.folder in folders]
+
+    def _newest_partitions(self, name: str, folders: Sequence[str]) -> list[str]:
+        newest = {
+            partition: f"{folder}/{partition}"
+            for folder in folders
+            for partition in self._folder.names(f"{name}/{folder}")
+            if "=" in partition
+        }
+        return list(newest.values())
+
+
+def _newest_rows(base: Snapshot, name: str, folders: Sequence[str]) -> DataFrame:
+    """Only the deltas are grouped. The base, usually far larger, is filtered against their keys."""
+    key = base.tables[name]["key"]
+    deltas = [folder for folder in folders if folder != base.version.folder]
+    changes = base.scan(name, deltas)
+    newest = last_per_key(changes, key, [VERSION]) if len(deltas) > 1 else changes
+    if len(deltas) == len(folders):
+        return newest
+    unchanged = join_with_nulls(base.scan(name, [base.version.folder]), changes, key, "left_anti")
+    return unchanged.unionByName(newest)

@@ -19,7 +19,7 @@ def test_a_lookup_by_date_reads_one_month(spark, tmp_path):
     flight_table(spark, *[{"flight_date": day} for day in days]).write.parquet(f"{tmp_path}/in")
     flights.load_flights(spark, f"{tmp_path}/in", f"{tmp_path}/store")
     of_day = flights.stored_flights(spark, f"{tmp_path}/store", "2024-03-01")
-    assert of_day.count() == 2 and "<=> 2024-03)" in plan_of(of_day).split("PartitionFilters")[1]
+    assert of_day.count() == 2 and "= 2024-03)" in plan_of(of_day).split("PartitionFilters")[1]
     assert flights.stored_flights(spark, f"{tmp_path}/store", "2024/03/01").count() == 1
 
 
@@ -37,12 +37,21 @@ def test_deliveries_merge_once_in_any_order(spark, tmp_path):
         spark,
         {"flight_num": "1", "arr_delay": 50.0, "loaded_on": date(2024, 3, 1)},
         {"flight_num": "2", "arr_delay": 7.0, "loaded_on": date(2024, 3, 1)},
+        {"flight_num": "3", "flight_date": "2024-02-01", "loaded_on": date(2024, 3, 1)},
     )
     april = flight_table(spark, {"flight_num": "1", "loaded_on": date(2024, 4, 1)})
     for delivery in (april, march, april, march):
         current = flights.merge_deliveries(delivery, tmp_path)
     merged = tuples_of(current, "flight_num", "arr_delay", "reports")
-    assert merged == [("1", None, 2), ("2", 7.0, 1)]
+    assert merged == [("1", None, 2), ("2", 7.0, 1), ("3", None, 1)]
+
+
+def test_a_delivery_rewrites_only_its_own_months(spark, tmp_path):
+    for month, days in [(3, ["2024-01-31", "2024-02-01"]), (4, ["2024-02-02", "2024-03-01"])]:
+        reports = [{"flight_date": day, "loaded_on": date(2024, month, 1)} for day in days]
+        current = flights.merge_deliveries(flight_table(spark, *reports), tmp_path)
+    rewritten = sorted(path.name for path in tmp_path.glob("current_flights/*delta*/*=*"))
+    assert current.count() == 4 and rewritten == ["year_month=2024-02", "year_month=2024-03"]
 
 
 def test_puts_apply_once_in_any_order(spark, tmp_path):
