@@ -10,10 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmill.commands import COMMANDS
+from flightmill.commands import lookups, models, streams, upkeep
 from flightmill.functions.json_text import json_text
+from flightmill.plans.named import public_functions
 from flightmill.session import build_session
 
+COMMANDS = public_functions(upkeep, models, streams, lookups)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per command, with one option per keyword parameter."""
@@ -21,10 +24,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for name, command in COMMANDS.items():
         text = inspect.getdoc(command)
         subcommand = subcommands.add_parser(
-            _dashed(command.__name__), help=text.splitlines()[0], description=text
+            _dashed(name), help=text.splitlines()[0], description=text
         )
         subcommand.set_defaults(command=command)
         for parameter in inspect.signature(command).parameters.values():

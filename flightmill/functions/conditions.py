@@ -1,4 +1,4 @@
-"""Combining conditions."""
+"""Combining conditions, and keeping filters from repeating costly work."""
 
 from __future__ import annotations
 
@@ -34,3 +34,11 @@ def first_reason(checks: Mapping[str, Column]) -> Column:
 def all_reasons(checks: Mapping[str, Column]) -> Column:
     """The names of all checks that are true, in the order given."""
     return F.array_compact(F.array(*[F.when(failed, reason) for reason, failed in checks.items()]))
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a one-row generator, to be selected as a column of its own.
+
+    Catalyst copies an ordinary expression into every filter that uses it, but not a generator.
+    """
+    return F.explode(F.array(value))

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from flightmill.functions.text import plain_words
 from flightmill.jobs.merging import merge_once
+from flightmill.jobs.publishing import publish
 from flightmill.operators import merges, registry
+from flightmill.operators.manufacturers import resolve_manufacturers
+from flightmill.operators.ranking import last_per_key
 from flightmill.search.corpus import AIRPLANES
 from flightmill.search.index import SearchIndex
 from flightmill.sources.scratch import materialize
@@ -46,6 +49,24 @@ def build_airplane_index(airplanes: DataFrame, location: str) -> SearchIndex:
     return index
 
 
+def update_airplane_index(puts: DataFrame, location: str) -> DataFrame:
+    """Index the latest put of each airplane, and return the entries that changed."""
+    latest = last_per_key(puts, ["airplane_id"], merges.PUT_ORDER)
+    return SearchIndex(puts.sparkSession, location, AIRPLANES).put(latest)
+
+
+def publish_resolved_airplanes(airplanes: DataFrame, location: str) -> DataFrame:
+    """Store the airplanes as JSON lines, with one agreed spelling per manufacturer."""
+    return publish(resolve_manufacturers(airplanes), location, "resolved_airplanes", "json")
+
+
+def publish_fetch_list(
+    flights: DataFrame, airplanes: DataFrame, pages: DataFrame, location: str
+) -> DataFrame:
+    """Store, as JSON lines, the tails whose registry page still has to be fetched."""
+    return publish(registry.fetch_list(flights, airplanes, pages), location, "fetch_list", "json")
+
+
 @dataclass(frozen=True)
 class Extraction:
     """The outcome of reading registry pages: one row of ``records`` for every page."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.functions.conditions import all_of, none_null
+from flightmill.functions.conditions import all_of, computed_once, none_null
 from flightmill.functions.dates import iso_timestamp
 from flightmill.functions.delays import DELAY_EDGES, delay_class, route
 from flightmill.functions.hashing import uniform_draw
@@ -45,9 +45,9 @@ def _scheduled(records: DataFrame, name: str) -> Column:
 
 def with_epoch_seconds(records: DataFrame) -> DataFrame:
     """Turn both scheduled times, text or timestamps, into epoch seconds; null if unreadable."""
-    seconds = [F.unix_seconds(_scheduled(records, name)).alias(name) for name in SCHEDULED_TIMES]
-    others = [name for name in records.columns if name not in SCHEDULED_TIMES]
-    return records.select(*others, F.inline(F.array(F.struct(*seconds))))
+    for name in SCHEDULED_TIMES:
+        records = records.withColumn(name, computed_once(F.unix_seconds(_scheduled(records, name))))
+    return records
 
 
 def _is_complete() -> Column:

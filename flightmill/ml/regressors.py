@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -38,6 +39,9 @@ FORM_NUMBERS = ("dep_delay", "distance", *DAY_COLUMNS)
 # between them allow exactly the same fits.
 RECORD_NUMBERS = (*FORM_NUMBERS, "crs_dep_time", "scheduled_seconds")
 
+# The solver makes dozens of quick passes; with fewer rows than this a task is mostly overhead.
+_LEAST_ROWS_PER_TASK = 100_000
+
 
 class MissingInputs(ValueError):
     """The rows lack a column that the model was trained on."""
@@ -100,10 +104,11 @@ def _one_hot_examples(records: DataFrame, numeric: Sequence[str]) -> tuple[DataF
 
 def _least_squares(examples: DataFrame) -> LinearRegressionModel:
     """Solve by L-BFGS: normal equations would be quadratic in the number of flight numbers."""
-    if examples.isEmpty():
+    size = examples.count()
+    if not size:
         raise ValueError("there is no usable record to train on")
     learner = LinearRegression(labelCol="arr_delay", regParam=0, solver="l-bfgs", maxIter=500)
-    return learner.fit(examples)
+    return learner.fit(examples.coalesce(math.ceil(size / _LEAST_ROWS_PER_TASK)))
 
 
 def cross_validated_predictions(records: DataFrame, folds: int = 3) -> DataFrame:

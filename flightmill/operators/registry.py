@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions import html_tables as html
+from flightmill.functions.conditions import computed_once
 from flightmill.functions.text import is_filled
 
 INQUIRY_URL = "https://registry.example/inquiry?mark="
@@ -58,8 +59,7 @@ def records_by_position(
         .withColumn("_tables", html.places_of(tags, "table", "/table"))
         .withColumn("_cells", html.places_of(tags, "td"))
         .withColumns(tables)
-        # A one-row generator: filters on the result stay above it instead of redoing the work.
-        .withColumn("_places", F.explode(F.array(places)))
+        .withColumn("_places", computed_once(places))
         .withColumn("parsed", F.forall("_places", F.isnotnull))
         .withColumn("_values", F.when(F.col("parsed"), F.transform(raw, html.readable_text)))
         .select(
@@ -80,7 +80,7 @@ def records_by_label(pages: DataFrame, labels: Mapping[str, str] = FIELD_LABELS)
     def after(label: str) -> Column:
         return F.get("_cells", F.nullifzero(F.array_position("_cells", label)).cast("int"))
 
-    values = pages.withColumn("_cells", F.explode(F.array(cells))).select(
+    values = pages.withColumn("_cells", computed_once(cells)).select(
         *pages.columns, *[after(label).alias(name) for name, label in labels.items()]
     )
     found = sum(F.isnotnull(name).cast("int") for name in labels)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,16 @@ from flightmill.plans import models, predictions, reports, streams, upkeep, visi
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def named_queries() -> dict[str, Query]:
-    """Every public function of the plan modules, by its name."""
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that these modules define, by name and in the order of definition."""
     return {
-        name: query
-        for group in (reports, visits, upkeep, models, predictions, streams)
-        for name, query in inspect.getmembers(group, inspect.isfunction)
-        if query.__module__ == group.__name__ and not name.startswith("_")
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query of the plan modules, by its name."""
+    return public_functions(reports, visits, upkeep, models, predictions, streams)

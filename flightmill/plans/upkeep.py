@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmill.jobs import catalog
 from flightmill.jobs import flights as flight_jobs
-from flightmill.jobs.publishing import publish
 from flightmill.operators import manufacturers, merges, registry
-from flightmill.operators.ranking import last_per_key
 from flightmill.search.corpus import AIRPLANES, FLIGHTS
 from flightmill.search.index import SearchIndex
 from flightmill.sources.schemas import AIRPLANE_FIELDS
@@ -55,7 +53,7 @@ def update_airplane_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = SearchIndex(spark, scratch_folder(spark, "index"), AIRPLANES)
     index.rebuild(spread(read_table(spark, data_dir, "airplanes")))
     puts = read_table(spark, data_dir, "airplane_updates")
-    return index.put(last_per_key(puts, ["airplane_id"], merges.PUT_ORDER))
+    return catalog.update_airplane_index(puts, index.store.location)
 
 
 def build_flight_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +78,12 @@ def registry_values_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the list of flown tail numbers that still have to be asked for at the registry."""
-    missing = registry.fetch_list(
+    return catalog.publish_fetch_list(
         read_flights(spark, data_dir),
         read_table(spark, data_dir, "airplanes"),
         read_table(spark, data_dir, "registry_pages"),
+        scratch_folder(spark, "fetch-list"),
     )
-    return publish(missing, scratch_folder(spark, "fetch-list"), "fetch_list", "json")
 
 
 def merge_registry_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +96,8 @@ def merge_registry_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the airplanes with one agreed spelling per manufacturer."""
-    resolved = manufacturers.resolve_manufacturers(read_table(spark, data_dir, "airplanes"))
-    stored = publish(resolved, scratch_folder(spark, "resolved"), "resolved_airplanes", "json")
+    airplanes = read_table(spark, data_dir, "airplanes")
+    stored = catalog.publish_resolved_airplanes(airplanes, scratch_folder(spark, "resolved"))
     return stored.select("airplane_id", "manufacturer", "resolved_manufacturer", "group_airplanes")
 
 

@@ -63,7 +63,7 @@ def hit_pages(
         [partial(_searches_of, requests, corpus), partial(_band, documents, corpus, within_cell)],
     )
     members = matching.cell_members(documents, searches, corpus).withColumn("band", band)
-    up_to_band = [F.count_if(F.col("band") <= band) for band in range(_BANDS - 1)]
+    up_to_band = [F.count_if(F.col("band") <= last) for last in range(_BANDS - 1)]
     cells = _cells(members, F.array(*up_to_band).alias("up_to_band"))
 
     if RELEVANCE in order:
@@ -101,6 +101,7 @@ def _searches_of(requests: DataFrame, corpus: Corpus) -> tuple[DataFrame, DataFr
 
 
 def _with_weights(searches: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add the list of each search's token ``weights``, which is empty if none is known."""
     fields = F.posexplode(matching.tokens_by_field("search")).alias("field", "tokens")
     known = F.when(F.isnotnull("idf"), F.struct(*weights.columns))
     return (

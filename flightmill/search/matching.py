@@ -14,10 +14,12 @@ the cell ``|||ord|sfo|``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.functions.conditions import all_of
+from flightmill.functions.conditions import all_of, computed_once
 from flightmill.functions.text import is_filled, plain_words, tokens
 from flightmill.operators.joins import prefilter
 from flightmill.search.corpus import Corpus
@@ -59,36 +61,25 @@ def tokens_by_field(key: str) -> Column:
 def cell_members(documents: DataFrame, searches: DataFrame, corpus: Corpus) -> DataFrame:
     """Each document once per ``shape`` of ``searches(search, shape)``, with its ``cell`` there.
 
-    Most values are a single token. Such a copy has one pair of anchors, and is dropped before any
-    shuffle if no search has that pair. The shapes are collected; n fields allow at most 2^n.
+    Copies that no search can match are mostly dropped before any shuffle, by their probe. The
+    shapes are collected; n fields allow at most 2^n.
     """
     shapes = sorted(row.shape for row in searches.select("shape").distinct().collect()) or [0]
     words = {f"_words_{name}": _words(corpus, name) for name in corpus.fields}
     hashes = {f"{name}_hash": F.when(~F.col(name).contains(" "), F.hash(name)) for name in words}
-
-    def probe_in(shape: int) -> Column:
-        given = [F.col(name) for number, name in enumerate(hashes) if shape >> number & 1]
-        anchors = (given + [F.hash(F.lit(""))] * len(_ANCHORS))[: len(_ANCHORS)]
-        is_single = all_of(anchor.isNotNull() for anchor in anchors)
-        return F.when(is_single, F.xxhash64(F.lit(shape), *anchors)).otherwise(_ALWAYS_KEPT)
-
+    probes = F.array(*[_document_probe(shape, list(hashes)) for shape in shapes])
     copies = (
         documents.withColumns(words)
         .withColumns(hashes)
-        .select("*", F.posexplode(F.array(*map(probe_in, shapes))).alias("_copy", "_probe"))
+        .select("*", F.posexplode(probes).alias("_copy", "_probe"))
         .withColumn("shape", F.get(F.lit(shapes), "_copy"))
     )
-    probes = _anchored(searches, "search", "terms").select(
-        F.explode(
-            F.array(F.xxhash64("shape", *map(F.hash, _ANCHORS)), F.lit(_ALWAYS_KEPT))
-        ).alias("_probe")
-    )
     parts = [
         F.when(in_shape(corpus, field), F.col(name)).otherwise("")
         for field, name in zip(corpus.fields, words)
     ]
-    cell = F.concat_ws("|", *parts).alias("cell")
-    return prefilter(copies, probes, ["_probe"]).select(*documents.columns, "shape", cell)
+    likely = prefilter(copies, _search_probes(searches), ["_probe"])
+    return likely.select(*documents.columns, "shape", F.concat_ws("|", *parts).alias("cell"))
 
 
 def matching_cells(searches: DataFrame, cells: DataFrame) -> DataFrame:
@@ -107,12 +98,30 @@ def matching_cells(searches: DataFrame, cells: DataFrame) -> DataFrame:
         for place, anchor in enumerate(_ANCHORS)
     )
     return (
-        pairs.withColumn("_least_shared", F.explode(F.array(least_shared)))
+        pairs.withColumn("_least_shared", computed_once(least_shared))
         .where(F.forall(shared, F.isnotnull) & is_first_meeting)
         .drop("terms", "_least_shared", *_ANCHORS)
     )
 
 
+def _document_probe(shape: int, hashes: Sequence[str]) -> Column:
+    """A hash of the shape and a document's anchors in it, if each of those fields is one token.
+
+    ``hashes`` names a column for each field: the hash of its token, or null if it has several.
+    """
+    given = [F.col(name) for number, name in enumerate(hashes) if shape >> number & 1]
+    anchors = (given + [F.hash(F.lit(""))] * len(_ANCHORS))[: len(_ANCHORS)]
+    is_single = all_of(anchor.isNotNull() for anchor in anchors)
+    return F.when(is_single, F.xxhash64(F.lit(shape), *anchors)).otherwise(_ALWAYS_KEPT)
+
+
+def _search_probes(searches: DataFrame) -> DataFrame:
+    """The probes of all documents that some search may match."""
+    probe = F.xxhash64("shape", *map(F.hash, _ANCHORS))
+    probes = F.explode(F.array(probe, F.lit(_ALWAYS_KEPT))).alias("_probe")
+    return _anchored(searches, "search", "terms").select(probes)
+
+
 def _words(corpus: Corpus, field: str) -> Column:
     words = _one_token(field) if field in corpus.exact else plain_words(F.col(field))
     return _or_else(words, _EMPTY_VALUE)
@@ -129,7 +138,7 @@ def _or_else(words: Column, stand_in: str) -> Column:
 
 def _anchored(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the key's tokens by field as ``name``, and repeat each row for each pair of anchors."""
-    rows = rows.withColumn(name, F.explode(F.array(tokens_by_field(key))))
+    rows = rows.withColumn(name, computed_once(tokens_by_field(key)))
     given = F.array_remove(name, F.lit([""]))
     for place, anchor in enumerate(_ANCHORS):
         choices = F.coalesce(F.get(given, place), F.lit([""]))

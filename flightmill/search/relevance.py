@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmill.functions.conditions import computed_once
 from flightmill.functions.text import tokens
 from flightmill.search.corpus import RELEVANCE, Corpus
 
@@ -33,7 +34,7 @@ def token_weights(documents: DataFrame, corpus: Corpus) -> DataFrame:
         documents.select(F.posexplode(F.array(*scored)).alias("field", "value"))
         .groupBy("field", "value")
         .count()
-        .select("field", F.explode(F.array(tokens(F.col("value")))).alias("tokens"), "count")
+        .select("field", computed_once(tokens(F.col("value"))).alias("tokens"), "count")
         .where(F.size("tokens") > 0)
     )
     fields = values.groupBy("field").agg(

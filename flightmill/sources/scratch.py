@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        folder = tempfile.mkdtemp(prefix="flightmill-")
+        folder = _new_folder(spark, f"file:{tempfile.gettempdir()}", "shared")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -27,8 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    name = f"flightmill-{purpose}-{uuid.uuid4().hex}"
-    return Folder(spark, shared_folder(spark)).create_temporary(name)
+    return _new_folder(spark, shared_folder(spark), purpose)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    return Folder(spark, parent).create_temporary(f"flightmill-{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ import json
 import pytest
 
 from flightmill import cli
-from flightmill.commands import COMMANDS
 from flightmill.plans import reports_sql
 from flightmill.sources.store import Store
 from flightmill.sources.tables import read_table, table_path
@@ -38,7 +37,7 @@ def files(spark, data_dir, tmp_path_factory):
 
 def test_the_help_lists_every_command():
     text = cli.build_parser().format_help()
-    assert all(command.__name__.replace("_", "-") in text for command in COMMANDS)
+    assert all(name.replace("_", "-") in text for name in cli.COMMANDS)
 
 
 def test_a_named_query_is_printed_or_written(spark, run, data_dir, tmp_path):
@@ -63,9 +62,9 @@ def test_published_collections_can_be_read_by_key_and_by_sql(spark, run, files,
     assert counted["fleet_count"] == fleet["fleet_count"] == len(fleet["tail_numbers"]) + 2
     assert len(run("compact", store=tmp_path)) == 10
 
-    target = f"{tmp_path}/exported"
-    run("export", store=tmp_path, table="busy_routes_top20", format="orc", options=f"path={target}")
-    assert spark.read.orc(target).count() == 20
+    path = f"{tmp_path}/exported"
+    run("export", store=tmp_path, table="busy_routes_top20", format="orc", settings=f"path={path}")
+    assert spark.read.orc(path).count() == 20
 
 
 def test_an_indexed_airplane_is_found(run, files, data_dir, tmp_path):
@@ -77,6 +76,20 @@ def test_an_indexed_airplane_is_found(run, files, data_dir, tmp_path):
     assert len(found) == 5 and found == sql_rows(data_dir, page)
 
 
+def test_the_catalog_is_kept_up_from_puts_and_registry_pages(spark, run, files, data_dir, tmp_path):
+    airplanes, puts = files["airplanes"], tmp_path / "puts"
+    pages = table_path(data_dir, "registry_pages")
+    read_table(spark, data_dir, "airplane_updates").write.parquet(str(puts))
+    run("put-airplanes", airplanes=airplanes, puts=puts, store=tmp_path / "batch")
+    run("watch-puts", "--drain", airplanes=airplanes, puts=puts, store=tmp_path / "live")
+    batch, live = (Store(spark, tmp_path / name).read("airplanes") for name in ("batch", "live"))
+    assert_same_rows(rows_of(live), rows_of(batch))
+
+    run("extract-registry", pages=pages, store=tmp_path / "read")
+    run("merge-registry", records=tmp_path / "read", airplanes=airplanes, store=tmp_path / "tails")
+    assert run("find", store=tmp_path / "tails", table="airplanes_by_tail", where="action=inserted")
+
+
 def test_flight_files_are_loaded_checked_merged_and_watched(spark, run, data_dir, tmp_path):
     arriving = tmp_path / "arriving"
     flights = read_table(spark, data_dir, "on_time_performance")
