@@ -42,5 +42,6 @@ def short_label(text: Column, width: int) -> Column:
 
 def without_paging(url: Column, separator: str) -> Column:
     """The address up to its last ``<separator>start=..&end=..``; unchanged if it has none."""
-    base = F.regexp_extract(url, rf"(?s)^(.+){re.escape(separator)}start=.+&end=.", 1)
+    before_end = F.regexp_extract(url, r"(?s)^(.+)&end=.", 1)
+    base = F.regexp_extract(before_end, rf"(?s)^(.+){re.escape(separator)}start=.", 1)
     return F.coalesce(F.nullif(base, F.lit("")), url)

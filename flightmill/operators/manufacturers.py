@@ -85,16 +85,24 @@ def _name_links(names: DataFrame) -> DataFrame:
     A name yields its beginnings and itself without each one character. A variant that is itself
     a name is a link. Names that lose the same position to the same variant differ by a replaced
     character; there is at most one per letter, and each is linked to the least of them.
+
+    Only variants that a name of the right length could match are made, so a long text pasted into
+    the field costs little. For that, the distinct lengths are collected.
     """
-    name, at = F.col("name"), F.col("at")
-    positions = names.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(name))))
-    beginnings = positions.where(F.substr(name, at, F.lit(1)) == " ").select(
-        "node", _digest(F.left(name, at - 1)).alias("other")
+    name, at, length = F.col("name"), F.col("at"), F.length("name")
+    lengths = dict(names.groupBy(length).count().collect())
+    beginnings = (
+        names.withColumn("at", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
+        .where((at < length) & (F.substr(name, at + 1, F.lit(1)) == " "))
+        .select("node", _digest(F.left(name, at)).alias("other"))
     )
-    shortened = positions.where(F.length(name) >= SHORTEST_NAME_WITH_TYPOS).withColumn(
-        "other", _digest(F.overlay(name, F.lit(""), at, F.lit(1)))
+    with_neighbours = [size for size in lengths if lengths[size] > 1 or size - 1 in lengths]
+    shortened = (
+        names.where((length >= SHORTEST_NAME_WITH_TYPOS) & length.isin(with_neighbours))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), length)))
+        .withColumn("other", _digest(F.overlay(name, F.lit(""), at, F.lit(1))))
     )
-    deletions = shortened.where(F.length(name) > SHORTEST_NAME_WITH_TYPOS).select("node", "other")
+    deletions = shortened.where(length > SHORTEST_NAME_WITH_TYPOS).select("node", "other")
     to_shorter_names = beginnings.unionByName(deletions).join(
         names.select(F.col("node").alias("other")), "other", "left_semi"
     )

@@ -58,21 +58,18 @@ def hit_pages(
     """
     within_cell = [name for name in order if name != RELEVANCE]
     carried = list(dict.fromkeys([*within_cell, *shown]))
+    score = {"score": bm25(F.col("weights"), F.col("held"))} if RELEVANCE in order else {}
+    weights = token_weights(documents, corpus) if score else None
+    read_searches = partial(_searches_of, requests, corpus, weights)
     (asked, searches), band = concurrently(
-        requests.sparkSession,
-        [partial(_searches_of, requests, corpus), partial(_band, documents, corpus, within_cell)],
+        requests.sparkSession, [read_searches, partial(_band, documents, corpus, within_cell)]
     )
+
     members = matching.cell_members(documents, searches, corpus).withColumn("band", band)
     up_to_band = [F.count_if(F.col("band") <= last) for last in range(_BANDS - 1)]
     cells = _cells(members, F.array(*up_to_band).alias("up_to_band"))
-
-    if RELEVANCE in order:
-        weighted = _with_weights(searches, token_weights(documents, corpus))
-        score = {"score": bm25(F.col("weights"), F.col("held"))}
-    else:
-        weighted, score = searches, {}
     matches = materialize(
-        matching.matching_cells(weighted, cells).withColumns(score).drop("weights", "held")
+        matching.matching_cells(searches, cells).withColumns(score).drop("weights", "held")
     )
 
     pages = paging.filled_pages(asked, _totals(matches), ["search"])
@@ -85,7 +82,9 @@ def hit_pages(
     return hits.select("request_id", "position", "total", *score, *shown)
 
 
-def _searches_of(requests: DataFrame, corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+def _searches_of(
+    requests: DataFrame, corpus: Corpus, weights: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The requests with their ``search``, ``shape`` and page, and the distinct searches."""
     start = F.coalesce("page_start", F.lit(0)).cast("long")
     asked = materialize(
@@ -97,7 +96,8 @@ def _searches_of(requests: DataFrame, corpus: Corpus) -> tuple[DataFrame, DataFr
             (start + corpus.page_size).alias("end"),
         )
     )
-    return asked, materialize(asked.select("search", "shape").distinct())
+    searches = asked.select("search", "shape").distinct()
+    return asked, materialize(searches if weights is None else _with_weights(searches, weights))
 
 
 def _with_weights(searches: DataFrame, weights: DataFrame) -> DataFrame:

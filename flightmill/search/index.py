@@ -25,14 +25,17 @@ def postings_of(documents: DataFrame, corpus: Corpus) -> DataFrame:
         F.struct(F.lit(name).alias("field"), corpus.tokens(name, F.col(name)).alias("tokens"))
         for name in corpus.fields
     ]
-    length = F.size("tokens")
-    others = F.when(length > 1, F.size(F.array_remove("tokens", F.col("token")))).otherwise(0)
-    distinct = F.when(length > 1, F.array_distinct("tokens")).otherwise(F.col("tokens"))
+    # Sorted, the repeats of a token form one run, such as 'air air', whose width counts them.
+    run, length = F.col("run"), F.size("tokens")
+    in_order = F.array_join(F.sort_array("tokens"), " ")
+    runs = F.regexp_extract_all(in_order, F.lit(r"(\S++)(?: \1(?!\S))*+"), 0)
     return (
         documents.select(corpus.document_id, F.inline(F.array(*values)))
-        .withColumn("token", F.explode(distinct))
-        .withColumns({"frequency": length - others, "field_length": length})
-        .drop("tokens")
+        .withColumn("run", F.explode(F.when(length > 1, runs).otherwise(F.col("tokens"))))
+        .withColumn("token", F.when(length > 1, F.substring_index(run, " ", 1)).otherwise(run))
+        .withColumn("frequency", (_width(run) / _width(F.col("token"))).cast("int"))
+        .withColumn("field_length", length)
+        .drop("tokens", "run")
     )
 
 
@@ -143,6 +146,10 @@ class SearchIndex:
         return F.broadcast(weights_of(self.vocabulary().where(is_wanted), totals))
 
 
+def _width(words: Column) -> Column:
+    return F.octet_length(words) + len(" ")
+
+
 def _present(postings: DataFrame) -> DataFrame:
     """A removed entry is stored with frequency 0."""
     return postings.where(F.col("frequency") > 0)

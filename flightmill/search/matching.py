@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flightmill.functions.conditions import all_of, computed_once
 from flightmill.functions.text import is_filled, plain_words, tokens
-from flightmill.operators.joins import prefilter
+from flightmill.operators.joins import broadcast_if_small, prefilter
 from flightmill.search.corpus import Corpus
 
 # Stand-ins for a value and for an argument without tokens. They differ, so they never match.
@@ -88,9 +88,8 @@ def matching_cells(searches: DataFrame, cells: DataFrame) -> DataFrame:
     ``held`` has the cell's tokens by field. A pair that shares several anchors meets several times,
     and only the meeting through the least of them counts.
     """
-    pairs = _anchored(searches, "search", "terms").join(
-        _anchored(cells, "cell", "held"), ["shape", *_ANCHORS]
-    )
+    wanted = broadcast_if_small(_anchored(searches, "search", "terms"))
+    pairs = _anchored(cells, "cell", "held").join(wanted, ["shape", *_ANCHORS])
     least_shared = F.zip_with("terms", "held", lambda a, b: F.array_min(F.array_intersect(a, b)))
     shared = F.col("_least_shared")
     is_first_meeting = all_of(

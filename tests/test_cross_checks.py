@@ -41,6 +41,22 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(
     assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), sql_rows(data_dir, STATEMENTS[name]))
 
 
+def lose_executor_storage(spark) -> None:
+    """Forget all shuffle output and cached blocks, as if every executor had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
+@pytest.mark.parametrize("name", ["flight_listing_pages", "search_airplanes"])
+def test_a_result_survives_the_loss_of_all_executors(spark, data_dir, name):
+    result, expected = QUERIES[name](spark, data_dir), sql_rows(data_dir, STATEMENTS[name])
+    for _ in range(2):
+        lose_executor_storage(spark)
+        assert_same_rows(rows_of(result), expected)
+
+
 @pytest.mark.parametrize(
     "name",
     [

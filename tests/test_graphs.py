@@ -29,6 +29,7 @@ def test_spellings_are_linked_by_first_words_and_single_typos(spark):
         "ACNE": "ACNE",
         "BRISTOL": "BRISTOL",
         "BRSITOL": "BRSITOL",
+        "ACME " + "pasted text " * 20_000: "ACME",
         "--": None,
         None: None,
     }

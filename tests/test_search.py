@@ -7,7 +7,7 @@ import pytest
 
 from flightmill.search import corpus
 from flightmill.search.answers import hit_pages
-from flightmill.search.index import SearchIndex
+from flightmill.search.index import SearchIndex, postings_of
 from tests.support import assert_same_rows, plan_of, rows_of, table, tuples_of
 
 AIRPLANES = [
@@ -75,6 +75,13 @@ def test_every_argument_must_share_a_token(index, arguments, found):
     assert tuples_of(index.find(**arguments), "airplane_id") == [(number,) for number in found]
 
 
+def test_a_very_long_value_is_indexed_whole(spark):
+    owner = " ".join(f"w{number % 50_000}" for number in range(150_001))
+    airplane = table(spark, "airplanes", [{"airplane_id": 1, "owner_name": owner}])
+    counted = postings_of(airplane, corpus.AIRPLANES).groupBy("frequency", "field_length").count()
+    assert tuples_of(counted) == [(3, 150_001, 49_999), (4, 150_001, 1)]
+
+
 def test_tokens_reach_the_scan_of_the_postings(index):
     assert "In(token_hash" in plan_of(index.find(owner_name="sky bank"))
 
