@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from flightmill.functions.numbers import quotient
 from flightmill.operators.joins import join_with_nulls
+from flightmill.session import default_settings
 from flightmill.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# Up to this rank Spark trims each group inside the map tasks, before the shuffle.
+# Up to this rank Spark by default trims each group inside the map tasks, before the shuffle.
 SHALLOW_LIMIT = 1000
+_TRIM_AT_ANY_RANK = {"spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1)}
 _LANES = 256
 _BAND_SAMPLE = 4096
 _NUMBERS_PER_ROW = 10_000
@@ -131,8 +133,9 @@ def first_rows(
         return trim(survivors).select(*rows.columns, position.alias("position"))
 
     # Too many rows of a group may survive for one task, so they are numbered slice by slice.
-    survivors = trim(rows.withColumn("_lane", F.spark_partition_id()), "_lane")
-    numbered = with_positions(materialize(survivors), group, [*order, "_lane", "_rank"])
+    with default_settings(rows.sparkSession, _TRIM_AT_ANY_RANK):
+        survivors = materialize(trim(rows.withColumn("_lane", F.spark_partition_id()), "_lane"))
+    numbered = with_positions(survivors, group, [*order, "_lane", "_rank"])
     return within_limit(numbered, F.col("position") + 1).select(*rows.columns, "position")
 
 
