@@ -46,7 +46,10 @@ def record_per_tail(airplanes: DataFrame, *columns: str) -> DataFrame:
 
 
 def fleet_makeup_by_carrier(flights: DataFrame, airplanes: DataFrame) -> DataFrame:
-    """Each carrier's airplanes per manufacturer, with their share of the fleet and their rank."""
+    """Each carrier's airplanes per manufacturer, with their share of the fleet and their rank.
+
+    The windows run over the totals, so they hold one row per manufacturer, not per airplane.
+    """
     totals = (
         carrier_tails(flights.where(is_filled("tail_num")))
         .join(record_per_tail(airplanes, "manufacturer"), "tail_num", "left")

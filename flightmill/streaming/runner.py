@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmill.session import default_settings
+from flightmill.sources.files import Folder
 from flightmill.sources.store import Store, Table
 
 BatchWriter = Callable[[DataFrame, int], Mapping[str, DataFrame]]
 
+_BATCH = "batch-"
+
 # A redelivery or a late row counts however late it comes, so no watermark ever evicts state.
 # RocksDB keeps that state on disk, and changelogs keep a checkpoint as small as its batch.
 _STATE_SETTINGS = {
@@ -49,7 +52,7 @@ def start_stream(
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
+        label = f"{_BATCH}{number}"
         batch.persist()
         try:
             # Counting runs every partition, which a stateful batch needs even if it is skipped.
@@ -71,12 +74,20 @@ def start_stream(
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(write)
-            .option("checkpointLocation", f"{store.location}/_checkpoint")
+            .option("checkpointLocation", _checkpoint_of(store))
             .trigger(**trigger)
             .start()
         )
 
 
+def _checkpoint_of(store: Store) -> str:
+    """Without its checkpoint a stream would count from 0 again, and pass over its new batches."""
+    checkpoint = Folder(store.spark, f"{store.location}/_checkpoint")
+    if not checkpoint.names() and any(each.label.startswith(_BATCH) for each in store.versions()):
+        raise FileNotFoundError(f"{store.location} holds batches, but {checkpoint.path} is gone")
+    return checkpoint.path
+
+
 def keep_table(
     totals: DataFrame, location: str, name: str, key: Sequence[str], options: StreamOptions
 ) -> StreamingQuery:

@@ -54,7 +54,7 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def training_dir() -> str:
-    """A data set with enough training records to judge a model by."""
+    """A data set with enough training records to measure a model on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

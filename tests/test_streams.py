@@ -82,6 +82,12 @@ def test_a_crash_around_a_write_neither_loses_nor_repeats(
     ]
 
 
+def test_a_store_that_lost_its_checkpoint_is_refused(spark, topic, store):
+    store.create(rows=spark.range(1)).append("batch-0", rows=spark.range(1))
+    with pytest.raises(FileNotFoundError, match="_checkpoint is gone"):
+        monitors.count_deliveries(topic.stream(), store.location, DRAIN)
+
+
 def test_a_batch_without_output_publishes_nothing(topic, store):
     send(topic, {1: "not json"})
     monitors.count_deliveries(topic.stream(), store.location, DRAIN).awaitTermination()
