@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.operators.joins import broadcast_if_small
+from flightmill.operators.joins import broadcast_if_small, with_keys_of
 from flightmill.sources.store import Store, Table
 
 RECEIPTS = "receipts"
@@ -39,7 +39,7 @@ def merge_once(
 
 def _touched_by(changes: Table, stored: DataFrame) -> DataFrame:
     """The stored rows with a changed key. If keys are partitions, the others are not even read."""
-    keys = changes.rows.select(*changes.key).distinct()
-    if changes.partition_by:
-        return stored.where(F.col(*changes.key).isin([value for (value,) in keys.collect()]))
-    return stored.join(keys, keys.columns, "left_semi").select(*stored.columns)
+    if not changes.partition_by:
+        return with_keys_of(stored, changes.rows, changes.key)
+    partitions = changes.rows.select(*changes.key).distinct().collect()
+    return stored.where(F.col(*changes.key).isin([value for (value,) in partitions]))

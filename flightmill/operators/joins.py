@@ -40,6 +40,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def with_keys_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``changes``; they are not shuffled if those keys are few."""
+    changed = broadcast_if_small(changes.select(*keys).distinct())
+    return rows.join(changed, list(keys), "left_semi").select(*rows.columns)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spare a later shuffle the rows whose keys nobody wants, if the wanted keys fit a broadcast.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.functions.conditions import sum_where
+from flightmill.operators.joins import broadcast_if_small, with_keys_of
 from flightmill.operators.paging import page_of
 from flightmill.search.corpus import Corpus
 from flightmill.search.relevance import hit_order, token_score, weights_of
@@ -70,7 +71,7 @@ class SearchIndex:
         Returns the entries whose frequency changed, with ``old_frequency`` and ``new_frequency``.
         """
         documents = materialize(documents.select(*self.documents().columns))
-        stored = self.postings().join(documents, self.corpus.document_id, "left_semi")
+        stored = with_keys_of(self.postings(), documents, [self.corpus.document_id])
         old = stored.toDF(*self._entry, "old_frequency", "old_length")
         changes = materialize(
             old.join(postings_of(documents, self.corpus), self._entry, "full")
@@ -123,7 +124,8 @@ class SearchIndex:
             )
             .where(F.col("fields") == len(wanted))
         )
-        return self.documents().join(hits.drop("fields"), self.corpus.document_id)
+        scores = broadcast_if_small(hits.drop("fields"))
+        return self.documents().join(scores, self.corpus.document_id)
 
     def search(self, order: Sequence[str], start: int = 0, **arguments: str | None) -> DataFrame:
         """One page of :func:`find`, from position ``start``, with the number of all hits."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmill.operators.fleets import fleet_roster
+from flightmill.operators.joins import with_keys_of
 from flightmill.operators.manufacturers import manufacturer_totals, with_share
 from flightmill.operators.merges import airplane_revisions, current_airplanes
 from flightmill.operators.traffic import route_totals
@@ -48,7 +49,7 @@ def track_catalog(
 
     def tables_of(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         latest = current_airplanes(airplane_revisions(batch))
-        before = store.read("airplanes").join(latest, "airplane_id", "left_semi")
+        before = with_keys_of(store.read("airplanes"), batch, ["airplane_id"])
         after = current_airplanes(before.unionByName(latest))
         totals = adjusted_sums(
             store.read("manufacturer_totals"),

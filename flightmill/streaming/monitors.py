@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightmill.functions.conditions import sum_where
 from flightmill.functions.dates import SECONDS_PER_HOUR, micros_between, period_start
+from flightmill.operators.joins import with_keys_of
 from flightmill.operators.messages import parse_messages, valid_requests
 from flightmill.sources.store import Store, Table
 from flightmill.streaming.deliveries import new_first_deliveries
@@ -108,7 +109,7 @@ def track_demand(
     def tables_of(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         displacing, displaced = batch.where("displaces"), batch.limit(0)
         if not displacing.isEmpty():
-            displaced = store.read("counted").join(displacing, "request_uuid", "left_semi")
+            displaced = with_keys_of(store.read("counted"), displacing, ["request_uuid"])
         demand = adjusted_sums(
             store.read("hourly_demand"), _demand_sums(batch), _demand_sums(displaced), _DEMAND_KEY
         )

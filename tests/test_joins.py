@@ -48,6 +48,12 @@ def test_a_large_table_is_not_broadcast(rows, answers, without_broadcasts):
     assert joins.prefilter(rows, answers, ["key"]) is rows
 
 
+def test_few_changes_leave_the_rows_unshuffled(rows, answers):
+    touched = joins.with_keys_of(rows, answers.checkpoint(), ["key"])
+    assert touched.columns == rows.columns and touched.count() == 2400
+    assert "BroadcastHashJoin LeftSemi" in plan_of(touched)
+
+
 def test_a_prefilter_keeps_the_wanted_rows(rows, answers):
     assert joins.prefilter(rows, answers, ["key"]).count() == 2400
 
