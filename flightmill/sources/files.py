@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +33,15 @@ class Folder:
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def working_subfolder(self, name: str) -> Iterator[str]:
+        """Make a new subfolder for the length of the block, and remove it afterwards."""
+        path = self.create_temporary(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._at(name), True)
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in this folder or one below it; none if it does not exist."""
         if not self._files.exists(self._at(subfolder)):
@@ -47,10 +59,14 @@ class Folder:
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a small new text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file."""
         stream = self._files.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmill.session import default_settings
 from flightmill.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a table is written, the shuffle files that led to it only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,9 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        folder = _new_folder(spark, f"file:{tempfile.gettempdir()}", "shared")
+        folder = Folder(spark, f"file:{tempfile.gettempdir()}").create_temporary(_name("shared"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -27,14 +35,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    return _new_folder(spark, shared_folder(spark), purpose)
+    return Folder(spark, shared_folder(spark)).create_temporary(_name(purpose))
 
 
-def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    return Folder(spark, parent).create_temporary(f"flightmill-{purpose}-{uuid.uuid4().hex}")
+def _name(purpose: str) -> str:
+    return f"flightmill-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet, of which a reader takes what it needs."""
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A function like ``as_table`` whose tables are removed when the block ends."""
+    with Folder(spark, shared_folder(spark)).working_subfolder(_name("work")) as folder:
+        yield lambda rows: _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
