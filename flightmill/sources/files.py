@@ -20,6 +20,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop.Path(f"{self.path}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The folder's full URI, by which other libraries can find it."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def create(self) -> Folder:
         """Make the folder, and its parents, unless it exists."""
         self._files.mkdirs(self._at(""))
