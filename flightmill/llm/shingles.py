@@ -7,12 +7,12 @@ of their shingles with a chance of 2 in 10**11.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightmill.llm import arrays, tasks
 
@@ -20,10 +20,8 @@ _CENSUS_SLICE_BYTES = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(2**32 - 1)
-_BLOCKS = """
-    bucket long, marks array<int>, holders array<long>, repeated_marks array<int>,
-    doc_ids array<long>, sizes array<long>, repeated array<long>
-"""
+_TALLIES = "doc_id array<long>, rows array<long>, size array<long>, shared array<long>"
+_MARKS = "marks array<int>, holders array<long>, repeated_marks array<int>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +54,8 @@ def shingle_census(docs: DataFrame, width: int) -> DataFrame:
     ``shared`` is never below the number of its shingles that another row has too, and seldom above.
     The token space is cut into buckets of bounded size, and a token travels to its bucket as a
     32-bit *mark*, packed in arrays. Each slice of documents sends a token only once, so a shingle
-    that a third of the corpus has makes no hot bucket.
+    that a third of the corpus has makes no hot bucket. The buckets' findings travel on in arrays
+    too, to buckets of ids.
     """
     docs = docs.where("doc_id is not null")
     buckets = tasks.total_text_bytes(docs) // _TEXT_BYTES_PER_BUCKET
@@ -66,25 +65,47 @@ def shingle_census(docs: DataFrame, width: int) -> DataFrame:
         for batch in tasks.sliced(batches, _CENSUS_SLICE_BYTES):
             yield _blocks(batch["doc_id"].to_numpy(), *shingle_sets(batch["text"], width), buckets)
 
-    blocks = tasks.map_batches(docs, to_blocks, _BLOCKS)
+    blocks = tasks.map_batches(docs, to_blocks, f"bucket long, {_MARKS}, {_TALLIES}")
+    tally = partial(_tallies, buckets=buckets)
+    tallies = tasks.map_groups(blocks, ["bucket"], tally, f"bucket long, {_TALLIES}")
     schema = "doc_id long, rows long, size long, shared long"
-    tallies = tasks.map_groups(blocks, ["bucket"], _tallies, schema)
-    return tallies.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in tallies.columns[1:]])
+    return tasks.map_groups(tallies, ["bucket"], _totals, schema)
 
 
 def _blocks(ids: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, buckets: int) -> tasks.Columns:
-    """A slice's row for each bucket. What the slice knows of each document rides along."""
-    owners = arrays.owners_of(sizes)
-    is_repeated = _is_repeated(tokens)
+    """A slice's row for each bucket. Its own tally of each document rides along."""
+    owners, is_repeated = arrays.owners_of(sizes), _is_repeated(tokens)
     single, repeated = tokens[~is_repeated], np.sort(tokens[is_repeated])
     repeated = repeated[arrays.run_starts(repeated)]
-    repeated_counts = np.bincount(owners[is_repeated], minlength=len(ids))
-    cargo = [
+    shared = np.bincount(owners[is_repeated], minlength=len(ids))
+    return _packed(
+        buckets,
         (single, [single.astype(np.int32), ids[owners[~is_repeated]]]),
         (repeated, [repeated.astype(np.int32)]),
-        (arrays.scramble(ids), [ids, sizes, repeated_counts]),
-    ]
-    routes = [_sorted_places((hashes >> _HALF) * np.uint64(buckets) >> _HALF) for hashes, _ in cargo]
+        (arrays.scramble(ids), [ids, np.ones_like(ids), sizes, shared]),
+    )
+
+
+def _tallies(blocks: pa.Table, buckets: int) -> tasks.Columns:
+    """The tallies that rode along, and what this bucket adds to each document's shared count."""
+    marks, holders, repeated_marks, *rode_along = _unpacked(blocks)
+    is_shared = _is_repeated(np.concatenate([marks, repeated_marks]))[: len(marks)]
+    sharers, shared = np.unique(holders[is_shared], return_counts=True)
+    found = sharers, np.zeros_like(shared), np.zeros_like(shared), shared
+    columns = [np.concatenate(parts) for parts in zip(rode_along, found)]
+    return _packed(buckets, (arrays.scramble(columns[0]), columns))
+
+
+def _totals(tallies: pa.Table) -> tasks.Columns:
+    ids, *amounts = _unpacked(tallies)
+    distinct, places = np.unique(ids, return_inverse=True)
+    return distinct, *(np.bincount(places, amount).astype(np.int64) for amount in amounts)
+
+
+def _packed(buckets: int, *cargo: tuple[np.ndarray, list[np.ndarray]]) -> tasks.Columns:
+    """A row for each bucket in use, with each column's values whose hashes lead there as a list."""
+    count = np.uint64(buckets)
+    routes = [_sorted_places((hashes >> _HALF) * count >> _HALF) for hashes, _ in cargo]
     used = np.unique(np.concatenate([bucket[arrays.run_starts(bucket)] for bucket, _ in routes]))
     lists = [
         arrays.lists_of(column[order], np.diff(np.searchsorted(bucket, used), append=len(bucket)))
@@ -94,16 +115,8 @@ def _blocks(ids: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, buckets: int
     return used, *lists
 
 
-def _tallies(blocks: pa.Table) -> tasks.Columns:
-    """The tallies that rode along, and what this bucket adds to each document's shared count."""
-    marks, holders, repeated_marks, ids, sizes, repeated = (
-        arrays.runs_of(column)[0] for column in blocks.columns[1:]
-    )
-    is_shared = _is_repeated(np.concatenate([marks, repeated_marks]))[: len(marks)]
-    sharers, shared = np.unique(holders[is_shared], return_counts=True)
-    nothing = np.zeros_like(shared)
-    rode_along, found = (ids, np.ones_like(ids), sizes, repeated), (sharers, nothing, nothing, shared)
-    return tuple(map(np.concatenate, zip(rode_along, found)))
+def _unpacked(rows: pa.Table) -> list[np.ndarray]:
+    return [arrays.runs_of(lists)[0] for lists in rows.columns[1:]]
 
 
 def _sorted_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
