@@ -41,7 +41,8 @@ class UnigramCounter:
         scores = ordinary_pieces(self._model)
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._has_bytes = any(map(self._model.is_byte, range(len(self._model))))
-        self._pieces_span_words = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in scores)
+        spanning = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in scores)
+        self._tokens_span_words = spanning or SPACE not in scores
         self._characters = {piece for piece in scores if len(piece) == 1}
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
@@ -53,7 +54,7 @@ class UnigramCounter:
         """The number of tokens of each text; 0 for null."""
         normalized = [self._model.normalize(text or "") for text in texts.to_pylist()]
         data, offsets = text_bytes(pa.array(normalized, pa.string()))
-        cuts = offsets if self._pieces_span_words else np.sort(np.r_[offsets, _word_starts(data)])
+        cuts = offsets if self._tokens_span_words else np.sort(np.r_[offsets, _word_starts(data)])
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return np.diff(offsets_of(self._memo(words).to_numpy())[np.searchsorted(cuts, offsets)])
 
