@@ -108,7 +108,7 @@ class _SelfJoin:
         self._index = keep(self._signed()).withColumn("component", F.col("node"))
         self.members = (
             others.join(self._sets.select("digest", "node"), "digest", "left")
-            .select("doc_id", "size", F.coalesce("node", "doc_id"))
+            .select("doc_id", "size", F.when(F.isnotnull("doc_id"), F.coalesce("node", "doc_id")))
             .union(census.where(is_lone).select("doc_id", "size", "doc_id"))
             .toDF("doc_id", "n_shingles", "node")
         )
