@@ -37,22 +37,16 @@ FEATURE_LAYOUT = (
     "route",
 )
 
-# Spark tries every subset of the values of a small category, 127 for the weekday, on every row.
-# Declared with this many values, a category is split along its order of impurity instead.
-_LEAST_ARITY = 32
+# The bins of a number, unless a category needs more.
+_LEAST_BINS = 32
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown.
-
-    The learner keeps a histogram bin per value of a category. ``label_limit`` bounds that memory:
-    beyond so many values of one category, the rarest are treated like unseen ones.
-    """
+    """How a forest is grown."""
 
     trees: int = 20
     max_depth: int = 5
-    label_limit: int = 20_000
     memory_mb: int = 1024
     seed: int = 1
 
@@ -63,7 +57,6 @@ class DelayClassifier:
 
     forest: RandomForestClassificationModel
     encoder: IndexEncoder
-    label_limit: int
     layout: Sequence[str] = FEATURE_LAYOUT
     edges: Sequence[float] = DELAY_EDGES
     version: int | None = None
@@ -72,14 +65,15 @@ class DelayClassifier:
     def fit(
         cls, examples: DataFrame, encoder: IndexEncoder, settings: ForestSettings = ForestSettings()
     ) -> DelayClassifier:
-        """Grow a forest on rows of :func:`training_examples`."""
+        """Grow a forest on rows of :func:`training_examples`.
+
+        Every value of a category has a bin of its own, and unseen values have one more.
+        """
         size = examples.count()
         if not size:
             raise ValueError("there is no usable record to train on")
-        # Spark allows a category no more values than there are examples.
-        label_limit = min(settings.label_limit, size - 1)
         arities = {
-            place: min(max(encoder.sizes[name], _LEAST_ARITY), label_limit) + 1
+            place: encoder.sizes[name] + 1
             for place, name in enumerate(FEATURE_LAYOUT)
             if name in encoder.sizes
         }
@@ -89,20 +83,22 @@ class DelayClassifier:
         learner = RandomForestClassifier(
             featuresCol="features",
             labelCol="label",
+            weightCol="weight",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             impurity="gini",
-            maxBins=max(_LEAST_ARITY, *arities.values()),
+            maxBins=max(_LEAST_BINS, *arities.values()),
             maxMemoryInMB=settings.memory_mb,
             seed=settings.seed,
         )
         forest = learner.fit(
-            examples.select(
-                _vector(FEATURE_LAYOUT, encoder, label_limit).alias("features", metadata=inputs),
+            _with_weightless_rows(examples, max(arities.values()) - size).select(
+                _vector(FEATURE_LAYOUT).alias("features", metadata=inputs),
                 F.col("bucket").cast("double").alias("label", metadata=classes),
+                "weight",
             )
         )
-        return cls(forest, encoder, label_limit)
+        return cls(forest, encoder)
 
     def __post_init__(self) -> None:
         self.forest.setFeaturesCol("features").setPredictionCol("prediction")
@@ -121,8 +117,7 @@ class DelayClassifier:
 
     def classify_encoded(self, examples: DataFrame) -> DataFrame:
         """Replace the ``features`` of rows that are already encoded by their ``prediction``."""
-        vector = _vector(self.layout, self.encoder, self.label_limit)
-        scored = self.forest.transform(examples.withColumn("features", vector))
+        scored = self.forest.transform(examples.withColumn("features", _vector(self.layout)))
         return scored.withColumn("prediction", F.col("prediction").cast("int")).drop("features")
 
     def feature_importance(self) -> DataFrame:
@@ -140,9 +135,7 @@ class DelayClassifier:
         """Store the model as the newest version at this location, and return its number."""
         spark = self.encoder.indexes.sparkSession
         with Store(spark, location).publishing() as draft:
-            draft.settings.update(
-                label_limit=self.label_limit, layout=list(self.layout), edges=list(self.edges)
-            )
+            draft.settings.update(layout=list(self.layout), edges=list(self.edges))
             save_forest = partial(self.forest.save, draft.path("forest"))
             concurrently(spark, [save_forest, partial(draft.write, indexes=self.encoder.indexes)])
         return draft.version.number
@@ -158,17 +151,24 @@ class DelayClassifier:
                 partial(IndexEncoder, stored.read("indexes")),
             ],
         )
-        return cls(forest, encoder, **stored.settings, version=stored.version.number)
+        layout, edges = stored.settings["layout"], stored.settings["edges"]
+        return cls(forest, encoder, layout, edges, stored.version.number)
 
 
-def _vector(layout: Sequence[str], encoder: IndexEncoder, label_limit: int) -> Column:
-    numbers = []
-    for place, name in enumerate(layout):
-        number = F.coalesce(F.get("features", place), F.lit(0.0))
-        numbers.append(F.least(number, F.lit(label_limit)) if name in encoder.sizes else number)
+def _vector(layout: Sequence[str]) -> Column:
+    numbers = [F.coalesce(F.get("features", place), F.lit(0.0)) for place in range(len(layout))]
     return array_to_vector(F.array(*numbers))
 
 
+def _with_weightless_rows(examples: DataFrame, count: int) -> DataFrame:
+    """Spark refuses a category with more bins than there are rows, whatever those rows weigh."""
+    weighted = examples.select("features", "bucket", F.lit(1.0).alias("weight"))
+    if count <= 0:
+        return weighted
+    nothing = F.array_repeat(F.lit(0.0), len(FEATURE_LAYOUT)), F.lit(0), F.lit(0.0)
+    return weighted.union(examples.sparkSession.range(count, numPartitions=1).select(*nothing))
+
+
 def training_examples(usable: DataFrame, encoder: IndexEncoder) -> DataFrame:
     """Encode usable records once for many passes: ``record_id``, ``bucket`` and ``features``."""
     encoded = encoder.encode(in_training_order(usable), FEATURE_LAYOUT)

@@ -56,8 +56,7 @@ def read_saved_stages(spark: SparkSession, folder: str) -> DelayClassifier:
         [(name, label, None, index) for name in labels for index, label in enumerate(labels[name])],
         "feature string, label string, frequency long, label_index int",
     )
-    label_limit = max(map(len, labels.values()), default=0)
-    return DelayClassifier(forest, IndexEncoder(materialize(indexes)), label_limit, layout, edges)
+    return DelayClassifier(forest, IndexEncoder(materialize(indexes)), layout, edges)
 
 
 def _load_stages(spark: SparkSession, path: str) -> dict[type, list]:

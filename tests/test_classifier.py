@@ -9,11 +9,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, StringIndexer, VectorAssembler
 
 from flightmill.jobs import training
-from flightmill.ml.classifier import DelayClassifier, ForestSettings
+from flightmill.ml.classifier import FEATURE_LAYOUT, DelayClassifier, ForestSettings
 from flightmill.ml.importing import UnusableStages
 from flightmill.operators.messages import accepted_lines, parse_training_lines
 from flightmill.plans.common_sql import TRAINING_LINES_SQL, bucket
 from flightmill.plans.models_sql import FEATURE_NULL_PROFILE_SQL, FEATURE_VECTORS_SQL
+from flightmill.sources.store import Store
 from flightmill.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, sql_rows, table, tuples_of
 
@@ -97,12 +98,24 @@ def test_the_stored_model_holds_up_on_another_export(spark, trained, training_di
 
 def test_a_reloaded_model_predicts_the_same(spark, few_records, tmp_path):
     examples, encoder = training.encode_for_classifier(few_records)
-    model = DelayClassifier.fit(examples, encoder, ForestSettings(trees=3, label_limit=1))
+    model = DelayClassifier.fit(examples, encoder, ForestSettings(trees=3))
     assert model.publish(tmp_path) == 1
     loaded = DelayClassifier.load(spark, tmp_path)
     assert tuples_of(loaded.classify(few_records)) == tuples_of(model.classify(few_records))
 
 
+def test_every_value_of_a_category_keeps_its_own_bin(spark, tmp_path):
+    """There are more routes than records to train on, and just two weekdays."""
+    rows = [record(number, dest=f"D{number}") for number in range(90)]
+    training.publish_classifier(table(spark, "delay_features", rows), tmp_path)
+    nodes = spark.read.parquet(f"{Store(spark, tmp_path).snapshot().path('forest')}/data")
+    splits = nodes.select("nodeData.split.featureIndex", "nodeData.split.numCategories")
+    bins = {FEATURE_LAYOUT[place]: count for place, count in tuples_of(splits) if count > 0}
+    days = dict.fromkeys(["day_of_month", "day_of_week", "day_of_year"], 3)
+    assert {"route", "carrier"} <= bins.keys()
+    assert bins.items() <= {"carrier": 3, "dest": 91, "route": 91, **days}.items()
+
+
 def test_training_needs_a_usable_record(spark, tmp_path):
     unusable = table(spark, "delay_features", [record(1, arr_delay=float("nan"))])
     with pytest.raises(ValueError, match="no usable record"):
