@@ -22,7 +22,7 @@ WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_UNREADABLE = "_unreadable"
+_UNREADABLE, _SEAL = "_unreadable", "_seal"
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -62,30 +62,37 @@ def read_json_object(
     """A one-row generator of the columns that ``columns_of`` takes from the text's ``keys``.
 
     ``from_json`` alone is too forgiving: it turns numbers into strings and ignores what follows
-    the object. A second parse, into variants and inside brackets, shows both. Being a generator
-    keeps Catalyst from copying the parse into every filter that uses one of the columns.
+    the object. A second parse, into variants and inside brackets, shows both. There the text
+    stands between two seals made from its own hash, so it cannot close the brackets unnoticed.
+    Being a generator keeps Catalyst from copying the parse into every filter that uses a column.
     """
-    values, variants = StructType(), StructType()
+    values, variants = StructType(), StructType().add(_SEAL, StringType())
     for key, kind in keys.items():
         values.add(key, kind if isinstance(kind, NumericType) else StringType())
         variants.add(key, VariantType())
     bracketed = StructType(
         [StructField("objects", ArrayType(variants)), StructField(_UNREADABLE, StringType())]
     )
-    in_brackets = F.concat(F.lit('{"objects":['), text, F.lit("]}"))
-    parses = F.struct(
-        F.from_json(text, values, _READ_OPTIONS).alias("values"),
-        F.from_json(in_brackets, bracketed, _READ_OPTIONS).alias("bracketed"),
-    )
+
+    def parses(seal: Column) -> Column:
+        sealed = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+        listed = F.concat_ws(",", sealed, text, sealed)
+        in_brackets = F.concat(F.lit('{"objects":['), listed, F.lit("]}"))
+        return F.struct(
+            F.from_json(text, values, _READ_OPTIONS).alias("values"),
+            F.from_json(in_brackets, bracketed, _READ_OPTIONS).alias("bracketed"),
+            seal.alias("seal"),
+        )
 
     def row_of(parsed: Column) -> Column:
         objects, unreadable = parsed["bracketed"]["objects"], parsed["bracketed"][_UNREADABLE]
-        only = F.get(objects, 0)
-        is_whole = only.isNotNull() & unreadable.isNull() & (F.size(objects) == 1)
+        first, only, last = (F.get(objects, place) for place in range(3))
+        is_sealed = first[_SEAL].eqNullSafe(parsed["seal"]) & last[_SEAL].eqNullSafe(parsed["seal"])
+        is_whole = is_sealed & only.isNotNull() & unreadable.isNull()
         columns = columns_of(JsonObject(parsed["values"], only, is_whole))
         return F.struct(*[value.alias(name) for name, value in columns.items()])
 
-    return F.inline(F.transform(F.array(parses), row_of))
+    return F.inline(F.transform(F.transform(F.array(F.sha1(text)), parses), row_of))
 
 
 def json_text(value: Column) -> Column:

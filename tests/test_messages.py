@@ -34,7 +34,8 @@ def test_each_defect_is_named(spark):
         good.replace('"Dest"', '"dest"'): "bad_dest",
         **dict.fromkeys(
             [None, "", "null", "7", good[:-1], f"[{good}]", good * 2, f"{good},{good}"]
-            + [good + "x", good.replace('"', "'"), request_json(Extra=float("nan"))],
+            + [good + "x", good.replace('"', "'"), request_json(Extra=float("nan"))]
+            + [good + end for end in ("]}", "]} junk", '],"x":[1', f'],"objects":[{{}},{good}')],
             "not_a_json_object",
         ),
     }
@@ -60,6 +61,11 @@ def test_a_request_survives_encoding_and_parsing(spark):
         assert json.loads(message["payload"]).keys() == REQUEST_MESSAGE.keys()
 
 
+def test_a_line_with_anything_after_its_object_is_rejected(spark):
+    lines = table(spark, "feature_lines", [{"line_text": '{"ArrDelay":5}]} junk'}])
+    assert messages.parse_training_lines(lines).first()["reason"] == "not_a_json_object"
+
+
 def test_a_training_line_is_taken_or_rejected_whole(spark):
     texts = ['{"FlightDate": "2024-02-24T16:00:00.000-08:00"}', "{}", " ", '{"FlightNum": 7}', "{"]
     rows = [{"line_no": number, "line_text": text} for number, text in enumerate(texts)]
