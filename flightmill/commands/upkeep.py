@@ -14,10 +14,17 @@ from flightmill.search.index import SearchIndex
 from flightmill.sources.store import Store
 from flightmill.sources.tables import read_checked
 
+_SAVE_MODES = {"fail": "errorifexists", "skip": "ignore", "append": "append"}
 
-def load_flights(spark: SparkSession, *, flights: str, store: str) -> None:
-    """Replace the flight store, which lookups read, with these flight files."""
-    flight_jobs.load_flights(spark, flights, store)
+
+def load_flights(
+    spark: SparkSession, *, flights: str, store: str, skip_unchanged: bool = False
+) -> None:
+    """Replace the flight store, which lookups read, with these flight files.
+
+    --skip-unchanged does nothing if the files have the names, sizes and times of the last load.
+    """
+    flight_jobs.load_flights(spark, flights, store, skip_unchanged)
 
 
 def check_delivery(spark: SparkSession, *, flights: str, store: str) -> DataFrame:
@@ -25,18 +32,30 @@ def check_delivery(spark: SparkSession, *, flights: str, store: str) -> DataFram
     return flight_jobs.check_deliveries(options.flights(spark, flights), store)
 
 
-def merge_delivery(spark: SparkSession, *, flights: str, store: str) -> None:
-    """Merge whole deliveries into the table of current flights."""
-    flight_jobs.merge_deliveries(options.flights(spark, flights), store)
+def merge_delivery(spark: SparkSession, *, flights: str, store: str, part: str = "") -> None:
+    """Merge deliveries into the table of current flights.
+
+    If a delivery comes in pieces, give each piece a --part name of its own.
+    """
+    flight_jobs.merge_deliveries(options.flights(spark, flights), store, part)
 
 
 def publish_collections(
-    spark: SparkSession, *, flights: str, airplanes: str, images: str, airlines: str, store: str
+    spark: SparkSession,
+    *,
+    flights: str,
+    airplanes: str,
+    images: str,
+    airlines: str,
+    store: str,
+    part_size: int = 0,
 ) -> DataFrame:
-    """Build the ten collections behind the web pages, and publish them at once."""
-    return publishing.publish_collections(
-        spark, store, flights=flights, airplanes=airplanes, images=images, airlines=airlines
-    )
+    """Build the ten collections behind the web pages, and publish them at once.
+
+    --part-size cuts each airplane's history into numbered documents of so many flights.
+    """
+    inputs = {"flights": flights, "airplanes": airplanes, "images": images, "airlines": airlines}
+    return publishing.publish_collections(spark, store, **inputs, part_size=part_size or None)
 
 
 def publish_distances(spark: SparkSession, *, flights: str, export: str, store: str) -> None:
@@ -90,14 +109,21 @@ def update_index(spark: SparkSession, *, puts: str, index: str) -> DataFrame:
 
 
 def export(
-    spark: SparkSession, *, store: str, table: str, format: str, settings: Sequence[str] = ()
+    spark: SparkSession,
+    *,
+    store: str,
+    table: str,
+    format: str,
+    settings: Sequence[str] = (),
+    if_exists: str = "fail",
 ) -> None:
-    """Append a stored table to any Spark data source, given its --settings NAME=VALUE.
+    """Write a stored table to any Spark data source, given its --settings NAME=VALUE.
 
     With their connectors on the class path, this feeds a document database or a search server.
+    --if-exists is fail, skip or append; only append can make copies, and none deletes anything.
     """
-    writer = Store(spark, store).read(table).write.format(format).mode("append")
-    writer.options(**options.assignments(settings)).save()
+    writer = Store(spark, store).read(table).write.mode(options.chosen(if_exists, _SAVE_MODES))
+    writer.format(format).options(**options.assignments(settings)).save()
 
 
 def compact(spark: SparkSession, *, store: str) -> DataFrame:

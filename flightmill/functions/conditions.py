@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,6 +15,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def is_among(name: str, values: Sequence) -> Column:
+    """True if the column has one of these values, of which one may be null; never null itself."""
+    named = [value for value in values if value is not None]
+    return F.coalesce(F.col(name).isin(named), F.lit(False)) | (F.isnull(name) & (None in values))
+
+
 def none_null(*names: str) -> Column:
     """True if every one of these columns holds a value."""
     return all_of(F.col(name).isNotNull() for name in names)

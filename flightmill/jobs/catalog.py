@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.text import plain_words
-from flightmill.jobs.merging import merge_once
 from flightmill.jobs.publishing import publish
 from flightmill.operators import merges, registry
+from flightmill.operators.joins import broadcast_if_small
 from flightmill.operators.manufacturers import resolve_manufacturers
-from flightmill.operators.ranking import last_per_key
 from flightmill.search.corpus import AIRPLANES
 from flightmill.search.index import SearchIndex
 from flightmill.sources.scratch import materialize
@@ -23,14 +22,23 @@ log = logging.getLogger(__name__)
 
 
 def put_airplanes(documents: DataFrame, location: str) -> DataFrame:
-    """Merge puts into the catalog by airplane id; puts that it has seen are passed over."""
-    return merge_once(
-        Store(documents.sparkSession, location),
-        "airplanes",
-        Table(merges.airplane_revisions(documents), key=["airplane_id"]),
-        receipt="update_id",
-        fold=merges.current_airplanes,
-    )
+    """Merge puts into the catalog by airplane id, rewriting only the airplanes that they name.
+
+    The puts' ids are published together with their effect, and known ones are passed over.
+    """
+    store, puts = Store(documents.sparkSession, location), merges.airplane_revisions(documents)
+
+    def receipts_of(revisions: DataFrame) -> DataFrame:
+        return revisions.select("update_id").dropna().distinct()
+
+    if not store.versions():
+        first = Table(merges.current_airplanes(puts), key=["airplane_id"])
+        return store.replace(airplanes=first, receipts=receipts_of(puts)).read("airplanes")
+    unseen = puts.join(broadcast_if_small(store.read("receipts")), "update_id", "left_anti")
+    if not unseen.isEmpty():
+        revisions = store.look_up("airplanes", unseen, ["airplane_id"]).unionByName(unseen)
+        store.append(airplanes=merges.current_airplanes(revisions), receipts=receipts_of(unseen))
+    return store.read("airplanes")
 
 
 def create_catalog(airplanes: DataFrame, location: str) -> None:
@@ -41,7 +49,8 @@ def create_catalog(airplanes: DataFrame, location: str) -> None:
 
 def build_airplane_index(airplanes: DataFrame, location: str) -> SearchIndex:
     """Replace the airplane index, and check that it finds a stored airplane by its tail number."""
-    index = SearchIndex(airplanes.sparkSession, location, AIRPLANES).rebuild(airplanes)
+    documents = merges.airplane_revisions(airplanes).drop("version")
+    index = SearchIndex(airplanes.sparkSession, location, AIRPLANES).rebuild(documents)
     for probe in index.documents().where(plain_words(F.col("tail_num")) != "").take(1):
         found = index.find(tail_num=probe.tail_num)
         if found.where(F.col("airplane_id") == probe.airplane_id).isEmpty():
@@ -50,9 +59,14 @@ def build_airplane_index(airplanes: DataFrame, location: str) -> SearchIndex:
 
 
 def update_airplane_index(puts: DataFrame, location: str) -> DataFrame:
-    """Index the latest put of each airplane, and return the entries that changed."""
-    latest = last_per_key(puts, ["airplane_id"], merges.PUT_ORDER)
-    return SearchIndex(puts.sparkSession, location, AIRPLANES).put(latest)
+    """Index the latest put of each airplane, and return the entries that changed.
+
+    The index keeps each document's put time, so a put that comes late changes nothing.
+    """
+    index = SearchIndex(puts.sparkSession, location, AIRPLANES)
+    stored = index.store.look_up("documents", puts, ["airplane_id"])
+    revisions = merges.airplane_revisions(stored).unionByName(merges.airplane_revisions(puts))
+    return index.put(merges.current_airplanes(revisions))
 
 
 def publish_resolved_airplanes(airplanes: DataFrame, location: str) -> DataFrame:

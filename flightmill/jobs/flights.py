@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmill.functions.conditions import is_among
 from flightmill.functions.dates import year_month
-from flightmill.jobs.merging import merge_once
+from flightmill.functions.json_text import json_text
 from flightmill.operators import merges, quality, sketches
 from flightmill.sources.schemas import ROUTE
 from flightmill.sources.store import Store, Table
 from flightmill.sources.tables import fingerprint, read_checked
 
 _MONTH = "year_month"
+_RECEIPT = "loaded_on date, part string, digest string"
+
+
+class ChangedDelivery(ValueError):
+    """A delivery has been merged before, but with other rows."""
 
 
 def _month_of(flight_date: Column) -> Column:
@@ -23,16 +32,18 @@ def _with_month(flights: DataFrame) -> DataFrame:
     return flights.withColumn(_MONTH, _month_of(F.col("flight_date")))
 
 
-def load_flights(spark: SparkSession, source: str, location: str) -> DataFrame:
+def load_flights(
+    spark: SparkSession, source: str, location: str, skip_unchanged: bool = False
+) -> DataFrame:
     """Make the flight store hold exactly the rows of the Parquet files at ``source``.
 
     The store is partitioned by month and sorted by date and route, so a lookup reads one month
-    and skips most of that. Deliveries come by month, so this layout needs no shuffle. If the store
-    was last loaded from these very files, it is left as it is.
+    and skips most of that. Deliveries come by month, so this layout needs no shuffle.
+    With ``skip_unchanged``, files with the names, sizes and times of the last load are not read.
     """
     flights = read_checked(spark, source, "on_time_performance")
     store, files = Store(spark, location), fingerprint(spark, source)
-    if not store.versions() or store.versions()[-1].label != files:
+    if not (skip_unchanged and store.versions() and store.versions()[-1].label == files):
         laid_out = _with_month(flights).sortWithinPartitions(_MONTH, "flight_date", *ROUTE)
         with store.publishing(label=files) as draft:
             draft.write(flights=Table(laid_out, partition_by=[_MONTH]))
@@ -48,19 +59,44 @@ def stored_flights(spark: SparkSession, location: str, flight_date: str | None =
     return flights.drop(_MONTH)
 
 
-def merge_deliveries(flights: DataFrame, location: str) -> DataFrame:
-    """Merge whole deliveries into the table of current flights; known ones are passed over.
+def merge_deliveries(flights: DataFrame, location: str, part: str = "") -> DataFrame:
+    """Merge deliveries into the table of current flights, and return it as read back.
 
-    Only the months in which the deliveries report a flight are read and written again.
+    A receipt with a digest of each delivery is published together with its effect. The same
+    delivery is then passed over, and one with other rows is refused; so a delivery that comes in
+    pieces needs a ``part`` name for each. Only the months in which the deliveries report a flight
+    are written again, and only the flights that they report are regrouped.
     """
-    reports = _with_month(merges.flight_reports(flights))
-    return merge_once(
-        Store(flights.sparkSession, location),
-        "current_flights",
-        Table(reports, key=[_MONTH], partition_by=[_MONTH]),
-        receipt="loaded_on",
-        fold=lambda rows: _with_month(merges.current_flights(rows.drop(_MONTH))),
-    ).drop(_MONTH)
+    store, digests = Store(flights.sparkSession, location), _delivery_digests(flights)
+
+    def receipts_for(days: Iterable[date]) -> DataFrame:
+        receipts = [(day, part, digests[day]) for day in days]
+        return store.spark.createDataFrame(receipts, _RECEIPT).coalesce(1)
+
+    if not store.versions():
+        first = _with_month(merges.current_flights(merges.flight_reports(flights)))
+        by_month = Table(first, key=[_MONTH], partition_by=[_MONTH])
+        store.replace(current_flights=by_month, receipts=receipts_for(digests))
+    elif days := _unmerged(digests, store.read("receipts").where(F.col("part") == part)):
+        reports = merges.flight_reports(flights.where(is_among("loaded_on", days)))
+        months = [month for (month,) in _with_month(reports).select(_MONTH).distinct().collect()]
+        stored = store.read("current_flights").where(F.col(_MONTH).isin(months)).drop(_MONTH)
+        merged = _with_month(merges.merge_reports(stored, reports))
+        store.append(current_flights=merged, receipts=receipts_for(days))
+    return store.read("current_flights").drop(_MONTH)
+
+
+def _delivery_digests(flights: DataFrame) -> dict[date, str]:
+    """A digest of each delivery's rows, whatever their order; the calendar bounds their number."""
+    row_hash = F.xxhash64(json_text(F.struct(*sorted(flights.columns)))).cast("decimal(20)")
+    return dict(flights.groupBy("loaded_on").agg(F.sum(row_hash).cast("string")).collect())
+
+
+def _unmerged(digests: dict[date, str], receipts: DataFrame) -> list[date]:
+    known = dict(receipts.select("loaded_on", "digest").collect())
+    if changed := [str(day) for day, digest in digests.items() if known.get(day, digest) != digest]:
+        raise ChangedDelivery(f"other rows were merged for {changed}; name these as a new part")
+    return [day for day in digests if day not in known]
 
 
 def check_deliveries(flights: DataFrame, location: str) -> DataFrame:

@@ -25,12 +25,20 @@ def publish_json_file(rows: DataFrame, location: str, name: str) -> DataFrame:
 
 
 def publish_collections(
-    spark: SparkSession, location: str, *, flights: str, airplanes: str, images: str, airlines: str
+    spark: SparkSession,
+    location: str,
+    *,
+    flights: str,
+    airplanes: str,
+    images: str,
+    airlines: str,
+    part_size: int | None = None,
 ) -> DataFrame:
     """Build all ten collections and publish them at once. Returns the size of each.
 
     ``flights`` is the path of Parquet files; the other three inputs are JSON lines. The inputs
-    are also left registered as SQL views under their table names.
+    are also left registered as SQL views under their table names. With a ``part_size``, flight
+    histories are published in numbered parts, so that no tail is too crowded for one document.
     """
     inputs = {
         "on_time_performance": read_checked(spark, flights, "on_time_performance"),
@@ -39,7 +47,8 @@ def publish_collections(
         "airlines": read_json_lines(spark, airlines, "airlines"),
     }
     register_views(**inputs)
-    return table_sizes(Store(spark, location).replace(**collections_of(**inputs)))
+    collections = collections_of(**inputs, part_size=part_size)
+    return table_sizes(Store(spark, location).replace(**collections))
 
 
 def collections_of(
@@ -47,16 +56,21 @@ def collections_of(
     airplanes: DataFrame,
     airplane_images: DataFrame,
     airlines: DataFrame,
+    part_size: int | None = None,
 ) -> dict[str, DataFrame]:
     """The ten collections by name. Those that are looked up by key are sorted by it."""
     flights = on_time_performance
     descriptions = documents.airplane_descriptions(airplanes)
+    if part_size:
+        histories = documents.flight_history_parts(flights, part_size)
+    else:
+        histories = documents.flights_per_airplane(flights)
     return {
         "flights_by_month": traffic.flights_by_month(flights),
         "weekday_carrier_delay": traffic.weekday_carrier_delay(flights),
         "busy_routes_top20": traffic.busy_routes(flights),
         "route_distances": traffic.route_distances(flights).sortWithinPartitions(*ROUTE),
-        "flights_per_airplane": documents.flights_per_airplane(flights),
+        "flights_per_airplane": histories,
         "fleet_per_carrier": fleets.fleet_per_carrier(flights),
         "airplane_image_lists": airplane_images.sortWithinPartitions("tail_num"),
         "airplane_descriptions": descriptions.sortWithinPartitions("tail_num"),

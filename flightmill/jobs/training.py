@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +25,8 @@ from flightmill.ml.records import (
     classifier_records,
     is_chosen,
     regressor_records,
+    with_content_ids,
+    with_route_and_bucket,
 )
 from flightmill.ml.regressors import (
     FORM_NUMBERS,
@@ -36,7 +39,6 @@ from flightmill.operators.quality import null_profile
 from flightmill.session import concurrently
 from flightmill.sources.scratch import materialize
 from flightmill.sources.store import Store
-from flightmill.sources.tables import read_checked
 
 log = logging.getLogger(__name__)
 
@@ -60,31 +62,54 @@ class TrainingReport:
         return self.scored.withColumns(constants)
 
 
-def _parsed_export(spark: SparkSession, path: str) -> DataFrame:
-    return messages.parse_training_lines(spark.read.text(path, lineSep="\n").toDF("line_text"))
-
-
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """Training records from a ``.parquet`` table, or else from the good lines of a JSON export.
-
-    An export is parsed and numbered only once, however many passes the training then makes.
-    """
-    if path.rstrip("/").endswith(".parquet"):
-        return read_checked(spark, path, "delay_features")
-    accepted = messages.accepted_lines(_parsed_export(spark, path))
-    return materialize(accepted.withColumn("record_id", F.monotonically_increasing_id()))
-
-
 def load_feature_lines(spark: SparkSession, source: str, location: str) -> DataFrame:
     """Type the JSON lines at ``source``, plain or compressed, and quarantine the bad ones."""
+    parsed = messages.parse_training_lines(spark.read.text(source, lineSep="\n").toDF("line_text"))
     text_if_rejected = F.when(F.isnotnull("reason"), F.col("line_text"))
-    parsed = materialize(_parsed_export(spark, source).withColumn("line_text", text_if_rejected))
+    parsed = materialize(parsed.withColumn("line_text", text_if_rejected))
     store = Store(spark, location).replace(
         features=messages.accepted_lines(parsed), quarantine=messages.rejected_lines(parsed)
     )
+    log.info("%d lines rejected; see %s", store.read("quarantine").count(), store.location)
     return store.read("features")
 
 
+def loaded_features(spark: SparkSession, location: str) -> DataFrame:
+    """The training records that :func:`load_feature_lines` stored, each with a ``record_id``."""
+    return materialize(with_content_ids(Store(spark, location).read("features")))
+
+
+def train_from_export(spark: SparkSession, features: str, models: str) -> DataFrame:
+    """Train the classifier and the linear model from the loaded export at ``features``.
+
+    They are stored as ``<models>/classifier`` and ``<models>/regressor``. Returns every loaded row
+    with the export's number of ``rejected_lines`` and, for each model, whether it could use the
+    row, whether that was held out, and the reloaded model's prediction.
+    """
+    records = loaded_features(spark, features)
+
+    def trained(kind: str, train: Callable[..., TrainingReport], predicted: str) -> DataFrame:
+        scored = train(records, f"{models}/{kind}").scored
+        outcome = scored.select("record_id", F.lit(True), "held_out", "prediction")
+        return outcome.toDF("record_id", f"{kind}_usable", f"{kind}_held_out", predicted)
+
+    classified, regressed = concurrently(
+        spark,
+        [
+            partial(trained, "classifier", train_classifier, "predicted_bucket"),
+            partial(trained, "regressor", train_regressor, "predicted_delay"),
+        ],
+    )
+    rejected = Store(spark, features).read("quarantine").count()
+    return (
+        with_route_and_bucket(records)
+        .withColumn("rejected_lines", F.lit(rejected).cast("long"))
+        .join(classified, "record_id", "left")
+        .join(regressed, "record_id", "left")
+        .fillna(False, ["classifier_usable", "regressor_usable"])
+    )
+
+
 def encode_for_classifier(records: DataFrame) -> tuple[DataFrame, IndexEncoder]:
     """The usable records as training examples, and the encoder that made them."""
     encoder = IndexEncoder(materialize(category_indexes(records)))

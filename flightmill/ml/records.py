@@ -11,8 +11,9 @@ from flightmill.functions.conditions import all_of, computed_once, none_null
 from flightmill.functions.dates import iso_timestamp
 from flightmill.functions.delays import DELAY_EDGES, delay_class, route
 from flightmill.functions.hashing import uniform_draw
+from flightmill.functions.json_text import json_text
 from flightmill.functions.numbers import is_finite
-from flightmill.operators.ranking import with_positions
+from flightmill.operators.ranking import explode_range, with_positions
 from flightmill.sources.schemas import DAY_COLUMNS, ROUTE
 
 SCHEDULED_TIMES = ("crs_dep_time", "crs_arr_time")
@@ -24,6 +25,17 @@ SPOT_CHECK = (0.001, 18)
 _FOLD_SEED = 11
 
 
+def with_content_ids(records: DataFrame) -> DataFrame:
+    """Add a ``record_id`` made from each row's values and its number among equal rows.
+
+    The same rows thus get the same ids, and the same splits, however files hold them.
+    """
+    counted = records.groupBy(*records.columns).count()
+    copies = explode_range(counted, "copy", F.lit(0), F.col("count"))
+    identity = F.unhex(F.md5(json_text(F.struct(*records.columns, "copy"))))
+    return copies.select(identity.alias("record_id"), *records.columns)
+
+
 def is_chosen(share: float, seed: int) -> Column:
     """True for this share of the records. The choice depends on ``record_id`` alone."""
     return uniform_draw("record_id", seed) < share

@@ -40,7 +40,7 @@ FORM_NUMBERS = ("dep_delay", "distance", *DAY_COLUMNS)
 RECORD_NUMBERS = (*FORM_NUMBERS, "crs_dep_time", "scheduled_seconds")
 
 # The solver makes dozens of quick passes; with fewer rows than this a task is mostly overhead.
-_LEAST_ROWS_PER_TASK = 100_000
+_LEAST_ROWS_PER_TASK = 20_000
 
 
 class MissingInputs(ValueError):

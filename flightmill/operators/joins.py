@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.functions.conditions import all_of
+from flightmill.functions.conditions import all_of, is_among
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 1024
@@ -18,7 +18,7 @@ _BYTES_PER_VALUE = 16
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which null is a key like any other."""
+    """An equi-join that keeps the left keys, and in which null is a key like any other."""
     aliases = {key: f"_right_{key}" for key in keys}
     same = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
@@ -40,10 +40,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def with_keys_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``changes``; they are not shuffled if those keys are few."""
-    changed = broadcast_if_small(changes.select(*keys).distinct())
-    return rows.join(changed, list(keys), "left_semi").select(*rows.columns)
+def keys_of(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of some changes. If they are few, a join with them shuffles nothing."""
+    return broadcast_if_small(changes.select(*keys).distinct())
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,9 +63,7 @@ def has_hot_key(rows: DataFrame, key: str, least_rows: int) -> Column:
     out of the plan.
     """
     counts = rows.groupBy(key).count().where(F.col("count") >= least_rows)
-    hot = [row[key] for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]
-    named = [value for value in hot if value is not None]
-    return F.coalesce(F.col(key).isin(named), F.lit(False)) | (F.isnull(key) & (None in hot))
+    return is_among(key, [row[key] for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)])
 
 
 def salted_join(

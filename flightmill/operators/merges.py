@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightmill.functions.conditions import all_reasons
 from flightmill.functions.text import is_filled
 from flightmill.operators.fleets import record_per_tail
+from flightmill.operators.joins import join_with_nulls, keys_of
 from flightmill.operators.ranking import last_per_key
 from flightmill.sources.schemas import AIRPLANE_DETAILS, AIRPLANE_FIELDS, FLIGHT_KEY
 
@@ -33,6 +34,15 @@ def current_flights(reports: DataFrame) -> DataFrame:
     return folded.select("*", "latest.*").select(*reports.columns)
 
 
+def merge_reports(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """Stored :func:`current_flights` after further reports; flights without one pass through."""
+    reported = keys_of(reports, FLIGHT_KEY)
+    touched, untouched = (
+        join_with_nulls(stored, reported, FLIGHT_KEY, how) for how in ("left_semi", "left_anti")
+    )
+    return untouched.unionByName(current_flights(touched.unionByName(reports)))
+
+
 def airplane_revisions(documents: DataFrame) -> DataFrame:
     """Catalog records or puts in the shape of :func:`current_airplanes`, one version each.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightmill.jobs import catalog
 from flightmill.jobs import flights as flight_jobs
 from flightmill.operators import manufacturers, merges, registry
-from flightmill.search.corpus import AIRPLANES, FLIGHTS
+from flightmill.search.corpus import FLIGHTS
 from flightmill.search.index import SearchIndex
 from flightmill.sources.schemas import AIRPLANE_FIELDS
 from flightmill.sources.scratch import scratch_folder
@@ -50,10 +50,9 @@ def build_airplane_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_airplane_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all puts to the airplane search index and list the entries that changed."""
-    index = SearchIndex(spark, scratch_folder(spark, "index"), AIRPLANES)
-    index.rebuild(spread(read_table(spark, data_dir, "airplanes")))
-    puts = read_table(spark, data_dir, "airplane_updates")
-    return catalog.update_airplane_index(puts, index.store.location)
+    location = scratch_folder(spark, "index")
+    catalog.build_airplane_index(spread(read_table(spark, data_dir, "airplanes")), location)
+    return catalog.update_airplane_index(read_table(spark, data_dir, "airplane_updates"), location)
 
 
 def build_flight_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.functions.conditions import sum_where
-from flightmill.operators.joins import broadcast_if_small, with_keys_of
+from flightmill.operators.joins import broadcast_if_small
 from flightmill.operators.paging import page_of
 from flightmill.search.corpus import Corpus
 from flightmill.search.relevance import hit_order, token_score, weights_of
@@ -71,7 +71,8 @@ class SearchIndex:
         Returns the entries whose frequency changed, with ``old_frequency`` and ``new_frequency``.
         """
         documents = materialize(documents.select(*self.documents().columns))
-        stored = with_keys_of(self.postings(), documents, [self.corpus.document_id])
+        stored = self.store.look_up("postings", documents, [self.corpus.document_id])
+        stored = _present(stored).drop(_HASH)
         old = stored.toDF(*self._entry, "old_frequency", "old_length")
         changes = materialize(
             old.join(postings_of(documents, self.corpus), self._entry, "full")
@@ -107,6 +108,11 @@ class SearchIndex:
         wanted = self._tokens_of(arguments)
         if not wanted:
             return self.documents().withColumn("score", F.lit(0.0))
+        scores = broadcast_if_small(materialize(self.scores(wanted)))
+        return self.documents().join(scores, self.corpus.document_id)
+
+    def scores(self, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+        """The id and ``score`` of the documents with a wanted token in each of these fields."""
         is_wanted = reduce(
             operator.or_,
             [(F.col("field") == name) & F.col("token").isin(wanted[name]) for name in wanted],
@@ -114,7 +120,7 @@ class SearchIndex:
         hashes = [F.hash(F.lit(token)) for tokens in wanted.values() for token in tokens]
         entries = self.store.read("postings").where(F.col(_HASH).isin(hashes) & is_wanted)
         score = token_score(*map(F.col, ["idf", "mean_length", "frequency", "field_length"]))
-        hits = (
+        return (
             _present(entries)
             .join(self._weights(is_wanted), ["field", "token"])
             .groupBy(self.corpus.document_id)
@@ -123,9 +129,8 @@ class SearchIndex:
                 F.count_distinct("field").alias("fields"),
             )
             .where(F.col("fields") == len(wanted))
+            .drop("fields")
         )
-        scores = broadcast_if_small(hits.drop("fields"))
-        return self.documents().join(scores, self.corpus.document_id)
 
     def search(self, order: Sequence[str], start: int = 0, **arguments: str | None) -> DataFrame:
         """One page of :func:`find`, from position ``start``, with the number of all hits."""

@@ -124,3 +124,15 @@ REQUEST_MESSAGE = {
     "DayOfYear": StructField("day_of_year", INT),
 }
 REQUEST_COLUMNS = tuple(field.name for field in REQUEST_MESSAGE.values())
+
+# What the scoring stream stores for a request, and for a message that is none.
+RESPONSE = _schema(
+    **{field.name: field.dataType for field in REQUEST_MESSAGE.values()},
+    route=TEXT,
+    message_id=LONG,
+    prediction=INT,
+    stored_at=TIMESTAMP,
+    batch_no=LONG,
+    model_version=INT,
+)
+REJECTED_MESSAGE = _schema(message_id=LONG, received_at=TIMESTAMP, payload=TEXT, reason=TEXT)

@@ -8,38 +8,43 @@ run's ordinary Spark output in a folder of its own::
 
 A job writes its tables and then publishes a small manifest under ``_versions``. Readers only
 follow manifests, so they never see the work of a job that stopped halfway. A *full* version
-replaces everything before it; a *delta* holds only what a merge or a micro-batch changed. A store
-has one writer at a time.
+replaces everything before it; a *delta* holds only what a merge or a micro-batch changed; a *fold*
+is one delta in place of those just before it. Of two writers at once, the later to finish fails.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from flightmill.functions.json_text import WRITE_OPTIONS
-from flightmill.operators.joins import join_with_nulls
+from flightmill.operators.joins import join_with_nulls, keys_of
 from flightmill.operators.ranking import last_per_key
 from flightmill.session import concurrently
 from flightmill.sources.files import Folder
 
 VERSION = "_version"
 _MANIFESTS = "_versions"
-_FULL, _DELTA = "full", "delta"
+_FULL, _DELTA, _FOLD = "full", "delta", "fold"
 
 
 class NothingStored(LookupError):
     """The location holds no published version, or none with the table asked for."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job published a version while this one was writing its own."""
+
+
 @dataclass(frozen=True)
 class Table:
     """Rows to store, and what a later delta does to them.
@@ -157,10 +162,11 @@ class Store:
     @contextmanager
     def publishing(self, kind: str = _FULL, label: str = "") -> Iterator[Snapshot]:
         """Yield a new version to fill. It is published only if the block ends without error."""
-        number = max((version.number for version in self.versions()), default=0) + 1
-        version = Version(number, kind, uuid.uuid4().hex[:8], label)
+        version = Version(self._next_number(), kind, uuid.uuid4().hex[:8], label)
         draft = Snapshot(self.spark, self.location, version)
         yield draft
+        if self._next_number() != version.number:
+            raise ConcurrentWrite(f"{self.location} changed meanwhile; run this job again")
         manifest = json.dumps({"tables": draft.tables, "settings": draft.settings})
         self._folder.write_text(f"{_MANIFESTS}/_{version.name}", manifest)
         self._folder.rename(f"{_MANIFESTS}/_{version.name}", f"{_MANIFESTS}/{version.name}")
@@ -188,29 +194,52 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        base, written = self._written(name)
-        key = base.tables[name]["key"]
-        if not key or len(written) < 2:
-            rows = base.scan(name, written)
-        elif key == base.tables[name]["partition_by"]:
-            rows = base.scan(name, self._newest_partitions(name, written))
-        else:
-            rows = _newest_rows(base, name, written)
-        return rows.drop(VERSION)
+        return self._reconciled(name, *self._written(name))
+
+    def look_up(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The current rows that have a ``key`` of the changes; only these are reconciled.
+
+        ``key`` is the table's key or a part of it, and null is a value like any other.
+        """
+        wanted = partial(join_with_nulls, right=keys_of(changes, key), keys=key, how="left_semi")
+        return self._reconciled(name, *self._written(name), wanted)
 
     def history(self, name: str) -> DataFrame:
-        """Every row written since the last replacement, with a sortable ``_version`` column."""
+        """Every row of the versions that are still read, with a sortable ``_version`` column."""
         base, written = self._written(name)
         return base.scan(name, written)
 
+    def follow(self) -> DataFrame:
+        """A stream with the ``_version`` of each delta, once it is published whole."""
+        manifests = self.spark.readStream.option("pathGlobFilter", f"*-{_DELTA}-*")
+        arrivals = manifests.text(f"{self.location}/{_MANIFESTS}", wholetext=True)
+        return arrivals.select(F.col("_metadata.file_name").alias(VERSION))
+
+    def written_by(self, name: str, versions: DataFrame) -> DataFrame:
+        """The rows that the versions in one batch of :meth:`follow` wrote to a table."""
+        named = versions.select(VERSION).dropna().collect()
+        return self.snapshot().scan(name, [Version.parse(text).folder for (text,) in named])
+
     def compact(self) -> Store:
-        """Fold any deltas into a new full version, so that reads have less to reconcile."""
-        base, live = self._live()
-        if len(live) > 1:
-            tables = {name: _defined_as(self.read(name), how) for name, how in base.tables.items()}
-            self.replace(**tables)
+        """Rewrite the store as one full version, so that reads have nothing to reconcile."""
+        if len(self._live()[1]) > 1:
+            self._rewrite(_FULL, lambda version: True)
         return self
 
+    def fold_deltas(self) -> Store:
+        """Rewrite just the deltas since the last fold as one; the rest is not even read."""
+        if self._live()[1][-1].kind == _DELTA:
+            self._rewrite(_FOLD, lambda version: version.kind == _DELTA)
+        return self
+
+    def _rewrite(self, kind: str, is_included: Callable[[Version], bool]) -> None:
+        with self.publishing(kind) as draft:
+            for name, definition in self.snapshot().tables.items():
+                base, written = self._written(name)
+                included = [folder for folder in written if is_included(Version.parse(folder))]
+                rows = self._reconciled(name, base, included)
+                draft.write(**{name: _defined_as(rows, definition)})
+
     def superseded_paths(self) -> list[str]:
         """What is older than the newest full version, for the site's retention job to expire.
 
@@ -227,15 +256,23 @@ class Store:
         manifests = [f"{_MANIFESTS}/{old.name}" for old in self.versions() if old.number < base - 1]
         return [f"{self.location}/{path}" for path in folders + manifests]
 
+    def _next_number(self) -> int:
+        return max((version.number for version in self.versions()), default=0) + 1
+
     def _live(self) -> tuple[Snapshot, list[Version]]:
-        """The newest full version, and the versions from it on."""
+        """The newest full version, and the versions that are read: it, the folds, the deltas.
+
+        A delta that got the same number as a rewrite, in a race, is not part of that rewrite.
+        """
         versions = self.versions()
         if not versions:
             raise NothingStored(f"nothing has been published at {self.location}")
         base = max(version for version in versions if version.kind == _FULL)
         manifest = json.loads(self._folder.read_text(f"{_MANIFESTS}/{base.name}"))
         snapshot = Snapshot(self.spark, self.location, base, **manifest)
-        return snapshot, [version for version in versions if version >= base]
+        folded = [base, *(each for each in versions if each.kind == _FOLD and each > base)]
+        recent = [each for each in versions if each.number >= folded[-1].number]
+        return snapshot, [*folded, *(each for each in recent if each.kind == _DELTA)]
 
     def _written(self, name: str) -> tuple[Snapshot, list[str]]:
         """The newest full version, and the folders that a table has got from it on."""
@@ -245,6 +282,27 @@ class Store:
         folders = set(self._folder.names(name))
         return base, [version.folder for version in live if version.folder in folders]
 
+    def _reconciled(
+        self,
+        name: str,
+        base: Snapshot,
+        folders: Sequence[str],
+        wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Only the deltas are grouped. The base, usually far larger, is filtered by their keys."""
+        key = base.tables[name]["key"]
+        if key and key == base.tables[name]["partition_by"]:
+            key, folders = (), self._newest_partitions(name, folders)
+        if not key or len(folders) < 2:
+            return wanted(base.scan(name, folders)).drop(VERSION)
+        deltas = [folder for folder in folders if folder != base.version.folder]
+        changes = wanted(base.scan(name, deltas))
+        rows = last_per_key(changes, key, [VERSION]) if len(deltas) > 1 else changes
+        if len(deltas) < len(folders):
+            older = wanted(base.scan(name, [base.version.folder]))
+            rows = join_with_nulls(older, changes, key, "left_anti").unionByName(rows)
+        return rows.drop(VERSION)
+
     def _newest_partitions(self, name: str, folders: Sequence[str]) -> list[str]:
         newest = {
             partition: f"{folder}/{partition}"
@@ -253,15 +311,3 @@ class Store:
             if "=" in partition
         }
         return list(newest.values())
-
-
-def _newest_rows(base: Snapshot, name: str, folders: Sequence[str]) -> DataFrame:
-    """Only the deltas are grouped. The base, usually far larger, is filtered against their keys."""
-    key = base.tables[name]["key"]
-    deltas = [folder for folder in folders if folder != base.version.folder]
-    changes = base.scan(name, deltas)
-    newest = last_per_key(changes, key, [VERSION]) if len(deltas) > 1 else changes
-    if len(deltas) == len(folders):
-        return newest
-    unchanged = join_with_nulls(base.scan(name, [base.version.folder]), changes, key, "left_anti")
-    return unchanged.unionByName(newest)

@@ -16,6 +16,13 @@ from flightmill.sources.tables import read_table
 from tests.odd_rows import copy_with_odd_rows
 
 
+def sample_folder(name: str) -> str:
+    """One of the data sets in the folder that ``TEST_DATA_DIR`` names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
@@ -39,7 +46,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 def data_dir(tmp_path_factory) -> str:
     """The smallest data set, with odd rows and crowded keys added to every table."""
     folder = str(tmp_path_factory.mktemp("tables"))
-    copy_with_odd_rows(f"{os.environ['TEST_DATA_DIR']}/sf0.001", folder)
+    copy_with_odd_rows(sample_folder("sf0.001"), folder)
     return folder
 
 
@@ -55,7 +62,13 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def training_dir() -> str:
     """A data set with enough training records to measure a model on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The largest data set, for models that need more examples still."""
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -66,6 +66,14 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def lose_executor_storage(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as if every executor had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def rows_of(frame: DataFrame) -> list[dict[str, Any]]:
     """All rows as plain dictionaries, with timestamps in UTC."""
     return _plain(frame.toArrow().to_pylist())

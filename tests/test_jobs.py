@@ -4,8 +4,11 @@ import bz2
 import json
 from datetime import date
 
+import pytest
+
 from flightmill.jobs import catalog, flights, listings, predictions, publishing, training
 from flightmill.ml.classifier import DelayClassifier
+from flightmill.operators import merges
 from flightmill.sources.store import Store
 from tests.support import at, plan_of, table, tuples_of
 
@@ -23,13 +26,58 @@ def test_a_lookup_by_date_reads_one_month(spark, tmp_path):
     assert flights.stored_flights(spark, f"{tmp_path}/store", "2024/03/01").count() == 1
 
 
-def test_the_flight_store_is_rewritten_only_when_its_files_changed(spark, tmp_path):
+@pytest.mark.parametrize("skip_unchanged, loads", [(False, 2), (True, 1)])
+def test_a_second_load_replaces_the_first_unless_skipped(spark, tmp_path, skip_unchanged, loads):
     source, store = f"{tmp_path}/in", Store(spark, tmp_path / "store")
     for files in (1, 2):
         flight_table(spark, {}, {}).write.mode("append").parquet(source)
         for _ in range(2):
-            assert flights.load_flights(spark, source, store.location).count() == 2 * files
-        assert len(store.versions()) == files
+            loaded = flights.load_flights(spark, source, store.location, skip_unchanged)
+        assert (loaded.count(), len(store.versions())) == (2 * files, loads * files)
+
+
+@pytest.mark.parametrize(
+    "load, line, stored",
+    [
+        (publishing.load_airline_profiles, {"carrier_code": "XA"}, ("XA", *[None] * 5)),
+        (publishing.load_airplane_images, {"images": ["a", None]}, (None, None, ["a", None])),
+    ],
+)
+def test_json_lines_loaded_twice_leave_the_same_rows(spark, tmp_path, load, line, stored):
+    (tmp_path / "lines.json").write_text(f"{json.dumps(line)}\n" * 2)
+    for _ in range(2):
+        assert tuples_of(load(spark, f"{tmp_path}/lines.json", tmp_path / "store")) == [stored] * 2
+
+
+def test_a_second_piece_of_a_delivery_is_refused_until_it_is_named(spark, tmp_path):
+    march = {"loaded_on": date(2024, 3, 1)}
+    first, second = (flight_table(spark, {"flight_num": number, **march}) for number in "12")
+    flights.merge_deliveries(first, tmp_path)
+    with pytest.raises(flights.ChangedDelivery, match="2024-03-01"):
+        flights.merge_deliveries(second, tmp_path)
+    for _ in range(2):
+        current = flights.merge_deliveries(second, tmp_path, part="second file")
+    assert tuples_of(current, "flight_num", "reports") == [("1", 1), ("2", 1)]
+
+
+def test_flights_without_a_new_report_are_not_grouped_again(spark):
+    """Grouping would fold the twins that stand in for the stored table."""
+    stored, new = (
+        merges.flight_reports(flight_table(spark, *[{"flight_num": each} for each in numbers]))
+        for numbers in ("1122", "23")
+    )
+    merged = tuples_of(merges.merge_reports(stored, new), "flight_num", "reports")
+    assert merged == [("1", 1), ("1", 1), ("2", 3), ("3", 1)]
+
+
+def test_a_late_put_leaves_the_index_as_it_is(spark, tmp_path):
+    index = catalog.build_airplane_index(table(spark, "airplanes", [{"airplane_id": 1}]), tmp_path)
+    for number, day, model, changes in [(1, "2024-12-21", "new", 1), (2, "2024-12-20", "old", 0)]:
+        put = {"update_id": number, "airplane_id": 1, "put_at": at(day), "model": model}
+        changed = catalog.update_airplane_index(table(spark, "airplane_updates", [put]), tmp_path)
+        assert changed.count() == changes
+    assert tuples_of(index.postings(), "token") == [("new",)]
+    assert tuples_of(index.documents(), "model") == [("new",)]
 
 
 def test_deliveries_merge_once_in_any_order(spark, tmp_path):
@@ -111,10 +159,23 @@ def test_a_compressed_export_is_typed_and_its_bad_lines_kept(spark, tmp_path):
     quarantine = Store(spark, tmp_path / "store").read("quarantine")
     assert tuples_of(features, "arr_delay") == [(5.0,), (5.0,)]
     assert tuples_of(quarantine) == [('{"ArrDel', "not_a_json_object")]
-    first, second = tuples_of(training.read_features(spark, str(export)), "record_id")
+    first, second = tuples_of(training.loaded_features(spark, tmp_path / "store"), "record_id")
     assert first != second
 
 
+def test_records_get_the_same_ids_under_any_file_layout(spark, tmp_path):
+    lines = [json.dumps({"ArrDelay": number % 7}) + "\n" for number in range(20)]
+    layouts = {"one": [lines], "three": [lines[:12:-1], lines[:3], lines[3:13]]}
+    for name, files in layouts.items():
+        (tmp_path / name).mkdir()
+        for number, content in enumerate(files):
+            (tmp_path / name / f"{number}.json").write_text("".join(content))
+        training.load_feature_lines(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}-store")
+    loaded = [training.loaded_features(spark, f"{tmp_path}/{name}-store") for name in layouts]
+    one, three = map(tuples_of, loaded)
+    assert one == three and len({record_id for record_id, *_ in one}) == 20
+
+
 def test_tasks_are_queued_once_and_days_replaced_one_by_one(spark, tmp_path, trained):
     distances = spark.sql("SELECT 'A' AS origin, 'B' AS dest, 500D AS distance")
     form = dict(origin="A", dest="B", flight_date="2025-01-06", carrier="", dep_delay="5")

@@ -49,7 +49,8 @@ def test_a_large_table_is_not_broadcast(rows, answers, without_broadcasts):
 
 
 def test_few_changes_leave_the_rows_unshuffled(rows, answers):
-    touched = joins.with_keys_of(rows, answers.checkpoint(), ["key"])
+    changed = joins.keys_of(answers.dropna(subset="key").checkpoint(), ["key"])
+    touched = joins.join_with_nulls(rows, changed, ["key"], "left_semi")
     assert touched.columns == rows.columns and touched.count() == 2400
     assert "BroadcastHashJoin LeftSemi" in plan_of(touched)
 

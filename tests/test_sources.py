@@ -9,8 +9,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from flightmill.sources import scratch, tables, topics
-from flightmill.sources.store import NothingStored, Store, Table
-from tests.support import at, request_json, table, tuples_of
+from flightmill.sources.store import ConcurrentWrite, NothingStored, Snapshot, Store, Table
+from tests.support import at, plan_of, request_json, table, tuples_of
 
 
 @pytest.fixture
@@ -57,6 +57,42 @@ def test_deltas_add_rows_or_replace_them_by_key(store, pairs):
         each.compact()
 
 
+def test_only_the_keys_that_are_looked_up_are_reconciled(store, pairs):
+    store.replace(rows=Table(pairs(("a", 1), ("b", 1), ("d", 1)), ["key"]))
+    store.append(rows=pairs(("a", 2), (None, 2))).append(rows=pairs(("c", 3), (None, 3)))
+    found = store.look_up("rows", pairs(("a", 0), ("b", 0), (None, 0), (None, 1)), ["key"])
+    assert tuples_of(found) == [(None, 3), ("a", 2), ("b", 1)]
+    tree = plan_of(found.select("*")).split("\n\n")[0]
+    assert "LeftSemi" in tree.rpartition("SortAggregate")[2]
+
+
+def test_a_fold_rewrites_only_the_deltas_since_the_last_one(store, pairs):
+    store.replace(keyed=Table(pairs(("base", 0)), ["key"]), plain=pairs(("base", 0)))
+    for keys in ("aab", "bc"):
+        for key in keys:
+            change = pairs((key, len(store.versions())))
+            store.append(keyed=change, plain=change)
+        store.fold_deltas().fold_deltas()
+    assert tuples_of(store.read("keyed")) == [("a", 2), ("b", 5), ("base", 0), ("c", 6)]
+    folders = tuples_of(store.history("plain").groupBy("_version").count())
+    assert [rows for _, rows in folders] == [1, 3, 2]
+
+
+def test_a_batch_published_during_a_compaction_survives(store, pairs, monkeypatch):
+    store.replace(rows=pairs(("a", 1))).append(rows=pairs(("b", 2)))
+    write = Snapshot.write
+
+    def interrupted(draft, **written):
+        monkeypatch.undo()
+        store.append("batch-1", rows=pairs(("c", 3)))
+        write(draft, **written)
+
+    monkeypatch.setattr(Snapshot, "write", interrupted)
+    with pytest.raises(ConcurrentWrite):
+        store.compact()
+    assert tuples_of(store.compact().read("rows")) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_a_delta_replaces_whole_partitions(store, pairs):
     store.create(rows=Table(pairs(), key=["value"], partition_by=["value"]))
     store.append(rows=pairs(("a", 1), ("b", 1), ("c", 2)))
@@ -107,8 +143,16 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert Path(scratch.scratch_folder(spark, "test")).parent == shared
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_working_tables_go_with_their_block(spark):
+    with scratch.working_tables(spark) as keep:
+        working = keep(spark.range(3).coalesce(1))
+        lasting, [file] = scratch.as_table(working), working.inputFiles()
+    assert lasting.count() == 3 and not Path(file.removeprefix("file:")).exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
