@@ -11,7 +11,7 @@ from flightmill.functions.conditions import first_reason
 from flightmill.functions.numbers import quotient
 from flightmill.functions.text import without_paging
 from flightmill.operators.joins import prefilter, salted_join
-from flightmill.operators.ranking import Order, explode_range, first_rows, running_totals
+from flightmill.operators.ranking import Order, explode_range, first_rows_each, running_totals
 from flightmill.sources.scratch import materialize
 
 # Rows on one page of flights and on one page of airplanes.
@@ -59,11 +59,6 @@ def filled_pages(requests: DataFrame, totals: DataFrame, listing: Sequence[str])
     return materialize(cut_back.where(F.col("start") < F.col("end")))
 
 
-def deepest_end(pages: DataFrame) -> int:
-    """How far down any of the :func:`filled_pages` reaches."""
-    return pages.agg(F.max("end")).first()[0] or 0
-
-
 def rows_on_pages(pages: DataFrame, ranked: DataFrame, listing: Sequence[str]) -> DataFrame:
     """Give each of the :func:`filled_pages` the ``ranked`` rows at its positions."""
     slots = explode_range(pages, "position", F.col("start"), F.col("end"))
@@ -87,7 +82,8 @@ def answer_route_day_pages(requests: DataFrame, flights: DataFrame) -> DataFrame
     """The page that each request asks for of the flights between two airports on one day."""
     listed = prefilter(flights.select(*ROUTE_DAY, *ROUTE_DAY_ORDER), requests, ROUTE_DAY)
     pages = filled_pages(_route_day_pages(requests), _route_day_totals(listed), ROUTE_DAY)
-    ranked = first_rows(listed, ROUTE_DAY, ROUTE_DAY_ORDER, deepest_end(pages))
+    depths = materialize(pages.groupBy(*ROUTE_DAY).agg(F.max("end").alias("depth")))
+    ranked = first_rows_each(listed, depths, ROUTE_DAY, ROUTE_DAY_ORDER)
     shown = rows_on_pages(pages, ranked, ROUTE_DAY)
     return shown.select("request_id", "position", "total", *ROUTE_DAY_ORDER)
 

@@ -7,12 +7,13 @@ are shuffled or spreads them over many tasks.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmill.functions.numbers import quotient
-from flightmill.operators.joins import join_with_nulls
+from flightmill.operators.joins import broadcast_if_small, join_with_nulls
 from flightmill.session import default_settings
 from flightmill.sources.scratch import materialize
 
@@ -139,6 +140,28 @@ def first_rows(
     return within_limit(numbered, F.col("position") + 1).select(*rows.columns, "position")
 
 
+def first_rows_each(
+    rows: DataFrame,
+    depths: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    group: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join rows to the stored ``depths`` by ``keys``, and keep each group's first ``depth`` rows.
+
+    The groups are the keys unless others are named. Spark trims in the map tasks only to a rank
+    that is the same for all groups, so the few deep groups take a pass of their own.
+    """
+    is_deep = F.col("depth") > SHALLOW_LIMIT
+    limits = dict(depths.groupBy(is_deep).agg(F.max("depth")).collect()) or {False: 0}
+
+    def ranked(deep: bool) -> DataFrame:
+        wanted = rows.join(broadcast_if_small(depths.where(is_deep == deep)), list(keys))
+        return first_rows(wanted, group or keys, order, limits[deep], "depth")
+
+    return reduce(DataFrame.unionByName, map(ranked, limits))
+
+
 def sort_bands(rows: DataFrame, columns: Sequence[str], bands: int) -> list[Column]:
     """For each column, a number below ``bands`` that never falls as it ascends, with nulls last.
 

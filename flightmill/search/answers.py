@@ -1,11 +1,11 @@
 """Totals and pages of hits for a whole log of searches at once.
 
 Searches are matched to cells of documents (see :mod:`flightmill.search.matching`), so a total is
-a sum of cell sizes. Within a cell the order of hits is the same for every search. A page that ends
-at position n can thus only show the first n documents of each cell, and only those are ranked.
+a sum of cell sizes. Within a cell the order of hits is the same for every search.
 
-The documents are read twice. The first pass counts each cell's members in a few *bands* of the
-sort order. The second takes just the bands that the cell's pages reach into.
+Each cell's members are counted in a few *bands* of the sort order. A search's hits then fall into
+*tiers*, by band and by score, whose sizes are known without reading a hit. Only the tiers that a
+page reaches into are ranked, and of each cell in them only as many members as that page needs.
 """
 
 from __future__ import annotations
@@ -13,26 +13,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmill.operators import paging
-from flightmill.operators.joins import broadcast_if_small, salted_join
-from flightmill.operators.ranking import first_rows, sort_bands
+from flightmill.operators.joins import salted_join
+from flightmill.operators.ranking import first_rows_each, sort_bands
 from flightmill.search import matching
 from flightmill.search.corpus import RELEVANCE, Corpus
-from flightmill.search.relevance import bm25, hit_order, token_weights
+from flightmill.search.relevance import SCORE_DECIMALS, bm25, hit_order, token_weights
 from flightmill.session import concurrently
 from flightmill.sources.scratch import materialize
 
 _BANDS = 6
+_TIER = ["search", "lead", "band"]
 
 
 def hit_totals(requests: DataFrame, documents: DataFrame, corpus: Corpus) -> DataFrame:
     """Each request's number of ``arguments``, ``total`` hits and ``pages``, and ``has_next``."""
-    asked, searches = _searches_of(requests, corpus)
-    cells = _cells(matching.cell_members(documents, searches, corpus))
-    matches = matching.matching_cells(searches, cells)
+    asked, searches, members = folded(requests, documents, corpus, scored=False)
+    matches = matching.matching_cells(searches, _cells(members))
     total = F.coalesce("total", F.lit(0))
     return salted_join(asked, _totals(matches), ["search"], "request_id", "left").select(
         "request_id",
@@ -59,92 +59,122 @@ def hit_pages(
     within_cell = [name for name in order if name != RELEVANCE]
     carried = list(dict.fromkeys([*within_cell, *shown]))
     score = {"score": bm25(F.col("weights"), F.col("held"))} if RELEVANCE in order else {}
-    weights = token_weights(documents, corpus) if score else None
-    read_searches = partial(_searches_of, requests, corpus, weights)
-    (asked, searches), band = concurrently(
-        requests.sparkSession, [read_searches, partial(_band, documents, corpus, within_cell)]
-    )
-
-    members = matching.cell_members(documents, searches, corpus).withColumn("band", band)
-    up_to_band = [F.count_if(F.col("band") <= last) for last in range(_BANDS - 1)]
-    cells = _cells(members, F.array(*up_to_band).alias("up_to_band"))
-    matches = materialize(
-        matching.matching_cells(searches, cells).withColumns(score).drop("weights", "held")
+    (asked, searches, members), (band, lead) = concurrently(
+        requests.sparkSession,
+        [
+            partial(folded, requests, documents, corpus, bool(score)),
+            partial(_band_and_lead, documents, corpus, order),
+        ],
     )
+    members = members.withColumn("band", band)
+    band_sizes = F.array(*[F.count_if(F.col("band") == number) for number in range(_BANDS)])
+    matches = matching.matching_cells(searches, _cells(members, band_sizes.alias("band_sizes")))
+    matches = matches.withColumns(score).withColumn("lead", lead).drop("weights", "held")
+    matches = materialize(matches)
 
     pages = paging.filled_pages(asked, _totals(matches), ["search"])
-    deepest = paging.deepest_end(pages)
-    needed = matches.join(pages.groupBy("search").agg(F.max("end").alias("depth")), "search")
-    heads = _heads(needed, members.select("cell", "band", *carried), within_cell, deepest)
-    candidates = heads.select("search", "depth", *score, *carried)
-    ranked = first_rows(candidates, ["search"], hit_order(order), deepest, own_limit="depth")
+    pieces = matches.select("*", F.posexplode("band_sizes").alias("band", "hits")).where("hits > 0")
+    tiers = materialize(_reached_tiers(pieces, pages))
+    heads = _heads(pieces.join(tiers, _TIER), members.select("cell", "band", *carried), within_cell)
+    ranked = first_rows_each(heads.select(*_TIER, *score, *carried), tiers, _TIER, hit_order(order))
+    ranked = ranked.withColumn("position", F.col("earlier") + F.col("position"))
     hits = paging.rows_on_pages(pages, ranked, ["search"])
     return hits.select("request_id", "position", "total", *score, *shown)
 
 
-def _searches_of(
-    requests: DataFrame, corpus: Corpus, weights: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The requests with their ``search``, ``shape`` and page, and the distinct searches."""
-    start = F.coalesce("page_start", F.lit(0)).cast("long")
-    asked = materialize(
-        requests.select(
-            "request_id",
-            matching.search_key(corpus).alias("search"),
-            matching.search_shape(corpus).alias("shape"),
-            start.alias("start"),
-            (start + corpus.page_size).alias("end"),
-        )
-    )
-    searches = asked.select("search", "shape").distinct()
-    return asked, materialize(searches if weights is None else _with_weights(searches, weights))
+def folded(
+    requests: DataFrame, documents: DataFrame, corpus: Corpus, scored: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The requests with their searches, the searches that may have hits, and the cells' members."""
+    spark, start = requests.sparkSession, F.coalesce("page_start", F.lit(0)).cast("long")
 
+    def stored(*tables: DataFrame) -> list[DataFrame]:
+        return concurrently(spark, [partial(materialize, rows) for rows in tables])
 
-def _with_weights(searches: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add the list of each search's token ``weights``, which is empty if none is known."""
-    fields = F.posexplode(matching.tokens_by_field("search")).alias("field", "tokens")
-    known = F.when(F.isnotnull("idf"), F.struct(*weights.columns))
-    return (
-        searches.select("*", fields)
-        .withColumn("token", F.explode("tokens"))
-        .where((F.col("token") != "") | (F.col("shape") == 0))
-        .join(weights, ["field", "token"], "left")
-        .groupBy(*searches.columns)
-        .agg(F.sort_array(F.collect_list(known)).alias("weights"))
+    asked = requests.select(
+        "request_id",
+        matching.search_key(corpus).alias("search"),
+        matching.search_shape(corpus).alias("shape"),
+        start.alias("start"),
+        (start + corpus.page_size).alias("end"),
+    )
+    asked, values = stored(asked, matching.field_values(documents, corpus))
+    searches = asked.select("search", "shape").distinct()
+    tokens = materialize(matching.asked_tokens(values, searches))
+    searches, spellings = stored(
+        _described(searches, token_weights(tokens, values), corpus),
+        matching.spellings(tokens, with_lengths=scored),
+    )
+    searches = searches if scored else searches.drop("weights")
+    return asked, searches, matching.cell_members(documents, spellings, searches, corpus)
+
+
+def _described(searches: DataFrame, weights: DataFrame, corpus: Corpus) -> DataFrame:
+    """Add ``anchor_fields`` and the scored tokens' ``weights``, if every argument has some hit."""
+    is_exact = F.col("field").isin([corpus.fields.index(name) for name in corpus.exact])
+    weight = F.when(~is_exact, F.struct("field", "token", "idf", "mean_length"))
+    fields = (
+        matching.search_tokens(searches)
+        .join(weights, ["field", "token"])
+        .groupBy("search", "shape", "field")
+        .agg(F.sum("documents").alias("documents"), F.collect_list(weight).alias("weights"))
     )
+    # A search without arguments has no field, but needs a row.
+    fields = fields.unionByName(searches.where("shape = 0"), allowMissingColumns=True)
+    sizes = F.collect_list(F.when(F.isnotnull("field"), F.struct("documents", "field")))
+    described = fields.groupBy("search", "shape").agg(
+        F.count("field").alias("fields"),
+        matching.rarest_fields(sizes).alias("anchor_fields"),
+        F.sort_array(F.flatten(F.collect_list("weights"))).alias("weights"),
+    )
+    return described.where(F.col("fields") == F.bit_count("shape")).drop("fields")
+
 
+def _band_and_lead(
+    documents: DataFrame, corpus: Corpus, order: Sequence[str]
+) -> tuple[Column, Column]:
+    """A member's band, and what a match is sorted by ahead of the bands: its score, or nothing.
 
-def _band(documents: DataFrame, corpus: Corpus, order: Sequence[str]) -> Column:
-    """A member's band by the first sort column, or by the second if its cell fixes the first."""
-    bands = sort_bands(documents, order[:2], _BANDS)
-    if order[0] not in corpus.exact:
-        return bands[0]
-    return F.when(matching.in_shape(corpus, order[0]), bands[-1]).otherwise(bands[0])
+    Bands follow the first sort column, or the second where the search fixes the first.
+    """
+    columns = [name for name in order if name != RELEVANCE][:2]
+    bands = sort_bands(documents, columns, _BANDS)
+    by_score, by_nothing = -F.round("score", SCORE_DECIMALS), F.lit(0.0)
+    ahead = [order[: order.index(name)] for name in columns]
+    leads = [by_score if RELEVANCE in keys else by_nothing for keys in ahead]
+    is_fixed = matching.in_shape(corpus, columns[0]) if columns[0] in corpus.exact else F.lit(False)
+    band, lead = (F.when(is_fixed, each[-1]).otherwise(each[0]) for each in (bands, leads))
+    return band, lead
 
 
 def _cells(members: DataFrame, *measures: Column) -> DataFrame:
     return members.groupBy("shape", "cell").agg(F.count("*").alias("size"), *measures)
 
 
-def _heads(matches: DataFrame, members: DataFrame, order: Sequence[str], deepest: int) -> DataFrame:
-    """Each match with the first ``depth`` members of its cell.
+def _reached_tiers(pieces: DataFrame, pages: DataFrame) -> DataFrame:
+    """The tiers that pages reach, each with the number of ``earlier`` hits and a ``depth``."""
+    so_far = F.sum("hits").over(Window.partitionBy("search").orderBy("lead", "band"))
+    return (
+        pieces.groupBy(*_TIER)
+        .agg(F.sum("hits").alias("hits"))
+        .withColumn("earlier", so_far - F.col("hits"))
+        .join(pages.select("search", "start", "end").distinct(), "search")
+        .where("start < earlier + hits AND earlier < end")
+        .groupBy(*_TIER, "earlier")
+        .agg(F.max(F.least("hits", F.col("end") - F.col("earlier"))).alias("depth"))
+    )
+
 
-    Cells are numbered, because their many members sort far faster by number than by key.
+def _heads(pieces: DataFrame, members: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each piece of a tier with the first ``depth`` members of its cell and band.
+
+    These are numbered, because their many members sort far faster by number than by key.
     """
-    cell_depth = F.col("cell_depth")
-    cells = materialize(
-        matches.groupBy("cell", "up_to_band")
-        .agg(F.max("depth").alias("cell_depth"))
-        .select(
-            "cell",
-            cell_depth,
-            F.size(F.filter("up_to_band", lambda rows: rows < cell_depth)).alias("last_band"),
-            F.monotonically_increasing_id().alias("cell_number"),
-        )
-    )
-    contenders = members.join(broadcast_if_small(cells), "cell").where("band <= last_band")
-    heads = first_rows(contenders, ["cell_number"], hit_order(order), deepest, "cell_depth")
-    return heads.join(matches, "cell").where("position < depth")
+    key = ["cell", "band"]
+    depths = pieces.groupBy(*key).agg(F.max("depth").alias("depth"))
+    depths = materialize(depths.withColumn("number", F.monotonically_increasing_id()))
+    heads = first_rows_each(members, depths, key, hit_order(order), group=["number"])
+    return heads.drop("depth").join(pieces, key).where("position < depth")
 
 
 def _totals(matches: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ Joining searches to their hits takes searches times documents, because each broa
 good share of the corpus. Both sides are therefore folded first:
 
 * Requests with the same tokens are one *search*.
-* A search looks only at the fields it fills in, its *shape*. Documents that agree in these fields
-  form a *cell*: they are hits together and get one score.
+* A search looks only at the fields it fills in, its *shape*, and there only at tokens that some
+  search asks for. Documents that agree in these form a *cell*: they are hits together and get one
+  score. So a million owners that have only "inc" in common with the searches are a few cells.
 
 Searches and cells have keys of one form: the tokens of each field joined by spaces, and the fields
 joined by bars, with nothing for a field outside the shape. The search ``|||ord|atl sfo|`` matches
-the cell ``|||ord|sfo|``.
+the cell ``|||ord|sfo|``. Where scores need a value's length, a dash stands for each other token.
 """
 
 from __future__ import annotations
@@ -19,15 +20,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.functions.conditions import all_of, computed_once
-from flightmill.functions.text import is_filled, plain_words, tokens
-from flightmill.operators.joins import broadcast_if_small, prefilter
+from flightmill.functions.conditions import all_of, computed_once, none_null
+from flightmill.functions.text import is_filled, tokens
+from flightmill.operators import joins
 from flightmill.search.corpus import Corpus
 
-# Stand-ins for a value and for an argument without tokens. They differ, so they never match.
-_EMPTY_VALUE, _EMPTY_ARGUMENT = "-", "?"
+# Stand-ins for a token that nobody asks for and for an argument without tokens. They never match.
+_UNASKED, _EMPTY_ARGUMENT = "-", "?"
 
-# A search meets a cell through a shared token in each of the first two fields of their shape.
+# A search meets a cell through a shared token in each of the search's two rarest fields.
 _ANCHORS = ("anchor_0", "anchor_1")
 _ALWAYS_KEPT = 0
 
@@ -37,7 +38,8 @@ def search_key(corpus: Corpus) -> Column:
 
     def spelled(argument: Column) -> Column:
         words = F.array_join(F.sort_array(F.array_distinct(tokens(argument))), " ")
-        return F.when(is_filled(argument), _or_else(words, _EMPTY_ARGUMENT)).otherwise("")
+        words = F.coalesce(F.nullif(words, F.lit("")), F.lit(_EMPTY_ARGUMENT))
+        return F.when(is_filled(argument), words).otherwise("")
 
     arguments = [_one_token(name) if name in corpus.exact else name for name in corpus.fields]
     return F.array_join(F.transform(F.array(*arguments), spelled), "|")
@@ -53,93 +55,151 @@ def in_shape(corpus: Corpus, field: str) -> Column:
     return F.bit_get("shape", F.lit(corpus.fields.index(field))) == 1
 
 
-def tokens_by_field(key: str) -> Column:
-    """The key of a search or cell as a list of tokens for each field number."""
-    return F.transform(F.split(key, r"\|"), lambda words: F.split(words, " "))
+def search_tokens(searches: DataFrame) -> DataFrame:
+    """Each search once for every ``field`` number and ``token``; '' for a field it leaves out."""
+    fields = searches.select("*", F.posexplode(_tokens_by_field("search")).alias("field", "tokens"))
+    return fields.withColumn("token", F.explode("tokens")).drop("tokens")
+
+
+def field_values(documents: DataFrame, corpus: Corpus) -> DataFrame:
+    """``field, value, tokens, count`` of each distinct value; only these are ever split."""
+    is_exact = F.col("field").isin([corpus.fields.index(name) for name in corpus.exact])
+    split = tokens(F.when(is_exact, _one_token("value")).otherwise(F.col("value")))
+    return (
+        documents.select(F.posexplode(F.array(*corpus.fields)).alias("field", "value"))
+        .groupBy("field", "value")
+        .count()
+        .withColumn("tokens", computed_once(split))
+        .where(F.size("tokens") > 0)
+    )
+
+
+def asked_tokens(values: DataFrame, searches: DataFrame) -> DataFrame:
+    """``field, value, count, length, token, frequency`` of each value's asked tokens."""
+    held = values.withColumn("length", F.size("tokens")).withColumn("token", F.explode("tokens"))
+    return (
+        held.drop("tokens")
+        .join(search_tokens(searches).where("token != ''"), ["field", "token"], "left_semi")
+        .groupBy("field", "value", "count", "length", "token")
+        .agg(F.count("*").cast("int").alias("frequency"))
+    )
+
+
+def spellings(asked: DataFrame, with_lengths: bool) -> DataFrame:
+    """``field, value, words, only_token``: how each value with asked tokens shows in a cell."""
+    runs = F.sort_array(F.collect_list(F.array_join(F.array_repeat("token", "frequency"), " ")))
+    others = (F.col("length") - F.sum("frequency")).cast("int") if with_lengths else 0
+    words = F.concat_ws(" ", runs, F.array_repeat(F.lit(_UNASKED), others)).alias("words")
+    only_token = F.when(F.count("*") == 1, F.hash(F.min("token"))).alias("only_token")
+    return asked.groupBy("field", "value", "length").agg(words, only_token).drop("length")
 
 
-def cell_members(documents: DataFrame, searches: DataFrame, corpus: Corpus) -> DataFrame:
-    """Each document once per ``shape`` of ``searches(search, shape)``, with its ``cell`` there.
+def rarest_fields(documents_by_field: Column) -> Column:
+    """The anchor fields of a search, from a list of ``(documents, field)`` for its fields."""
+    return F.sort_array(F.slice(F.sort_array(documents_by_field), 1, len(_ANCHORS))["field"])
 
-    Copies that no search can match are mostly dropped before any shuffle, by their probe. The
-    shapes are collected; n fields allow at most 2^n.
+
+def cell_members(
+    documents: DataFrame, spelled: DataFrame, searches: DataFrame, corpus: Corpus
+) -> DataFrame:
+    """Each document once per ``shape`` in which it may be a hit, with its ``cell`` there.
+
+    A document is no member where a field has no asked token, and mostly none where its probe shows
+    that no search combines its tokens. The shapes are collected; n fields allow at most 2^n.
     """
     shapes = sorted(row.shape for row in searches.select("shape").distinct().collect()) or [0]
-    words = {f"_words_{name}": _words(corpus, name) for name in corpus.fields}
-    hashes = {f"{name}_hash": F.when(~F.col(name).contains(" "), F.hash(name)) for name in words}
-    probes = F.array(*[_document_probe(shape, list(hashes)) for shape in shapes])
+    numbers = range(len(corpus.fields))
+    probes = F.array(*[_document_probe(shape, numbers) for shape in shapes])
     copies = (
-        documents.withColumns(words)
-        .withColumns(hashes)
+        _with_spellings(documents, spelled, corpus)
         .select("*", F.posexplode(probes).alias("_copy", "_probe"))
+        .where(F.isnotnull("_probe"))
         .withColumn("shape", F.get(F.lit(shapes), "_copy"))
     )
     parts = [
-        F.when(in_shape(corpus, field), F.col(name)).otherwise("")
-        for field, name in zip(corpus.fields, words)
+        F.when(in_shape(corpus, field), F.col(f"_words_{number}")).otherwise("")
+        for number, field in enumerate(corpus.fields)
     ]
-    likely = prefilter(copies, _search_probes(searches), ["_probe"])
+    likely = joins.prefilter(copies, _search_probes(searches), ["_probe"])
     return likely.select(*documents.columns, "shape", F.concat_ws("|", *parts).alias("cell"))
 
 
+def meetings(searches: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each of ``searches(search, shape, anchor_fields)`` with the cells that share its anchors.
+
+    A hot anchor never gathers in one task: either the searches are broadcast, or the cells are
+    salted. The combinations of shape and anchor fields are broadcast; the fields bound them.
+    """
+    ways = F.broadcast(searches.select("shape", "anchor_fields").distinct())
+    offered = _anchored(cells.join(ways, "shape"), "cell", "held")
+    wanted, keys = _anchored(searches, "search", "terms"), ["shape", "anchor_fields", *_ANCHORS]
+    if joins.fits_broadcast(wanted):
+        return offered.join(F.broadcast(wanted), keys)
+    return joins.salted_join(offered, wanted, keys, "cell")
+
+
 def matching_cells(searches: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each row of ``searches(search, shape)`` with each of ``cells(cell, shape)`` it matches.
+    """The :func:`meetings` in which every field matches; ``held`` has the cell's tokens by field.
 
-    ``held`` has the cell's tokens by field. A pair that shares several anchors meets several times,
-    and only the meeting through the least of them counts.
+    A pair that shares several anchors meets several times, and only the least of them counts.
     """
-    wanted = broadcast_if_small(_anchored(searches, "search", "terms"))
-    pairs = _anchored(cells, "cell", "held").join(wanted, ["shape", *_ANCHORS])
     least_shared = F.zip_with("terms", "held", lambda a, b: F.array_min(F.array_intersect(a, b)))
     shared = F.col("_least_shared")
     is_first_meeting = all_of(
-        F.col(anchor) == F.coalesce(F.get(F.array_remove(shared, ""), place), F.lit(""))
+        F.col(anchor) == F.coalesce(F.get(shared, F.get("anchor_fields", place)), F.lit(""))
         for place, anchor in enumerate(_ANCHORS)
     )
     return (
-        pairs.withColumn("_least_shared", computed_once(least_shared))
+        meetings(searches, cells)
+        .withColumn("_least_shared", computed_once(least_shared))
         .where(F.forall(shared, F.isnotnull) & is_first_meeting)
-        .drop("terms", "_least_shared", *_ANCHORS)
+        .drop("terms", "_least_shared", "anchor_fields", *_ANCHORS)
     )
 
 
-def _document_probe(shape: int, hashes: Sequence[str]) -> Column:
-    """A hash of the shape and a document's anchors in it, if each of those fields is one token.
+def _with_spellings(documents: DataFrame, spelled: DataFrame, corpus: Corpus) -> DataFrame:
+    """Look each field's value up; only a field with too many spellings is joined by shuffle."""
+    all_fit = joins.fits_broadcast(spelled)
+    for number, field in enumerate(corpus.fields):
+        own = spelled.where(F.col("field") == number).drop("field")
+        own = own.toDF(field, f"_words_{number}", f"_only_{number}")
+        own = F.broadcast(own) if all_fit else joins.broadcast_if_small(own)
+        documents = documents.join(own, field, "left")
+    return documents
 
-    ``hashes`` names a column for each field: the hash of its token, or null if it has several.
-    """
-    given = [F.col(name) for number, name in enumerate(hashes) if shape >> number & 1]
-    anchors = (given + [F.hash(F.lit(""))] * len(_ANCHORS))[: len(_ANCHORS)]
-    is_single = all_of(anchor.isNotNull() for anchor in anchors)
-    return F.when(is_single, F.xxhash64(F.lit(shape), *anchors)).otherwise(_ALWAYS_KEPT)
+
+def _document_probe(shape: int, numbers: Sequence[int]) -> Column:
+    """A hash of the shape and its first two fields' only asked tokens; null if it is no member."""
+    given = [number for number in numbers if shape >> number & 1]
+    hashes = [F.col(f"_only_{number}") for number in given] + [F.hash(F.lit(""))] * len(_ANCHORS)
+    hashes = hashes[: len(_ANCHORS)]
+    is_single = all_of(each.isNotNull() for each in hashes)
+    probe = F.when(is_single, F.xxhash64(F.lit(shape), *hashes)).otherwise(_ALWAYS_KEPT)
+    return F.when(none_null(*[f"_words_{number}" for number in given]), probe)
 
 
 def _search_probes(searches: DataFrame) -> DataFrame:
     """The probes of all documents that some search may match."""
+    given = F.transform(F.split("search", r"\|"), lambda words, number: F.when(words != "", number))
+    by_first_fields = searches.withColumn("anchor_fields", F.array_compact(given))
     probe = F.xxhash64("shape", *map(F.hash, _ANCHORS))
     probes = F.explode(F.array(probe, F.lit(_ALWAYS_KEPT))).alias("_probe")
-    return _anchored(searches, "search", "terms").select(probes)
-
+    return _anchored(by_first_fields, "search", "terms").select(probes)
 
-def _words(corpus: Corpus, field: str) -> Column:
-    words = _one_token(field) if field in corpus.exact else plain_words(F.col(field))
-    return _or_else(words, _EMPTY_VALUE)
 
-
-def _one_token(field: str) -> Column:
+def _one_token(column: str) -> Column:
     """An exact field's value in hexadecimal, which makes one token of it whatever it holds."""
-    return F.lower(F.hex(field))
+    return F.lower(F.hex(column))
 
 
-def _or_else(words: Column, stand_in: str) -> Column:
-    return F.coalesce(F.nullif(words, F.lit("")), F.lit(stand_in))
+def _tokens_by_field(key: str) -> Column:
+    return F.transform(F.split(key, r"\|"), lambda words: F.split(words, " "))
 
 
 def _anchored(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the key's tokens by field as ``name``, and repeat each row for each pair of anchors."""
-    rows = rows.withColumn(name, computed_once(tokens_by_field(key)))
-    given = F.array_remove(name, F.lit([""]))
+    rows = rows.withColumn(name, computed_once(_tokens_by_field(key)))
     for place, anchor in enumerate(_ANCHORS):
-        choices = F.coalesce(F.get(given, place), F.lit([""]))
-        rows = rows.withColumn(anchor, F.explode(F.array_distinct(choices)))
+        choices = F.coalesce(F.get(name, F.get("anchor_fields", place)), F.lit([""]))
+        rows = rows.withColumn(anchor, F.explode(F.array_except(choices, F.lit([_UNASKED]))))
     return rows

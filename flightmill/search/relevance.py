@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.functions.conditions import computed_once
-from flightmill.functions.text import tokens
-from flightmill.search.corpus import RELEVANCE, Corpus
+from flightmill.search.corpus import RELEVANCE
 
 K1 = 1.2
 B = 0.75
@@ -24,27 +22,15 @@ def hit_order(order: Sequence[str]) -> list[Column]:
     return [by_score if name == RELEVANCE else F.asc_nulls_last(name) for name in order]
 
 
-def token_weights(documents: DataFrame, corpus: Corpus) -> DataFrame:
-    """The :func:`weights_of` all scored tokens, with each ``field`` given by its number.
+def token_weights(tokens: DataFrame, values: DataFrame) -> DataFrame:
+    """The :func:`weights_of` some ``tokens(field, token, count)``, one row for each value of each.
 
-    Documents are counted by value first, so only distinct values are split into tokens.
+    ``values(field, tokens, count)`` describes the whole corpus.
     """
-    scored = [F.lit(None) if name in corpus.exact else F.col(name) for name in corpus.fields]
-    values = (
-        documents.select(F.posexplode(F.array(*scored)).alias("field", "value"))
-        .groupBy("field", "value")
-        .count()
-        .select("field", computed_once(tokens(F.col("value"))).alias("tokens"), "count")
-        .where(F.size("tokens") > 0)
-    )
     fields = values.groupBy("field").agg(
         F.sum("count").alias("filled"), F.sum(F.col("count") * F.size("tokens")).alias("length")
     )
-    vocabulary = (
-        values.select("field", F.explode(F.array_distinct("tokens")).alias("token"), "count")
-        .groupBy("field", "token")
-        .agg(F.sum("count").alias("documents"))
-    )
+    vocabulary = tokens.groupBy("field", "token").agg(F.sum("count").alias("documents"))
     return weights_of(vocabulary, fields)
 
 
@@ -55,9 +41,9 @@ def weights_of(vocabulary: DataFrame, fields: DataFrame) -> DataFrame:
     the ``length`` of all their values in tokens.
     """
     odds = (F.col("filled") - F.col("documents") + 0.5) / (F.col("documents") + 0.5)
-    mean_length = F.try_divide("length", "filled")
+    mean_length = F.try_divide("length", "filled").alias("mean_length")
     return vocabulary.join(F.broadcast(fields), "field").select(
-        "field", "token", F.log1p(odds).alias("idf"), mean_length.alias("mean_length")
+        "field", "token", "documents", F.log1p(odds).alias("idf"), mean_length
     )
 
 

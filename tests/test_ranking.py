@@ -105,3 +105,12 @@ def test_long_and_empty_ranges(spark):
     spans = spark.createDataFrame([(5, 25_005), (3, 3), (4, 1)], "low long, high long")
     numbers = ranking.explode_range(spans, "number", F.col("low"), F.col("high"))
     assert tuples_of(numbers, "number") == [(number,) for number in range(5, 25_005)]
+
+
+def test_one_deep_group_leaves_the_others_their_shallow_trim(spark):
+    rows = spark.range(6000).selectExpr("id % 3 AS group", "id")
+    depths = spark.createDataFrame([(0, 1500), (1, 15)], "group long, depth long")
+    found = ranking.first_rows_each(rows, depths, ["group"], ["id"])
+    expected = [(0, at, 3 * at) for at in range(1500)] + [(1, at, 3 * at + 1) for at in range(15)]
+    assert tuples_of(found, "group", "position", "id") == expected
+    assert "row_number(), 15, Partial" in plan_of(found)

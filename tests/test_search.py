@@ -4,9 +4,10 @@ import math
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from flightmill.search import corpus
-from flightmill.search.answers import hit_pages
+from flightmill.search import corpus, matching
+from flightmill.search.answers import folded, hit_pages
 from flightmill.search.index import SearchIndex, postings_of
 from tests.support import assert_same_rows, plan_of, rows_of, table, tuples_of
 
@@ -61,6 +62,33 @@ def test_deep_and_shallow_pages_are_served_together(spark):
     ]
 
 
+def meetings(spark, asked: list[dict]):
+    """Where these searches meet the cells of 600 distinct owners that all have 'inc'."""
+    owners = [{"owner_name": f"O{number} INC", "model": f"M{number}"} for number in range(600)]
+    owners = [{**owner, "engine_model": "E", "owner_state": owner["model"]} for owner in owners]
+    tables = table(spark, "page_requests", asked), table(spark, "airplanes", owners)
+    _, searches, members = folded(*tables, corpus.AIRPLANES, scored=True)
+    assert "regexp" not in plan_of(members).lower()
+    return matching.meetings(searches, members.select("shape", "cell").distinct())
+
+
+def test_owners_that_share_only_a_common_word_with_the_searches_are_one_cell(spark):
+    asked = [{"owner_name": f"unknown{number} inc"} for number in range(200)]
+    assert tuples_of(meetings(spark, asked), "cell") == [("||inc -||||||",)] * 200
+
+
+def test_a_search_is_anchored_on_its_rarest_field(spark):
+    common = {"owner_name": "inc", "engine_model": "e"}
+    asked = [{**common, "owner_state": f"m{number}"} for number in range(200)]
+    assert meetings(spark, asked).count() == 200
+
+
+def test_a_hot_anchor_is_spread_over_the_tasks(spark, without_broadcasts):
+    met = meetings(spark, [{"owner_name": f"o{number} inc"} for number in range(100)])
+    loads = [rows for _, rows in tuples_of(met.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 100 * 102 and max(loads) < 0.5 * sum(loads)
+
+
 @pytest.mark.parametrize(
     "arguments, found",
     [
@@ -83,7 +111,7 @@ def test_a_very_long_value_is_indexed_whole(spark):
 
 
 def test_tokens_reach_the_scan_of_the_postings(index):
-    assert "In(token_hash" in plan_of(index.find(owner_name="sky bank"))
+    assert "In(token_hash" in plan_of(index.scores({"owner_name": ["sky", "bank"]}))
 
 
 def test_an_unknown_field_is_refused(index):
