@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmill.commands import options
 from flightmill.jobs import flights as flight_jobs
-from flightmill.operators import lookups, paging
+from flightmill.operators import lookups, paging, replies
 from flightmill.plans.named import named_queries
 from flightmill.search import corpus
 from flightmill.search.index import SearchIndex
@@ -59,8 +59,10 @@ def route_day(
 
 
 def poll(spark: SparkSession, *, store: str, request: str) -> DataFrame:
-    """Tell whether the scoring stream has answered the request with this UUID, and how."""
-    return lookups.poll_now(Store(spark, store).read("responses"), request)
+    """Reply to a poll for the request with this UUID: WAIT, or OK with the stored response."""
+    stored = lookups.find(Store(spark, store).read("responses"), {"request_uuid": request})
+    asked = spark.createDataFrame([(request,)], "request_uuid string")
+    return replies.current_replies(asked, stored).select("reply")
 
 
 def responses(spark: SparkSession, *, store: str, day: str) -> DataFrame:

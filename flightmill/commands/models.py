@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from flightmill.commands import options
 from flightmill.jobs import predictions, training
 from flightmill.ml.classifier import DelayClassifier
 from flightmill.ml.regressors import LinearDelayModel
+from flightmill.operators import replies
 from flightmill.operators.lookups import find
 from flightmill.sources.store import Store
 from flightmill.sources.tables import read_checked
@@ -20,27 +22,52 @@ def _forms(spark: SparkSession, path: str, endpoint: str) -> DataFrame:
     return find(read_checked(spark, path, "prediction_forms"), {"endpoint": endpoint})
 
 
+def _records(spark: SparkSession, path: str, format: str, models: str) -> DataFrame:
+    def from_export() -> DataFrame:
+        training.load_feature_lines(spark, path, f"{models}/export")
+        return training.loaded_features(spark, f"{models}/export")
+
+    readers = {
+        "parquet": partial(read_checked, spark, path, "delay_features"),
+        "store": partial(training.loaded_features, spark, path),
+        "json": from_export,
+    }
+    return options.chosen(format, readers)()
+
+
 def load_features(spark: SparkSession, *, lines: str, store: str) -> None:
     """Type a JSON-lines training export, plain or compressed, and quarantine its bad lines."""
     training.load_feature_lines(spark, lines, store)
 
 
-def train_classifier(spark: SparkSession, *, features: str, models: str) -> None:
+def train_models(spark: SparkSession, *, features: str, models: str) -> DataFrame:
+    """Train both delay models from the store of load-features, and account for each of its rows."""
+    return training.train_from_export(spark, features, models)
+
+
+def train_classifier(
+    spark: SparkSession, *, features: str, models: str, format: str = "parquet"
+) -> None:
     """Train, store and evaluate the delay classifier.
 
-    --features is Parquet if its name ends in .parquet, and else a JSON-lines export.
+    The --format of the features is parquet, store for what load-features wrote, or json for an
+    export, which is first loaded into MODELS/export with a quarantine for its bad lines.
     """
-    training.train_classifier(training.read_features(spark, features), models)
+    training.train_classifier(_records(spark, features, format, models), models)
 
 
-def tune_classifier(spark: SparkSession, *, features: str, models: str) -> DataFrame:
+def tune_classifier(
+    spark: SparkSession, *, features: str, models: str, format: str = "parquet"
+) -> DataFrame:
     """Choose the forest's depth by cross-validation, and store the best classifier."""
-    return training.tune_classifier(training.read_features(spark, features), models)
+    return training.tune_classifier(_records(spark, features, format, models), models)
 
 
-def evaluate_classifier(spark: SparkSession, *, features: str, models: str) -> DataFrame:
+def evaluate_classifier(
+    spark: SparkSession, *, features: str, models: str, format: str = "parquet"
+) -> DataFrame:
     """Show the stored classifier's confusion matrix on these records."""
-    return training.evaluate_classifier(training.read_features(spark, features), models)
+    return training.evaluate_classifier(_records(spark, features, format, models), models)
 
 
 def import_classifier(spark: SparkSession, *, stages: str, models: str) -> None:
@@ -49,16 +76,23 @@ def import_classifier(spark: SparkSession, *, stages: str, models: str) -> None:
 
 
 def train_regressor(
-    spark: SparkSession, *, features: str, models: str, kind: str = "linear"
+    spark: SparkSession,
+    *,
+    features: str,
+    models: str,
+    format: str = "parquet",
+    kind: str = "linear",
 ) -> None:
     """Train, store and evaluate a linear or boosted model of the minutes of delay."""
     options.chosen(kind, training.REGRESSORS)
-    training.train_regressor(training.read_features(spark, features), models, kind)
+    training.train_regressor(_records(spark, features, format, models), models, kind)
 
 
-def train_form_regressor(spark: SparkSession, *, features: str, models: str) -> None:
+def train_form_regressor(
+    spark: SparkSession, *, features: str, models: str, format: str = "parquet"
+) -> None:
     """Store a linear model that needs only what a prediction form supplies."""
-    training.train_form_regressor(training.read_features(spark, features), models)
+    training.train_form_regressor(_records(spark, features, format, models), models)
 
 
 def regress_forms(
@@ -86,10 +120,11 @@ def score_tasks(
 
 def submit_requests(
     spark: SparkSession, *, forms: str, distances: str, topic: str, quarantine: str
-) -> None:
-    """Publish the forms posted to the real-time endpoint as prediction requests.
+) -> DataFrame:
+    """Publish the real-time forms as prediction requests, and show each one's reply and id.
 
     --topic is a folder or kafka://BROKERS/NAME.
     """
     posted, lookup = _forms(spark, forms, "realtime"), options.distances(spark, distances)
-    predictions.submit_requests(posted, lookup, open_topic(spark, topic), quarantine)
+    requests = predictions.submit_requests(posted, lookup, open_topic(spark, topic), quarantine)
+    return replies.submit_replies(requests)

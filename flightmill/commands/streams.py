@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from flightmill.commands import options
 from flightmill.sources.tables import stream_files
 from flightmill.sources.topics import open_topic
-from flightmill.streaming import collections, intake, monitors, scoring
+from flightmill.streaming import collections, following, intake, monitors, scoring
 from flightmill.streaming.runner import StreamOptions
 
 _TOPIC_STREAMS = {
@@ -57,6 +57,14 @@ def watch_status(
     monitors.track_status(messages, answers, store, StreamOptions(drain=drain)).awaitTermination()
 
 
+def watch_scorer(
+    spark: SparkSession, *, topic: str, responses: str, store: str, drain: bool = False
+) -> None:
+    """Keep the status of each request current from a topic and the store of classify-stream."""
+    messages, pace = open_topic(spark, topic).stream(), StreamOptions(drain=drain)
+    following.follow_scorer(messages, responses, store, pace).awaitTermination()
+
+
 def watch_forms(
     spark: SparkSession, *, forms: str, distances: str, store: str, drain: bool = False
 ) -> None:

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from flightmill.functions.conditions import all_of
 from flightmill.functions.dates import leading_date, utc_day
 from flightmill.functions.delays import delay_label
-from flightmill.functions.json_text import json_text
-from flightmill.functions.numbers import finite
 from flightmill.operators.joins import prefilter, salted_join
 
 FLIGHT_ARGUMENTS = ("carrier", "flight_date", "flight_num")
@@ -77,23 +75,6 @@ def answer_polls(polls: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def poll_now(responses: DataFrame, request_uuid: str) -> DataFrame:
-    """The answer to a single poll, made at this moment."""
-    poll = responses.sparkSession.range(1).select(
-        F.col("id").alias("request_id"),
-        F.lit(request_uuid).alias("request_uuid"),
-        F.current_timestamp().alias("requested_at"),
-    )
-    return answer_polls(poll, find(responses, {"request_uuid": request_uuid})).drop("request_id")
-
-
-def poll_replies(answers: DataFrame) -> DataFrame:
-    """The rows of :func:`answer_polls` as the JSON ``reply`` that a polling page receives."""
-    prediction = finite("prediction").alias("prediction")
-    reply = F.struct("status", F.col("request_uuid").alias("id"), prediction, "label")
-    return answers.select("request_id", json_text(reply).alias("reply"))
-
-
 def responses_of_days(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The responses stored on each day that a request names, with the day's number of visits.
 

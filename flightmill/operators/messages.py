@@ -72,6 +72,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def named_requests(messages: DataFrame) -> DataFrame:
+    """The ``request_uuid`` of each message, valid or not, that is a JSON object naming one."""
+
+    def columns_of(json: JsonObject) -> dict[str, Column]:
+        return {"request_uuid": F.when(json.is_whole, json.string("UUID"))}
+
+    named = messages.select(read_json_object(F.col("payload"), {"UUID": schemas.TEXT}, columns_of))
+    return named.where(F.isnotnull("request_uuid"))
+
+
 def valid_requests(parsed: DataFrame) -> DataFrame:
     """The typed rows of the valid messages, redeliveries included."""
     return parsed.where("valid").select("message_id", "received_at", *REQUEST_COLUMNS)

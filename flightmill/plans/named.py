@@ -8,7 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmill.plans import models, predictions, reports, streams, upkeep, visits
+from flightmill.plans import models, predictions, reports, upkeep, visits
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -25,4 +25,4 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable]:
 
 def named_queries() -> dict[str, Query]:
     """Every query of the plan modules, by its name."""
-    return public_functions(reports, visits, upkeep, models, predictions, streams)
+    return public_functions(reports, visits, upkeep, models, predictions)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flightmill.jobs import predictions, training
 from flightmill.ml.classifier import DelayClassifier
 from flightmill.ml.regressors import LinearDelayModel
+from flightmill.operators import replies
 from flightmill.operators.forms import REQUEST_MONDAY, answer_forms, enrich_forms, refused_forms
 from flightmill.operators.lookups import find
 from flightmill.plans.inputs import distance_lookup, stored_classifier, training_records
@@ -19,7 +22,7 @@ from flightmill.sources.store import Store
 from flightmill.sources.tables import read_table, spread
 from flightmill.sources.topics import FolderTopic
 from flightmill.streaming.runner import StreamOptions
-from flightmill.streaming.scoring import classify_requests
+from flightmill.streaming.scoring import classify_requests, response_store
 
 
 def _forms_and_distances(
@@ -47,19 +50,47 @@ def submit_realtime_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.join(published, "request_uuid").select(*requests.columns, "payload")
 
 
+def _submitted(
+    forms: DataFrame, distances: DataFrame, data_dir: str
+) -> tuple[DataFrame, Callable[[], StreamingQuery], Store]:
+    """Publish real-time forms. Returns their requests, a start for the scorer, and its store."""
+    spark = forms.sparkSession
+    folder = scratch_folder(spark, "realtime")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    submit = partial(predictions.submit_requests, forms, distances, topic, f"{folder}/refused")
+    models, requests = concurrently(spark, [partial(stored_classifier, spark, data_dir), submit])
+    served, pace = response_store(spark, f"{folder}/served"), StreamOptions(drain=True)
+    score = partial(classify_requests, topic.stream(), models, served.location, pace)
+    return requests, score, served
+
+
 def realtime_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each real-time form through topic, scoring stream and store to its answer."""
-    folder = scratch_folder(spark, "realtime")
-    topic, served = FolderTopic(spark, f"{folder}/topic"), Store(spark, f"{folder}/served")
     forms, distances = _forms_and_distances(spark, data_dir, "realtime")
-    submit = partial(predictions.submit_requests, forms, distances, topic, f"{folder}/refused")
-    models, _ = concurrently(spark, [partial(stored_classifier, spark, data_dir), submit])
-    scoring = classify_requests(topic.stream(), models, served.location, StreamOptions(drain=True))
-    scoring.awaitTermination()
+    _, score, served = _submitted(forms, distances, data_dir)
+    score().awaitTermination()
     enriched = enrich_forms(forms, distances, monday=REQUEST_MONDAY)
     return answer_forms(enriched, served.read("responses"))
 
 
+def realtime_form_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the replies to each accepted form: on posting, and to polls before and after scoring."""
+    forms, distances = _forms_and_distances(spark, data_dir, "realtime")
+    requests, score, served = _submitted(forms, distances, data_dir)
+    posted = replies.submit_replies(requests).withColumnRenamed("reply", "submit_reply")
+    early = replies.current_replies(posted, served.read("responses"))
+    early = early.select(*posted.columns, F.col("reply").alias("first_reply"))
+    score().awaitTermination()
+    return replies.current_replies(early, served.read("responses")).select(
+        *early.columns,
+        F.col("reply").alias("last_reply"),
+        "status",
+        F.col("response.Route").alias("route"),
+        F.col("response.DepDelay").alias("dep_delay"),
+        "response.prediction",
+    )
+
+
 def queue_batch_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue each acceptable batch form as a task of the day it was posted."""
     forms, distances = _forms_and_distances(spark, data_dir, "batch")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.jobs import listings
-from flightmill.operators import lookups, paging
+from flightmill.operators import lookups, paging, replies
 from flightmill.search import corpus
 from flightmill.search.answers import hit_pages, hit_totals
 from flightmill.session import concurrently
@@ -47,7 +47,7 @@ def poll_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the answer to each poll as the JSON document that the visitor's page reads."""
-    return lookups.poll_replies(poll_request_status(spark, data_dir))
+    return replies.logged_poll_replies(poll_request_status(spark, data_dir))
 
 
 def responses_of_day(spark: SparkSession, data_dir: str) -> DataFrame:

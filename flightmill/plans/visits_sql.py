@@ -29,8 +29,10 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY stored_at, predictio
 """
 
 POLL_REPLIES_SQL = f"""
-SELECT request_id, json_object('status', status, 'id', request_uuid,
-    'prediction', {finite("prediction")}, 'label', label)::VARCHAR AS reply
+SELECT request_id, if(status = 'WAIT', json_object('status', status, 'id', request_uuid),
+    json_object('status', status, 'id', request_uuid, 'prediction',
+        json_object('UUID', request_uuid, 'prediction', {finite("prediction")}, 'label', label))
+    )::VARCHAR AS reply
 FROM ({POLL_REQUEST_STATUS_SQL})
 """
 

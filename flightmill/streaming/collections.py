@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmill.operators.fleets import fleet_roster
-from flightmill.operators.joins import with_keys_of
 from flightmill.operators.manufacturers import manufacturer_totals, with_share
 from flightmill.operators.merges import airplane_revisions, current_airplanes
 from flightmill.operators.traffic import route_totals
 from flightmill.sources.schemas import ROUTE
+from flightmill.sources.scratch import materialize
 from flightmill.sources.store import Store, Table
 from flightmill.streaming.runner import StreamOptions, keep_table, start_stream
 from flightmill.streaming.sums import adjusted_sums
@@ -49,14 +49,10 @@ def track_catalog(
 
     def tables_of(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         latest = current_airplanes(airplane_revisions(batch))
-        before = with_keys_of(store.read("airplanes"), batch, ["airplane_id"])
+        before = materialize(store.look_up("airplanes", batch, ["airplane_id"]))
         after = current_airplanes(before.unionByName(latest))
-        totals = adjusted_sums(
-            store.read("manufacturer_totals"),
-            manufacturer_totals(after),
-            manufacturer_totals(before),
-            ["manufacturer"],
-        )
+        changes = manufacturer_totals(after), manufacturer_totals(before)
+        totals = adjusted_sums(store, "manufacturer_totals", *changes, ["manufacturer"])
         return {"airplanes": after, "manufacturer_totals": totals}
 
     return start_stream(puts, store, tables_of, options)

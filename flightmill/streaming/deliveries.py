@@ -1,35 +1,68 @@
-"""Telling the first delivery of a request from its redeliveries, as the topic flows."""
+"""Telling a request from its redeliveries, as the topic flows.
+
+A request is what its lowest message id says, however late that comes. Spark's state keeps just
+four numbers for each UUID. The deliveries themselves pass by the state, and each batch holds them
+against those numbers.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmill.functions.json_text import json_text
+from flightmill.sources.store import Store
+
+_SEEN = "seen"
+
+
+def with_history(deliveries: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The stream's own rows, and in each batch one more row for every request that it touches.
+
+    That row has only ``request_uuid`` and what has been ``seen`` of it so far: how many deliveries,
+    their lowest id, and whether their ``values`` vary.
+    """
+    digest = F.xxhash64(json_text(F.struct(*values)))
+    seen = F.struct(
+        F.count("*").alias("deliveries"),
+        F.min("message_id").alias("lowest_id"),
+        (F.min("digest") != F.max("digest")).alias("varies"),
+    )
+    known = deliveries.where(F.isnotnull("request_uuid")).withColumn("digest", digest)
+    history = known.groupBy("request_uuid").agg(seen.alias(_SEEN))
+    return deliveries.unionByName(history, allowMissingColumns=True)
 
-def new_first_deliveries(requests: DataFrame, key: Sequence[str] = ("request_uuid",)) -> DataFrame:
-    """Emit a request, in update mode, only in the batch that brings its lowest ``message_id``.
 
-    ``dropDuplicates`` would keep any one of the deliveries in a batch. This aggregation keeps the
-    lowest, and folds a flood of redeliveries before the shuffle. Should a lower id arrive in a
-    later batch, the request is emitted again with ``displaces`` set.
+def news_of(
+    batch: DataFrame, values: Sequence[str], store: Store, table: str
+) -> tuple[DataFrame, DataFrame]:
+    """The requests of a :func:`with_history` batch to act on, and the stored rows they displace.
 
-    Batches are told apart by ``current_timestamp()``, which in a stream is the batch's own time
-    and is restored from the checkpoint when the batch is run again.
+    Those are the new ones, and those whose lowest id yet has other ``values`` than the store's
+    table. That table is only read for a lower id of a request whose deliveries vary.
     """
-    fields = [name for name in requests.columns if name not in key]
-    seen = (
-        requests.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*key)
+    row, seen = F.struct("message_id", *values), F.col(_SEEN)
+    touched = (
+        batch.where(F.isnotnull("request_uuid"))
+        .groupBy("request_uuid")
         .agg(
-            F.min_by(F.struct(*fields, "batch_time"), "message_id").alias("lowest"),
-            F.min("batch_time").alias("first_batch"),
-            F.max("batch_time").alias("last_batch"),
+            F.min_by(row, "message_id").alias("lowest"),
+            F.count("message_id").alias("deliveries"),
+            F.max(seen).alias(_SEEN),
         )
     )
-    return seen.where(F.col("lowest.batch_time") == F.col("last_batch")).select(
-        *key,
-        *[f"lowest.{name}" for name in fields],
-        (F.col("first_batch") < F.col("last_batch")).alias("displaces"),
-    )
+
+    def requests_where(condition: Column) -> DataFrame:
+        return touched.where(condition).select("request_uuid", "lowest.*")
+
+    is_new = F.col("deliveries") == seen["deliveries"]
+    is_lowest = F.col("lowest.message_id") == seen["lowest_id"]
+    new, contested = requests_where(is_new), requests_where(~is_new & is_lowest & seen["varies"])
+    if batch.where(seen["varies"]).isEmpty() or contested.isEmpty():
+        return new, new.limit(0)
+    stored = store.look_up(table, contested, ["request_uuid"])
+    both = contested.join(stored.select("request_uuid", row.alias("old")), "request_uuid")
+    changed = both.where(F.struct(*values) != F.col("old").dropFields("message_id"))
+    return new.unionByName(changed.drop("old")), changed.select("request_uuid", "old.*")

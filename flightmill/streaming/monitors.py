@@ -8,16 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightmill.functions.conditions import sum_where
 from flightmill.functions.dates import SECONDS_PER_HOUR, micros_between, period_start
-from flightmill.operators.joins import with_keys_of
 from flightmill.operators.messages import parse_messages, valid_requests
 from flightmill.sources.store import Store, Table
-from flightmill.streaming.deliveries import new_first_deliveries
+from flightmill.streaming.deliveries import news_of, with_history
 from flightmill.streaming.runner import StreamOptions, keep_table, start_stream
 from flightmill.streaming.sums import adjusted_sums
 
 INTAKE_PERIOD_SECONDS = 10
 LATE_AFTER_MICROS = SECONDS_PER_HOUR * 1_000_000
 _DEMAND_KEY = ("hour_start", "origin")
+_COUNTED = (*_DEMAND_KEY, "dep_delay", "late")
 
 
 def count_deliveries(
@@ -91,7 +91,8 @@ def track_demand(
     """Keep ``hourly_demand``: the sums behind :func:`hourly_demand`, each request counted once.
 
     ``counted`` remembers what each request contributed. It is only read when a lower message id
-    displaces a delivery that was already counted, which an ordered topic never causes.
+    displaces a delivery that was already counted, which an ordered topic never causes. A batch
+    regroups only the hours and origins that it changes.
     """
     requests = valid_requests(parse_messages(messages)).select(
         "request_uuid",
@@ -107,15 +108,12 @@ def track_demand(
     )
 
     def tables_of(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        displacing, displaced = batch.where("displaces"), batch.limit(0)
-        if not displacing.isEmpty():
-            displaced = with_keys_of(store.read("counted"), displacing, ["request_uuid"])
-        demand = adjusted_sums(
-            store.read("hourly_demand"), _demand_sums(batch), _demand_sums(displaced), _DEMAND_KEY
-        )
-        return {"counted": batch.drop("displaces"), "hourly_demand": demand}
+        counted, displaced = news_of(batch, _COUNTED, store, "counted")
+        changes = _demand_sums(counted), _demand_sums(displaced)
+        demand = adjusted_sums(store, "hourly_demand", *changes, _DEMAND_KEY)
+        return {"counted": counted, "hourly_demand": demand}
 
-    return start_stream(new_first_deliveries(requests), store, tables_of, options)
+    return start_stream(with_history(requests, _COUNTED), store, tables_of, options)
 
 
 def _demand_sums(requests: DataFrame) -> DataFrame:

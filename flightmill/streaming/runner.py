@@ -31,14 +31,14 @@ class StreamOptions:
     """How a stream runs.
 
     A batch starts every ``interval``. With ``drain`` the stream instead works off what is waiting
-    and ends. ``show`` prints the head of each batch's output. Every ``compact_every`` batches the
-    store's deltas are folded; 0 leaves that to a separate job.
+    and ends. ``show`` prints the head of each batch's output. The output of every ``fold_every``
+    batches is folded into one folder, so that readers have fewer to open; 0 turns that off.
     """
 
     interval: str = "10 seconds"
     drain: bool = False
     show: bool = False
-    compact_every: int = 1000
+    fold_every: int = 100
 
 
 def start_stream(
@@ -63,8 +63,8 @@ def start_stream(
                 store.append(label, **tables)
         finally:
             batch.unpersist()
-        if options.compact_every and (number + 1) % options.compact_every == 0:
-            store.compact()
+        if options.fold_every and (number + 1) % options.fold_every == 0:
+            store.fold_deltas()
 
     spark = stream.sparkSession
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}

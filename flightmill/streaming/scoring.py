@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,13 +10,24 @@ from flightmill.functions.delays import route
 from flightmill.ml.classifier import DelayClassifier
 from flightmill.operators.forms import for_model
 from flightmill.operators.joins import salted_join
-from flightmill.operators.messages import invalid_messages, parse_messages, valid_requests
-from flightmill.sources.schemas import REQUEST_COLUMNS
+from flightmill.operators.messages import invalid_messages, parse_messages
+from flightmill.sources.schemas import REJECTED_MESSAGE, REQUEST_COLUMNS, RESPONSE
 from flightmill.sources.scratch import materialize
 from flightmill.sources.store import Store, Table
-from flightmill.streaming.deliveries import new_first_deliveries
+from flightmill.streaming.deliveries import news_of, with_history
 from flightmill.streaming.runner import StreamOptions, start_stream
 
+_REQUEST_VALUES = [name for name in REQUEST_COLUMNS if name != "request_uuid"]
+
+
+def response_store(spark: SparkSession, location: str) -> Store:
+    """The scoring stream's store. It is declared if need be, so polls can come first."""
+    responses = spark.createDataFrame([], RESPONSE)
+    quarantine = spark.createDataFrame([], REJECTED_MESSAGE)
+    return Store(spark, location).create(
+        responses=Table(responses, ["request_uuid"]), quarantine=Table(quarantine, ["message_id"])
+    )
+
 
 def classify_requests(
     messages: DataFrame, models: str, location: str, options: StreamOptions = StreamOptions()
@@ -25,20 +36,16 @@ def classify_requests(
 
     The newest model at ``models`` is loaded once, so a restart puts a retrained one into service.
     Each response records when it was stored, and the message, batch and model that it came from.
+    It is replaced only by a message with other values and its UUID's lowest id yet.
     """
     spark = messages.sparkSession
-    model = DelayClassifier.load(spark, models)
-    # A rejected message passes through as a request of its own, so the topic is read only once.
-    is_rejected = ~F.col("valid")
-    parsed = parse_messages(messages).withColumns(
-        {
-            "rejected_id": F.when(is_rejected, F.col("message_id")),
-            "payload": F.when(is_rejected, F.col("payload")),
-        }
-    )
+    model, store = DelayClassifier.load(spark, models), response_store(spark, location)
+    rejected_payload = F.when(~F.col("valid"), F.col("payload"))
+    parsed = parse_messages(messages).withColumn("payload", rejected_payload)
 
     def tables_of(batch: DataFrame, number: int) -> dict[str, DataFrame]:
-        asked = valid_requests(batch).select(*REQUEST_COLUMNS, route().alias("route"), "message_id")
+        requests, _ = news_of(batch, _REQUEST_VALUES, store, "responses")
+        asked = requests.select(*REQUEST_COLUMNS, route().alias("route"), "message_id")
         responses = model.classify(asked, **for_model(asked)).withColumns(
             {
                 "stored_at": F.current_timestamp(),
@@ -46,29 +53,24 @@ def classify_requests(
                 "model_version": F.lit(model.version),
             }
         )
-        return {"responses": responses, "quarantine": invalid_messages(batch)}
+        return {"responses": responses, "quarantine": invalid_messages(batch).distinct()}
 
-    outputs = tables_of(parsed, 0)
-    store = Store(spark, location).create(
-        responses=Table(outputs["responses"], ["request_uuid"]), quarantine=outputs["quarantine"]
-    )
-    fresh = new_first_deliveries(parsed, key=["request_uuid", "rejected_id"])
-    return start_stream(fresh, store, tables_of, options)
+    return start_stream(with_history(parsed, _REQUEST_VALUES), store, tables_of, options)
 
 
 def account_for_messages(messages: DataFrame, location: str) -> DataFrame:
     """Audit a scoring store against the messages that were sent to it.
 
-    ``outcome`` is 'answered', 'repeat', 'rejected', or 'lost' if the store has no trace of the
-    message. ``stored_copies`` counts every row ever written for its request, and should be 1.
+    ``outcome`` is 'answered' for the lowest valid id of an answered request, 'repeat' for its other
+    ids, 'rejected', or 'lost' if the store has no trace of the message. ``stored_copies`` counts
+    the rows written with the values of its response, or in quarantine, and should be 1.
     """
     store = Store(messages.sparkSession, location)
     sent = materialize(parse_messages(messages).select("message_id", "request_uuid"))
-    answers = (
-        store.history("responses")
-        .groupBy("request_uuid")
-        .agg(F.count("*").alias("responses"), F.min("message_id").alias("answered_id"))
-    )
+    written = store.history("responses").groupBy(*REQUEST_COLUMNS).count()
+    answers = written.groupBy("request_uuid").agg(F.max("count").alias("responses"))
+    lowest = sent.groupBy("request_uuid").agg(F.min("message_id").alias("answered_id"))
+    answers = answers.join(lowest, "request_uuid")
     quarantine = store.history("quarantine")
     rejections = quarantine.groupBy("message_id").agg(F.count("*").alias("rejections"))
     outcome = (

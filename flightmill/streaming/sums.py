@@ -7,22 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmill.sources.scratch import materialize
+from flightmill.sources.store import Store
+
 
 def adjusted_sums(
-    stored: DataFrame, added: DataFrame, withdrawn: DataFrame, key: Sequence[str]
+    store: Store, table: str, added: DataFrame, withdrawn: DataFrame, key: Sequence[str]
 ) -> DataFrame:
-    """``stored + added - withdrawn`` for the keys in ``added`` or ``withdrawn``.
+    """``stored + added - withdrawn`` for the keys in ``added`` or ``withdrawn``, and no others.
 
     All three have the key and the same summed columns. A streaming aggregation cannot do this
     job, because it has no way to take back a row that a later one supersedes.
     """
-    sums = [name for name in stored.columns if name not in key]
-    changes = added.unionByName(withdrawn.withColumns({name: -F.col(name) for name in sums}))
-    return (
-        changes.withColumn("_changed", F.lit(True))
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(*[F.sum(name).alias(name) for name in sums], F.max("_changed").alias("_changed"))
-        .where("_changed")
-        .select(*stored.columns)
-    )
+    sums = [name for name in added.columns if name not in key]
+    negated = withdrawn.withColumns({name: -F.col(name) for name in sums})
+    changes = materialize(added.unionByName(negated))
+    both = store.look_up(table, changes, key).unionByName(changes)
+    return both.groupBy(*key).agg(*[F.sum(name).alias(name) for name in sums])

@@ -1,14 +1,16 @@
 """The commands, run the way a user chains them."""
 
 import json
+from functools import partial
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from flightmill import cli
 from flightmill.plans import reports_sql
 from flightmill.sources.store import Store
 from flightmill.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows, tuples_of
 
 
 @pytest.fixture
@@ -63,10 +65,37 @@ def test_published_collections_can_be_read_by_key_and_by_sql(spark, run, files,
     assert len(run("compact", store=tmp_path)) == 10
 
     path = f"{tmp_path}/exported"
-    run("export", store=tmp_path, table="busy_routes_top20", format="orc", settings=f"path={path}")
+    export = partial(run, "export", store=tmp_path, table="busy_routes_top20", format="orc")
+    export(settings=f"path={path}")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        export(settings=f"path={path}")
+    export(settings=f"path={path}", if_exists="skip")
     assert spark.read.orc(path).count() == 20
 
 
+def test_histories_can_be_published_in_parts(spark, run, files, tmp_path):
+    run("publish-collections", store=tmp_path, part_size=10, **files)
+    sizes = "SELECT max(size(flights)) most, sum(size(flights)) total FROM flights_per_airplane"
+    flights = spark.read.parquet(files["flights"]).count()
+    assert run("sql", store=tmp_path, statement=sizes) == [{"most": 10, "total": flights}]
+
+
+def test_both_models_are_trained_from_a_loaded_export(spark, run, data_dir, tmp_path):
+    lines, loaded, models = (tmp_path / name for name in ("lines", "loaded", "models"))
+    read_table(spark, data_dir, "feature_lines").select("line_text").write.text(str(lines))
+    run("load-features", lines=lines, store=loaded)
+    rows = run("--rows=9999", "train-models", features=loaded, models=models)
+    accepted, rejected = map(Store(spark, loaded).read, ("features", "quarantine"))
+    assert len(rows) == accepted.count() and rows[0]["rejected_lines"] == rejected.count() > 0
+    for kind, predicted in [("classifier", "predicted_bucket"), ("regressor", "predicted_delay")]:
+        for row in rows:
+            is_left_out = not row[f"{kind}_usable"]
+            assert (row[f"{kind}_held_out"] is None) == (row[predicted] is None) == is_left_out
+    evaluate = partial(run, "evaluate-classifier", models=models / "classifier")
+    from_store = evaluate(features=loaded, format="store")
+    assert_same_rows(evaluate(features=lines, format="json"), from_store)
+
+
 def test_an_indexed_airplane_is_found(run, files, data_dir, tmp_path):
     run("index-airplanes", airplanes=files["airplanes"], index=tmp_path)
     hits = run("search", index=tmp_path, kind="airplanes-by-owner", where="model=été", start=2)
@@ -114,7 +143,9 @@ def test_flight_files_are_loaded_checked_merged_and_watched(spark, run, data_dir
     assert sum(delivery["flights"] for delivery in deliveries) == flights.count()
 
 
-def test_forms_get_predictions_by_batch_and_by_stream(spark, run, files, data_dir, tmp_path):
+def test_forms_get_predictions_by_batch_and_by_stream(
+    spark, run, files, data_dir, tmp_path, capsys
+):
     models, distances, tasks = (tmp_path / name for name in ("models", "distances", "tasks"))
     posted = {"forms": table_path(data_dir, "prediction_forms"), "distances": distances}
     run("train-classifier", features=table_path(data_dir, "delay_features"), models=models)
@@ -128,13 +159,19 @@ def test_forms_get_predictions_by_batch_and_by_stream(spark, run, files, data_di
     assert [row["task_day"] for row in scored] == list(days.values())
 
     topic, served = tmp_path / "topic", tmp_path / "served"
-    run("submit-requests", topic=topic, quarantine=tmp_path / "refused", **posted)
-    run("classify-stream", "--drain", "--show", topic=topic, models=models, store=served)
+    submitted = run("submit-requests", topic=topic, quarantine=tmp_path / "refused", **posted)
+    locations = f"--topic={topic}", f"--models={models}", f"--store={served}"
+    cli.main(["classify-stream", "--drain", "--show", *locations])
+    assert "|prediction|" in capsys.readouterr().out
     outputs = [Store(spark, served).read(name).count() for name in ("responses", "quarantine")]
     assert all(outputs) and sum(outputs) == spark.read.parquet(str(topic)).count()
 
     [response] = run("--rows=1", "find", store=served, table="responses")
-    [answer] = run("poll", store=served, request=response["request_uuid"])
-    assert (answer["status"], answer["prediction"]) == ("OK", response["prediction"])
-    assert run("poll", store=served, request="unknown")[0]["status"] == "WAIT"
+    polls = [run("poll", store=served, request=each) for each in (response["request_uuid"], "?")]
+    answer, unknown = (json.loads(printed["reply"]) for [printed] in polls)
+    assert (answer["status"], answer["prediction"]["prediction"]) == ("OK", response["prediction"])
+    assert unknown == {"status": "WAIT", "id": "?"}
+    run("watch-scorer", "--drain", topic=topic, responses=served, store=tmp_path / "status")
+    followed = tuples_of(Store(spark, tmp_path / "status").read("request_status"), "request_uuid")
+    assert submitted and {(json.loads(row["reply"])["id"],) for row in submitted} <= set(followed)
     assert run("responses", store=served, day=response["stored_at"][:10])

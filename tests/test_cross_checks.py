@@ -2,21 +2,14 @@
 
 import pytest
 
-from flightmill.plans import (
-    models_sql,
-    predictions_sql,
-    reports_sql,
-    streams_sql,
-    upkeep_sql,
-    visits_sql,
-)
+from flightmill.plans import models_sql, predictions_sql, reports_sql, upkeep_sql, visits_sql
 from flightmill.plans.named import named_queries
-from tests.support import assert_same_rows, plan_of, rows_of, sql_rows
+from tests.support import assert_same_rows, lose_executor_storage, plan_of, rows_of, sql_rows
 
 QUERIES = named_queries()
 STATEMENTS = {
     name: statement
-    for module in (models_sql, predictions_sql, reports_sql, streams_sql, upkeep_sql, visits_sql)
+    for module in (models_sql, predictions_sql, reports_sql, upkeep_sql, visits_sql)
     for name in QUERIES
     if (statement := getattr(module, f"{name.upper()}_SQL", None))
 }
@@ -33,7 +26,15 @@ def test_query_equals_its_statement(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["flight_lookup", "flight_quality_report", "feature_vectors", "search_flights"]
+    "name",
+    [
+        "flight_lookup",
+        "flight_quality_report",
+        "feature_vectors",
+        "merge_flight_delivery",
+        "search_airplanes",
+        "search_flights",
+    ],
 )
 def test_result_is_the_same_when_nothing_fits_a_broadcast(
     spark, data_dir, without_broadcasts, name
@@ -41,14 +42,6 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(
     assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), sql_rows(data_dir, STATEMENTS[name]))
 
 
-def lose_executor_storage(spark) -> None:
-    """Forget all shuffle output and cached blocks, as if every executor had been replaced."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark.sparkContext._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
-
-
 @pytest.mark.parametrize("name", ["flight_listing_pages", "search_airplanes"])
 def test_a_result_survives_the_loss_of_all_executors(spark, data_dir, name):
     result, expected = QUERIES[name](spark, data_dir), sql_rows(data_dir, STATEMENTS[name])
@@ -68,7 +61,6 @@ def test_a_result_survives_the_loss_of_all_executors(spark, data_dir, name):
         "load_flights",
         "merge_flight_delivery",
         "search_airplanes",
-        "stream_unique_requests",
     ],
 )
 def test_empty_tables(spark, empty_dir, name):

@@ -1,10 +1,11 @@
 """Single lookups and pages, and what of them reaches the file scan."""
 
+import json
 from datetime import date
 
 import pytest
 
-from flightmill.operators import lookups, paging
+from flightmill.operators import lookups, paging, replies
 from flightmill.plans import reports
 from flightmill.sources.tables import read_flights, read_table
 from tests.support import at, plan_of, rows_of, table, tuples_of
@@ -35,6 +36,18 @@ def test_a_day_ends_before_the_next_midnight(spark):
     assert tuples_of(of_day, "stored_at") == [(at(times[1]),), (at(times[2]),)]
 
 
+def test_a_polling_page_finds_the_class_inside_the_response(spark):
+    stored = {"request_uuid": "u", "stored_at": at("2024-12-20T12:00"), "prediction": 2.0}
+    polls = [
+        {"request_id": hour, "request_uuid": "u", "requested_at": at(f"2024-12-20T{hour}:00")}
+        for hour in (11, 13)
+    ]
+    tables = table(spark, "page_requests", polls), table(spark, "prediction_responses", [stored])
+    (_, early), (_, late) = tuples_of(replies.logged_poll_replies(lookups.answer_polls(*tables)))
+    assert json.loads(early) == {"status": "WAIT", "id": "u"}
+    assert json.loads(late)["status"] == "OK" and json.loads(late)["prediction"]["prediction"] == 2
+
+
 def test_adjoining_pages_make_up_the_listing(spark):
     pages = [rows_of(paging.page_of(spark.range(7), ["id"], at, at + 3)) for at in (0, 3, 6, 9)]
     assert sum(pages, []) == [{"id": number, "listing_size": 7} for number in range(7)]

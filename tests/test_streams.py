@@ -7,16 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flightmill.functions.delays import DELAY_LABELS
-from flightmill.ml.classifier import DelayClassifier
-from flightmill.operators import messages
-from flightmill.plans import predictions, streams
-from flightmill.plans.common_sql import ENRICHED_FORMS_SQL, FIRST_DELIVERIES_SQL
+from flightmill.plans import predictions
+from flightmill.plans.common_sql import ENRICHED_FORMS_SQL
 from flightmill.plans.predictions_sql import QUEUE_BATCH_TASKS_SQL
 from flightmill.sources.schemas import REQUEST_COLUMNS, REQUEST_MESSAGE
 from flightmill.sources.store import Store
-from flightmill.sources.tables import read_table, stream_files
+from flightmill.sources.tables import stream_files
 from flightmill.sources.topics import FolderTopic
-from flightmill.streaming import collections, monitors, scoring
+from flightmill.streaming import collections, following, intake, monitors, scoring
 from flightmill.streaming.runner import StreamOptions
 from tests.support import (
     assert_same_rows,
@@ -50,6 +48,10 @@ def send(topic: FolderTopic, payloads: dict[int, str], received_at="2024-12-20T1
     topic.publish(table(topic.spark, "request_messages", rows))
 
 
+def score(topic: FolderTopic, models: str, store: Store, options: StreamOptions = DRAIN) -> None:
+    scoring.classify_requests(topic.stream(), models, store.location, options).awaitTermination()
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_a_write_neither_loses_nor_repeats(
     topic, store, trained, monkeypatch, published
@@ -82,6 +84,53 @@ def test_a_crash_around_a_write_neither_loses_nor_repeats(
     ]
 
 
+def test_only_other_values_with_the_lowest_id_are_scored_again(spark, topic, store, trained):
+    same, other = request_json(), request_json(DepDelay=90)
+    for payloads in ({7: same, 9: other}, {3: f" {same}"}, {5: other}, {2: other}):
+        send(topic, {**payloads, 100: "{ rejected"})
+        score(topic, trained[0], store)
+    shown = ("batch_no", "message_id", "dep_delay")
+    assert tuples_of(store.history("responses"), *shown) == [(0, 7, 5.0), (3, 2, 90.0)]
+    assert tuples_of(store.read("responses"), *shown) == [(3, 2, 90.0)]
+    assert tuples_of(store.read("quarantine"), "payload") == [("{ rejected",)]
+    [state] = spark.read.format("statestore").load(f"{store.location}/_checkpoint").collect()
+    assert state["key"] == ("u-1",) and list(map(type, state["value"])) == [int] * 4
+
+
+def test_the_status_follows_only_published_responses(spark, topic, store, trained, tmp_path):
+    served = scoring.response_store(spark, f"{tmp_path}/served")
+    folding = StreamOptions(drain=True, fold_every=1)
+
+    def status():
+        query = following.follow_scorer(topic.stream(), served.location, store.location, DRAIN)
+        query.awaitTermination()
+        shown = ("request_uuid", "messages", "status", "dep_delay")
+        return tuples_of(store.read("request_status"), *shown)
+
+    send(topic, {5: request_json(), 6: request_json(UUID="u-2", Carrier=None), 7: '{"UUID": "cut"'})
+    with pytest.raises(OSError), served.publishing("delta") as draft:
+        draft.write(responses=spark.sql("SELECT 'u-2' request_uuid, 0L batch_no"))
+        raise OSError("the scorer stopped halfway")
+    assert status() == [("u-1", 1, "WAIT", None), ("u-2", 1, "WAIT", None)]
+    score(topic, trained[0], served, folding)
+    assert status() == [("u-1", 1, "OK", 5.0), ("u-2", 1, "WAIT", None)]
+    send(topic, {1: request_json(DepDelay=-3)})
+    score(topic, trained[0], served, folding)
+    assert status() == [("u-1", 2, "OK", -3.0), ("u-2", 1, "WAIT", None)]
+
+
+def test_messages_are_typed_quarantined_and_counted_as_they_flow(spark, topic, tmp_path):
+    parsed, counted = Store(spark, tmp_path / "parsed"), Store(spark, tmp_path / "counted")
+    for payloads in ({1: request_json(), 2: "["}, {3: request_json()}):
+        send(topic, payloads)
+        intake.parse_requests(topic.stream(), parsed.location, DRAIN).awaitTermination()
+        monitors.count_intake(topic.stream(), counted.location, DRAIN).awaitTermination()
+    assert tuples_of(parsed.read("requests"), "message_id", "distance") == [(1, 500.0), (3, 500.0)]
+    assert tuples_of(parsed.read("quarantine"), "payload", "reason") == [("[", "not_a_json_object")]
+    [period] = tuples_of(counted.read("intake_counts"))
+    assert period == (at("2024-12-20T12:00"), 3, 1, 1_799_750_000)
+
+
 def test_a_store_that_lost_its_checkpoint_is_refused(spark, topic, store):
     store.create(rows=spark.range(1)).append("batch-0", rows=spark.range(1))
     with pytest.raises(FileNotFoundError, match="_checkpoint is gone"):
@@ -95,7 +144,7 @@ def test_a_batch_without_output_publishes_nothing(topic, store):
 
 
 def test_a_lower_message_id_displaces_a_counted_delivery(topic, store):
-    options = StreamOptions(drain=True, compact_every=1)
+    options = StreamOptions(drain=True, fold_every=1)
     send(topic, {7: request_json(Origin="OLD"), 8: request_json(UUID="u-2", DepDelay=9)})
     monitors.track_demand(topic.stream(), store.location, options).awaitTermination()
     send(topic, {3: request_json(), 9: request_json(UUID="u-2")}, "2024-12-23T12:00")
@@ -127,33 +176,6 @@ def test_a_late_put_overwrites_nothing(spark, store, tmp_path):
     assert tuples_of(collections.manufacturer_shares(store)) == [(None, 1, 100.0)]
 
 
-def test_streamed_answers_equal_those_of_one_batch(spark, training_dir, trained):
-    streamed = streams.stream_classify_requests(spark, training_dir)
-    first = f"""SELECT {", ".join(REQUEST_COLUMNS)}, origin || '-' || dest AS route
-        FROM ({FIRST_DELIVERIES_SQL})"""
-    assert_same_rows(rows_of(streamed.drop("prediction")), sql_rows(training_dir, first))
-    assert_sensible_classes(rows_of(streamed))
-
-    parsed = messages.parse_messages(read_table(spark, training_dir, "request_messages"))
-    requests = messages.first_deliveries(messages.valid_requests(parsed))
-    model = DelayClassifier.load(spark, trained[0])
-    at_once = model.classify(requests, day_of_week=requests["day_of_week"] + 1)
-    shown = ("request_uuid", "prediction")
-    assert tuples_of(streamed, *shown) == tuples_of(at_once, *shown)
-
-
-def test_a_new_model_answers_only_the_requests_after_the_swap(spark, training_dir):
-    rows = rows_of(streams.stream_model_swap(spark, training_dir))
-    old, new = ([row for row in rows if row["model_version"] == version] for version in (1, 2))
-    assert max(row["batch_no"] for row in old) < min(row["batch_no"] for row in new)
-    assert_sensible_classes(old)
-    assert_sensible_classes(new)
-    assert_same_rows(
-        [{name: row[name] for name in ("request_uuid", "dep_delay")} for row in old + new],
-        sql_rows(training_dir, f"SELECT request_uuid, dep_delay FROM ({FIRST_DELIVERIES_SQL})"),
-    )
-
-
 def test_each_accepted_form_is_published_under_the_id_it_gets(spark, data_dir):
     submitted = predictions.submit_realtime_requests(spark, data_dir)
     shown = ["form_id", *REQUEST_COLUMNS[1:]]
@@ -184,6 +206,23 @@ def test_each_real_time_form_ends_refused_waiting_or_answered(spark, training_di
     assert set(tuples_of(answers.where("status <> 'OK'"), "prediction", "label")) == {(None, None)}
 
 
+def test_a_visitor_gets_the_id_then_wait_then_the_whole_response(spark, data_dir):
+    requests = predictions.submit_realtime_requests(spark, data_dir)
+    published = tuples_of(requests, "form_id", "payload")
+    exchanges = rows_of(predictions.realtime_form_exchange(spark, data_dir).orderBy("form_id"))
+    assert {row["status"] for row in exchanges} == {"OK", "WAIT"}
+    for row, (form_id, payload) in zip(exchanges, published, strict=True):
+        sent = json.loads(payload)
+        posted, waiting = ({"status": status, "id": sent["UUID"]} for status in ("OK", "WAIT"))
+        route = f"{sent['Origin']}-{sent['Dest']}"
+        response = {**sent, "Route": route, "prediction": row["prediction"]}
+        is_answered = None not in (sent["Carrier"], sent["DepDelay"])
+        last = {**posted, "prediction": response} if is_answered else waiting
+        found = [json.loads(row[f"{step}_reply"]) for step in ("submit", "first", "last")]
+        assert (row["form_id"], found) == (form_id, [posted, waiting, last])
+        assert (row["prediction"] in range(4)) == is_answered
+
+
 def test_each_queued_task_gets_one_result(spark, training_dir):
     results = predictions.score_daily_tasks(spark, training_dir)
     tasks = f"""SELECT form_id, task_day, carrier, flight_date, origin || '-' || dest AS route,
