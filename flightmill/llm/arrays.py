@@ -46,6 +46,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def split_runs(values: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Back-to-back runs as one view each."""
+    return [values[start:end] for start, end in pairwise(offsets_of(counts).tolist())]
+
+
 def lists_of(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """Back-to-back runs as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)

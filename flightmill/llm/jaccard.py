@@ -26,6 +26,7 @@ from flightmill.llm import arrays, prefixes, tasks
 from flightmill.llm.shingles import shingle_census, shingle_sets
 from flightmill.operators.graphs import connected_components
 from flightmill.operators.joins import broadcast_if_small
+from flightmill.operators.ranking import first_per_key
 from flightmill.sources.scratch import Keep, as_table, working_tables
 
 _ENTRY = ["signature", "node", "size", "room", "component"]
@@ -73,7 +74,7 @@ def similar_pairs(
 
     Returns ``links(class_id, other_class_id, jaccard)``, with the lesser id first, and
     ``members(doc_id, n_shingles, class_id)``. Odd rows fare as in ``near_duplicate_groups``.
-    A group of near copies has links by the square of its size; prefer the groups where they do.
+    Near copies have links by the square of their number; where groups are enough, use those.
     """
     with working_tables(docs.sparkSession) as keep:
         join = _SelfJoin(docs, settings, keep)
@@ -84,9 +85,19 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The rows, unchanged, whose id is null or the least of its group."""
-    copies = near_duplicate_groups(docs, settings).where("doc_id != component_id").select("doc_id")
-    return tasks.without_ids(docs, copies)
+    """One unchanged row of each group, that with the least id, and all rows with a null id.
+
+    Of rows that repeat that id, the one with the least text stays.
+    """
+    groups = near_duplicate_groups(docs, settings).groupBy("doc_id", "component_id").count()
+    is_first = F.col("doc_id") == F.col("component_id")
+    doubtful = as_table(groups.where(~is_first | (F.col("count") > 1)))
+    kept, repeated = tasks.without_ids(docs, doubtful.select("doc_id")), doubtful.where(is_first)
+    if repeated.isEmpty():
+        return kept
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = rows.join(broadcast_if_small(repeated.select("doc_id")), "doc_id")
+    return kept.union(first_per_key(rows, ["doc_id"], ["row.text"]).select("row.*"))
 
 
 class _SelfJoin:
@@ -137,7 +148,8 @@ class _SelfJoin:
             if is_last:
                 return components
             links = components.toDF("node", "other")
-            moved = entries.where("node != pivot.node").join(broadcast_if_small(links), "node", "left")
+            unverified = entries.where("node != pivot.node")
+            moved = unverified.join(broadcast_if_small(links), "node", "left")
             entries = moved.withColumn("component", F.coalesce("other", "node")).select(*_ENTRY)
 
     def _with_sets(self, docs: DataFrame) -> DataFrame:
@@ -146,7 +158,7 @@ class _SelfJoin:
         def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
             for batch in tasks.sliced(batches):
                 tokens, sizes = shingle_sets(batch["text"], width)
-                sets = np.split(tokens, np.cumsum(sizes)[:-1])
+                sets = arrays.split_runs(tokens, sizes)
                 digests = [hashlib.blake2b(each, digest_size=16).digest() for each in sets]
                 yield batch["doc_id"], sizes, digests, arrays.lists_of(tokens.view(np.int64), sizes)
 
@@ -219,14 +231,16 @@ class _SelfJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """``other`` may be hot, so it is joined last, where adaptive execution sees its weight."""
-        sets = self._sets.select("node", "tokens")
-        both = pairs.join(sets, "node").join(sets.toDF("other", "other_tokens"), "other")
-        size, other_size = (F.size(name).cast("long") for name in ("tokens", "other_tokens"))
-        overlap = computed_once(F.size(F.array_intersect("tokens", "other_tokens")).cast("long"))
-        sized = both.select("node", "other", size, other_size, overlap)
-        sized = sized.toDF("node", "other", "size", "other_size", "overlap")
-        similar = sized.where(self._is_similar(*map(F.col, ("overlap", "size", "other_size"))))
-        return similar.selectExpr("node", "other", "overlap / (size + other_size - overlap) jaccard")
+        sets = self._sets.select("node", "size", "tokens")
+        other_sets = sets.toDF("other", "other_size", "other_tokens")
+        both = pairs.join(sets, "node").join(other_sets, "other")
+        common = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
+        size, other_size, overlap = map(F.col, ("size", "other_size", "overlap"))
+        return (
+            both.withColumn("overlap", computed_once(common))
+            .where(self._is_similar(overlap, size, other_size))
+            .select("node", "other", (overlap / (size + other_size - overlap)).alias("jaccard"))
+        )
 
     def _is_similar(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return 100 * overlap >= self._settings.percent * (size + other_size - overlap)
@@ -235,9 +249,9 @@ class _SelfJoin:
 def _index_entries(sets: pa.RecordBatch, percent: int, limits: tuple[int, ...]) -> tasks.Columns:
     tokens, sizes = arrays.runs_of(sets["tokens"])
     (places, noted), (counts, _) = arrays.runs_of(sets["place"]), arrays.runs_of(sets["count"])
-    offsets, frequencies = arrays.offsets_of(sizes), np.zeros(len(tokens), np.int64)
-    frequencies[np.repeat(offsets[:-1], noted) + places] = counts
-    each_set = (np.split(column, offsets[1:-1]) for column in (tokens.view(np.uint64), frequencies))
+    frequencies = np.zeros(len(tokens), np.int64)
+    frequencies[np.repeat(arrays.offsets_of(sizes)[:-1], noted) + places] = counts
+    each_set = (arrays.split_runs(each, sizes) for each in (tokens.view(np.uint64), frequencies))
     keys, rooms = zip(*(prefixes.signatures(*one, percent, limits) for one in zip(*each_set)))
     owners = arrays.owners_of([len(each) for each in keys])
     signatures = np.concatenate(keys).view(np.int64)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +40,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     firsts = arrays.offsets_of(words.counts)[:-1] + gaps
     tokens = arrays.scramble(rolled[np.repeat(firsts, counts) + arrays.places_in(counts)])
-    offsets = arrays.offsets_of(counts)
-    for start, end in pairwise(offsets.tolist()):
-        tokens[start:end].sort()
+    for of_one_text in arrays.split_runs(tokens, counts):
+        of_one_text.sort()
     distinct = arrays.run_starts(tokens, arrays.owners_of(counts))
-    return tokens[distinct], np.diff(np.searchsorted(distinct, offsets))
+    return tokens[distinct], np.diff(np.searchsorted(distinct, arrays.offsets_of(counts)))
 
 
 def shingle_census(docs: DataFrame, width: int) -> DataFrame:
