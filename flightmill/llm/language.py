@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flightmill.llm import tasks
 from flightmill.llm.arrays import lists_of, owners_of, places_in, text_bytes
 from flightmill.llm.gru import PADDING, ByteNetwork
-from flightmill.llm.learning import Adam, sample_per_label
+from flightmill.llm.learning import Adam, balanced_sample
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -30,14 +30,14 @@ _WINDOWS_AT_ONCE = 512
 class LanguageSettings:
     """The size of the network and of its training.
 
-    Training sees ``examples_per_language`` documents at most, and of each one excerpt of
-    ``excerpt_chars`` from a random place. The defaults suit a handful of languages; ``width``
-    and ``steps`` should grow with their number.
+    Training sees ``max_examples`` documents at most, shared evenly among the languages, and of each
+    one excerpt of ``excerpt_chars`` from a random place. The defaults suit a handful of languages;
+    ``width``, ``max_examples`` and ``steps`` should grow with their number.
     """
 
     width: int = 8
     window_bytes: int = 64
-    examples_per_language: int = 4000
+    max_examples: int = 16_000
     excerpt_chars: int = 600
     steps: int = 500
     windows_per_step: int = 64
@@ -91,8 +91,8 @@ def train_language_model(
     spare = F.greatest(F.length("text") - settings.excerpt_chars, F.lit(0))
     start = F.pmod(F.xxhash64("doc_id"), spare + 1).cast("int") + 1
     excerpt = F.substring("text", start, settings.excerpt_chars).alias("text")
-    rows, limit = docs.select("doc_id", "lang", excerpt), settings.examples_per_language
-    sample = sample_per_label(rows, "lang", "doc_id", limit, settings.seed)
+    rows = docs.select("doc_id", "lang", excerpt)
+    sample = balanced_sample(rows, "lang", "doc_id", settings.max_examples, settings.seed)
     examples = sample.where(F.col("text").rlike(_LETTER)).toArrow()
     examples = examples.sort_by([(name, "ascending") for name in ("lang", "draw", "text")])
     languages, counts = np.unique(examples["lang"].to_numpy(), return_counts=True)
@@ -155,8 +155,11 @@ def label_bytes(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.35) -> DataFrame:
     """The rows, unchanged, that have letters and a known language with at least this probability.
 
-    The default keeps a text that is evenly split between two known languages.
+    The default keeps a text that is evenly split between two known languages. A model that knows
+    no language has no ground to reject a text that has letters.
     """
+    if model.languages == (UNDETERMINED,):
+        return docs.where(F.col("text").rlike(_LETTER))
     row = tasks.free_name(docs, "row")
     judged = identify_languages(docs.select(F.struct("*").alias(row), "text"), model)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)

@@ -20,15 +20,17 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(True))
 
 
-def sample_per_label(rows: DataFrame, label: str, key: str, limit: int, seed: int) -> DataFrame:
-    """At most ``limit`` rows of each non-null label, drawn by a hash of the ``key`` column.
+def balanced_sample(rows: DataFrame, label: str, key: str, size: int, seed: int) -> DataFrame:
+    """At most ``size`` rows, drawn by a hash of ``key``, with an even share for each label.
 
     Rows are thinned out where they lie, so a label with most of the rows shuffles no more than
-    another. The result has a column ``draw`` to sort by.
+    another. Rows with a null label are left out. The result has a column ``draw`` to sort by.
     """
-    rates = rows.groupBy(label).agg((2 * limit / F.count("*")).alias("_rate"))
+    counts = materialize(rows.dropna(subset=label).groupBy(label).count())
+    limit = size // max(counts.count(), 1)
+    rates = counts.select(label, (2 * limit / F.col("count")).alias("_rate"))
     drawn = rows.withColumn("draw", uniform_draw(key, seed))
-    thinned = drawn.join(broadcast_if_small(materialize(rates)), label).where("draw < _rate")
+    thinned = drawn.join(broadcast_if_small(rates), label).where("draw < _rate")
     place = F.row_number().over(Window.partitionBy(label).orderBy("draw"))
     return thinned.withColumn("_place", place).where(f"_place <= {limit}").select(*drawn.columns)
 

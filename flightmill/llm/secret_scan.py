@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flightmill.functions.conditions import computed_once
 from flightmill.llm.forest import SqlForest, train_forest
-from flightmill.llm.learning import sample_per_label
+from flightmill.llm.learning import balanced_sample
 from flightmill.sources.scratch import materialize
 
 CONTEXT_CHARS = 48
@@ -53,9 +53,9 @@ CANDIDATE = f"{_ASSIGNED}|{_RANDOM_LOOKING}"
 
 @dataclass(frozen=True)
 class ScanSettings:
-    """The forest's size. It learns from at most ``examples_per_label`` real and false findings."""
+    """The forest's size. It learns from ``max_examples`` findings at most, half of them real."""
 
-    examples_per_label: int = 5000
+    max_examples: int = 10_000
     trees: int = 24
     depth: int = 7
     seed: int = 0
@@ -150,7 +150,7 @@ def train_secret_filter(findings: DataFrame, settings: ScanSettings = ScanSettin
     """
     parts = ["value", "path", "before", "after"]
     keyed = findings.select(*parts, "is_secret", F.xxhash64(*parts).alias("key"))
-    sample = sample_per_label(keyed, "is_secret", "key", settings.examples_per_label, settings.seed)
+    sample = balanced_sample(keyed, "is_secret", "key", settings.max_examples, settings.seed)
     # In one fixed order, the bounded sample gives the same forest however the findings were stored.
     examples = sample.repartition(1).sortWithinPartitions("draw", "is_secret")
     examples = materialize(examples.withColumns(features()))

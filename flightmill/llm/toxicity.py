@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.llm import arrays, tasks
-from flightmill.llm.learning import Adam, sample_per_label
+from flightmill.llm.learning import Adam, balanced_sample
 from flightmill.operators.joins import broadcast_if_small
 from flightmill.sources.scratch import materialize
 
@@ -38,14 +38,14 @@ class ToxicitySettings:
 
     The model has at most ``max_terms``. For each, the log-likelihood ratio against chance reaches
     ``min_evidence``, and an estimated ``min_precision`` of its documents are toxic. The weights
-    are fitted on at most ``examples_per_kind`` confirmed and as many other documents, and a unit
+    are fitted on at most ``max_examples`` documents, up to half of them confirmed, and a unit
     of weight costs as much as missing ``shrinkage`` of a confirmed one.
     """
 
     max_terms: int = 20_000
     min_evidence: float = 4.0
     min_precision: float = 0.4
-    examples_per_kind: int = 20_000
+    max_examples: int = 40_000
     steps: int = 500
     learning_rate: float = 0.1
     shrinkage: float = 0.05
@@ -199,9 +199,8 @@ def _examples(
         return tuple(arrays.lists_of(part[by_text], counts) for part in presence[1:])
 
     described = tasks.annotate(marked, listed, "terms array<int>, repeats array<int>").drop("text")
-    limit = settings.examples_per_kind
-    sample = sample_per_label(described, "confirmed", "doc_id", limit, settings.seed).toArrow()
-    sample = sample.sort_by("draw")
+    sample = balanced_sample(described, "confirmed", "doc_id", settings.max_examples, settings.seed)
+    sample = sample.toArrow().sort_by("draw")
     (terms, counts), (repeats, _) = map(arrays.runs_of, (sample["terms"], sample["repeats"]))
     return Presence(arrays.owners_of(counts), terms, repeats), sample["confirmed"].to_numpy()
 
