@@ -39,7 +39,11 @@ class RetrievalSettings:
     A passage of an item, 32 words or a whole shorter item, has leaked if a common subsequence with
     the document holds ``min_overlap`` of its IDF weight, or ``min_answered_overlap`` and the item's
     answer is there too. Items of fewer than ``min_item_words`` cannot be told from chance and are
-    ignored. A benchmark of more than ``block_bytes`` is searched in blocks, one after another.
+    ignored.
+
+    The SVD has ``rank`` dimensions and reads the corpus ``passes`` times. A candidate reaches
+    ``min_cosine``, and ``min_share`` of the item passage's latent length. A benchmark of more than
+    ``block_bytes`` is searched in blocks, one after another.
     """
 
     min_overlap: float = 0.6
@@ -48,6 +52,7 @@ class RetrievalSettings:
     rank: int = 160
     passes: int = 1
     min_cosine: float = 0.45
+    min_share: float = 0.33
     block_bytes: int = 1 << 18
     seed: int = 0
 
@@ -62,9 +67,9 @@ def find_contamination(
     where the matching passage begins. Case and punctuation don't count. Null and empty texts match
     nothing, rows that repeat an id are reported once, and other columns are ignored.
     """
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    text = F.concat_ws(" ", "text", answer.cast("string")).alias("text")
-    items = benchmark.select(F.col("item_id").cast("long"), text, answer.cast("string").alias("answer"))
+    answer = (F.col("answer") if "answer" in benchmark.columns else F.lit(None)).cast("string")
+    item_id, text = F.col("item_id").cast("long"), F.concat_ws(" ", "text", answer)
+    items = benchmark.select(item_id, text, answer).toDF("item_id", "text", "answer")
     blocks = tasks.total_text_bytes(items) // settings.block_bytes + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = [
@@ -83,9 +88,11 @@ def flag_contamination(
 
     Of equally good matches, the item with the highest id is named. A null id is never flagged.
     """
-    matches = find_contamination(docs, benchmark, settings).groupBy("doc_id")
-    leaks = matches.agg(F.count("*").alias("items"), F.max(F.struct("overlap", "item_id")).alias("best"))
-    return docs.select("doc_id").join(leaks, "doc_id", "left").select(
+    best = F.max(F.struct("overlap", "item_id")).alias("best")
+    matches = find_contamination(docs, benchmark, settings)
+    leaks = matches.groupBy("doc_id").agg(F.count("*").alias("items"), best)
+    judged = docs.select("doc_id").join(leaks, "doc_id", "left")
+    return judged.select(
         "doc_id",
         F.col("items").isNotNull().alias("contaminated"),
         F.zeroifnull("items").alias("n_items"),
@@ -103,7 +110,7 @@ def decontaminate(
 
 
 class Probes(NamedTuple):
-    """The benchmark's passages as rows of term numbers, each with its item and that one's answer."""
+    """The benchmark's passages as rows of term numbers, each with its item and its answer."""
 
     terms: np.ndarray
     items: np.ndarray
@@ -122,7 +129,8 @@ class Probes(NamedTuple):
 
         def rows(starts: np.ndarray, width: int) -> np.ndarray:
             places = starts[:, None] + np.arange(width)
-            return np.where(places < ends[:, None], terms.take(places, mode="clip"), len(vocabulary))
+            inside = places < ends[:, None]
+            return np.where(inside, terms.take(places, mode="clip"), len(vocabulary))
 
         given = arrays.plain_words(items["answer"].combine_chunks()).counts
         answer_words = np.minimum(np.where(given > 0, given, counts), ANSWER_WORDS)[owners]
@@ -140,7 +148,7 @@ def term_numbers(texts: pa.Array, vocabulary: arrays.HashIndex) -> tuple[np.ndar
 def common_subsequence_weights(
     probes: np.ndarray, regions: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """For each pair of rows, the greatest total weight of terms that both have in the same order."""
+    """For each pair of rows, the greatest weight of terms that both have in the same order."""
     regions = np.ascontiguousarray(regions.T)
     best = np.zeros((len(regions) + 1, len(probes)), np.float32)
     for terms in probes.T:
@@ -151,8 +159,9 @@ def common_subsequence_weights(
 
 def _search(docs: DataFrame, items: pa.Table, settings: RetrievalSettings) -> DataFrame:
     """The stored matches of one block of the benchmark."""
-    spark, items = docs.sparkSession, items.sort_by([("item_id", "ascending"), ("text", "ascending")])
-    vocabulary = arrays.HashIndex(np.unique(arrays.plain_words(items["text"].combine_chunks()).hashes()))
+    spark, items = docs.sparkSession, items.sort_by("text")
+    words = arrays.plain_words(items["text"].combine_chunks())
+    vocabulary = arrays.HashIndex(np.unique(words.hashes()))
     probes = Probes.of(items, vocabulary, settings.min_item_words)
     if not len(probes.items):
         return spark.createDataFrame([], _MATCHES)
@@ -160,7 +169,7 @@ def _search(docs: DataFrame, items: pa.Table, settings: RetrievalSettings) -> Da
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         for batch in tasks.sliced(batches):
             terms, counts = term_numbers(batch["text"], vocabulary)
-            yield batch["doc_id"], [each.tobytes() for each in np.split(terms, np.cumsum(counts)[:-1])]
+            yield batch["doc_id"], [each.tobytes() for each in arrays.split_runs(terms, counts)]
 
     with working_tables(spark) as keep:
         corpus = keep(tasks.map_batches(docs, encode, "doc_id long, terms binary"))
@@ -224,8 +233,9 @@ def _term_vectors(
         of_benchmark = asked.transposed_times(shares * asked.times(weighted), unknown)
         return weights * (of_corpus / max(of_corpus[unknown, 0], 1) + of_benchmark)
 
-    shape = len(idf), settings.rank, settings.passes, settings.seed
-    return (weights * latent.right_singular_vectors(gram_times, *shape)).astype(np.float32, order="C")
+    rank, passes, seed = settings.rank, settings.passes, settings.seed
+    singular_vectors = latent.right_singular_vectors(gram_times, len(idf), rank, passes, seed)
+    return np.ascontiguousarray(weights * singular_vectors, np.float32)
 
 
 class _Matcher:
@@ -265,9 +275,10 @@ class _Matcher:
         """
         vectors = passages.times(self._term_vectors)
         shares = vectors @ self._directions
-        reaching = np.flatnonzero(shares >= 0.75 * self._settings.min_answered_overlap)
+        reaching = np.flatnonzero(shares >= self._settings.min_share)
         found, probe = np.divmod(reaching, shares.shape[1])
-        cosine = shares[found, probe] * self._lengths[probe] / np.linalg.norm(vectors[found], axis=1)
+        own_lengths = np.linalg.norm(vectors[found], axis=1)
+        cosine = shares[found, probe] * self._lengths[probe] / own_lengths
         close = cosine >= self._settings.min_cosine
         return found[close], probe[close], cosine[close]
 
@@ -280,7 +291,8 @@ class _Matcher:
         cosine: np.ndarray,
     ) -> tasks.Columns:
         terms, regions = self._probes.terms[probe], passages.surroundings(found)
-        overlap = common_subsequence_weights(terms, regions, self._idf) / self._idf[terms].sum(axis=1)
+        common = common_subsequence_weights(terms, regions, self._idf)
+        overlap = common / self._idf[terms].sum(axis=1)
         answers = self._probes.answers[probe, None]
         stretches = sliding_window_view(regions, ANSWER_WORDS, axis=1)
         answered = ((stretches == answers) | (answers == self._unknown)).all(axis=2).any(axis=1)

@@ -36,13 +36,15 @@ class Passages(NamedTuple):
         shifts = firsts[:-1] * BLOCK_WORDS - arrays.offsets_of(counts)[:-1]
         blocks[np.arange(len(terms)) + np.repeat(shifts, counts)] = terms
         owners, places = arrays.owners_of(passages), arrays.places_in(passages)
-        return cls(blocks.reshape(-1, BLOCK_WORDS), firsts[owners] + places, owners, places * BLOCK_WORDS)
+        blocks = blocks.reshape(-1, BLOCK_WORDS)
+        return cls(blocks, firsts[owners] + places, owners, places * BLOCK_WORDS)
 
     def in_parts(self, size: int) -> Iterator[Passages]:
         """The same passages, ``size`` at a time, each part with only the blocks around it."""
         for start in range(0, len(self.owners), size):
             firsts, *rest = (column[start : start + size] for column in self[1:])
-            yield Passages(self.blocks[firsts[0] - 1 : firsts[-1] + 3], firsts - firsts[0] + 1, *rest)
+            around = self.blocks[firsts[0] - 1 : firsts[-1] + 3]
+            yield Passages(around, firsts - firsts[0] + 1, *rest)
 
     def times(self, term_vectors: np.ndarray) -> np.ndarray:
         """For each passage, the sum of its words' vectors."""

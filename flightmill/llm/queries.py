@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import zlib
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmill.llm import decontamination, jaccard, language, mixing, sharding, toxicity
-from flightmill.llm.arrays import offsets_of
+from flightmill.llm.arrays import offsets_of, split_runs
 from flightmill.llm.learning import is_held_out
 from flightmill.llm.tasks import Columns
 from flightmill.llm.token_counts import count_tokens
 from flightmill.llm.token_shards import Shard, TokenShards
+from flightmill.operators.ranking import with_positions
 from flightmill.sources.scratch import scratch_folder
 from flightmill.sources.tables import spread, table_path
 
@@ -38,10 +38,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a network that hasn't seen the held-out fifth."""
-    docs = read(spark, data_dir)
-    identified = language.identify_languages(spread(docs), language_model(docs))
-    held_out = is_held_out(F.col("doc_id")).alias("held_out")
-    return identified.select("doc_id", held_out, "lang_pred", "score")
+    docs, held_out = read(spark, data_dir), is_held_out(F.col("doc_id"))
+    model = language.train_language_model(docs.where(~held_out))
+    identified = language.identify_languages(spread(docs), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,19 +96,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycled_weights(docs: DataFrame) -> DataFrame:
     """``source, weight``: the sources, by code point and null last, weigh 5, 2, 1, 5 and so on."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(SOURCE_WEIGHTS))[place % len(SOURCE_WEIGHTS)]
-    return docs.select("source").distinct().withColumn("weight", weight)
-
-
-def language_model(docs: DataFrame) -> language.LanguageModel:
-    """A model trained on the documents that aren't held out."""
-    return language.train_language_model(docs.where(~is_held_out(F.col("doc_id"))))
+    sources = with_positions(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])
+    weight = F.lit(list(SOURCE_WEIGHTS))[F.col("position") % len(SOURCE_WEIGHTS)]
+    return sources.select("source", weight.alias("weight"))
 
 
-def write_token_shards(docs: DataFrame) -> TokenShards:
-    """Write the documents' token ids to a new folder that lasts as long as the application."""
-    folder = scratch_folder(docs.sparkSession, "tokens")
+def write_token_shards(docs: DataFrame, folder: str | None = None) -> TokenShards:
+    """Write the documents' token ids; by default to a folder that goes with the application."""
+    folder = folder or scratch_folder(docs.sparkSession, "tokens")
     return TokenShards(docs.sparkSession, folder).write(docs, ENCODING_VOCABULARY, END_ID)
 
 
@@ -116,8 +111,7 @@ def token_digests(shards: TokenShards) -> DataFrame:
     """``doc_id, start, n_tokens`` and the CRC-32 of the ids as little-endian 32-bit numbers."""
 
     def digests(shard: Shard, start: int) -> Columns:
-        offsets = offsets_of(shard.lengths)
-        documents = np.split(shard.tokens.decode(), offsets[1:-1])
-        return shard.doc_ids, start + offsets[:-1], shard.lengths, list(map(zlib.crc32, documents))
+        sums = [zlib.crc32(ids) for ids in split_runs(shard.tokens.decode(), shard.lengths)]
+        return shard.doc_ids, start + offsets_of(shard.lengths)[:-1], shard.lengths, sums
 
     return shards.map_shards(digests, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -46,7 +46,8 @@ def shuffle_into_shards(
     held = _partition_sizes(rows)
     wanted_blocks = _BLOCKS_PER_PARTITION * max(len(held), tasks.shuffle_partitions(docs))
     blocks_per_shard = -(-wanted_blocks // shards)
-    schema = StructType([*rows.schema, *StructType.fromDDL("shard int, first_slot long, turn long")])
+    destination = StructType.fromDDL("shard int, first_slot long, turn long")
+    schema = StructType([*rows.schema, *destination])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
@@ -67,7 +68,8 @@ def shuffle_into_shards(
 
     dealt = rows.mapInArrow(deal, schema)
     place = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy("turn"))
-    return dealt.withColumn("slot", F.col("first_slot") + place - 1).select("row.*", "shard", "slot")
+    placed = dealt.withColumn("slot", F.col("first_slot") + place - 1)
+    return placed.select("row.*", "shard", "slot")
 
 
 def matrix_row(held: np.ndarray, wanted: np.ndarray, partition: int, seed: int) -> np.ndarray:

@@ -51,9 +51,10 @@ class Shard:
             np.stack([plane.words for plane in self.tokens.planes]),
         ):
             np.save(content, array, allow_pickle=False)
+        compressed = zstandard.ZstdCompressor(1, write_checksum=True).compress(content.getvalue())
         files, path = pyarrow.fs.FileSystem.from_uri(address)
         with files.open_output_stream(path) as file:
-            file.write(zstandard.ZstdCompressor(1, write_checksum=True).compress(content.getvalue()))
+            file.write(compressed)
 
     @classmethod
     def read(cls, address: str) -> Shard:
@@ -181,4 +182,5 @@ def _with_starts(written: DataFrame) -> DataFrame:
     parts = written.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     parts = parts.select("part", before(Window.orderBy("part")).alias("part_start"))
     start = F.col("part_start") + before(Window.partitionBy("part").orderBy("number"))
-    return written.join(parts, "part").select("file", start.alias("start"), "n_tokens", "n_documents")
+    placed = written.join(parts, "part").withColumn("start", start)
+    return placed.select("file", "start", "n_tokens", "n_documents")

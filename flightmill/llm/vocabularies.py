@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import batched, chain
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ from flightmill.llm.arrays import lists_of, offsets_of, runs_of
 from flightmill.llm.word_memo import WordMemo
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+_BATCH = 128
 
 # Steps of a tokenizer file that treat each word between white space on its own.
 _WORDWISE_NORMALIZERS = [
@@ -70,11 +72,9 @@ class TextEncoder:
         return ids, np.diff(offsets_of(counts)[words.offsets])
 
     def _ids(self, texts: list[str]) -> pa.ListArray:
-        lists = [
-            encoding.ids
-            for batch in batched(texts, 128)
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        ]
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        batches = (texts[start : start + _BATCH] for start in range(0, len(texts), _BATCH))
+        lists = [encoding.ids for batch in batches for encoding in encode(batch)]
         return lists_of(np.fromiter(chain.from_iterable(lists), np.int32), list(map(len, lists)))
 
 
