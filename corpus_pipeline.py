@@ -8,15 +8,18 @@ rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmill.llm import decontamination, jaccard, language, mixing, queries
+from flightmill.session import build_session
 from flightmill.sources.scratch import as_table, working_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's labelled languages."""
-    return language.keep_identified(docs, queries.language_model(docs))
+    return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, queries.cycled_weights(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write token shards, and list each document's place, length and checksum in them."""
-    return queries.token_digests(queries.write_token_shards(docs))
+    return queries.token_digests(queries.write_token_shards(docs, output))
 
 
 STAGES = [
@@ -48,11 +53,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each reads what the one before stored."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents; each reads what the one before stored.
+
+    The token shards go to ``output``, or else to a folder that lasts as long as the application.
+    """
     *filters, (_, encode) = STAGES
     with working_tables(spark) as keep:
         docs = queries.read(spark, sf_dir)
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
-        return as_table(encode(spark, docs, sf_dir))
+        return as_table(encode(spark, docs, sf_dir, output))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token shards")
+    options = parser.parse_args()
+    written = run(build_session("corpus pipeline"), options.data, options.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
