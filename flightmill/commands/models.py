@@ -70,9 +70,15 @@ def evaluate_classifier(
     return training.evaluate_classifier(_records(spark, features, format, models), models)
 
 
-def import_classifier(spark: SparkSession, *, stages: str, models: str) -> None:
-    """Store a classifier that was saved as separate Spark ML stages, without retraining it."""
-    training.import_classifier(spark, stages, models)
+def import_classifier(spark: SparkSession, *, stages: str, models: str, trees: str = "") -> None:
+    """Store a classifier that was saved as separate Spark ML stages, without retraining it.
+
+    --stages is the folder of those stages, or with --trees the two tables that archive them.
+    """
+    if trees:
+        training.import_archived_classifier(spark, stages, trees, models)
+    else:
+        training.import_classifier(spark, stages, models)
 
 
 def train_regressor(

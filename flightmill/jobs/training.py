@@ -18,7 +18,7 @@ from flightmill.ml.classifier import (
     training_examples,
 )
 from flightmill.ml.encoding import IndexEncoder, category_indexes
-from flightmill.ml.importing import read_saved_stages
+from flightmill.ml.importing import read_archived_stages, read_saved_stages
 from flightmill.ml.records import (
     CLASSIFIER_TEST,
     REGRESSOR_TEST,
@@ -153,6 +153,11 @@ def import_classifier(spark: SparkSession, source: str, location: str) -> int:
     return read_saved_stages(spark, source).publish(location)
 
 
+def import_archived_classifier(spark: SparkSession, stages: str, trees: str, location: str) -> int:
+    """The same for stages and trees that are archived as Parquet tables."""
+    return read_archived_stages(*map(spark.read.parquet, (stages, trees))).publish(location)
+
+
 def train_regressor(records: DataFrame, location: str, kind: str = "linear") -> TrainingReport:
     """Train and store a regressor, then load it again and score it on the held-out records."""
     usable = materialize(regressor_records(records))

@@ -1,22 +1,30 @@
-"""Adopting a classifier that an earlier deployment saved as separate Spark ML stages."""
+"""Adopting a classifier that an earlier deployment saved as separate Spark ML stages.
+
+There must be one bucketizer, one string indexer per category, one vector assembler and one forest,
+whose columns are named like the keys of the training export. They may lie in the folders that
+Spark ML wrote, or be archived in two tables.
+"""
 
 from __future__ import annotations
 
 import json
 import math
 from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import Bucketizer, StringIndexerModel, VectorAssembler
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmill.ml.classifier import DelayClassifier
 from flightmill.ml.encoding import CATEGORIES, IndexEncoder
+from flightmill.operators.ranking import last_per_key, with_positions
 from flightmill.session import concurrently
 from flightmill.sources.files import Folder
 from flightmill.sources.schemas import TRAINING_LINE
-from flightmill.sources.scratch import materialize
+from flightmill.sources.scratch import materialize, scratch_folder
 
 _STAGE_TYPES = {
     kind.__name__: kind
@@ -24,48 +32,95 @@ _STAGE_TYPES = {
 }
 _INPUTS = {"Route": "route", **{key: field.name for key, field in TRAINING_LINE.items()}}
 
+# An archived tree node in the form that Spark 2 saved, which later versions still read.
+_NODE_DATA = """named_struct(
+    'id', node_no, 'prediction', prediction, 'impurity', impurity, 'impurityStats', class_counts,
+    'gain', gain, 'leftChild', left_child, 'rightChild', right_child,
+    'split', named_struct('featureIndex', feature_index, 'leftCategoriesOrThreshold', split_values,
+        'numCategories', num_categories)
+) AS nodeData"""
+
 
 class UnusableStages(ValueError):
     """The saved stages don't add up to one delay classifier."""
 
 
 def read_saved_stages(spark: SparkSession, folder: str) -> DelayClassifier:
-    """Assemble a classifier that predicts exactly what the stages in ``folder`` did.
+    """A classifier that predicts exactly what the stages in the subfolders of ``folder`` did."""
+    stages = _load_stages(spark, folder)
+    indexers = stages[StringIndexerModel]
+    labels = [(indexer.getInputCol(), indexer.labelsArray[0]) for indexer in indexers]
+    return _assembled(
+        splits=_only(stages, Bucketizer).getSplits(),
+        inputs=_only(stages, VectorAssembler).getInputCols(),
+        indexed={indexer.getOutputCol(): indexer.getInputCol() for indexer in indexers},
+        labels=spark.createDataFrame(labels, "input string, labels array<string>"),
+        forest=_only(stages, RandomForestClassificationModel),
+    )
 
-    The folder holds, under any names, one bucketizer, one string indexer per category, one vector
-    assembler and one forest, whose columns are named like the keys of the training export.
+
+def read_archived_stages(stages: DataFrame, trees: DataFrame) -> DelayClassifier:
+    """The same from ``stages(stage_id, stage_name, metadata, labels)`` and a table of the trees.
+
+    Of a stage that was saved again, the highest id counts.
     """
-    stages = _load_stages(spark, folder)
-    bucketizer, assembler = _only(stages, Bucketizer), _only(stages, VectorAssembler)
-    forest = _only(stages, RandomForestClassificationModel)
-    indexers = {indexer.getOutputCol(): indexer for indexer in stages[StringIndexerModel]}
-
-    layout, labels = [], {}
-    for column in assembler.getInputCols():
-        name = _INPUTS.get(indexers[column].getInputCol() if column in indexers else column)
-        if name is None or (name in CATEGORIES) != (column in indexers):
+    latest = materialize(last_per_key(stages, ["stage_name"], ["stage_id"]))
+    saved = defaultdict(list)
+    for (text,) in latest.select("metadata").collect():
+        saved[_stage_type(text)].append(json.loads(text))
+    indexers = [indexer["paramMap"] for indexer in saved[StringIndexerModel]]
+    return _assembled(
+        splits=map(float, _only(saved, Bucketizer)["paramMap"]["splits"]),
+        inputs=_only(saved, VectorAssembler)["paramMap"]["inputCols"],
+        indexed={indexer["outputCol"]: indexer["inputCol"] for indexer in indexers},
+        labels=latest.withColumn("input", F.get_json_object("metadata", "$.paramMap.inputCol")),
+        forest=_restored_forest(_only(saved, RandomForestClassificationModel), trees),
+    )
+
+
+def _assembled(
+    splits: Iterable[float],
+    inputs: Sequence[str],
+    indexed: Mapping[str, str],
+    labels: DataFrame,
+    forest: RandomForestClassificationModel,
+) -> DelayClassifier:
+    """``indexed`` maps each indexer's output to its ``input``, which has a row of ``labels``."""
+    layout = [_INPUTS.get(indexed.get(column, column)) for column in inputs]
+    for column, name in zip(inputs, layout):
+        if name is None or (name in CATEGORIES) != (column in indexed):
             raise UnusableStages(f"no saved stage explains the assembler's input {column}")
-        layout.append(name)
-        if column in indexers:
-            labels[name] = indexers[column].labelsArray[0]
-    edges = [edge for edge in bucketizer.getSplits() if math.isfinite(edge)]
+    edges = [edge for edge in splits if math.isfinite(edge)]
     if forest.numFeatures != len(layout) or forest.numClasses > len(edges) + 1:
         raise UnusableStages("the forest was not trained with this assembler and bucketizer")
-
-    indexes = spark.createDataFrame(
-        [(name, label, None, index) for name in labels for index, label in enumerate(labels[name])],
-        "feature string, label string, frequency long, label_index int",
+    numbered = labels.select("input", F.posexplode("labels")).replace(_INPUTS, subset="input")
+    indexes = numbered.selectExpr(
+        "input AS feature", "col AS label", "bigint(NULL) AS frequency", "pos AS label_index"
     )
     return DelayClassifier(forest, IndexEncoder(materialize(indexes)), layout, edges)
 
 
+def _restored_forest(metadata: dict, trees: DataFrame) -> RandomForestClassificationModel:
+    """Lay ``trees(tree_id, metadata, nodes)`` out as Spark ML saves a forest, and load that."""
+    numbered = materialize(with_positions(trees, [], ["tree_id"]))
+    if numbered.count() != metadata["numTrees"]:
+        raise UnusableStages(f"the forest needs {metadata['numTrees']} trees")
+    folder = Folder(trees.sparkSession, scratch_folder(trees.sparkSession, "forest"))
+    folder.write_text("metadata/part-00000", json.dumps(metadata))
+    tree_id = "int(position) AS treeID"
+    described = numbered.selectExpr(tree_id, "metadata", "1.0D AS weights")
+    described.write.parquet(f"{folder.path}/treesMetadata")
+    nodes = numbered.select("position", F.inline("nodes")).selectExpr(tree_id, _NODE_DATA)
+    nodes.write.parquet(f"{folder.path}/data")
+    return RandomForestClassificationModel.load(folder.path)
+
+
 def _load_stages(spark: SparkSession, path: str) -> dict[type, list]:
     folder, loads = Folder(spark, path), []
     for name in folder.names():
         for part in folder.names(f"{name}/metadata"):
             if part.startswith("part-"):
-                java_class = json.loads(folder.read_text(f"{name}/metadata/{part}"))["class"]
-                if kind := _STAGE_TYPES.get(java_class.rpartition(".")[2]):
+                if kind := _stage_type(folder.read_text(f"{name}/metadata/{part}")):
                     loads.append(partial(kind.load, f"{folder.path}/{name}"))
     stages = defaultdict(list)
     for stage in concurrently(spark, loads):
@@ -73,6 +128,10 @@ def _load_stages(spark: SparkSession, path: str) -> dict[type, list]:
     return stages
 
 
+def _stage_type(metadata: str) -> type | None:
+    return _STAGE_TYPES.get(json.loads(metadata)["class"].rpartition(".")[2])
+
+
 def _only(stages: dict[type, list], kind: type):
     if len(stages[kind]) != 1:
         raise UnusableStages(f"expected one saved {kind.__name__}, found {len(stages[kind])}")

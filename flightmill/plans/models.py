@@ -14,7 +14,7 @@ from flightmill.operators import messages, quality
 from flightmill.operators.forms import for_model
 from flightmill.plans.inputs import stored_classifier, training_records
 from flightmill.sources.scratch import scratch_folder
-from flightmill.sources.tables import read_flights, read_table, spread
+from flightmill.sources.tables import read_flights, read_table, spread, table_path
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +107,16 @@ def evaluate_stored_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.evaluate_classifier(export, stored_classifier(spark, data_dir))
 
 
+def import_archived_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the old deployment's archived classifier, and classify each usable record with it."""
+    archive = [table_path(data_dir, name) for name in ("saved_model_stages", "saved_forest_trees")]
+    location = scratch_folder(spark, "classifier")
+    training.import_archived_classifier(spark, *archive, location)
+    model = DelayClassifier.load(spark, location)
+    usable = records.classifier_records(training_records(spark, data_dir), model.edges)
+    return model.classify(usable).select("record_id", "bucket", "prediction")
+
+
 def tune_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate three forest depths and store the best forest."""
     location = scratch_folder(spark, "classifier")

@@ -1,8 +1,11 @@
 """The delay classifier: held-out accuracy, storage, tuning and the import of saved stages."""
 
 from collections import Counter
+from operator import itemgetter
 from statistics import fmean
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -11,11 +14,13 @@ from pyspark.ml.feature import Bucketizer, StringIndexer, VectorAssembler
 from flightmill.jobs import training
 from flightmill.ml.classifier import FEATURE_LAYOUT, DelayClassifier, ForestSettings
 from flightmill.ml.importing import UnusableStages
+from flightmill.ml.records import classifier_records
 from flightmill.operators.messages import accepted_lines, parse_training_lines
+from flightmill.plans import models
 from flightmill.plans.common_sql import TRAINING_LINES_SQL, bucket
 from flightmill.plans.models_sql import FEATURE_NULL_PROFILE_SQL, FEATURE_VECTORS_SQL
 from flightmill.sources.store import Store
-from flightmill.sources.tables import read_table
+from flightmill.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, rows_of, sql_rows, table, tuples_of
 
 
@@ -153,3 +158,32 @@ def test_imported_stages_predict_as_they_did(spark, few_records, tmp_path):
     shown = ("record_id", "prediction")
     assert imported.edges == [-10.0, 20.0]
     assert tuples_of(imported.classify(few_records), *shown) == tuples_of(before, *shown)
+
+
+def test_the_archived_forest_predicts_what_walking_its_trees_gives(spark, training_dir):
+    stages, trees = (
+        sorted(pq.read_table(table_path(training_dir, name)).to_pylist(), key=itemgetter(key))
+        for name, key in [("saved_model_stages", "stage_id"), ("saved_forest_trees", "tree_id")]
+    )
+    labels = {stage["stage_name"].removesuffix("_index"): stage["labels"] for stage in stages}
+    forest = [{node["node_no"]: node for node in tree["nodes"]} for tree in trees]
+
+    def encoded(row: dict, name: str) -> float:
+        known = labels.get(name.title().replace("_", ""))
+        return [*known, str(row[name])].index(str(row[name])) if known else row[name]
+
+    def vote(tree: dict, inputs: list[float]) -> np.ndarray:
+        node = tree[0]
+        while node["left_child"] >= 0:
+            value, split = inputs[node["feature_index"]], node["split_values"]
+            goes_left = value <= split[0] if node["num_categories"] < 0 else value in split
+            node = tree[node["left_child" if goes_left else "right_child"]]
+        return np.divide(node["class_counts"], sum(node["class_counts"]))
+
+    imported = models.import_archived_classifier(spark, training_dir)
+    records = classifier_records(read_table(spark, training_dir, "delay_features"))
+    rows = rows_of(imported.join(records, ["record_id", "bucket"]))
+    assert len(rows) == records.count()
+    for row in rows:
+        inputs = [encoded(row, name) for name in FEATURE_LAYOUT]
+        assert row["prediction"] == sum(vote(tree, inputs) for tree in forest).argmax()
