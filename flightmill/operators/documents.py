@@ -21,9 +21,9 @@ CROWDED_FROM = 50_000
 def flights_per_airplane(flights: DataFrame, crowded_from: int = CROWDED_FROM) -> DataFrame:
     """One row per tail number with its whole flight history, in :data:`HISTORY_ORDER`.
 
-    The flights of a crowded tail are sorted in runs, one per flight number, all over the cluster;
-    the last step only lines the runs up. One row can hold some 20 million flights. Where a tail
-    may have more, as the null tail of a very large table will, use :func:`flight_history_parts`.
+    The flights of a crowded tail are sorted in runs, one per flight number and month, all over the
+    cluster; the last step only lines the runs up. One row can hold some 20 million flights. Where a
+    tail may have more, as the null tail of a huge table will, use :func:`flight_history_parts`.
     """
 
     def sorted_legs(rows: DataFrame, *group: str) -> DataFrame:
@@ -31,8 +31,10 @@ def flights_per_airplane(flights: DataFrame, crowded_from: int = CROWDED_FROM) -
         return rows.groupBy(*group).agg(legs.alias("legs"))
 
     is_crowded = has_hot_key(flights, "tail_num", crowded_from)
-    runs = sorted_legs(flights.where(is_crowded), "tail_num", "flight_num")
-    lined_up = F.flatten(F.sort_array(F.collect_list(F.struct("flight_num", "legs")))["legs"])
+    run = ("flight_num", "month")
+    crowded = flights.where(is_crowded).withColumn("month", F.substring("flight_date", 1, 7))
+    runs = sorted_legs(crowded, "tail_num", *run)
+    lined_up = F.flatten(F.sort_array(F.collect_list(F.struct(*run, "legs")))["legs"])
     histories = sorted_legs(flights.where(~is_crowded), "tail_num").unionByName(
         runs.groupBy("tail_num").agg(lined_up.alias("legs"))
     )
