@@ -31,7 +31,6 @@ from flightmill.sources.scratch import Keep, as_table, working_tables
 
 _ENTRY = ["signature", "node", "size", "room", "component"]
 _MEMBERS_PER_TILE = 256
-_COMPARISONS_PER_ENTRY = 4
 
 
 @dataclass(frozen=True)
@@ -117,12 +116,11 @@ class _SelfJoin:
             .agg(F.min("doc_id").alias("node"), F.first("tokens").alias("tokens"))
         )
         self._index = keep(self._signed()).withColumn("component", F.col("node"))
-        self.members = (
-            others.join(self._sets.select("digest", "node"), "digest", "left")
-            .select("doc_id", "size", F.when(F.isnotnull("doc_id"), F.coalesce("node", "doc_id")))
-            .union(census.where(is_lone).select("doc_id", "size", "doc_id"))
-            .toDF("doc_id", "n_shingles", "node")
-        )
+        self._classes = others.join(self._sets.select("digest", "node"), "digest", "left")
+        node = F.when(F.isnotnull("doc_id"), F.coalesce("node", "doc_id"))
+        lone = census.where(is_lone).select("doc_id", "size", "doc_id")
+        members = self._classes.select("doc_id", "size", node).union(lone)
+        self.members = members.toDF("doc_id", "n_shingles", "node")
 
     def all_links(self) -> DataFrame:
         """``node, other, jaccard`` of all similar nodes."""
@@ -133,10 +131,11 @@ class _SelfJoin:
         """``node, component`` of the nodes that have a link.
 
         Rounds of pivots go on while they halve the comparisons that are left, and until those are
-        in proportion to the index. All that are left are then made, so no link is lost.
+        no more than the index has entries. All that are left are then made, so no link is lost.
         """
-        entries, links, before = self._index, None, None
-        affordable = _COMPARISONS_PER_ENTRY * self._index.count()
+        # An id that several rows repeat ties their classes together.
+        links = self._classes.where("rows > 1").select("doc_id", "node")
+        entries, affordable, before = self._index, self._index.count(), None
         while True:
             buckets = self._open_buckets(entries)
             left = buckets.agg(F.sum(F.expr("double(members - largest) * members"))).first()[0] or 0
@@ -144,11 +143,11 @@ class _SelfJoin:
             entries, before = self._in_open_buckets(entries, buckets), left
             pairs = self._remaining_pairs(entries) if is_last else self._pivot_pairs(entries)
             found = self._keep(self._verified(pairs).select("node", "other"))
-            components = self._keep(connected_components(found.union(links) if links else found))
+            components = self._keep(connected_components(found.union(links)))
             if is_last:
                 return components
             links = components.toDF("node", "other")
-            unverified = entries.where("node != pivot.node")
+            unverified = entries.where("(node, size, room) != (pivot.node, pivot.size, pivot.room)")
             moved = unverified.join(broadcast_if_small(links), "node", "left")
             entries = moved.withColumn("component", F.coalesce("other", "node")).select(*_ENTRY)
 
@@ -160,9 +159,10 @@ class _SelfJoin:
                 tokens, sizes = shingle_sets(batch["text"], width)
                 sets = arrays.split_runs(tokens, sizes)
                 digests = [hashlib.blake2b(each, digest_size=16).digest() for each in sets]
-                yield batch["doc_id"], sizes, digests, arrays.lists_of(tokens.view(np.int64), sizes)
+                lists = arrays.lists_of(tokens.view(np.int64), sizes)
+                yield batch["doc_id"], batch["rows"], sizes, digests, lists
 
-        schema = "doc_id long, size long, digest binary, tokens array<long>"
+        schema = "doc_id long, rows long, size long, digest binary, tokens array<long>"
         return tasks.map_batches(docs, to_sets, schema)
 
     def _signed(self) -> DataFrame:

@@ -140,7 +140,8 @@ def test_null_and_repeated_ids(spark):
         *[(4, 0, 4), (4, 0, 4), (5, 1, 5), (5, 1, 5)],
     ]
     kept = jaccard.drop_near_duplicates(docs)
-    assert tuples_of(kept) == tuples_of(docs.where("doc_id not in (2, 3) is not false").distinct())
+    firsts = docs.where("doc_id is null or doc_id not in (2, 3)").distinct()
+    assert tuples_of(kept) == tuples_of(firsts)
 
 
 def test_no_rows_give_no_rows(spark):
