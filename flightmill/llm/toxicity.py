@@ -63,11 +63,9 @@ class Presence(NamedTuple):
     def of(cls, texts: pa.Array, vocabulary: arrays.HashIndex) -> Presence:
         """The terms of the vocabulary in these texts, by their places in it."""
         keys = _term_keys(texts)
-        keys = np.sort(keys[vocabulary.places(keys & ~_TEXT_BITS) < len(vocabulary)])
-        firsts = arrays.run_starts(keys)
-        repeats = np.minimum(np.diff(firsts, append=len(keys)), MAX_REPEATS)
-        owners, terms = keys[firsts] & _TEXT_BITS, keys[firsts] & ~_TEXT_BITS
-        return cls(owners.view(np.int64), vocabulary.places(terms), repeats)
+        known = vocabulary.places(keys & ~_TEXT_BITS) < len(vocabulary)
+        owners, terms, repeats = _counted(keys[known])
+        return cls(owners, vocabulary.places(terms), repeats)
 
     def times(self, weights: np.ndarray, n_texts: int) -> np.ndarray:
         """The weighted sum of each text's terms."""
@@ -164,15 +162,14 @@ def _telling_terms(
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         for batch in tasks.sliced(batches, _COUNTING_BYTES):
-            keys = np.sort(_term_keys(batch["text"]))
-            keys = keys[arrays.run_starts(keys)]
-            terms, owners = keys & ~_TEXT_BITS, (keys & _TEXT_BITS).view(np.int64)
-            borders = np.append(arrays.run_starts(terms), len(terms))
-            confirmed = arrays.offsets_of(batch["confirmed"].to_numpy(False)[owners])[borders]
-            yield terms[borders[:-1]].view(np.int64), np.diff(borders), np.diff(confirmed)
-
-    counts = tasks.map_batches(marked, count_terms, "term long, documents int, confirmed int")
-    seen, expected = F.sum("confirmed"), F.sum("documents") * confirmed_share
+            owners, terms, repeats = _counted(_term_keys(batch["text"]))
+            in_confirmed = repeats * batch["confirmed"].to_numpy(zero_copy_only=False)[owners]
+            firsts = arrays.run_starts(terms)
+            sums = (np.add.reduceat(uses, firsts) for uses in (repeats, in_confirmed))
+            yield terms[firsts].view(np.int64), *sums
+
+    counts = tasks.map_batches(marked, count_terms, "term long, uses int, confirmed_uses int")
+    seen, expected = F.sum("confirmed_uses"), F.sum("uses") * confirmed_share
     chosen = (
         counts.groupBy("term")
         .agg(
@@ -213,5 +210,13 @@ def _term_keys(texts: pa.Array) -> np.ndarray:
     return terms & ~_TEXT_BITS | np.concatenate([owners, owners[longer]])
 
 
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, term and repeats of each distinct key, in the order of the terms."""
+    keys = np.sort(keys)
+    firsts = arrays.run_starts(keys)
+    repeats = np.minimum(np.diff(firsts, append=len(keys)), MAX_REPEATS)
+    return (keys[firsts] & _TEXT_BITS).view(np.int64), keys[firsts] & ~_TEXT_BITS, repeats
+
+
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
