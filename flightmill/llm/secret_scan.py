@@ -32,21 +32,27 @@ DICTIONARY = """
     string system table test text this time token type update user util value version write xxx your
 """.split()
 # Words beside a candidate that speak for a credential, and words that speak against one.
-CREDENTIAL_WORDS = "auth bearer credential key login passphrase passwd password pwd secret token"
+CREDENTIAL_WORDS = """
+    apikey auth authorization bearer credential key login passphrase passwd password pwd secret
+    token
+"""
 HARMLESS_WORDS = "build checksum commit digest etag example hash md5 revision sha uuid version"
 # Parts of the paths where credentials are kept, and of those where made-up ones are common.
 SETTINGS_PATHS = "conf credential deploy env prod properties secret settings"
 SAMPLE_PATHS = "demo doc example fixture lock mock readme sample spec test"
+# How the keys of some widely used services begin.
+ISSUER_PREFIXES = "AIza AKIA ASIA gho_ ghp_ ghs_ github_pat_ glpat- rk_live_ sk_live_ xoxb- xoxp-"
 
+_ISSUED = "|".join(ISSUER_PREFIXES.split())
 _ASSIGNED = (
     r"(?<=[:=\x22' ])(?<=[:=][ ]{0,2}[\x22']?)"
     r"(?<=(?i:key|passphrase|passwd|password|pwd|secret|token)[\x22']?[ ]{0,2}[:=][ ]{0,2}[\x22']?)"
     r"[^\s\x22',;]{6,}+"
 )
 _KEY_CHAR = "[A-Za-z0-9+/_-]"
+_HAS_LETTER_AND_DIGIT = "(?=[A-Za-z+/_-]*+[0-9])[0-9+/_-]*+[A-Za-z]"
 _RANDOM_LOOKING = (
-    f"(?<!{_KEY_CHAR})(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z]){_KEY_CHAR}{{16,}}+=*+"
-    f"(?!(?<==){_KEY_CHAR})"
+    f"(?<!{_KEY_CHAR})(?={_HAS_LETTER_AND_DIGIT}|{_ISSUED}){_KEY_CHAR}{{16,}}+=*+(?!{_KEY_CHAR})"
 )
 CANDIDATE = f"{_ASSIGNED}|{_RANDOM_LOOKING}"
 
@@ -65,12 +71,13 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """``doc_id, path, start, value, before, after`` of everything that could be a credential.
 
     That is a value of six characters or more assigned to a name like ``password``, or a run of 16
-    or more key characters with a letter and a digit. ``start`` counts code points from 0. A null
-    or empty text has no candidates, and a repeated row gives its candidates once.
+    or more key characters that has a letter and a digit or begins like a known kind of key.
+    ``start`` counts code points from 0. A null or empty text has no candidates, and a repeated row
+    gives its candidates once.
     """
     text = F.col("text")
-    # Every candidate needs one of these characters, and most prose is spared the costlier pattern.
-    scanned = docs.where(text.rlike("[0-9:=]")).select(
+    # Every candidate needs one of these, and so most prose is spared the costlier pattern.
+    scanned = docs.where(text.rlike(f"[0-9:=]|{_ISSUED}")).select(
         "doc_id",
         F.col(path).alias("path"),
         text,
@@ -113,8 +120,9 @@ def features() -> dict[str, Column]:
     def share(text: Column, pattern: str) -> Column:
         return F.try_divide(F.regexp_count(text, F.lit(pattern)), length)
 
-    def mentions(text: Column | str, words: str) -> Column:
-        return F.regexp_count(F.lower(text), F.lit(_any_of(words.split())))
+    def mentions(text: Column | str, words: str, ending: str = "s?(?![a-z])") -> Column:
+        spaced = F.lower(F.regexp_replace(text, "(?<=[a-z])(?=[A-Z])", " "))
+        return F.regexp_count(spaced, F.lit(f"(?<![a-z])(?:{_any_of(words.split())}){ending}"))
 
     measures = {
         "length": length,
@@ -126,9 +134,10 @@ def features() -> dict[str, Column]:
         "capitals": share(kinds, "A"),
         "symbols": share(kinds, "-"),
         "hex_digits": share(value, "[0-9a-fA-F]"),
+        "issued": value.rlike(f"^(?:{_ISSUED})"),
         "dictionary_coverage": 1 - F.try_divide(uncovered, length),
-        "settings_path": mentions("path", SETTINGS_PATHS),
-        "sample_path": mentions("path", SAMPLE_PATHS),
+        "settings_path": mentions("path", SETTINGS_PATHS, ending=""),
+        "sample_path": mentions("path", SAMPLE_PATHS, ending=""),
         "assigned": F.col("before").rlike(r"[:=]\s*[\x22']?$"),
         "credential_name": mentions(last_words, CREDENTIAL_WORDS),
         "harmless_name": mentions(last_words, HARMLESS_WORDS),
