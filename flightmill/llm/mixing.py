@@ -7,7 +7,8 @@ whose sizes lie within half an octave. Each stratum is allotted a fixed number o
 those with the least ratio of random odds to inclusion odds are chosen. The strata keep long and
 short documents in their natural shares, and the words taken close to the target.
 
-Only ids and sizes are shuffled, and no task ranks more than a bounded band of one stratum.
+No text is shuffled. The ranks of a stratum of n documents are counted in √n bands, and only the
+band in which the sample ends is sorted, so a source may hold any share of the corpus.
 """
 
 from __future__ import annotations
@@ -27,15 +28,11 @@ _STRATUM = ["source", "size_class"]
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds ``volume`` times the corpus's words, and no document over ``max_copies`` times.
-
-    ``band_rows`` is the number of documents that one task ranks; the result doesn't depend on it.
-    """
+    """The mix has ``volume`` times the corpus's words, and ``max_copies`` of a document at most."""
 
     volume: float = 1.5
     max_copies: int = 2
     seed: int = 0
-    band_rows: int = 2000
 
 
 def word_count(text: Column) -> Column:
@@ -102,7 +99,7 @@ def _decide(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> Data
     ranked = ranked.withColumn("rank", _pareto_rank(settings))
     # Ranks are odds. Turned back into chances at the stratum's sampling rate, they are near even.
     odds = F.col("rank") * F.col("sample_size") / (F.col("documents") - F.col("sample_size") + 1)
-    band = F.floor(odds / (1 + odds) * F.col("documents") / settings.band_rows).alias("band")
+    band = F.floor(odds / (1 + odds) * F.sqrt("documents")).alias("band")
     ranked = ranked.select(*_STRATUM, "sample_size", "rank", band)
 
     reached = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("band"))
