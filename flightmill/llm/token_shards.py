@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ from flightmill.llm.wavelet import BitPlane, WaveletMatrix
 from flightmill.sources.files import Folder
 from flightmill.sources.scratch import working_tables
 
-_SHARDS_PER_TASK = 4
+_SHARDS_PER_TASK = 2
+_ENCODING_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class TokenShards:
         self._spark, self._folder = spark, Folder(spark, folder)
 
     def write(
-        self, docs: DataFrame, vocabulary: str, end_id: int, shard_text_bytes: int = 8 << 20
+        self, docs: DataFrame, vocabulary: str, end_id: int, shard_text_bytes: int = 16 << 20
     ) -> TokenShards:
         """Encode every whole text, append ``end_id``, and write the ids by ascending ``doc_id``.
 
@@ -88,11 +90,10 @@ class TokenShards:
 
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
             part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
-            for number, batch in enumerate(tasks.sliced(batches, shard_text_bytes)):
-                shard = _encoded(batch, definition, end_id)
+            for number, shard in enumerate(_shards(batches, definition, end_id, shard_text_bytes)):
                 name = f"{part:06}-{number:04}-{attempt}.wavelet"
                 shard.write(f"{folder}/{name}")
-                yield [part], [number], [name], [len(batch)], [len(shard.tokens)]
+                yield [part], [number], [name], [len(shard.lengths)], [len(shard.tokens)]
 
         docs = tasks.ids_and_texts(docs)
         parts = tasks.total_text_bytes(docs) // (_SHARDS_PER_TASK * shard_text_bytes) + 1
@@ -167,10 +168,28 @@ class TokenShards:
 _encoder_of = lru_cache(maxsize=1)(TextEncoder)
 
 
-def _encoded(docs: pa.RecordBatch, definition: bytes, end_id: int) -> Shard:
-    ids, counts = _encoder_of(definition).encode(docs["text"])
-    tokens = WaveletMatrix.of(np.insert(ids, offsets_of(counts)[1:], end_id))
-    return Shard(docs["doc_id"], counts.astype("<i8") + 1, tokens)
+def _shards(
+    batches: Iterator[pa.RecordBatch], definition: bytes, end_id: int, shard_text_bytes: int
+) -> Iterator[Shard]:
+    """Encode ordered documents a slice at a time, and gather the slices into shards."""
+    slices, text_bytes = [], 0
+    for docs in tasks.sliced(batches, min(shard_text_bytes, _ENCODING_BYTES)):
+        ids, counts = _encoder_of(definition).encode(docs["text"])
+        narrow = ids.astype(np.min_scalar_type(ids.max(initial=end_id)))
+        tokens = np.insert(narrow, offsets_of(counts)[1:], end_id)
+        slices.append((docs["doc_id"].to_pylist(), counts.astype("<i8") + 1, tokens))
+        text_bytes += docs["text"].nbytes
+        if text_bytes >= shard_text_bytes:
+            yield _gathered(slices)
+            slices, text_bytes = [], 0
+    if slices:
+        yield _gathered(slices)
+
+
+def _gathered(slices: list[tuple]) -> Shard:
+    doc_ids, lengths, tokens = zip(*slices)
+    doc_ids = pa.array(chain.from_iterable(doc_ids), pa.int64())
+    return Shard(doc_ids, np.concatenate(lengths), WaveletMatrix.of(np.concatenate(tokens)))
 
 
 def _with_starts(written: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flightmill.llm.arrays import lists_of, offsets_of, runs_of
+from flightmill.llm.arrays import runs_of
 from flightmill.llm.word_memo import WordMemo
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -68,14 +67,14 @@ class TextEncoder:
         if self._memo is None:
             return runs_of(self._ids(texts.to_pylist()))
         words = pc.ascii_split_whitespace(texts)
-        ids, counts = runs_of(self._memo(words.values))
-        return ids, np.diff(offsets_of(counts)[words.offsets])
+        ids = self._memo(words.values)
+        return ids.values.to_numpy(), np.diff(ids.offsets.take(words.offsets))
 
     def _ids(self, texts: list[str]) -> pa.ListArray:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         batches = (texts[start : start + _BATCH] for start in range(0, len(texts), _BATCH))
-        lists = [encoding.ids for batch in batches for encoding in encode(batch)]
-        return lists_of(np.fromiter(chain.from_iterable(lists), np.int32), list(map(len, lists)))
+        lists = (encoding.ids for batch in batches for encoding in encode(batch))
+        return pa.array(lists, pa.list_(pa.int32()), size=len(texts))
 
 
 def _is_wordwise(definition: dict) -> bool:

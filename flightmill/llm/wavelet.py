@@ -8,6 +8,7 @@ place, how often a symbol occurs in a range, and where, each in one step per pla
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 
@@ -15,9 +16,15 @@ from flightmill.llm.arrays import offsets_of
 
 _WORDS_PER_BLOCK = 8
 _BLOCK_BITS = 64 * _WORDS_PER_BLOCK
+_CHUNK = 1 << 16
 _ONE = np.uint64(1)
 
 
+def _chunks(length: int) -> list[slice]:
+    """Reordering a chunk at a time keeps its lists of places inside the processor's cache."""
+    return [slice(start, start + _CHUNK) for start in range(0, length + 1, _CHUNK)]
+
+
 class BitPlane:
     """Packed bits with a count of the ones before every 512, for rank and select."""
 
@@ -85,7 +92,8 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         """Index a sequence of ids."""
-        counts = np.bincount(ids, minlength=1)
+        chunks, counts = _chunks(len(ids)), np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+        np.add.at(counts, ids, 1)
         by_count = np.argsort(-counts, kind="stable")
         alphabet = by_count[: np.count_nonzero(counts)].astype("<u4")
         symbols = np.argsort(by_count).astype(np.min_scalar_type(len(alphabet)))[ids]
@@ -93,7 +101,8 @@ class WaveletMatrix:
         for shift in reversed(range(max(len(alphabet) - 1, 1).bit_length())):
             bits = symbols & (1 << shift) != 0
             planes.append(BitPlane.of(bits))
-            symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
+            parts = [symbols[at].compress(side[at]) for side in (~bits, bits) for at in chunks]
+            symbols = np.concatenate(parts)
         return cls(alphabet, planes)
 
     def __len__(self) -> int:
@@ -104,9 +113,10 @@ class WaveletMatrix:
         symbols = np.zeros(len(self), np.min_scalar_type(len(self.alphabet)))
         for shift, plane in enumerate(reversed(self.planes)):
             bits, below, symbols = plane.bits(), symbols, np.empty_like(symbols)
-            zeros = np.flatnonzero(~bits)
-            symbols[zeros] = below[: len(zeros)]
-            symbols[np.flatnonzero(bits)] = below[len(zeros) :] | (1 << shift)
+            below[plane.zeros :] |= 1 << shift
+            for side, chunk in product((~bits, bits), _chunks(len(self))):
+                places = np.flatnonzero(side[chunk])
+                symbols[chunk][places], below = below[: len(places)], below[len(places) :]
         return self.alphabet[symbols]
 
     def access(self, places: np.ndarray) -> np.ndarray:

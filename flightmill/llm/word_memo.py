@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 class WordMemo:
     """Applies a costly function to words, and only to those that it hasn't seen lately.
 
-    Words and results stay in Arrow arrays, of at most ``max_bytes``; beyond that, the words that
-    have been away longest are forgotten.
+    Words and results stay in Arrow arrays, of at most ``max_bytes``. Beyond that, half of them are
+    forgotten; the current words and those that came first, which are the common ones, stay.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 48 << 20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 32 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._words, self._results = pa.array([], pa.string()), compute([])
 
@@ -25,7 +25,7 @@ class WordMemo:
         encoded = pc.dictionary_encode(words.cast(pa.string()))
         distinct = encoded.dictionary
         asked_as = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        asked, idle = np.flatnonzero(asked_as >= 0), np.flatnonzero(asked_as < 0)
+        asked = np.flatnonzero(asked_as >= 0)
         places = np.full(len(distinct), -1)
         places[asked_as[asked]] = asked
         new = np.flatnonzero(places < 0)
@@ -33,7 +33,9 @@ class WordMemo:
         known = pa.concat_arrays([self._words, distinct.take(new)])
         results = pa.concat_arrays([self._results, self._compute(distinct.take(new).to_pylist())])
 
-        room = len(known) * self._max_bytes // (known.nbytes + results.nbytes + 1)
-        recent = np.concatenate([places, idle])[:room]
-        self._words, self._results = known.take(recent), results.take(recent)
+        self._words, self._results = known, results
+        if (size := known.nbytes + results.nbytes) > self._max_bytes:
+            kept = np.concatenate([places, np.flatnonzero(asked_as < 0)])
+            kept = kept[: len(known) * self._max_bytes // (2 * size)]
+            self._words, self._results = known.take(kept), results.take(kept)
         return results.take(places).take(encoded.indices)

@@ -20,7 +20,7 @@ from tests.support import tuples_of
 VOCABULARY, END = "word_bpe_49k.json", 1
 
 
-@pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 5000])
+@pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 70_000])
 @pytest.mark.parametrize("symbols", [1, 2, 256, 70_000])
 def test_access_count_and_occurrences_agree_with_the_sequence(length, symbols):
     ids = np.random.default_rng(length).zipf(1.2, length) % symbols
