@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.hashing import uniform_draw
@@ -21,18 +21,17 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def balanced_sample(rows: DataFrame, label: str, key: str, size: int, seed: int) -> DataFrame:
-    """At most ``size`` rows, drawn by a hash of ``key``, with an even share for each label.
+    """At most ``size`` rows, drawn by a hash of ``key``, with about an even share for each label.
 
     Rows are thinned out where they lie, so a label with most of the rows shuffles no more than
     another. Rows with a null label are left out. The result has a column ``draw`` to sort by.
     """
     counts = materialize(rows.dropna(subset=label).groupBy(label).count())
-    limit = size // max(counts.count(), 1)
-    rates = counts.select(label, (2 * limit / F.col("count")).alias("_rate"))
-    drawn = rows.withColumn("draw", uniform_draw(key, seed))
-    thinned = drawn.join(broadcast_if_small(rates), label).where("draw < _rate")
-    place = F.row_number().over(Window.partitionBy(label).orderBy("draw"))
-    return thinned.withColumn("_place", place).where(f"_place <= {limit}").select(*drawn.columns)
+    drawn = rows.join(broadcast_if_small(counts.toDF(label, "_count")), label)
+    # About the row's place in a random order of its label.
+    placed = drawn.select(*rows.columns, (uniform_draw(key, seed) * F.col("_count")).alias("draw"))
+    share = size // max(counts.count(), 1)
+    return placed.where(F.col("draw") < share).orderBy("draw").limit(size)
 
 
 class Adam:

@@ -1,7 +1,10 @@
 """The vectorised steps, against plain Python."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -66,11 +69,14 @@ def test_sums_meet_in_stripes_and_in_a_tree(spark, monkeypatch):
     assert not tasks.sum_over_batches(spark.range(0), step, (3, 2)).any()
 
 
-def test_a_sample_is_bounded_per_label_and_independent_of_the_layout(spark):
+def test_a_sample_is_bounded_balanced_and_independent_of_the_layout(spark):
     label = F.expr("CASE WHEN id < 5 THEN 'rare' WHEN id < 2000 THEN 'hot' END")
     rows = spark.range(2100).withColumn("label", label)
     first, second = (
-        tuples_of(learning.balanced_sample(laid_out, "label", "id", 100, 0), "label", "id")
+        tuples_of(learning.balanced_sample(laid_out, "label", "id", 400, 0), "label", "id")
         for laid_out in (rows, rows.repartition(7))
     )
-    assert first == second and [label for label, _ in first] == ["hot"] * 50 + ["rare"] * 5
+    counts = Counter(label for label, _ in first)
+    assert first == second and counts == {"hot": pytest.approx(200, rel=0.2), "rare": 5}
+    for seed in range(4):
+        assert learning.balanced_sample(rows.where("id > 5"), "label", "id", 9, seed).count() <= 9
