@@ -42,8 +42,8 @@ class RetrievalSettings:
     ignored.
 
     The SVD has ``rank`` dimensions and reads the corpus ``passes`` times. A candidate reaches
-    ``min_cosine``, and ``min_share`` of the item passage's latent length. A benchmark of more than
-    ``block_bytes`` is searched in blocks, one after another.
+    ``min_cosine``, or less for an item too light to fill a passage, and ``min_share`` of the item
+    passage's latent length. A benchmark of more than ``block_bytes`` is searched in blocks.
     """
 
     min_overlap: float = 0.6
@@ -253,6 +253,10 @@ class _Matcher:
         self._idf, self._term_vectors, self._unknown = idf, term_vectors, len(idf) - 1
         vectors = latent.sum_rows(term_vectors, probes.terms)
         self._lengths = np.linalg.norm(vectors, axis=1) + np.float32(1e-9)
+        # A copy of a short probe, or one of common words, is a small part of its passage.
+        squares = idf[probes.terms] ** 2
+        parts = squares.mean(axis=1) / squares[squares > 0].mean()
+        self._min_cosines = settings.min_cosine * np.sqrt(parts.clip(max=1))
         # Scaled so that a passage's product with one is the share of that probe which it holds.
         self._directions = np.ascontiguousarray(vectors.T / self._lengths**2)
 
@@ -279,7 +283,7 @@ class _Matcher:
         found, probe = np.divmod(reaching, shares.shape[1])
         own_lengths = np.linalg.norm(vectors[found], axis=1)
         cosine = shares[found, probe] * self._lengths[probe] / own_lengths
-        close = cosine >= self._settings.min_cosine
+        close = cosine >= self._min_cosines[probe]
         return found[close], probe[close], cosine[close]
 
     def _checked(

@@ -112,6 +112,15 @@ def test_retrieval_recalls_what_checking_every_passage_finds(spark, planted):
     assert found <= exhaustive and len(found) >= 0.95 * len(exhaustive) > 100
 
 
+def test_short_items_are_found_side_by_side_and_in_a_third_of_all_documents(spark):
+    rng = random.Random(4)
+    items = [words(rng, 5) for _ in range(60)]
+    texts = [f"{words(rng, 30)} {items[0] * (at % 3 == 0)} {words(rng, 30)}" for at in range(600)]
+    tables = documents(spark, enumerate([*texts, " ".join(items)])), benchmark(spark, items)
+    found = tuples_of(decontamination.find_contamination(*tables), "doc_id", "item_id")
+    assert found == [(at, 0) for at in range(0, 600, 3)] + [(600, item) for item in range(60)]
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     question = [f"q{number}" for number in range(22)]
     loose = " ".join(word if number % 2 else "other" for number, word in enumerate(question))
