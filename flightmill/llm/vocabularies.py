@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flightmill.llm.arrays import runs_of
+from flightmill.llm.arrays import lists_of, runs_of
 from flightmill.llm.word_memo import WordMemo
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-_BATCH = 128
+_WORDS_PER_CALL = 1024
+_END_MARK = " \x01 "
 
 # Steps of a tokenizer file that treat each word between white space on its own.
 _WORDWISE_NORMALIZERS = [
@@ -59,22 +59,38 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._ids) if _is_wordwise(json.loads(definition)) else None
+        self._mark_ids = self._ids(_END_MARK)
+        self._memo = WordMemo(self._word_ids) if _is_wordwise(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, back to back, and each text's number of them. Null has none."""
         texts = texts.fill_null("")
         if self._memo is None:
-            return runs_of(self._ids(texts.to_pylist()))
+            return runs_of(self._text_ids(texts.to_pylist()))
         words = pc.ascii_split_whitespace(texts)
         ids = self._memo(words.values)
         return ids.values.to_numpy(), np.diff(ids.offsets.take(words.offsets))
 
-    def _ids(self, texts: list[str]) -> pa.ListArray:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        batches = (texts[start : start + _BATCH] for start in range(0, len(texts), _BATCH))
-        lists = (encoding.ids for batch in batches for encoding in encode(batch))
-        return pa.array(lists, pa.list_(pa.int32()), size=len(texts))
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _text_ids(self, texts: list[str]) -> pa.ListArray:
+        return pa.array(map(self._ids, texts), pa.list_(pa.int32()), size=len(texts))
+
+    def _word_ids(self, words: list[str]) -> pa.ListArray:
+        groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        return pa.concat_arrays([self._text_ids([]), *map(self._ids_in_one_call, groups)])
+
+    def _ids_in_one_call(self, words: list[str]) -> pa.ListArray:
+        """Calls are costly, so words go in together, each followed by a mark that shows its end.
+
+        They go in one by one after all if one of them holds that mark.
+        """
+        ids = np.array(self._ids(_END_MARK.join([*words, ""])), np.int32)
+        ends = np.flatnonzero(ids == self._mark_ids) if len(self._mark_ids) == 1 else []
+        if len(ends) != len(words):
+            return self._text_ids(words)
+        return lists_of(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
 
 def _is_wordwise(definition: dict) -> bool:

@@ -16,7 +16,7 @@ class WordMemo:
     forgotten; the current words and those that came first, which are the common ones, stay.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 32 << 20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 64 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._words, self._results = pa.array([], pa.string()), compute([])
 

@@ -35,7 +35,7 @@ def test_access_count_and_occurrences_agree_with_the_sequence(length, symbols):
 def test_the_encoder_gives_the_ids_of_the_tokenizer(vocabulary):
     definition = read_vocabulary(vocabulary)
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_buffer(definition)
-    fragments = [*" \n\x0b\x1c\x85\xa0'sΣé.1", "<|endoftext|>", "'ll", "Word"]
+    fragments = [*" \n\x0b\x1c\x85\xa0'sΣé.1", "<|endoftext|>", "'ll", "Word", "\x01"]
     tricky = st.lists(st.sampled_from(fragments) | st.characters(codec="utf-8")).map("".join)
 
     @settings(deadline=None)
