@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -29,22 +30,24 @@ Columns = tuple
 _STRIPE_VALUES = 1 << 13
 _BRANCHING = 256
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_SUPPLYING = threading.Lock()
 
 
 def supply_package(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed on them."""
-    context = spark.sparkContext
-    if context in _SUPPLIED:
-        return
-    package, content = Path(flightmill.__file__).parent, io.BytesIO()
-    if package.is_dir():
+    context, package = spark.sparkContext, Path(flightmill.__file__).parent
+    with _SUPPLYING:
+        # A package that is no folder came as an archive, which the executors have too.
+        if context in _SUPPLIED or not package.is_dir():
+            return
+        content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
         folder = Folder(spark, scratch_folder(spark, "code"))
         folder.write_bytes("flightmill-code.zip", content.getvalue())
         context.addPyFile(f"{folder.path}/flightmill-code.zip")
-    _SUPPLIED.add(context)
+        _SUPPLIED.add(context)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -64,7 +67,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose id is not in the stored ``unwanted(doc_id)``; unshuffled if those are few."""
-    unwanted = broadcast_if_small(unwanted.toDF(name := free_name(docs, "unwanted")))
+    name = free_name(docs, "unwanted")
+    unwanted = broadcast_if_small(unwanted.toDF(name))
     return docs.join(unwanted, F.col("doc_id") == F.col(name), "left_anti")
 
 
