@@ -8,7 +8,8 @@ those with the least ratio of random odds to inclusion odds are chosen. The stra
 short documents in their natural shares, and the words taken close to the target.
 
 No text is shuffled. The ranks of a stratum of n documents are counted in √n bands, and only the
-band in which the sample ends is sorted, so a source may hold any share of the corpus.
+band in which the sample ends is sorted, so a source may hold any share of the corpus. The targets
+are worked out by one task, from one row for each source.
 """
 
 from __future__ import annotations
