@@ -1,9 +1,7 @@
 """From raw documents to training tokens: identify, deduplicate, decontaminate, mix and encode.
 
-Every stage takes the documents that the one before kept. All but the last return those rows with
-their columns unchanged. Rows without a letter in their text, so null and empty ones too, go in the
-first stage. The later stages accept such rows all the same, as their operators describe, and no
-rows give no rows.
+Every stage takes the documents that the one before kept. All but the last return such rows with
+all their columns unchanged, extra ones included. No rows give no rows.
 """
 
 from __future__ import annotations
@@ -18,29 +16,45 @@ from flightmill.sources.scratch import as_table, working_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's labelled languages."""
+    """Drop the documents that are in none of the corpus's labelled languages.
+
+    Texts without a letter go, so null and empty ones do. A null ``lang`` is no reason to go, and
+    repeated rows fare alike.
+    """
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id."""
+    """Of each group of copies and near copies, keep the document with the least id.
+
+    Of repeated rows one stays. Null and blank texts, and rows without an id, are nobody's copy.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark, anywhere in their text.
+
+    Rows that repeat an id go together. Null and empty texts stay, as do rows without an id.
+    """
     return decontamination.decontaminate(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that the sources reach their weights."""
+    """Take each document not at all, once or twice, so that the sources reach their weights.
+
+    Null is a source of its own, a null text has no words, and repeated rows fare alike.
+    """
     return mixing.mix_sources(docs, queries.cycled_weights(docs))
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write token shards, and list each document's place, length and checksum in them."""
+    """Write token shards, and list each document's place, length and checksum in them.
+
+    Every row is a document, so the mix's repeats are too. A null text is just the end id.
+    """
     return queries.token_digests(queries.write_token_shards(docs, output))
 
 
