@@ -6,8 +6,9 @@
 3. The nodes' shingles are counted, and each node is indexed under its prefix's signatures.
 4. Nodes that meet under a signature are verified on their whole sets.
 
-Near copies crowd the same signatures. To find components, a crowded bucket's members are therefore
-first verified against one pivot only, and members that are then connected are never compared.
+Near copies crowd the same signatures, so their pairs are never listed. Each signature's bucket has
+a central member, its *pivot*, and the buckets of one pivot are verified together, in blocks. To
+find components, a crowd is first compared with its pivot only, which connects most of it.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.functions.conditions import computed_once
-from flightmill.llm import arrays, prefixes, tasks
+from flightmill.llm import arrays, overlaps, prefixes, tasks
 from flightmill.llm.shingles import shingle_census, shingle_sets
 from flightmill.operators.graphs import connected_components
 from flightmill.operators.joins import broadcast_if_small
@@ -30,7 +30,7 @@ from flightmill.operators.ranking import first_per_key
 from flightmill.sources.scratch import Keep, as_table, working_tables
 
 _ENTRY = ["signature", "node", "size", "room", "component"]
-_MEMBERS_PER_TILE = 256
+_IS_PIVOT = "(node, size, room) = (pivot.node, pivot.size, pivot.room)"
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def similar_pairs(
     """
     with working_tables(docs.sparkSession) as keep:
         join = _SelfJoin(docs, settings, keep)
-        ends = F.least("node", "other"), F.greatest("node", "other")
+        ends = F.least("component", "other"), F.greatest("component", "other")
         links = join.all_links().select(*ends, "jaccard")
         links = links.toDF("class_id", "other_class_id", "jaccard").distinct()
         return as_table(links), as_table(join.members.withColumnRenamed("node", "class_id"))
@@ -123,14 +123,14 @@ class _SelfJoin:
         self.members = members.toDF("doc_id", "n_shingles", "node")
 
     def all_links(self) -> DataFrame:
-        """``node, other, jaccard`` of all similar nodes."""
+        """``component, other, jaccard`` of all similar nodes, each being a component by itself."""
         entries = self._in_open_buckets(self._index, self._open_buckets(self._index))
-        return self._verified(self._remaining_pairs(entries))
+        return overlaps.all_links(self._outsiders_ask(entries), self._sets, self._settings.percent)
 
     def components(self) -> DataFrame:
         """``node, component`` of the nodes that have a link.
 
-        Rounds of pivots go on while they halve the comparisons that are left, and until those are
+        Passes of pivots go on while they halve the comparisons that are left, and until those are
         no more than the index has entries. All that are left are then made, so no link is lost.
         """
         # An id that several rows repeat ties their classes together.
@@ -141,13 +141,13 @@ class _SelfJoin:
             left = buckets.agg(F.sum(F.expr("double(members - largest) * members"))).first()[0] or 0
             is_last = left <= affordable or (before is not None and 2 * left > before)
             entries, before = self._in_open_buckets(entries, buckets), left
-            pairs = self._remaining_pairs(entries) if is_last else self._pivot_pairs(entries)
-            found = self._keep(self._verified(pairs).select("node", "other"))
-            components = self._keep(connected_components(found.union(links)))
+            neighbours = self._outsiders_ask(entries) if is_last else self._pivots_ask(entries)
+            found = overlaps.spanning_links(neighbours, self._sets, self._settings.percent)
+            components = self._keep(connected_components(self._keep(found).union(links)))
             if is_last:
                 return components
             links = components.toDF("node", "other")
-            unverified = entries.where("(node, size, room) != (pivot.node, pivot.size, pivot.room)")
+            unverified = entries.where(~F.expr(_IS_PIVOT))
             moved = unverified.join(broadcast_if_small(links), "node", "left")
             entries = moved.withColumn("component", F.coalesce("other", "node")).select(*_ENTRY)
 
@@ -205,45 +205,25 @@ class _SelfJoin:
 
     def _in_open_buckets(self, entries: DataFrame, buckets: DataFrame) -> DataFrame:
         """The entries, with their buckets, that have room for at least the smallest member."""
-        fits = self._is_similar(F.col("room"), F.col("size"), F.col("least_size"))
+        fits = self._has_room(F.col("room"), F.col("least_size"))
         return self._keep(entries.join(buckets, "signature").where(fits))
 
-    def _pivot_pairs(self, entries: DataFrame) -> DataFrame:
-        return self._possible_pairs(entries.withColumnRenamed("pivot", "other"))
-
-    def _remaining_pairs(self, entries: DataFrame) -> DataFrame:
-        """Members outside the leading component meet the others, a tile of those at a time."""
-        tiles = F.ceil(F.col("members") / _MEMBERS_PER_TILE)
-        tiled = entries.select(*_ENTRY, "leader", F.pmod(F.xxhash64("node"), tiles).alias("tile"))
-        outsiders = entries.where("component != leader").select(
-            "signature",
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-            F.struct("node", "size", "room", "component").alias("other"),
-        )
-        met = tiled.join(outsiders, ["signature", "tile"])
-        return self._possible_pairs(met.where("component = leader or node > other.node"))
-
-    def _possible_pairs(self, met: DataFrame) -> DataFrame:
-        room = F.least("room", "other.room")
-        possible = met.where(self._is_similar(room, F.col("size"), F.col("other.size")))
-        apart = possible.where("component != other.component")
-        return apart.select("node", F.col("other.node").alias("other")).distinct()
-
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """``other`` may be hot, so it is joined last, where adaptive execution sees its weight."""
-        sets = self._sets.select("node", "size", "tokens")
-        other_sets = sets.toDF("other", "other_size", "other_tokens")
-        both = pairs.join(sets, "node").join(other_sets, "other")
-        common = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-        size, other_size, overlap = map(F.col, ("size", "other_size", "overlap"))
-        return (
-            both.withColumn("overlap", computed_once(common))
-            .where(self._is_similar(overlap, size, other_size))
-            .select("node", "other", (overlap / (size + other_size - overlap)).alias("jaccard"))
-        )
+    def _pivots_ask(self, entries: DataFrame) -> DataFrame:
+        """Each pivot is to be compared with the members that it may link to."""
+        fits = self._has_room(F.least("room", "pivot.room"), F.col("pivot.size"))
+        wanted = entries.where(F.expr(_IS_PIVOT) | fits & F.expr("component != pivot.component"))
+        return self._neighbours(wanted, asks=F.expr(_IS_PIVOT))
+
+    def _outsiders_ask(self, entries: DataFrame) -> DataFrame:
+        """The members outside a bucket's leading component are to be compared with all."""
+        return self._neighbours(entries, asks=F.expr("component != leader"))
+
+    def _neighbours(self, entries: DataFrame, asks: Column) -> DataFrame:
+        of_hubs = entries.groupBy(F.col("pivot.node").alias("hub"), "node", "size", "component")
+        return self._keep(of_hubs.agg(F.max(asks).alias("asks")))
 
-    def _is_similar(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return 100 * overlap >= self._settings.percent * (size + other_size - overlap)
+    def _has_room(self, room: Column, other_size: Column) -> Column:
+        return overlaps.is_similar(room, F.col("size"), other_size, self._settings.percent)
 
 
 def _index_entries(sets: pa.RecordBatch, percent: int, limits: tuple[int, ...]) -> tasks.Columns:

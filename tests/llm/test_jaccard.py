@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flightmill.llm import jaccard, prefixes, shingles
+from flightmill.llm import jaccard, overlaps, prefixes, shingles
 from flightmill.llm.jaccard import JoinSettings
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import tuples_of
@@ -108,7 +108,8 @@ def test_groups_equal_those_of_all_pairs(spark, rows, settings):
     assert tuples_of(jaccard.near_duplicate_groups(docs, settings)) == all_groups(rows, settings)
 
 
-def test_no_link_between_different_sets_is_lost(spark, rows, without_broadcasts):
+def test_no_link_between_different_sets_is_lost(spark, rows, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(overlaps, "_TILE_TOKENS", 1000)
     settings = JoinSettings(class_limits=(3, 20))
     links, members = jaccard.similar_pairs(documents(spark, rows), settings)
     classes = {shingles_of(text): number for number, text in sorted(rows, reverse=True)}
@@ -118,18 +119,20 @@ def test_no_link_between_different_sets_is_lost(spark, rows, without_broadcasts)
     }
 
 
-def test_a_crowd_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
-    rng, verified, verify = random.Random(7), [], jaccard._SelfJoin._verified
+def test_a_crowd_of_near_copies_is_verified_in_blocks_without_its_pairs(spark, monkeypatch):
+    rng, moved, verify = random.Random(7), [], overlaps.spanning_links
     original = prose(rng, 150)
     crowd = [(number, edited(rng, original, rng.randint(1, 5))) for number in range(600)]
 
-    def counting(join, pairs):
-        verified.append(pairs.count())
-        return verify(join, pairs)
+    def counting(neighbours, *others):
+        links = verify(neighbours, *others)
+        moved.append(neighbours.count() + links.count())
+        return links
 
-    monkeypatch.setattr(jaccard._SelfJoin, "_verified", counting)
+    monkeypatch.setattr(overlaps, "spanning_links", counting)
+    monkeypatch.setattr(overlaps, "_TILE_TOKENS", 5000)
     assert tuples_of(jaccard.near_duplicate_groups(documents(spark, crowd))) == all_groups(crowd)
-    assert sum(verified) < 20 * len(crowd)
+    assert sum(moved) < 20 * len(crowd)
 
 
 def test_null_and_repeated_ids(spark):
