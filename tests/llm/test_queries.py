@@ -119,6 +119,27 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, training_dir):
     assert tuples_of(encode(spark, current, training_dir)) == token_digests(mixed)
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [None, 1, 1, 2, 3, 4]),
+        ("jaccard_join", [None, 1, 3, 4, 5, 6, 7]),
+        ("decontamination", [None, 1, 1, 2, 3, 5, 6, 7]),
+        ("mixing", [None, None, 1, 1, 1, 1, 2, 2, 3, 3, 4, 5, 5, 6, 6, 7, 7]),
+        ("token_output", [None, 1, 1, 2, 3, 4, 5, 6, 7]),
+    ],
+)
+def test_each_stage_by_itself_takes_odd_rows(spark, training_dir, name, kept):
+    item = queries.read(spark, training_dir, "benchmark").first()["text"]
+    long = (4, f"{'word ' * 50_000}{item}", "xx", "books")
+    rows = [(None, "no id"), (1, "twin"), (1, "twin"), (2, "TWIN"), (3, "other", "xx"), long]
+    docs = documents(spark, [*rows, (5, None), (6, ""), (7, "")])
+    docs = with_clashes(docs, "row", "score", "count", "size", "copies", "item_id", "start")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, training_dir)
+    assert [doc_id for (doc_id,) in tuples_of(result, "doc_id")] == kept
+    assert name == "token_output" or set(tuples_of(result)) <= set(tuples_of(docs))
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, training_dir, tmp_path):
     for name in ("documents.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_schema(f"{training_dir}/{name}").empty_table(), tmp_path / name)
