@@ -4,8 +4,9 @@ In a uniform permutation, the numbers of rows that go from each input partition
 the output form a multivariate hypergeometric matrix. That matrix is drawn first. Each partition
 then deals its rows at random to match its row of the matrix, and each stretch is permuted again.
 
-A shard is cut into *blocks* of consecutive slots, so no task holds a whole shard. Nobody holds the
-whole matrix either: each task works out its own row from a shared seed.
+The shards are cut into equal *blocks* of consecutive slots, one for each shuffle partition, so a
+shard may be far larger than a task. Nobody holds the whole matrix either: each task works out its
+own row from a shared seed.
 """
 
 from __future__ import annotations
@@ -23,17 +24,15 @@ from flightmill.llm import tasks
 from flightmill.llm.arrays import offsets_of, owners_of
 from flightmill.sources.scratch import as_table
 
-_BLOCKS_PER_PARTITION = 4
-
 
 def shuffle_into_shards(
     docs: DataFrame, shards: int, seed: int = 0, is_file_scan: bool = False
 ) -> DataFrame:
     """Add ``shard`` and a gapless ``slot`` from 0; the shards' row counts are at most one apart.
 
-    Every arrangement of the rows is equally likely. The same files, split the same way, give the
-    same one, also when tasks are run again. The rows are first stored so that they keep their
-    partitions and order; ``is_file_scan`` spares that copy for rows that come straight from files.
+    Every arrangement of the rows is equally likely. The same files and settings give the same one,
+    also when tasks are run again. The rows are first stored so that they keep their partitions and
+    order; ``is_file_scan`` spares that copy for rows that come straight from files.
 
     Values are never looked at, so rows with nulls, empty or long texts and repeated rows each get
     a slot of their own. With fewer rows than shards, the last shards stay empty.
@@ -44,9 +43,8 @@ def shuffle_into_shards(
     rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"))
     rows = rows if is_file_scan else as_table(rows)
     held = _partition_sizes(rows)
-    wanted_blocks = _BLOCKS_PER_PARTITION * max(len(held), tasks.shuffle_partitions(docs))
-    blocks_per_shard = -(-wanted_blocks // shards)
-    destination = StructType.fromDDL("shard int, first_slot long, turn long")
+    blocks_per_shard = -(-tasks.shuffle_partitions(docs) // shards)
+    destination = StructType.fromDDL("block int, first_slot long, turn long")
     schema = StructType([*rows.schema, *destination])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,15 +58,15 @@ def shuffle_into_shards(
             own, dealt = blocks[dealt : dealt + len(batch)], dealt + len(batch)
             if dealt > len(blocks):
                 break
-            shard = (own // blocks_per_shard).astype(np.int32)
-            places = [shard, first_slots[own], rng.integers(2**63, size=len(own))]
+            places = [own.astype(np.int32), first_slots[own], rng.integers(2**63, size=len(own))]
             yield pa.record_batch([batch["row"], *places], schema.names)
         if dealt != len(blocks):
             raise RuntimeError("the input's partitions changed; don't set is_file_scan for it")
 
-    dealt = rows.mapInArrow(deal, schema)
-    place = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy("turn"))
-    placed = dealt.withColumn("slot", F.col("first_slot") + place - 1)
+    exchanged = rows.mapInArrow(deal, schema).repartitionById(shards * blocks_per_shard, "block")
+    shard = F.expr(f"int(block div {blocks_per_shard})")
+    place = F.row_number().over(Window.partitionBy("block").orderBy("turn")) - 1
+    placed = exchanged.withColumns({"shard": shard, "slot": F.col("first_slot") + place})
     return placed.select("row.*", "shard", "slot")
 
 
