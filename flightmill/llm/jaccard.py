@@ -143,7 +143,7 @@ class _SelfJoin:
             entries, before = self._in_open_buckets(entries, buckets), left
             neighbours = self._outsiders_ask(entries) if is_last else self._pivots_ask(entries)
             found = overlaps.spanning_links(neighbours, self._sets, self._settings.percent)
-            components = self._keep(connected_components(self._keep(found).union(links)))
+            components = connected_components(self._keep(found).union(links))
             if is_last:
                 return components
             links = components.toDF("node", "other")

@@ -6,6 +6,7 @@ of their shingles with a chance of 2 in 10**11.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,8 +16,7 @@ from pyspark.sql import DataFrame
 
 from flightmill.llm import arrays, tasks
 
-_CENSUS_SLICE_BYTES = 4 << 20
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+_LEAST_SLICE_BYTES, _MOST_SLICE_BYTES = 4 << 20, 32 << 20
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(2**32 - 1)
 _TALLIES = "doc_id array<long>, rows array<long>, size array<long>, shared array<long>"
@@ -56,11 +56,13 @@ def shingle_census(docs: DataFrame, width: int) -> DataFrame:
     too, to buckets of ids.
     """
     docs = docs.where("doc_id is not null")
-    buckets = tasks.total_text_bytes(docs) // _TEXT_BYTES_PER_BUCKET
-    buckets = max(buckets, tasks.shuffle_partitions(docs))
+    total = tasks.total_text_bytes(docs)
+    # Slices and buckets grow with the corpus, so that an array still holds dozens of marks.
+    slice_bytes = min(max(math.isqrt(256 * total), _LEAST_SLICE_BYTES), _MOST_SLICE_BYTES)
+    buckets = max(total // (2 * slice_bytes), tasks.shuffle_partitions(docs))
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        for batch in tasks.sliced(batches, _CENSUS_SLICE_BYTES):
+        for batch in tasks.sliced(batches, slice_bytes):
             yield _blocks(batch["doc_id"].to_numpy(), *shingle_sets(batch["text"], width), buckets)
 
     blocks = tasks.map_batches(docs, to_blocks, f"bucket long, {_MARKS}, {_TALLIES}")
