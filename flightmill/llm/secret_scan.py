@@ -171,8 +171,11 @@ def train_secret_filter(findings: DataFrame, settings: ScanSettings = ScanSettin
 
 def score_findings(findings: DataFrame, forest: SqlForest, threshold: float = 0.5) -> DataFrame:
     """Add the forest's probability as ``score``, and ``is_secret`` from the threshold on."""
-    scored = findings.withColumns(features()).withColumn("score", forest.probability())
-    return scored.drop(*features()).withColumn("is_secret", F.col("score") >= threshold)
+    measures = [measure.alias(name) for name, measure in features().items()]
+    finding = F.struct("*").alias("finding")
+    measured = findings.drop("score", "is_secret").select(finding, *measures)
+    scored = measured.select("finding.*", computed_once(forest.probability()).alias("score"))
+    return scored.withColumn("is_secret", F.col("score") >= threshold)
 
 
 def scan_secrets(docs: DataFrame, forest: SqlForest, path: str = "source") -> DataFrame:
