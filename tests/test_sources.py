@@ -110,6 +110,12 @@ def test_superseded_paths_are_not_read_any_more(store, pairs):
     assert store.holds("last")
 
 
+def test_the_last_batch_keeps_its_manifest_behind_a_fold(store, pairs):
+    store.create(rows=pairs()).append("batch-0", rows=pairs(("a", 1))).fold_deltas().compact()
+    expired = [Path(path).name for path in store.superseded_paths() if "/_versions/" in path]
+    assert [name.split("-")[1] for name in expired] == ["full", "fold"]
+
+
 def test_json_keeps_null_and_empty_text_apart(store, pairs):
     rows = pairs((None, None), ("", 1), ('"\\\n\té ', 2))
     assert tuples_of(store.replace(rows=Table(rows, format="json")).read("rows")) == tuples_of(rows)
