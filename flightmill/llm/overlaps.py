@@ -51,7 +51,8 @@ def spanning_links(neighbours: DataFrame, sets: DataFrame, percent: int) -> Data
 
 def _in_blocks(neighbours: DataFrame, sets: DataFrame) -> DataFrame:
     """A hub's blocks form a grid. Each node answers in one column; one that asks, along one row."""
-    load = F.greatest("size", F.lit(_LEAST_TOKENS))
+    # A set is never cut, so even a huge one needs no more than one row and one column.
+    load = F.least(F.greatest("size", F.lit(_LEAST_TOKENS)), F.lit(_TILE_TOKENS // 2))
     grids = neighbours.groupBy("hub").agg(
         F.ceil(sum_where(load, F.col("asks")) / _TILE_TOKENS).alias("height"),
         F.ceil(F.sum(load) / _TILE_TOKENS).alias("width"),
