@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -131,6 +132,27 @@ def test_messages_are_typed_quarantined_and_counted_as_they_flow(spark, topic, t
     assert period == (at("2024-12-20T12:00"), 3, 1, 1_799_750_000)
 
 
+def test_flowing_forms_are_sorted_into_ready_and_refused(spark, store, tmp_path):
+    form = dict(origin="A", dest="B", flight_date="2025-01-06", carrier="XA", dep_delay=" 5 ")
+    rows = [{**form, "form_id": 1}, {**form, "form_id": 2, "dep_delay": "5 min"}]
+    table(spark, "prediction_forms", rows).write.parquet(f"{tmp_path}/forms")
+    forms = stream_files(spark, f"{tmp_path}/forms", "prediction_forms")
+    distances = spark.sql("SELECT 'A' AS origin, 'B' AS dest, 500D AS distance")
+    intake.enrich_forms(forms, distances, store.location, DRAIN).awaitTermination()
+    assert tuples_of(store.read("ready"), "form_id", "distance", "day_of_week") == [(1, 500.0, 1)]
+    assert tuples_of(store.read("refused"), "form_id", "status") == [(2, "bad_delay")]
+
+
+def test_a_roster_grows_with_each_flight_file(spark, store, tmp_path):
+    for day in ("2024-03-02", "2024-03-01"):
+        flight = {"carrier": "XA", "tail_num": "Q1", "flight_date": day}
+        table(spark, "on_time_performance", [flight]).write.mode("append").parquet(f"{tmp_path}/in")
+        flights = stream_files(spark, f"{tmp_path}/in", "on_time_performance")
+        collections.track_fleets(flights, store.location, DRAIN).awaitTermination()
+    [airplane] = tuples_of(store.read("fleet_roster"))
+    assert airplane == ("XA", "Q1", 2, date(2024, 3, 1), date(2024, 3, 2))
+
+
 def test_a_store_that_lost_its_checkpoint_is_refused(spark, topic, store):
     store.create(rows=spark.range(1)).append("batch-0", rows=spark.range(1))
     with pytest.raises(FileNotFoundError, match="_checkpoint is gone"):
