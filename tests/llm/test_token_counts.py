@@ -36,7 +36,7 @@ def model_file(scores: dict[str, int]) -> bytes:
     return piece("<unk>", 0, 2) + b"".join(piece(*each, 1) for each in scores.items())
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(
     st.dictionaries(st.text("ab▁", min_size=1, max_size=4), st.integers(-3, -1), min_size=1),
     st.lists(st.text("aabbé ", max_size=14), min_size=1, max_size=8),
