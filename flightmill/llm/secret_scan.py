@@ -8,8 +8,10 @@ transitions, dictionary coverage, path and neighbouring words. Only candidates a
 from __future__ import annotations
 
 import string
+import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,7 +79,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """
     text = F.col("text")
     # Every candidate needs one of these, and so most prose is spared the costlier pattern.
-    scanned = docs.where(text.rlike(f"[0-9:=]|{_ISSUED}")).select(
+    hints = [text.rlike("[0-9:=]"), *map(text.contains, ISSUER_PREFIXES.split())]
+    scanned = docs.where(reduce(operator.or_, hints)).select(
         "doc_id",
         F.col(path).alias("path"),
         text,
