@@ -243,8 +243,8 @@ class Store:
     def superseded_paths(self) -> list[str]:
         """What is older than the newest full version, for the site's retention job to expire.
 
-        The last version with a label keeps its manifest, by which a restarted stream knows that
-        its last batch was written.
+        The version just before it, folds aside, keeps its manifest, by whose label a restarted
+        stream knows that its last batch was written.
         """
         base = self.snapshot().version.number
         folders = [
@@ -254,7 +254,7 @@ class Store:
             if folder.startswith(f"{VERSION}=") and Version.parse(folder).number < base
         ]
         older = [version for version in self.versions() if version.number < base]
-        kept = [version for version in older if version.label][-1:]
+        kept = [version for version in older if version.kind != _FOLD][-1:]
         manifests = [f"{_MANIFESTS}/{version.name}" for version in older if version not in kept]
         return [f"{self.location}/{path}" for path in folders + manifests]
 
