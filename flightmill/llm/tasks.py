@@ -2,52 +2,26 @@
 
 from __future__ import annotations
 
-import io
 import math
-import threading
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import flightmill
 from flightmill.llm.arrays import SLICE_BYTES, text_slices
 from flightmill.operators.joins import broadcast_if_small
-from flightmill.sources.files import Folder
-from flightmill.sources.scratch import scratch_folder
+from flightmill.sources.package import supply_package
 
 # The columns of a batch of rows, as Arrow arrays, numpy arrays or lists.
 Columns = tuple
 
 _STRIPE_VALUES = 1 << 13
 _BRANCHING = 256
-_SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-_SUPPLYING = threading.Lock()
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed on them."""
-    context, package = spark.sparkContext, Path(flightmill.__file__).parent
-    with _SUPPLYING:
-        # A package that is no folder came as an archive, which the executors have too.
-        if context in _SUPPLIED or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        folder = Folder(spark, scratch_folder(spark, "code"))
-        folder.write_bytes("flightmill-code.zip", content.getvalue())
-        context.addPyFile(f"{folder.path}/flightmill-code.zip")
-        _SUPPLIED.add(context)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

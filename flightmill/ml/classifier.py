@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flightmill.functions.conditions import all_of
 from flightmill.functions.delays import DELAY_CLASSES, DELAY_EDGES
 from flightmill.ml.encoding import IndexEncoder, model_input
+from flightmill.ml.forests import grow_forest
 from flightmill.ml.metrics import accuracy
 from flightmill.ml.records import fold_number, in_training_order
 from flightmill.session import concurrently
@@ -39,6 +40,8 @@ FEATURE_LAYOUT = (
 
 # The bins of a number, unless a category needs more.
 _LEAST_BINS = 32
+# Spark ML's learner needs no Python on the executors, but pays for every subset in every row.
+_MOST_ROWS_FOR_SPARK_ML = 100_000
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,8 @@ class DelayClassifier:
     ) -> DelayClassifier:
         """Grow a forest on rows of :func:`training_examples`.
 
-        Every value of a category has a bin of its own, and unseen values have one more.
+        Every value of a category has a bin of its own, and unseen values have one more. Many rows
+        go to :func:`grow_forest`, which follows the same rules with random draws of its own.
         """
         size = examples.count()
         if not size:
@@ -91,6 +95,10 @@ class DelayClassifier:
             maxMemoryInMB=settings.memory_mb,
             seed=settings.seed,
         )
+        if size > _MOST_ROWS_FOR_SPARK_ML:
+            labelled = examples.withColumnRenamed("bucket", "label")
+            kinds = [arities.get(place) for place in range(len(FEATURE_LAYOUT))]
+            return cls(grow_forest(labelled, learner, kinds, len(DELAY_CLASSES)), encoder)
         forest = learner.fit(
             _with_weightless_rows(examples, max(arities.values()) - size).select(
                 _vector(FEATURE_LAYOUT).alias("features", metadata=inputs),

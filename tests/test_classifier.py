@@ -12,6 +12,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, StringIndexer, VectorAssembler
 
 from flightmill.jobs import training
+from flightmill.ml import classifier
 from flightmill.ml.classifier import FEATURE_LAYOUT, DelayClassifier, ForestSettings
 from flightmill.ml.importing import UnusableStages
 from flightmill.ml.records import classifier_records
@@ -136,6 +137,18 @@ def test_tuning_stores_the_most_accurate_depth(spark, few_records, tmp_path):
     assert DelayClassifier.load(spark, tmp_path).forest.getMaxDepth() == best
 
 
+def test_many_records_are_learned_from_their_counts(spark, few_records, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifier, "_MOST_ROWS_FOR_SPARK_ML", 100)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("row by row"))
+    report = training.train_classifier(few_records, tmp_path)
+    assert report.usable == 600 and report.scores["accuracy"] >= 0.9
+    stored = DelayClassifier.load(spark, tmp_path)
+    unseen = table(spark, "delay_features", [record(1, dep_delay=200.0, carrier="never seen")])
+    assert tuples_of(stored.classify(unseen), "prediction") == [(3,)]
+    assert (stored.forest.getNumTrees, stored.forest.getMaxDepth()) == (20, 5)
+    assert stored.feature_importance().first().feature == "dep_delay"
+
+
 def test_imported_stages_predict_as_they_did(spark, few_records, tmp_path):
     old_names = {"arr_delay": "ArrDelay", "dep_delay": "DepDelay", "carrier": "Carrier"}
     edges = [-float("inf"), -10.0, 20.0, float("inf")]
