@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import date
 
@@ -12,12 +13,16 @@ from flightmill.functions.conditions import is_among
 from flightmill.functions.dates import year_month
 from flightmill.functions.json_text import json_text
 from flightmill.operators import merges, quality, sketches
+from flightmill.session import default_settings
 from flightmill.sources.schemas import ROUTE
 from flightmill.sources.store import Store, Table
-from flightmill.sources.tables import fingerprint, read_checked
+from flightmill.sources.tables import fingerprint, partition_rows, read_checked
 
 _MONTH = "year_month"
 _RECEIPT = "loaded_on date, part string, digest string"
+# A sort holds a flight in some 25 times the bytes that it takes in a Parquet file.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "12m"}
+_MOST_ROWS_PER_SORT = 1_500_000
 
 
 class ChangedDelivery(ValueError):
@@ -32,21 +37,33 @@ def _with_month(flights: DataFrame) -> DataFrame:
     return flights.withColumn(_MONTH, _month_of(F.col("flight_date")))
 
 
+def _in_store_order(flights: DataFrame) -> DataFrame:
+    """Sort the splits of a scan where they are, unless one holds too many rows for a task."""
+    rows, order = _with_month(flights), [_MONTH, "flight_date", *ROUTE]
+    total, largest = partition_rows(flights)
+    if largest > _MOST_ROWS_PER_SORT:
+        # Ranges come from a sample, so they aim at half the limit. The row's place parts ties.
+        ranges = math.ceil(2 * total / _MOST_ROWS_PER_SORT)
+        placed = rows.withColumn("_place", F.monotonically_increasing_id())
+        rows = placed.repartitionByRange(ranges, *order, "_place").drop("_place")
+    return rows.sortWithinPartitions(*order)
+
+
 def load_flights(
     spark: SparkSession, source: str, location: str, skip_unchanged: bool = False
 ) -> DataFrame:
     """Make the flight store hold exactly the rows of the Parquet files at ``source``.
 
     The store is partitioned by month and sorted by date and route, so a lookup reads one month
-    and skips most of that. Deliveries come by month, so this layout needs no shuffle.
+    and skips most of that. Deliveries come by month, so this layout needs no shuffle, except where
+    the files cannot be read in pieces that are small enough to sort.
     With ``skip_unchanged``, files with the names, sizes and times of the last load are not read.
     """
     flights = read_checked(spark, source, "on_time_performance")
     store, files = Store(spark, location), fingerprint(spark, source)
     if not (skip_unchanged and store.versions() and store.versions()[-1].label == files):
-        laid_out = _with_month(flights).sortWithinPartitions(_MONTH, "flight_date", *ROUTE)
-        with store.publishing(label=files) as draft:
-            draft.write(flights=Table(laid_out, partition_by=[_MONTH]))
+        with default_settings(spark, _SMALL_SPLITS), store.publishing(label=files) as draft:
+            draft.write(flights=Table(_in_store_order(flights), partition_by=[_MONTH]))
     return stored_flights(spark, location)
 
 

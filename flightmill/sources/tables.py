@@ -33,6 +33,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def partition_rows(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows in all partitions, and in the largest."""
+    sizes = rows.select(F.spark_partition_id().alias("part")).groupBy("part").count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps this table."""
     return f"{data_dir}/{table}.parquet"

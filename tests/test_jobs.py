@@ -4,6 +4,7 @@ import bz2
 import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from flightmill.jobs import catalog, flights, listings, predictions, publishing, training
@@ -26,6 +27,19 @@ def test_a_lookup_by_date_reads_one_month(spark, tmp_path):
     assert flights.stored_flights(spark, f"{tmp_path}/store", "2024/03/01").count() == 1
 
 
+def test_no_task_sorts_more_flights_than_its_limit(spark, tmp_path, monkeypatch):
+    """The file cannot be split, and most of its rows are equal."""
+    monkeypatch.setattr(flights, "_MOST_ROWS_PER_SORT", 200, raising=False)
+    rows = [{"flight_date": "2024-03-01", "origin": f"A{min(n % 100, 20)}"} for n in range(1000)]
+    source = flight_table(spark, *rows)
+    source.coalesce(1).write.parquet(f"{tmp_path}/in")
+    loaded = flights.load_flights(spark, f"{tmp_path}/in", f"{tmp_path}/store")
+    assert tuples_of(loaded) == tuples_of(source)
+    for file in (tmp_path / "store").rglob("*.parquet"):
+        origins = pq.ParquetFile(file).read()["origin"].to_pylist()
+        assert len(origins) <= 200 and origins == sorted(origins)
+
+
 @pytest.mark.parametrize("skip_unchanged, loads", [(False, 2), (True, 1)])
 def test_a_second_load_replaces_the_first_unless_skipped(spark, tmp_path, skip_unchanged, loads):
     source, store = f"{tmp_path}/in", Store(spark, tmp_path / "store")
