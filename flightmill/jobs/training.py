@@ -23,6 +23,7 @@ from flightmill.ml.records import (
     CLASSIFIER_TEST,
     REGRESSOR_TEST,
     classifier_records,
+    in_bounded_parts,
     is_chosen,
     regressor_records,
     with_content_ids,
@@ -160,7 +161,7 @@ def import_archived_classifier(spark: SparkSession, stages: str, trees: str, loc
 
 def train_regressor(records: DataFrame, location: str, kind: str = "linear") -> TrainingReport:
     """Train and store a regressor, then load it again and score it on the held-out records."""
-    usable = materialize(regressor_records(records))
+    usable = _usable_for_regressors(records)
     usable = usable.withColumn("held_out", is_chosen(*REGRESSOR_TEST))
     REGRESSORS[kind].fit(usable.where(~F.col("held_out"))).publish(location)
     model = REGRESSORS[kind].load(records.sparkSession, location)
@@ -187,12 +188,16 @@ def compare_regressors(records: DataFrame, location: str) -> DataFrame:
 
 def cross_validate_regressor(records: DataFrame) -> DataFrame:
     """Predict each usable record with a linear model that was fitted on other records only."""
-    return cross_validated_predictions(materialize(regressor_records(records)))
+    return cross_validated_predictions(_usable_for_regressors(records))
 
 
 def train_form_regressor(records: DataFrame, location: str) -> None:
     """Store a linear model of all usable records that needs only what a form supplies."""
-    LinearDelayModel.fit(materialize(regressor_records(records)), FORM_NUMBERS).publish(location)
+    LinearDelayModel.fit(_usable_for_regressors(records), FORM_NUMBERS).publish(location)
+
+
+def _usable_for_regressors(records: DataFrame) -> DataFrame:
+    return materialize(regressor_records(in_bounded_parts(records)))
 
 
 def _report(records: DataFrame, scored: DataFrame, scores: list[DataFrame]) -> TrainingReport:

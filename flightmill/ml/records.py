@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from flightmill.functions.json_text import json_text
 from flightmill.functions.numbers import is_finite
 from flightmill.operators.ranking import explode_range, with_positions
 from flightmill.sources.schemas import DAY_COLUMNS, ROUTE
+from flightmill.sources.tables import partition_rows
 
 SCHEDULED_TIMES = ("crs_dep_time", "crs_arr_time")
 
@@ -24,6 +26,9 @@ REGRESSOR_TEST = (0.1, 43)
 SPOT_CHECK = (0.001, 18)
 _FOLD_SEED = 11
 
+# A learner holds a record in some 25 times the bytes that it takes in a Parquet file.
+_ROWS_PER_TASK = 250_000
+
 
 def with_content_ids(records: DataFrame) -> DataFrame:
     """Add a ``record_id`` made from each row's values and its number among equal rows.
@@ -80,13 +85,27 @@ def regressor_records(records: DataFrame) -> DataFrame:
     )
 
 
+def in_bounded_parts(records: DataFrame) -> DataFrame:
+    """Deal the records by their ids if a partition holds far more than a task's share of rows."""
+    total, largest = partition_rows(records)
+    if largest <= 2 * _ROWS_PER_TASK:
+        return records
+    return records.repartition(_tasks_for(records, total), "record_id")
+
+
+def _tasks_for(records: DataFrame, count: int) -> int:
+    """Enough tasks for this many rows, and the same number for every core."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(count / (cores * _ROWS_PER_TASK)), 1)
+
+
 def in_training_order(records: DataFrame) -> DataFrame:
     """Deal the records evenly over at least all cores, in an order fixed by their ids.
 
-    Tree learners draw their samples by position, so this makes a training run repeatable.
+    Tree learners draw their samples by position, so this makes a training run repeatable. More
+    records make more partitions, not larger ones.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, records.rdd.getNumPartitions())
+    partitions = max(_tasks_for(records, records.count()), records.rdd.getNumPartitions())
     return records.repartition(partitions, "record_id").sortWithinPartitions("record_id")
 
 

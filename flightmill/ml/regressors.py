@@ -27,7 +27,7 @@ from flightmill.ml.encoding import (
     weighted_sums,
 )
 from flightmill.ml.metrics import r_squared
-from flightmill.ml.records import fold_number, in_training_order
+from flightmill.ml.records import fold_number, in_bounded_parts, in_training_order
 from flightmill.session import concurrently
 from flightmill.sources.schemas import DAY_COLUMNS, ROUTE
 from flightmill.sources.scratch import materialize
@@ -108,7 +108,7 @@ def _least_squares(examples: DataFrame) -> LinearRegressionModel:
     if not size:
         raise ValueError("there is no usable record to train on")
     learner = LinearRegression(labelCol="arr_delay", regParam=0, solver="l-bfgs", maxIter=500)
-    return learner.fit(examples.coalesce(math.ceil(size / _LEAST_ROWS_PER_TASK)))
+    return learner.fit(in_bounded_parts(examples).coalesce(math.ceil(size / _LEAST_ROWS_PER_TASK)))
 
 
 def cross_validated_predictions(records: DataFrame, folds: int = 3) -> DataFrame:

@@ -5,13 +5,16 @@ from statistics import correlation, fmean, median, pvariance
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from flightmill.jobs.predictions import regress_forms
+from flightmill.jobs.training import train_regressor
 from flightmill.ml.records import SCHEDULED_TIMES, regressor_records
 from flightmill.ml.regressors import CODES, FORM_NUMBERS, LinearDelayModel, MissingInputs
 from flightmill.plans import models, predictions
 from flightmill.plans.common_sql import ENRICHED_FORMS_SQL, iso_time
+from flightmill.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, sql_rows, table, tuples_of
 
 
@@ -116,6 +119,22 @@ def test_boosted_trees_are_judged_on_the_same_records(spark, training_dir, usabl
     assert boosted["r2"] >= 0.25 and straight["r2"] >= 0.7
 
 
+@pytest.mark.parametrize("kind, learner", [("boosted", GBTRegressor), ("linear", LinearRegression)])
+def test_more_records_make_more_tasks(spark, training_dir, tmp_path, monkeypatch, kind, learner):
+    sizes = []
+
+    def measure(_, examples):
+        parts = examples.groupBy(F.spark_partition_id()).count()
+        sizes.extend(size for (size,) in tuples_of(parts.select("count")))
+        raise InterruptedError
+
+    monkeypatch.setattr("flightmill.ml.records._ROWS_PER_TASK", 500, raising=False)
+    monkeypatch.setattr(learner, "fit", measure)
+    with pytest.raises(InterruptedError):
+        train_regressor(read_table(spark, training_dir, "delay_features"), tmp_path, kind)
+    assert sum(sizes) > 8000 and max(sizes) <= 1000
+
+
 def test_regression_forms_get_minutes_that_follow_their_delay(spark, training_dir):
     answers = predictions.regress_requests(spark, training_dir)
     shown = "form_id, carrier, flight_date, origin, dest, distance"
