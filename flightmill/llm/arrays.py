@@ -61,6 +61,11 @@ def runs_of(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+def strings_of(texts: pa.Array) -> list[str]:
+    """An Arrow text column as a list. ``to_pylist`` would first wrap each text in a scalar."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of rows; each holds at most ``limit`` besides its last row."""
     starts = run_starts(offsets_of(sizes)[:-1] // limit).tolist()

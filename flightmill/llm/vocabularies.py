@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from flightmill.llm.arrays import lists_of, runs_of
+from flightmill.llm.arrays import lists_of, runs_of, strings_of
 from flightmill.llm.word_memo import WordMemo
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 _WORDS_PER_CALL = 1024
 _END_MARK = " \x01 "
+_STOPS = ".,;:!?"
+# Latin, Greek and Cyrillic letters; only the lower case of a sigma can depend on its neighbours.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500)))).replace("Σ", "")
 
 # Steps of a tokenizer file that treat each word between white space on its own.
 _WORDWISE_NORMALIZERS = [
@@ -25,16 +31,17 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+_LETTER_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 _SPACE_DROPPING_SPLITTERS = [
     {"type": "Whitespace"},
     {"type": "WhitespaceSplit"},
     {"type": "BertPreTokenizer"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
+    _LETTER_SPLITTER,
 ]
 
 
@@ -60,7 +67,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._mark_ids = self._ids(_END_MARK)
-        self._memo = WordMemo(self._word_ids) if _is_wordwise(json.loads(definition)) else None
+        parts = json.loads(definition)
+        self._plain = _PlainWords(self._tokenizer) if _keeps_plain_words(parts) else None
+        self._memo = WordMemo(self._word_ids) if _is_wordwise(parts) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, back to back, and each text's number of them. Null has none."""
@@ -78,8 +87,13 @@ class TextEncoder:
         return pa.array(map(self._ids, texts), pa.list_(pa.int32()), size=len(texts))
 
     def _word_ids(self, words: list[str]) -> pa.ListArray:
-        groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        return pa.concat_arrays([self._text_ids([]), *map(self._ids_in_one_call, groups)])
+        if self._plain is None:
+            return _in_groups(self._ids_in_one_call, words)
+        words = pa.array(words, pa.string())
+        is_plain = pc.match_substring_regex(words, self._plain.pattern)
+        others = _in_groups(self._ids_in_one_call, strings_of(words.filter(pc.invert(is_plain))))
+        plain = _in_groups(self._plain.ids, strings_of(words.filter(is_plain)))
+        return pa.concat_arrays([others, plain]).take(pc.sort_indices(pc.sort_indices(is_plain)))
 
     def _ids_in_one_call(self, words: list[str]) -> pa.ListArray:
         """Calls are costly, so words go in together, each followed by a mark that shows its end.
@@ -93,14 +107,75 @@ class TextEncoder:
         return lists_of(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
 
-def _is_wordwise(definition: dict) -> bool:
+class _PlainWords:
+    """Gives the tokenizer's model the words of just letters, with at most one stop after them.
+
+    Normalizing and splitting cost more than the model itself. All that they would do to such a
+    word is to respell each letter by itself and to set the stop apart, which a table does here.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        vocabulary, suffix = self._bare.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_last[list(vocabulary.values())] = [token.endswith(suffix) for token in vocabulary]
+        self._spellings = {ord(" "): " ", **{ord(stop): f" {stop}" for stop in _STOPS}}
+        for letter in _LETTERS:
+            normal = tokenizer.normalizer.normalize_str(letter)
+            (spelling, _), *more = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+            if normal.isalpha() and not more and _spells(vocabulary, spelling):
+                self._spellings[ord(letter)] = spelling
+        letters = "".join(letter for letter in _LETTERS if ord(letter) in self._spellings)
+        self.pattern = f"^[{letters}]+[{_STOPS}]?$"
+
+    def ids(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word; all must match ``pattern``."""
+        text = " ".join(words).translate(self._spellings)
+        ids = np.array(self._bare.encode_batch_fast([text])[0].ids, np.int32)
+        pieces = np.cumsum([1 + (word[-1] in _STOPS) for word in words])
+        ends = np.flatnonzero(self._is_last[ids])[pieces - 1]
+        return lists_of(ids, np.diff(ends, prepend=-1))
+
+
+def _in_groups(encode: Callable[[list[str]], pa.ListArray], words: list[str]) -> pa.ListArray:
+    groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+    return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(encode, groups)])
+
+
+def _steps(definition: dict) -> tuple[list[dict], list[dict]]:
+    """The normalizers and the splitters of a tokenizer file."""
+
     def steps(part: str, members: str) -> list[dict]:
         step = definition.get(part)
         return step.get(members, [step]) if step else []
 
-    splitters = steps("pre_tokenizer", "pretokenizers")
+    return steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
+
+
+def _keeps_plain_words(definition: dict) -> bool:
+    """Whether :class:`_PlainWords` is exact, and can tell from the ids where each word ends."""
+    (normalizers, splitters), model = _steps(definition), definition["model"]
+    return (
+        _is_wordwise(definition)
+        and bool(normalizers)
+        and splitters[0] == _LETTER_SPLITTER
+        and not any(step.get("add_prefix_space", True) for step in splitters[1:])
+        and all(re.search(r"[<\[]", each["content"]) for each in definition["added_tokens"])
+        and model.get("end_of_word_suffix") == "</w>"
+        and not model.get("continuing_subword_prefix")
+        and _spells(model["vocab"], f"a{_STOPS}")
+    )
+
+
+def _spells(vocabulary: dict[str, int], text: str) -> bool:
+    return all(each + end in vocabulary for each in text for end in ("", "</w>"))
+
+
+def _is_wordwise(definition: dict) -> bool:
+    normalizers, splitters = _steps(definition)
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and any(step in _SPACE_DROPPING_SPLITTERS for step in splitters[:1])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and all(each["content"].split() == [each["content"]] for each in definition["added_tokens"])

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from flightmill.llm.arrays import strings_of
+
 
 class WordMemo:
     """Applies a costly function to words, and only to those that it hasn't seen lately.
@@ -31,7 +33,7 @@ class WordMemo:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         known = pa.concat_arrays([self._words, distinct.take(new)])
-        results = pa.concat_arrays([self._results, self._compute(distinct.take(new).to_pylist())])
+        results = pa.concat_arrays([self._results, self._compute(strings_of(distinct.take(new)))])
 
         self._words, self._results = known, results
         if (size := known.nbytes + results.nbytes) > self._max_bytes:

@@ -47,6 +47,26 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(vocabulary):
     agree()
 
 
+def test_plain_words_get_the_same_ids_without_being_normalized(monkeypatch):
+    definition = read_vocabulary(VOCABULARY)
+    encoder, tokenizer, normalized = TextEncoder(definition), Tokenizer.from_buffer(definition), []
+    whole_way = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: normalized.append(text) or whole_way(text))
+    plain, others = "A Plain, WORD. qzxjkvw; Été: Да! Why?", "it's x.. .x ΩΣ r2d2 , <|endoftext|>"
+    text = " ".join(map(" ".join, zip(plain.split(), others.split(), strict=True)))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert not set(plain.split()) & set(" ".join(normalized).split())
+
+
+def test_every_letter_is_encoded_as_the_tokenizer_does_at_any_place_in_a_word():
+    definition = read_vocabulary(VOCABULARY)
+    text = " ".join(f"{each} a{each}. {each}{each}B" for each in map(chr, range(0x530)))
+    ids, _ = TextEncoder(definition).encode(pa.array([text]))
+    expected = Tokenizer.from_buffer(definition).encode(text, add_special_tokens=False)
+    assert ids.tolist() == expected.ids
+
+
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     """Small shards of odd rows, their folder, and each document's id, start and tokens."""
