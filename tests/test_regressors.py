@@ -129,6 +129,7 @@ def test_more_records_make_more_tasks(spark, training_dir, tmp_path, monkeypatch
         raise InterruptedError
 
     monkeypatch.setattr("flightmill.ml.records._ROWS_PER_TASK", 500, raising=False)
+    monkeypatch.setattr("flightmill.ml.regressors._LEAST_ROWS_PER_TASK", 40)
     monkeypatch.setattr(learner, "fit", measure)
     with pytest.raises(InterruptedError):
         train_regressor(read_table(spark, training_dir, "delay_features"), tmp_path, kind)
