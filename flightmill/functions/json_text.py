@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DoubleType,
+    IntegerType,
     NumericType,
     StringType,
     StructField,
@@ -29,25 +32,41 @@ _READ_OPTIONS = {
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
 
+# Java tests a list of characters by one look at a table, but ranges one by one.
+_UNESCAPED = "".join(rf"\x{code:02x}" for code in range(0x20, 0x100) if chr(code) not in '"\\')
+# The spellings that are sure to be read as a value of each type.
+_PLAIN_VALUES = {
+    StringType(): f'"[{_UNESCAPED}]*"',
+    IntegerType(): r"-?(?:0|[1-9]\d{0,8})",
+    DoubleType(): r"-?(?:0|[1-9]\d*)(?:\.\d+)?",
+}
+_BLANKS = r"[ \t\r\n]*"
+# No name or number in a text of this size can be too long for the parser.
+_MOST_PLAIN_BYTES = 1000
+
 
 @dataclass(frozen=True)
 class JsonObject:
     """One parsed text: the ``values`` of its keys, and the same as ``variants`` with their types.
 
-    ``is_whole`` is true if the text was a single JSON object with nothing after it.
+    ``is_whole`` is true if the text was a single JSON object with nothing after it. A text that
+    ``is_plain`` is known to have the right types, and has no variants.
     """
 
     values: Column
     variants: Column
     is_whole: Column
+    is_plain: Column
 
     def has(self, key: str) -> Column:
         """True unless the key is missing or a JSON null."""
-        return self.variants[key].isNotNull() & ~F.is_variant_null(self.variants[key])
+        has_variant = self.variants[key].isNotNull() & ~F.is_variant_null(self.variants[key])
+        return F.when(self.is_plain, self.values[key].isNotNull()).otherwise(has_variant)
 
     def string(self, key: str) -> Column:
         """The value if it is a JSON string, else null."""
-        return F.when(F.schema_of_variant(self.variants[key]) == "STRING", self.values[key])
+        is_string = self.is_plain | (F.schema_of_variant(self.variants[key]) == "STRING")
+        return F.when(is_string, self.values[key])
 
     def value(self, key: str) -> Column:
         """A number key's value, or null if it has another type; any other key's value as text."""
@@ -64,35 +83,67 @@ def read_json_object(
     ``from_json`` alone is too forgiving: it turns numbers into strings and ignores what follows
     the object. A second parse, into variants and inside brackets, shows both. There the text
     stands between two seals made from its own hash, so it cannot close the brackets unnoticed.
+    That parse is the costly one, so it is left out where a pattern already rules out both faults.
     Being a generator keeps Catalyst from copying the parse into every filter that uses a column.
     """
     values, variants = StructType(), StructType().add(_SEAL, StringType())
     for key, kind in keys.items():
-        values.add(key, kind if isinstance(kind, NumericType) else StringType())
+        values.add(key, _read_as(kind))
         variants.add(key, VariantType())
     bracketed = StructType(
         [StructField("objects", ArrayType(variants)), StructField(_UNREADABLE, StringType())]
     )
 
     def parses(seal: Column) -> Column:
+        is_plain = seal.isNull() & text.isNotNull()
         sealed = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
         listed = F.concat_ws(",", sealed, text, sealed)
-        in_brackets = F.concat(F.lit('{"objects":['), listed, F.lit("]}"))
+        in_brackets = F.when(~is_plain, F.concat(F.lit('{"objects":['), listed, F.lit("]}")))
         return F.struct(
             F.from_json(text, values, _READ_OPTIONS).alias("values"),
             F.from_json(in_brackets, bracketed, _READ_OPTIONS).alias("bracketed"),
             seal.alias("seal"),
+            is_plain.alias("is_plain"),
         )
 
     def row_of(parsed: Column) -> Column:
         objects, unreadable = parsed["bracketed"]["objects"], parsed["bracketed"][_UNREADABLE]
         first, only, last = (F.get(objects, place) for place in range(3))
         is_sealed = first[_SEAL].eqNullSafe(parsed["seal"]) & last[_SEAL].eqNullSafe(parsed["seal"])
-        is_whole = is_sealed & only.isNotNull() & unreadable.isNull()
-        columns = columns_of(JsonObject(parsed["values"], only, is_whole))
+        is_whole = parsed["is_plain"] | (is_sealed & only.isNotNull() & unreadable.isNull())
+        columns = columns_of(JsonObject(parsed["values"], only, is_whole, parsed["is_plain"]))
         return F.struct(*[value.alias(name) for name, value in columns.items()])
 
-    return F.inline(F.transform(F.transform(F.array(F.sha1(text)), parses), row_of))
+    seal_if_needed = F.when(~_is_plain_object(text, keys), F.sha1(text))
+    return F.inline(F.transform(F.transform(F.array(seal_if_needed), parses), row_of))
+
+
+def _read_as(kind: DataType) -> DataType:
+    return kind if isinstance(kind, NumericType) else StringType()
+
+
+def _is_plain_object(text: Column, keys: Mapping[str, DataType]) -> Column:
+    """True for one short, flat JSON object in unescaped Latin-1 whose ``keys`` have their types.
+
+    They may come in any order, among others, and may be null or missing.
+    """
+
+    def member(name: str, *spellings: str) -> str:
+        return f"{name}{_BLANKS}:{_BLANKS}(?:{'|'.join(spellings)}|null)"
+
+    def one_of(names: list[str]) -> str:
+        return f'"(?:{"|".join(map(re.escape, names))})"'
+
+    members = [
+        member(one_of(names), spelling)
+        for kind, spelling in _PLAIN_VALUES.items()
+        if (names := [key for key in keys if _read_as(keys[key]) == kind])
+    ]
+    string, number = _PLAIN_VALUES[StringType()], _PLAIN_VALUES[DoubleType()]
+    members.append(member(f"(?!{one_of(list(keys))}){string}", string, number))
+    listed = rf'(?:(?:{"|".join(members)}){_BLANKS}(?:,{_BLANKS}(?=")|(?=\}})))*+'
+    whole = rf"\A{_BLANKS}\{{{_BLANKS}{listed}\}}{_BLANKS}\z"
+    return (F.octet_length(text) <= _MOST_PLAIN_BYTES) & text.rlike(whole)
 
 
 def json_text(value: Column) -> Column:

@@ -21,8 +21,9 @@ from flightmill.ml.forests import grow_forest
 from flightmill.ml.metrics import accuracy
 from flightmill.ml.records import fold_number, in_training_order
 from flightmill.session import concurrently
-from flightmill.sources.scratch import materialize
+from flightmill.sources.scratch import materialize, scratch_folder
 from flightmill.sources.store import Store
+from flightmill.sources.tables import spread
 
 # The forest's ten inputs, in order. Origin is given twice, as existing models expect.
 FEATURE_LAYOUT = (
@@ -42,6 +43,9 @@ FEATURE_LAYOUT = (
 _LEAST_BINS = 32
 # Spark ML's learner needs no Python on the executors, but pays for every subset in every row.
 _MOST_ROWS_FOR_SPARK_ML = 100_000
+# Only that learner draws by position. Of more rows than this, even a third is too many for it.
+_MOST_ORDERED_ROWS = 3 * _MOST_ROWS_FOR_SPARK_ML
+_EXAMPLE_FILES = {"maxRecordsPerFile": 100_000, "parquet.enable.dictionary": False}
 
 
 @dataclass(frozen=True)
@@ -178,9 +182,22 @@ def _with_weightless_rows(examples: DataFrame, count: int) -> DataFrame:
 
 
 def training_examples(usable: DataFrame, encoder: IndexEncoder) -> DataFrame:
-    """Encode usable records once for many passes: ``record_id``, ``bucket`` and ``features``."""
-    encoded = encoder.encode(in_training_order(usable), FEATURE_LAYOUT)
-    return materialize(encoded.select("record_id", "bucket", "features"))
+    """Encode usable records once for many passes: ``record_id``, ``bucket`` and ``features``.
+
+    Many records need no order, so they are not shuffled. They are kept with a column for each
+    input, of which a pass reads what it needs, in small files that Spark deals evenly to its tasks.
+    """
+    if not usable.select().offset(_MOST_ORDERED_ROWS).take(1):
+        encoded = encoder.encode(in_training_order(usable), FEATURE_LAYOUT)
+        return materialize(encoded.select("record_id", "bucket", "features"))
+    inputs = {name: F.get("features", place) for place, name in enumerate(FEATURE_LAYOUT)}
+    inputs |= {name: inputs[name].cast("int") for name in inputs if name in encoder.sizes}
+    encoded = encoder.encode(spread(usable), FEATURE_LAYOUT).withColumns(inputs)
+    columns = encoded.select("record_id", "bucket", *inputs)
+    path = f"{scratch_folder(usable.sparkSession, 'examples')}/columns"
+    columns.write.options(**_EXAMPLE_FILES).parquet(path)
+    stored = usable.sparkSession.read.schema(columns.schema).parquet(path)
+    return stored.select("record_id", "bucket", F.array(*FEATURE_LAYOUT).alias("features"))
 
 
 def compare_depths(
@@ -192,8 +209,9 @@ def compare_depths(
     """
     spark, usable = examples.sparkSession, examples.count()
     # A depth's folds are fitted side by side. Every partition builds histograms of its own, so
-    # each fit gets just its share of the partitions.
-    shared = examples.coalesce(math.ceil(examples.rdd.getNumPartitions() / folds))
+    # where rows are few, each fit gets just its share of the partitions.
+    partitions = math.ceil(examples.rdd.getNumPartitions() / folds)
+    shared = examples.coalesce(partitions) if usable <= _MOST_ORDERED_ROWS else examples
 
     def trial(depth: int, fold: int) -> tuple[int, float | None]:
         is_tested = fold_number(folds) == fold

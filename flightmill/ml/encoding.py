@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from flightmill.functions.delays import route
 from flightmill.functions.numbers import finite
@@ -30,13 +30,22 @@ def model_input(name: str) -> Column:
 
 
 def category_counts(rows: DataFrame, features: Sequence[str] = CATEGORIES) -> DataFrame:
-    """The ``frequency`` of each non-null value, as a text ``label``, of each ``feature``."""
-    labels = rows.select(*[model_input(name).cast("string").alias(name) for name in features])
+    """The ``frequency`` of each non-null value, as a text ``label``, of each ``feature``.
+
+    Whole days and whole routes are counted first, so that only their totals are turned into labels.
+    """
+    days = [name for name in DAY_COLUMNS if name in features]
+    ends = [name for name in ROUTE if name in features or "route" in features]
+    others = [name for name in features if name not in (*days, *ends, "route")]
+    sets = [names for names in (days, ends, *([name] for name in others)) if names]
+    totals = rows.groupingSets(sets, *days, *ends, *others).agg(F.count("*").alias("_rows"))
+    labels = [model_input(name).cast("string").alias(name) for name in features]
     return (
-        labels.unpivot([], list(features), "feature", "label")
+        totals.select("_rows", *labels)
+        .unpivot("_rows", list(features), "feature", "label")
         .where(F.col("label").isNotNull())
         .groupBy("feature", "label")
-        .agg(F.count("*").alias("frequency"))
+        .agg(F.zeroifnull(F.sum("_rows")).alias("frequency"))
     )
 
 
@@ -80,9 +89,7 @@ class IndexEncoder:
         self.indexes = indexes
         counted = dict(indexes.groupBy("feature").count().collect())
         self.sizes = {feature: counted.get(feature, 0) for feature in categories}
-        self._vocabulary = broadcast_if_small(
-            indexes.select(_name("feature", "label").alias("name"), "label_index")
-        )
+        self._vocabulary = broadcast_if_small(indexes.select("feature", "label", "label_index"))
 
     def encode(self, rows: DataFrame, layout: Sequence[str], **inputs: Column) -> DataFrame:
         """Add ``features``, the inputs in ``layout`` order, and the number of ``unseen`` values.
@@ -93,12 +100,31 @@ class IndexEncoder:
         categories = {name: value[name] for name in self.sizes if name in value}
         indexes = {name: F.coalesce(f"_{name}", F.lit(self.sizes[name])) for name in categories}
         numbers = [indexes.get(name, value[name]).cast("double") for name in layout]
-        return _look_up(rows, self._vocabulary, categories).select(
+        return self._with_indexes(rows, categories).select(
             *rows.columns,
             F.array(*numbers).alias("features"),
             sum(F.isnull(f"_{name}").cast("int") for name in categories).alias("unseen"),
         )
 
+    def _with_indexes(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add each value's number as ``_<feature>``, or null.
+
+        A join on one whole number is far cheaper than one on a text. Texts are therefore joined by
+        their hash, and then compared in a form that does not make them part of the key.
+        """
+        label, text = F.col("_label"), F.col("_text")
+        for (feature, value), field in zip(values.items(), rows.select(*values.values()).schema):
+            if isinstance(field.dataType, IntegralType):
+                number = label.try_cast("long")
+                same = (value == number) & (number.cast("string") == label)
+            else:
+                rows = rows.withColumn("_text", value.cast("string"))
+                same = (F.xxhash64(text) == F.xxhash64(label)) & text.between(label, label)
+            known = self._vocabulary.where(F.col("feature") == feature).drop("feature")
+            rows = rows.join(known.toDF("_label", f"_{feature}"), same, "left")
+            rows = rows.drop("_label", "_text")
+        return rows
+
 
 class OneHotEncoder:
     """Encodes rows sparsely by their :func:`one_hot_names`. An unknown value adds nothing."""

@@ -12,23 +12,22 @@ import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmill.functions.hashing import uniform_draw
+from flightmill.ml.bagging import bagging_draws, seed_hash
 from flightmill.operators.ranking import running_totals
 from flightmill.sources.files import Folder
 from flightmill.sources.package import supply_package
 from flightmill.sources.scratch import materialize, scratch_folder
 
-# The chance that a tree draws a row at most 0, 1, 2, ... times.
-_DRAW_CHANCES = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(16)])
+_BLOCK_ROWS = 100_000
 _COUNT = np.dtype("<u4")
 _SPLIT = "node long, gain double, place int, goes_left binary, counts array<array<long>>"
 _SAVED_NODE = """treeID int, nodeData struct<
@@ -93,41 +92,33 @@ class _TreeCounter:
     """Leads rows down one tree, and counts them by bin and class in its ``asked`` leaves."""
 
     def __init__(self, root: _Node, asked: Mapping[_Node, int], binning: _Binning):
-        numbers = root.numbered()
-        leaves = [node for node in numbers if node in asked]
         self.tree, self.size, self.spans = root.tree, 0, {}
-        self._binning, self._depth = binning, max(leaf.depth for leaf in leaves)
-        # A leaf leads to itself, by the zeros at the start of the table of turns.
-        self._left, turns = np.arange(len(numbers)), bytearray(max(binning.bins))
-        self._place, self._first_turn = np.zeros((2, len(numbers)), np.intp)
-        for node, number in numbers.items():
-            if node.children:
-                self._left[number], self._place[number] = numbers[node.children[0]], node.place
-                self._first_turn[number] = len(turns)
-                turns += (~node.goes_left).tobytes()
-        self._turns = np.frombuffer(turns, np.uint8)
-        self._is_asked = np.array([node in asked for node in numbers])
-        self._tried, self._starts = np.zeros((2, len(leaves[0].tried), len(numbers)), np.intp)
-        for leaf in leaves:
+        self._root, self._starts, self._on_the_way = root, {}, set()
+        for leaf in (node for node in root.numbered() if node in asked):
             *starts, end = np.cumsum([self.size, *(binning.bins[place] for place in leaf.tried)])
-            self._tried[:, numbers[leaf]], self._starts[:, numbers[leaf]] = leaf.tried, starts
+            self._starts[leaf.path] = dict(zip(leaf.tried, starts))
+            self._on_the_way.update(leaf.path >> steps for steps in range(leaf.depth))
             self.spans[asked[leaf]], self.size = slice(self.size, end), end
 
     def add(
-        self, counts: np.ndarray, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray
+        self, counts: np.ndarray, bins: np.ndarray, cells: np.ndarray, draws: np.ndarray
     ) -> None:
-        """Add a block's rows to ``counts``, each as often as this tree has drawn it."""
-        rows = np.flatnonzero(draws > 0)
-        at, nodes = rows * len(self._binning.bins), np.zeros_like(rows)
-        for _ in range(self._depth):
-            turns = self._first_turn[nodes] + bins[at + self._place[nodes]]
-            nodes = self._left[nodes] + self._turns[turns]
-        if not (kept := self._is_asked[nodes]).all():
-            rows, at, nodes = rows[kept], at[kept], nodes[kept]
-        labels, draws = labels[rows].astype(np.intp), draws[rows].astype(counts.dtype)
-        for tried, starts in zip(self._tried, self._starts):
-            cells = (starts[nodes] + bins[at + tried[nodes]]) * self._binning.classes + labels
-            np.add.at(counts.ravel(), cells, draws)
+        """Add a block's rows to ``counts``, each as often as this tree has drawn it.
+
+        For each input, ``cells`` numbers every row's pair of bin and class.
+        """
+        waiting = [(self._root, np.flatnonzero(draws > 0))]
+        while waiting:
+            node, rows = waiting.pop()
+            if node.children:
+                left = node.goes_left.take(bins[node.place].take(rows))
+                for child, side in zip(node.children, (left, ~left)):
+                    if child.path in self._on_the_way:
+                        waiting.append((child, rows.compress(side)))
+            else:
+                times = draws.take(rows).astype(counts.dtype)
+                for place, start in self._starts[node.path].items():
+                    np.add.at(counts[start:].ravel(), cells[place].take(rows), times)
 
 
 def grow_forest(
@@ -167,14 +158,12 @@ def grow_forest(
 def _binning(
     examples: DataFrame, arities: Sequence[int | None], max_bins: int, classes: int
 ) -> _Binning:
+    def thresholds_of(place: int) -> np.ndarray:
+        values = examples.select(F.get("features", place).alias("value"))
+        return _thresholds(materialize(values.groupBy("value").count()), max_bins)
+
     places = [place for place, arity in enumerate(arities) if arity is None]
-    numbers = F.array(*[F.get("features", place) for place in places])
-    values = examples.select(F.posexplode(numbers).alias("number", "value"))
-    counted = materialize(values.groupBy("number", "value").count())
-    thresholds = {
-        place: _thresholds(counted.where(F.col("number") == number), max_bins)
-        for number, place in enumerate(places)
-    }
+    thresholds = {place: thresholds_of(place) for place in places}
     bins = [arity or len(thresholds[place]) + 1 for place, arity in enumerate(arities)]
     return _Binning(bins, thresholds, max_bins, classes)
 
@@ -190,23 +179,48 @@ def _thresholds(counted: DataFrame, bins: int) -> np.ndarray:
 
 
 def _blocks(examples: DataFrame, learner: RandomForestClassifier, binning: _Binning) -> DataFrame:
-    """Pack each batch of examples into one row: their bins, labels and each tree's draws."""
-    trees, seed, bootstrap = learner.getNumTrees(), learner.getSeed(), learner.getBootstrap()
+    """Pack each block of examples into one row: their bins, labels and each tree's draws."""
+    trees, bootstrap = learner.getNumTrees(), learner.getBootstrap()
+    seed = seed_hash(examples.sparkSession, learner.getSeed())
+    numbers = list(binning.thresholds)
+    categories = [place for place in range(len(binning.bins)) if place not in numbers]
+    # Handing rows to Python costs by the column, so as many categories as fit share a 64-bit word.
+    fit, bits = 8 // binning.dtype.itemsize, 8 * binning.dtype.itemsize
+    shared = [categories[start : start + fit] for start in range(0, len(categories), fit)]
+
+    def word(places: Sequence[int]) -> Column:
+        values = [F.get("features", place).cast("long") for place in places]
+        shifted = [F.shiftleft(value, bits * slot) for slot, value in enumerate(values)]
+        return reduce(lambda low, high: low.bitwiseOR(high), shifted)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = batch["features"].flatten().to_numpy().reshape(-1, len(binning.bins)).copy()
-            for place, thresholds in binning.thresholds.items():
-                bins[:, place] = np.searchsorted(thresholds, bins[:, place])
-            draws = np.searchsorted(_DRAW_CHANCES, batch["lots"].flatten().to_numpy())
-            draws = (draws if bootstrap else np.ones_like(draws)).astype(np.uint8)
-            by_tree = draws.reshape(-1, trees).T
-            parts = bins.astype(binning.dtype), batch["label"].to_numpy(), by_tree
+        for batch in _joined(batches):
+            labels, hashes, *inputs = (column.to_numpy() for column in batch.columns)
+            bins = np.empty((len(binning.bins), len(batch)), binning.dtype)
+            for place, values in zip(numbers, inputs):
+                bins[place] = np.searchsorted(binning.thresholds[place], values)
+            for places, words in zip(shared, inputs[len(numbers) :]):
+                bins[places] = words.view(binning.dtype).reshape(len(batch), -1).T[: len(places)]
+            draws = bagging_draws(hashes, trees, seed)
+            parts = bins, labels, draws if bootstrap else np.ones_like(draws)
             yield pa.record_batch([[part.tobytes()] for part in parts], ["bins", "labels", "draws"])
 
-    lots = [uniform_draw(F.xxhash64("record_id", F.lit(tree)), seed) for tree in range(trees)]
-    drawn = examples.select("features", F.col("label").cast("byte"), F.array(*lots).alias("lots"))
-    return drawn.mapInArrow(pack, "bins binary, labels binary, draws binary")
+    sent = [F.col("label").cast("byte"), F.xxhash64("record_id")]
+    sent += [*(F.get("features", place) for place in numbers), *map(word, shared)]
+    rows = examples.select(*[column.alias(f"_{number}") for number, column in enumerate(sent)])
+    return rows.mapInArrow(pack, "bins binary, labels binary, draws binary")
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join small batches, so that even a deep node gets many rows of a block at once."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (rows := rows + len(batch)) >= _BLOCK_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(waiting)
 
 
 def _best_splits(
@@ -227,11 +241,12 @@ def _count(
 ) -> Iterator[pa.RecordBatch]:
     totals = [np.zeros((counter.size, binning.classes), _COUNT) for counter in counters]
     for block in (block for batch in batches for block in batch.to_pylist()):
-        bins = np.frombuffer(block["bins"], binning.dtype)
         labels = np.frombuffer(block["labels"], np.int8)
+        bins = np.frombuffer(block["bins"], binning.dtype).reshape(-1, len(labels))
+        cells = bins.astype(np.int32) * binning.classes + labels
         draws = np.frombuffer(block["draws"], np.uint8).reshape(-1, len(labels))
         for counter, counts in zip(counters, totals):
-            counter.add(counts, bins, labels, draws[counter.tree])
+            counter.add(counts, bins, cells, draws[counter.tree])
     for counter, counts in zip(counters, totals):
         parts = [counts[span].tobytes() for span in counter.spans.values()]
         yield pa.record_batch([list(counter.spans), parts], ["node", "counts"])

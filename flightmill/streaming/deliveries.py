@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.functions.json_text import json_text
 from flightmill.sources.store import Store
 
 _SEEN = "seen"
@@ -24,7 +23,9 @@ def with_history(deliveries: DataFrame, values: Sequence[str]) -> DataFrame:
     That row has only ``request_uuid`` and what has been ``seen`` of it so far: how many deliveries,
     their lowest id, and whether their ``values`` vary.
     """
-    digest = F.xxhash64(json_text(F.struct(*values)))
+    deliveries = _read_once(deliveries)
+    # The hash passes over nulls, so it is also told where they are.
+    digest = F.xxhash64(*values, *map(F.isnull, values))
     seen = F.struct(
         F.count("*").alias("deliveries"),
         F.min("message_id").alias("lowest_id"),
@@ -35,6 +36,16 @@ def with_history(deliveries: DataFrame, values: Sequence[str]) -> DataFrame:
     return deliveries.unionByName(history, allowMissingColumns=True)
 
 
+def _read_once(deliveries: DataFrame) -> DataFrame:
+    """The same rows behind a shuffle, so that all branches of a plan share the work before it.
+
+    Spark reuses only equal shuffles. The generator keeps it from pushing a branch's own filter or
+    choice of columns below this one.
+    """
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    return deliveries.repartition(cores, "message_id").select(F.inline(F.array(F.struct("*"))))
+
+
 def news_of(
     batch: DataFrame, values: Sequence[str], store: Store, table: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -10,10 +10,12 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, StringIndexer, VectorAssembler
+from pyspark.sql import functions as F
 
 from flightmill.jobs import training
 from flightmill.ml import classifier
 from flightmill.ml.classifier import FEATURE_LAYOUT, DelayClassifier, ForestSettings
+from flightmill.ml.encoding import IndexEncoder
 from flightmill.ml.importing import UnusableStages
 from flightmill.ml.records import classifier_records
 from flightmill.operators.messages import accepted_lines, parse_training_lines
@@ -149,6 +151,27 @@ def test_many_records_are_learned_from_their_counts(spark, few_records, tmp_path
     assert stored.feature_importance().first().feature == "dep_delay"
 
 
+def test_many_records_are_encoded_without_being_ordered(spark, few_records, monkeypatch):
+    ordered, encoder = training.encode_for_classifier(few_records)
+    monkeypatch.setattr(classifier, "in_training_order", lambda _: pytest.fail("ordered"))
+    copies = spark.range(501).crossJoin(F.broadcast(few_records))
+    many = copies.withColumn("record_id", F.col("record_id") + 600 * F.col("id"))
+    examples = classifier.training_examples(classifier_records(many), encoder)
+    counted = examples.groupBy(F.col("record_id") % 600, "bucket", "features").count()
+    assert examples.dtypes == ordered.dtypes
+    assert tuples_of(counted) == [(*example, 501) for example in tuples_of(ordered)]
+
+
+def test_categories_compare_exactly_even_if_their_hashes_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda text: F.length(text).cast("long"))
+    labels = {"carrier": ["XA", "XS"], "day_of_week": ["01", "2", "Mon"]}
+    indexes = [(name, label, n) for name in labels for n, label in enumerate(labels[name])]
+    indexes = spark.createDataFrame(indexes, "feature string, label string, label_index int")
+    rows = table(spark, "delay_features", [record(0), record(1), record(3, carrier="xs")])
+    encoded = IndexEncoder(indexes, list(labels)).encode(rows, list(labels))
+    assert tuples_of(encoded, "features", "unseen") == [([0, 1], 0), ([1, 3], 1), ([2, 1], 1)]
+
+
 def test_imported_stages_predict_as_they_did(spark, few_records, tmp_path):
     old_names = {"arr_delay": "ArrDelay", "dep_delay": "DepDelay", "carrier": "Carrier"}
     edges = [-float("inf"), -10.0, 20.0, float("inf")]

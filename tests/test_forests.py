@@ -4,7 +4,10 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
+from flightmill.functions.hashing import uniform_draw
+from flightmill.ml.bagging import DRAW_CHANCES, bagging_draws, seed_hash
 from flightmill.ml.forests import grow_forest
 from tests.support import tuples_of
 
@@ -53,3 +56,11 @@ def test_neither_partitions_nor_memory_change_a_forest(examples):
     assert np.array_equal(chances(whole, examples), chances(dealt, examples))
     first, second = (tree.toDebugString for tree in whole.trees)
     assert first != second
+
+
+@pytest.mark.parametrize("seed", [1, -(2**40)])
+def test_draws_follow_the_lots_that_spark_gives_each_record_and_tree(spark, examples, seed):
+    lots = [uniform_draw(F.xxhash64("record_id", F.lit(tree)), seed) for tree in range(5)]
+    hashes, *lots = map(np.array, zip(*examples.select(F.xxhash64("record_id"), *lots).collect()))
+    draws = bagging_draws(hashes, len(lots), seed_hash(spark, seed))
+    assert np.array_equal(draws, np.searchsorted(DRAW_CHANCES, lots))

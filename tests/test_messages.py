@@ -3,6 +3,9 @@
 import json
 from datetime import date
 
+from pyspark.sql import functions as F
+
+from flightmill.functions import json_text
 from flightmill.operators import messages
 from flightmill.sources.schemas import REQUEST_COLUMNS, REQUEST_MESSAGE
 from tests.support import at, request_json, rows_of, table
@@ -46,6 +49,35 @@ def test_each_defect_is_named(spark):
         assert row["valid"] or not any(row[name] is not None for name in REQUEST_COLUMNS)
 
 
+def test_plain_messages_are_spared_the_sealed_parse(spark, monkeypatch):
+    monkeypatch.setattr(F, "sha1", lambda text: F.raise_error(text).cast("string"))
+    request = json.loads(request_json(Carrier="é", FlightNum=None, Extra=1.5))
+    backwards = json.dumps(dict(reversed(request.items())), indent=1, ensure_ascii=False)
+    assert all(row["valid"] for row in rows_of(parsed(spark, [request_json(), backwards])))
+
+
+def test_sparing_the_sealed_parse_changes_no_row(spark, monkeypatch):
+    good = request_json(Extra="x", ArrDelay=None)
+    texts = [
+        good[:place] + mark + good[place + replaced :]
+        for place in range(len(good) + 1)
+        for mark in ["", *'"\\,:{}[ \t\x0b0-.e\x85']
+        for replaced in (0, 1)
+    ]
+    values = ["null", "7", '"7"', "-0", "1.0", "true", "9" * 10, "9" * 400, "9" * 1100]
+    keys = [*REQUEST_MESSAGE, "_seal", "_unreadable"]
+    texts += [f'{good[:-1]}, "{key}": {value}}}' for key in keys for value in values]
+    rows = [{"line_no": number, "line_text": text} for number, text in enumerate(texts)]
+
+    def outcome() -> list:
+        lines = messages.parse_training_lines(table(spark, "feature_lines", rows))
+        return rows_of(parsed(spark, texts)) + rows_of(lines.orderBy("line_no"))
+
+    spared = outcome()
+    monkeypatch.setattr(json_text, "_MOST_PLAIN_BYTES", -1)
+    assert spared == outcome()
+
+
 def test_a_request_survives_encoding_and_parsing(spark):
     sent = [
         request_json(FlightNum=1519, Timestamp="2024-12-20T01:00:00.000001+02:00"),

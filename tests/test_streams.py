@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from flightmill.functions.delays import DELAY_LABELS
 from flightmill.plans import predictions
@@ -53,6 +54,16 @@ def score(topic: FolderTopic, models: str, store: Store, options: StreamOptions
     scoring.classify_requests(topic.stream(), models, store.location, options).awaitTermination()
 
 
+def test_the_scorer_parses_each_message_once(spark, topic, store, trained):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda payload: reads.add(1) or payload)
+    send(topic, {1: request_json(), 2: "{", 3: request_json(UUID="u-2"), 4: request_json()})
+    stream = topic.stream().withColumn("payload", counted("payload"))
+    scoring.classify_requests(stream, trained[0], store.location, DRAIN).awaitTermination()
+    assert tuples_of(store.read("responses"), "message_id") == [(1,), (3,)]
+    assert reads.value == 4
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_a_write_neither_loses_nor_repeats(
     topic, store, trained, monkeypatch, published
