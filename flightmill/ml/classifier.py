@@ -77,7 +77,8 @@ class DelayClassifier:
         Every value of a category has a bin of its own, and unseen values have one more. Many rows
         go to :func:`grow_forest`, which follows the same rules with random draws of its own.
         """
-        size = examples.count()
+        # Beyond the limit the exact size does not matter, so reading stops there.
+        size = len(examples.select().take(_MOST_ROWS_FOR_SPARK_ML + 1))
         if not size:
             raise ValueError("there is no usable record to train on")
         arities = {

@@ -68,6 +68,11 @@ def _name(feature: Column | str, label: Column | str) -> Column:
     return F.concat(feature, F.lit("="), label)
 
 
+def _join_key(value: Column, feature: Column, features: Sequence[str]) -> Column:
+    """A hash of the value that is another one for each of the features."""
+    return F.xxhash64(value).bitwiseXOR(F.array_position(F.lit(list(features)), feature))
+
+
 def _look_up(rows: DataFrame, vocabulary: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Add each value's entry in ``vocabulary(name, entry)`` as ``_<feature>``, or null.
 
@@ -109,22 +114,30 @@ class IndexEncoder:
     def _with_indexes(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add each value's number as ``_<feature>``, or null.
 
-        A join on one whole number is far cheaper than one on a text. Texts are therefore joined by
-        their hash, and then compared in a form that does not make them part of the key.
+        A join on one whole number is far cheaper than one on a text. Values are therefore joined by
+        their hash, and then compared in a form that does not make them part of the key. The key
+        also tells the features apart, so all features of a kind share one scan of the vocabulary.
         """
-        label, text = F.col("_label"), F.col("_text")
-        for (feature, value), field in zip(values.items(), rows.select(*values.values()).schema):
-            if isinstance(field.dataType, IntegralType):
-                number = label.try_cast("long")
-                same = (value == number) & (number.cast("string") == label)
-            else:
-                rows = rows.withColumn("_text", value.cast("string"))
-                same = (F.xxhash64(text) == F.xxhash64(label)) & text.between(label, label)
-            known = self._vocabulary.where(F.col("feature") == feature).drop("feature")
-            rows = rows.join(known.toDF("_label", f"_{feature}"), same, "left")
-            rows = rows.drop("_label", "_text")
+        kinds = {
+            feature: "long" if isinstance(field.dataType, IntegralType) else "string"
+            for feature, field in zip(values, rows.select(*values.values()).schema)
+        }
+        value, label = F.col("_value"), F.col("_label")
+        for feature, kind in kinds.items():
+            alike = [name for name in kinds if kinds[name] == kind]
+            known = self._labels_as(kind, alike).toDF("_feature", "_label", f"_{feature}")
+            key = _join_key(value, F.lit(feature), alike)
+            same = (key == _join_key(label, F.col("_feature"), alike)) & value.between(label, label)
+            rows = rows.withColumn("_value", values[feature].cast(kind)).join(known, same, "left")
+            rows = rows.drop("_feature", "_label", "_value")
         return rows
 
+    def _labels_as(self, kind: str, features: Sequence[str]) -> DataFrame:
+        """The vocabulary of these features with labels of this type; '07' is not the number 7."""
+        typed = F.col("label").try_cast(kind)
+        is_wanted = F.col("feature").isin(*features) & (typed.cast("string") == F.col("label"))
+        return self._vocabulary.where(is_wanted).withColumn("label", typed)
+
 
 class OneHotEncoder:
     """Encodes rows sparsely by their :func:`one_hot_names`. An unknown value adds nothing."""

@@ -158,12 +158,15 @@ def grow_forest(
 def _binning(
     examples: DataFrame, arities: Sequence[int | None], max_bins: int, classes: int
 ) -> _Binning:
-    def thresholds_of(place: int) -> np.ndarray:
-        values = examples.select(F.get("features", place).alias("value"))
-        return _thresholds(materialize(values.groupBy("value").count()), max_bins)
-
+    """The values of all numbers are counted in one pass over the examples."""
     places = [place for place, arity in enumerate(arities) if arity is None]
-    thresholds = {place: thresholds_of(place) for place in places}
+    numbers = F.array(*[F.get("features", place) for place in places])
+    values = examples.select(F.posexplode(numbers).alias("slot", "value"))
+    counted = materialize(values.groupBy("slot", "value").count())
+    thresholds = {
+        place: _thresholds(counted.where(F.col("slot") == slot).drop("slot"), max_bins)
+        for slot, place in enumerate(places)
+    }
     bins = [arity or len(thresholds[place]) + 1 for place, arity in enumerate(arities)]
     return _Binning(bins, thresholds, max_bins, classes)
 

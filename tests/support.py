@@ -13,6 +13,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -66,6 +67,13 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises with every one of them that a task reads."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    is_read = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(is_read()), reads
+
+
 def lose_executor_storage(spark: SparkSession) -> None:
     """Forget all shuffle output and cached blocks, as if every executor had been replaced."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -24,7 +24,15 @@ from flightmill.plans.common_sql import TRAINING_LINES_SQL, bucket
 from flightmill.plans.models_sql import FEATURE_NULL_PROFILE_SQL, FEATURE_VECTORS_SQL
 from flightmill.sources.store import Store
 from flightmill.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, rows_of, sql_rows, table, tuples_of
+from tests.support import (
+    assert_same_rows,
+    counting_reads,
+    plan_of,
+    rows_of,
+    sql_rows,
+    table,
+    tuples_of,
+)
 
 
 def record(number: int, **changes) -> dict:
@@ -151,6 +159,14 @@ def test_many_records_are_learned_from_their_counts(spark, few_records, tmp_path
     assert stored.feature_importance().first().feature == "dep_delay"
 
 
+def test_a_large_forest_reads_its_examples_in_full_just_twice(few_records, monkeypatch):
+    monkeypatch.setattr(classifier, "_MOST_ROWS_FOR_SPARK_ML", 100)
+    examples, encoder = training.encode_for_classifier(few_records)
+    examples, reads = counting_reads(examples)
+    DelayClassifier.fit(examples, encoder, ForestSettings(trees=2, max_depth=2))
+    assert 2 * 600 <= reads.value < 3 * 600
+
+
 def test_many_records_are_encoded_without_being_ordered(spark, few_records, monkeypatch):
     ordered, encoder = training.encode_for_classifier(few_records)
     monkeypatch.setattr(classifier, "in_training_order", lambda _: pytest.fail("ordered"))
@@ -172,6 +188,37 @@ def test_categories_compare_exactly_even_if_their_hashes_are_equal(spark, monkey
     assert tuples_of(encoded, "features", "unseen") == [([0, 1], 0), ([1, 3], 1), ([2, 1], 1)]
 
 
+def test_the_vocabulary_is_scanned_once_for_texts_and_once_for_numbers(spark, few_records, trained):
+    scored = DelayClassifier.load(spark, trained[0]).classify(few_records)
+    scored.collect()
+    final_plan = plan_of(scored).partition("== Initial Plan ==")[0]
+    assert (final_plan.count("BroadcastHashJoin"), final_plan.count("Scan parquet")) == (7, 2)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_label_counts_only_for_its_own_feature(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("without_broadcasts")
+    labels = {
+        "origin": ["A", "B", ""],
+        "dest": ["B", "7"],
+        "day_of_week": ["7", "-1"],
+        "day_of_month": ["+1", "2", "7"],
+    }
+    indexes = [(name, label, n) for name in labels for n, label in enumerate(labels[name])]
+    indexes = spark.createDataFrame(indexes, "feature string, label string, label_index int")
+    values = [("B", "B", 7, 7), ("B", "B", 7, 7), ("", "A", -1, 1), ("7", "7", 2, 2), (None,) * 4]
+    rows = table(spark, "delay_features", [dict(zip(labels, row)) for row in values])
+    encoder = IndexEncoder(indexes, list(labels))
+    assert tuples_of(encoder.encode(rows, list(labels)), "features", "unseen") == [
+        *[([1, 0, 0, 2], 0)] * 2,
+        ([2, 2, 1, 3], 2),
+        ([3, 1, 2, 1], 2),
+        ([3, 2, 2, 3], 4),
+    ]
+    assert encoder.encode(rows.limit(0), list(labels)).isEmpty()
+
+
 def test_imported_stages_predict_as_they_did(spark, few_records, tmp_path):
     old_names = {"arr_delay": "ArrDelay", "dep_delay": "DepDelay", "carrier": "Carrier"}
     edges = [-float("inf"), -10.0, 20.0, float("inf")]

@@ -48,6 +48,17 @@ def test_without_random_draws_the_tree_is_that_of_spark_ml(examples):
     assert np.allclose(chances(grown, examples), chances(fitted, examples))
 
 
+@pytest.mark.parametrize("place, cut", [(0, 1.5), (1, 149.5)])
+def test_each_number_is_cut_among_its_own_values(spark, place, cut):
+    """The first number has fewer values than there are bins, and the second has more."""
+    features = F.array(F.col("id") % 3, F.col("id") + 100).cast("array<double>")
+    rows = spark.range(100).select(F.col("id").alias("record_id"), features.alias("features"))
+    labelled = rows.withColumn("label", (F.get("features", place) > cut).cast("int"))
+    learner = RandomForestClassifier(numTrees=1, bootstrap=False, maxDepth=1, maxBins=4)
+    forest = grow_forest(labelled, learner, [None, None], 2)
+    assert f"If (feature {place} <= {cut})" in forest.toDebugString
+
+
 def test_neither_partitions_nor_memory_change_a_forest(examples):
     """The number has more values than there are bins, and without memory a pass takes one node."""
     learner = RandomForestClassifier(numTrees=2, maxDepth=2, maxBins=20, seed=1)
