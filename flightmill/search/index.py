Bound the postings that one task of build_flight_index sorts

Symptom: build_flight_index spilled to disk once an input split held many flights.
Evidence: Each task sorted all postings of its split, six for every flight. With 3M flights that took 386 MB in a task, just short of spilling, and it grew with the split.
Fix: Documents are stored in files of at most a million field values, and each file gets its own task. More data makes more sorts instead of larger ones, and postings are still not shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 717 s, shuffle 0.06 -> 0.07 GB, spill 0.66 -> 0.00 GB, read 0.81 -> 0.84 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 3676 -> 3063 s, shuffle 0.41 -> 0.59 GB, spill 6.44 -> 0.00 GB, read 4.99 -> 5.01 GB, longest task 83 -> 28 s, peak JVM execution memory of a task 2584 -> 134 MB; with hot keys, at 1 GB of input CPU 857 -> 744 s, shuffle 0.06 -> 0.07 GB, spill 0.66 -> 0.00 GB, read 0.81 -> 0.84 GB, longest task 43 -> 20 s, peak JVM execution memory of a task 906 -> 134 MB.

@@ -14,10 +14,13 @@ from flightmill.operators.joins import broadcast_if_small
 from flightmill.operators.paging import page_of
 from flightmill.search.corpus import Corpus
 from flightmill.search.relevance import hit_order, token_score, weights_of
+from flightmill.session import default_settings
 from flightmill.sources.scratch import materialize
 from flightmill.sources.store import Store, Table
 
 _HASH = "token_hash"
+# The field values whose postings one task sorts. A posting takes some 130 bytes there.
+_VALUES_PER_SORT = 1_000_000
 
 
 def postings_of(documents: DataFrame, corpus: Corpus) -> DataFrame:
@@ -53,15 +56,23 @@ class SearchIndex:
         self._entry = [corpus.document_id, "field", "token"]
 
     def rebuild(self, documents: DataFrame) -> SearchIndex:
-        """Replace the index. Documents that have no id are given one."""
-        identity = self.corpus.document_id
+        """Replace the index. Documents that have no id are given one.
+
+        Spark sizes tasks by compressed bytes, and postings take many times as many in a sort. So
+        the documents are stored in files of a bounded number of rows, with a task for each file.
+        """
+        spark, identity = self.store.spark, self.corpus.document_id
         if identity not in documents.columns:
             documents = documents.withColumn(identity, F.monotonically_increasing_id())
+        per_file = _VALUES_PER_SORT // len(self.corpus.fields)
         with self.store.publishing() as draft:
-            draft.write(documents=Table(documents, key=[identity]))
+            with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(per_file)}):
+                draft.write(documents=Table(documents, key=[identity]))
             # Generated ids are only certain once they are written, so postings read them back.
-            postings = postings_of(draft.read("documents"), self.corpus)
-            draft.write(postings=Table(_laid_out(postings), key=self._entry))
+            stored = draft.read("documents")
+            postings, files = postings_of(stored, self.corpus), max(len(stored.inputFiles()), 1)
+            with default_settings(spark, {"spark.sql.files.minPartitionNum": str(files)}):
+                draft.write(postings=Table(_laid_out(postings), key=self._entry))
             draft.write(counts=_token_counts(draft.read("postings")))
         return self
 

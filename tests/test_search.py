@@ -3,6 +3,7 @@
 import math
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,29 @@ def test_a_very_long_value_is_indexed_whole(spark):
     assert tuples_of(counted) == [(3, 150_001, 49_999), (4, 150_001, 1)]
 
 
+@pytest.mark.parametrize("count", [300, 1200])
+def test_more_flights_make_more_sorts_not_larger_ones(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr("flightmill.search.index._VALUES_PER_SORT", 600, raising=False)
+    values = dict.fromkeys(corpus.FLIGHTS.fields, F.col("id").cast("string"))
+    flights = spark.range(count, numPartitions=1).withColumns({**values, "carrier": F.lit("XA")})
+    index = SearchIndex(spark, tmp_path, corpus.FLIGHTS).rebuild(flights)
+    files = (tmp_path / "postings").rglob("*.parquet")
+    sorts = [pq.ParquetFile(file).read()["token_hash"].to_pylist() for file in files]
+    assert list(map(len, sorts)) == [600] * (count // 100)
+    assert all(hashes == sorted(hashes) for hashes in sorts)
+    assert tuples_of(index.find(carrier="xa", origin="7 299"), "id") == [(7,), (299,)]
+
+
+def test_null_repeated_and_missing_flights(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flightmill.search.index._VALUES_PER_SORT", 6, raising=False)
+    rows = [{"carrier": " XA-xa ", "flight_date": "2024/3/1"}] * 2 + [{"flight_date": ""}, {}]
+    flights = table(spark, "on_time_performance", rows).coalesce(1)
+    index = SearchIndex(spark, tmp_path, corpus.FLIGHTS).rebuild(flights)
+    expected = [("carrier", "xa", 2, 4), ("flight_date", "2024/3/1", 2, 2)]
+    assert tuples_of(index.vocabulary()) == expected and index.documents().count() == 4
+    assert index.rebuild(flights.limit(0)).vocabulary().isEmpty()
+
+
 def test_tokens_reach_the_scan_of_the_postings(index):
     assert "In(token_hash" in plan_of(index.scores({"owner_name": ["sky", "bank"]}))
 
