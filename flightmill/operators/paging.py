Shuffle the rows of flight_listing_pages once, not three times

Symptom: flight_listing_pages shuffled about four times the size of its input.
Evidence: With 3M flights it wrote 147 MB of shuffle and read 194 MB. Nearly every row was moved to be counted, again to be range-partitioned, and a third time for a window over its own slice.
Fix: Rows are range-partitioned once and numbered where they lie, with their place in the input parting floods of equal keys. After that only one row per page is shuffled. running_totals skips its window for any table without groups or weights.
Effect: at 1 GB of input CPU 719 -> 547 s, shuffle 1.50 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.17 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 436 -> 113 MB; at 6 GB of input CPU 2889 -> 2147 s, shuffle 9.02 -> 3.46 GB, spill 1.01 -> 0.00 GB, read 0.50 -> 1.01 GB, longest task 32 -> 9 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 1 GB of input CPU 640 -> 551 s, shuffle 1.51 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.17 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 436 -> 113 MB.

@@ -11,7 +11,13 @@ from flightmill.functions.conditions import first_reason
 from flightmill.functions.numbers import quotient
 from flightmill.functions.text import without_paging
 from flightmill.operators.joins import prefilter, salted_join
-from flightmill.operators.ranking import Order, explode_range, first_rows_each, running_totals
+from flightmill.operators.ranking import (
+    Order,
+    explode_range,
+    first_rows_each,
+    last_per_key,
+    running_totals,
+)
 from flightmill.sources.scratch import materialize
 
 # Rows on one page of flights and on one page of airplanes.
@@ -30,6 +36,9 @@ ROUTE_DAY_ORDER = (
 )
 TIMETABLE_ORDER = ("flight_date", "dep_time", "carrier", "flight_num")
 
+# Equal rows stay together only within a stretch of so many input rows.
+_ROWS_PER_LANE = 10_000
+
 
 def page_of(
     rows: DataFrame, order: Order, start: int = 0, end: int = FLIGHTS_PER_PAGE
@@ -136,15 +145,29 @@ def listing_pages(
     """The first key of every page of the whole listing, sorted by ``order`` with nulls last.
 
     A reader reaches a deep page by filtering from its key and skipping ``equal_before`` rows.
+    The rows are shuffled once but read twice, as by any sort. They must come in the same order
+    when a task is run again, so pass a file scan or materialize them first.
     """
-    keys = running_totals(
-        rows.groupBy(*order).count(), [], [F.asc_nulls_last(name) for name in order], "count"
-    )
-    before = F.col("before")
-    pages = explode_range(
-        keys, "page", page_count(before, page_size), page_count(before + F.col("count"), page_size)
+    # The place in the input parts ties, so that a flood of equal rows is cut into slices too. Their
+    # number is given, or Spark would merge them again for the few bytes that equal rows take.
+    lane = quotient(F.monotonically_increasing_id(), _ROWS_PER_LANE)
+    keys = rows.select(*order, lane.alias("_lane"))
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(keys.rdd.getNumPartitions(), configured)
+    placed = running_totals(keys, [], [*map(F.asc_nulls_last, order), "_lane"], slices=slices)
+
+    # Of the rows that lead up to a page's first, keep the earliest with that same, greatest key.
+    before, start = F.col("before"), F.col("page") * page_size
+    next_page = page_count(before, page_size)
+    leading = placed.drop("_lane").withColumn("page", next_page).where(start < F.col("total"))
+    nulls_last = [part for name in order for part in (F.isnull(name), name)]
+    heads = last_per_key(leading, ["page"], [*nulls_last, -before])
+
+    # A key that heads several pages began on the way to the first of them.
+    runs = heads.groupBy(*order, "total").agg(
+        F.min("before").alias("before"), F.count("*").alias("_pages")
     )
-    start = F.col("page") * page_size
+    pages = explode_range(runs, "page", next_page, next_page + F.col("_pages"))
     return pages.select(
         start.alias("page_start"),
         F.least(F.col("total") - start, F.lit(page_size)).cast("int").alias("page_rows"),

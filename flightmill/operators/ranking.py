@@ -55,7 +55,11 @@ def largest(counts: DataFrame, size: str, keys: Sequence[str], limit: int) -> Da
 
 
 def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Order, weight: str | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    weight: str | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of all its rows.
 
@@ -65,9 +69,13 @@ def running_totals(
     The rows are range-partitioned into slices, which cuts a large group into many. Each slice
     sums its own rows and is told what the group holds in the other slices. Only the first and
     last group of a slice can reach beyond it, so that broadcast has at most two rows per slice.
+    Spark chooses the number of ``slices`` unless it is given.
     """
+    ranges = rows.repartitionByRange(*([slices] if slices else []), *group, *order)
+    if not group and not weight:
+        return _counted_in_place(ranges, order)
     sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumns(
+        ranges.withColumns(
             {
                 "_slice": F.spark_partition_id(),
                 "_weight": F.col(weight) if weight else F.lit(1),
@@ -106,6 +114,35 @@ def running_totals(
     )
 
 
+def _counted_in_place(ranges: DataFrame, order: Order) -> DataFrame:
+    """:func:`running_totals` without groups or weights, for which no row is shuffled again.
+
+    Row ids are consecutive within a partition, so a sorted slice needs only an offset to them.
+    """
+    marks = {
+        "_slice": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+        "_table": F.lit(True),
+    }
+    sliced = materialize(ranges.sortWithinPartitions(*order).withColumns(marks))
+    table = Window.partitionBy("_table")
+    earlier_slices = F.sum("_rows").over(table.orderBy("_slice")) - F.col("_rows")
+    offsets = (
+        sliced.groupBy("_table", "_slice")
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+        .select(
+            "_slice",
+            (earlier_slices - F.col("_first")).alias("_offset"),
+            F.sum("_rows").over(table).alias("_total"),
+        )
+    )
+    return (
+        join_with_nulls(sliced, F.broadcast(offsets), ["_slice"])
+        .withColumns({"before": F.col("_place") + F.col("_offset"), "total": F.col("_total")})
+        .select(*ranges.columns, "before", "total")
+    )
+
+
 def with_positions(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``position``, which numbers all rows of each group from 0."""
     numbered = running_totals(rows, group, order)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import math
+import re
 from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
@@ -67,6 +68,13 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan carries."""
+    # A frame that has run would show each step twice: as planned and as adapted.
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame.select("*")))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a count that rises with every one of them that a task reads."""
     reads = rows.sparkSession.sparkContext.accumulator(0)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmill.operators import ranking
-from tests.support import plan_of, tuples_of
+from tests.support import plan_of, shuffled_columns, tuples_of
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,13 @@ def test_a_whole_table_is_numbered_without_gathering_it(frame):
     assert "SinglePartition" not in plan_of(numbered)
 
 
+def test_a_whole_table_is_numbered_in_its_slices(frame):
+    numbered = ranking.running_totals(frame, [], ["id"], slices=7)
+    assert tuples_of(numbered, "id", "before", "total") == [(at, at, 3000) for at in range(3000)]
+    assert numbered.rdd.getNumPartitions() == 7
+    assert not [columns for columns in shuffled_columns(numbered) if "id" in columns]
+
+
 @pytest.mark.parametrize("limit", [0, 7, ranking.SHALLOW_LIMIT + 1])
 def test_first_rows_keep_repeated_rows_apart(frame, by_group, limit):
     expected = {
